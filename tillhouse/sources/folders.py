@@ -1,0 +1,79 @@
+"""Small bookkeeping files on any file system that Spark can reach: HDFS, object stores or local disk.
+
+This is the only module that talks to Hadoop's file system API. Table data never passes through it.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder, which need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def size_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._file_system.getContentSummary(self._entry()).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        target, draft = self._entry(name), self._entry(f".draft-{uuid.uuid4().hex}")
+        if self._file_system.exists(target):
+            raise FileExistsError(f"{self.path}/{name}")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, target):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def new_temporary_child(self, prefix: str) -> Folder:
+        """Make a subfolder with a fresh name, which is removed again when the application ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._entry(name))
+        self._file_system.deleteOnExit(self._entry(name))
+        return self / name
+
+    def _entry(self, name: str = ".") -> JavaObject:
+        return self._path_class(self.path, name)
+
+    def _matches(self, pattern: str) -> list[JavaObject]:
+        return self._file_system.globStatus(self._entry(pattern)) or []
+
+    @cached_property
+    def _path_class(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._entry().getFileSystem(self.spark._jsc.hadoopConfiguration())

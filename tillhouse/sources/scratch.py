@@ -1,0 +1,47 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillhouse.sources.folders import Folder
+
+_application_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in a folder that this application makes for itself and removes when it ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Folder(spark, shared_folder(spark)).new_temporary_child("tillhouse").path
+    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and continue from a Parquet copy.
+
+    This cuts the lineage like a checkpoint, but later passes read only the columns that they need
+    and the planner knows the size.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, purpose: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and take some aggregates during the write instead of in a pass of their own."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed, purpose), observation.get

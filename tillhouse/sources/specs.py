@@ -1,0 +1,51 @@
+"""Declarations of stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Literal
+
+from pyspark.sql import DataFrame
+
+FileFormat = Literal["parquet", "csv"]
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's columns, layout and key rules.
+
+    Files enforce no rules, so jobs check them with `operators.constraints` before they publish.
+
+    Attributes:
+        columns: name to SQL type, in order.
+        partition_by: a SQL expression with a whole, non-null number for each row. Rows with the same
+            number share a folder, which can be read or replaced on its own. It adds no column.
+        primary_key: columns that are never null and together unique.
+        unique: further column groups that are unique among the rows where none of them is null.
+        foreign_keys: column to the table that must hold its non-null values under the same name.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    file_format: FileFormat = "parquet"
+    partition_by: str | None = None
+    primary_key: tuple[str, ...] = ()
+    unique: tuple[tuple[str, ...], ...] = ()
+    not_null: tuple[str, ...] = ()
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def like(cls, name: str, rows: DataFrame, **options) -> TableSpec:
+        """A table with exactly the columns of some rows."""
+        return cls(name, dict(rows.dtypes), **options)
+
+
+def quoted(name: str) -> str:
+    """A column name made safe for Spark, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Columns as a schema string."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
