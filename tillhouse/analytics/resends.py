@@ -1,12 +1,11 @@
 """Finding all versions of a sale that was sent more than once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import CONTENT_COLUMNS
 from tillhouse.functions.logic import all_of
+from tillhouse.operators.columns import stack
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import sale_content_key
 from tillhouse.operators.joins import lookup
@@ -23,32 +22,40 @@ def link_resends(sales: DataFrame) -> DataFrame:
     times is one node. Only a row that is repeated in both ways makes an edge, which leaves a graph
     that is tiny beside the table.
     """
-    content = F.when(all_of(map(F.isnotnull, CONTENT_COLUMNS)), F.unhex(sale_content_key(sales)))
-    keys = materialize(sales.select(ROW_ORDER, "transaction_id", content.alias("content")), "sale-keys")
-    by_id, by_content = F.col("first_by_transaction_id"), F.col("first_by_content")
-    rows = materialize(_with_first_rows(keys, ["content", "transaction_id"]).select(ROW_ORDER, by_id, by_content), "links")
+    keys = materialize(_shared_keys(sales), "shared-keys")
+    first_rows = keys.groupBy("key").agg(F.min(ROW_ORDER).alias("first"), F.count("*").alias("n"))
+    per_row = lookup(keys, first_rows, ["key"], weight="n").groupBy(ROW_ORDER)
+    linked = materialize(per_row.agg(F.min("first").alias("node"), F.max("first").alias("other_node")), "linked-rows")
 
-    components = connected_components(rows.where(by_id != by_content).select(by_id, by_content))
-    anchored = rows.select(ROW_ORDER, F.coalesce(by_id, by_content).alias("node"))
+    components = connected_components(linked.select("node", "other_node"))
     nodes = (
-        anchored.where(F.isnotnull("node"))
-        .groupBy("node")
+        linked.groupBy("node")
         .agg(F.count("*").alias("n_rows"))
         .join(components, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    nodes = materialize(nodes, "linked-groups")
     sizes = nodes.groupBy("root").agg(F.sum("n_rows").alias("group_size"), F.count("*").alias("n_nodes"))
-    groups = lookup(nodes, sizes, ["root"], weight="n_nodes").drop("n_nodes")
-    return lookup(anchored, groups, ["node"], weight="n_rows", how="left").select(
-        ROW_ORDER, F.coalesce("root", ROW_ORDER).alias("first_row_seq"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    groups = lookup(linked, lookup(nodes, sizes, ["root"], weight="n_nodes"), ["node"], weight="n_rows")
+    return (
+        sales.select(ROW_ORDER)
+        .join(groups, ROW_ORDER, "left")
+        .select(ROW_ORDER, F.coalesce("root", ROW_ORDER).alias("first_row_seq"), "group_size")
+        .fillna({"group_size": 1})
     )
 
 
-def _with_first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace each key by `first_by_<key>`, the first row that has its value; null unless several have it."""
-    linked = rows
-    for key in keys:
-        counted = rows.where(F.isnotnull(key)).groupBy(key).agg(F.min(ROW_ORDER).alias(f"first_by_{key}"), F.count("*").alias("n"))
-        linked = lookup(linked, counted.where(F.col("n") > 1), [key], weight="n", how="left").drop(key, "n")
-    return linked
+def _shared_keys(sales: DataFrame) -> DataFrame:
+    """A row's `row_seq` with its id as `key`, and again with its content key, where another row may share it.
+
+    Most sales are sent once. Cheap 64-bit fingerprints rule those out, and a chance collision only
+    lets a row through to the exact comparison.
+    """
+    ways = {True: ("transaction_id",), False: CONTENT_COLUMNS}
+    fingerprints = {
+        by_id: {"fingerprint": F.when(all_of(map(F.isnotnull, columns)), F.xxhash64(*columns))}
+        for by_id, columns in ways.items()
+    }
+    rows = sales.select("*", stack("by_id", fingerprints)).where(F.isnotnull("fingerprint"))
+    repeated = rows.groupBy("fingerprint").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    key = F.when(F.col("by_id"), F.col("transaction_id").cast("string")).otherwise(sale_content_key(sales))
+    return lookup(rows, repeated, ["fingerprint"], weight="n").select(ROW_ORDER, key.alias("key"))

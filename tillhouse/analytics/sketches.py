@@ -70,7 +70,8 @@ def approx_frequent_values(rows: DataFrame, column: str, min_share: float = 0.00
         .groupBy("_group")
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where there would be no sketch to estimate from.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
     )
     return (

@@ -55,9 +55,9 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     The JSON reader does the parsing, because it is the one built-in that takes a pattern, gives
     null on failure and leaves the session's time zone out of it.
     """
-    record = F.to_json(F.struct(F.trim(text).alias("at")))
-    readings = (F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": pattern}) for pattern in formats)
-    return F.coalesce(*(reading["at"] for reading in readings))
+    any_format = "".join(f"[{pattern}]" for pattern in formats)
+    record = F.to_json(F.struct(F.nullif(F.trim(text), F.lit("")).alias("at")))
+    return F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": any_format})["at"]
 
 
 def clock_hour(text: Column) -> Column:

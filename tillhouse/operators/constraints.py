@@ -1,13 +1,14 @@
 """Primary key, unique, not-null and foreign-key rules, which files do not enforce."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintError
-from tillhouse.operators.columns import stack
+from tillhouse.operators.columns import stack, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
 from tillhouse.session import concurrently
@@ -15,7 +16,7 @@ from tillhouse.sources.specs import TableSpec
 
 
 class ForeignKey(NamedTuple):
-    """A text column, and a one-column frame of the distinct values that it may hold."""
+    """A text column, and the one column of a dimension that holds its allowed values, once each."""
 
     column: str
     allowed: DataFrame
@@ -50,19 +51,22 @@ def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame], *, count
     return combinations.agg(*counts)
 
 
-def enforce_constraints(specs: Iterable[TableSpec], read: Callable[[str], DataFrame]) -> None:
+def enforce_constraints(specs: Sequence[TableSpec], read: Callable[[str], DataFrame]) -> None:
     """Raise a `ConstraintError` that lists every broken rule of the tables, which `read` gives by name."""
-    checks = [(spec.name, check) for spec in specs for check in _rule_checks(spec, read)]
-    if not checks:
-        return
-    results = concurrently(checks[0][1].sparkSession, [check.first for _, check in checks])
-    broken = [
-        f"{table}: {n_rows} rows break {rule}"
-        for (table, _), result in zip(checks, results, strict=True)
-        for rule, n_rows in result.asDict().items()
-        if n_rows
-    ]
-    if broken:
+
+    @cache
+    def table(name: str) -> DataFrame:
+        rows = read(name)
+        # What one task wrote, one task can check, and then nothing needs a shuffle.
+        return rows.coalesce(1) if len(rows.inputFiles()) == 1 else rows
+
+    def broken_rules(spec: TableSpec) -> list[str]:
+        counts = [check.unpivot([], None, "rule", "n_rows") for check in _rule_checks(spec, table)]
+        found = union_all(counts).where(F.col("n_rows") > 0).collect() if counts else []
+        return [f"{spec.name}: {n_rows} rows break {rule}" for rule, n_rows in found]
+
+    results = concurrently(table(specs[0].name).sparkSession, [partial(broken_rules, spec) for spec in specs])
+    if broken := [message for messages in results for message in messages]:
         raise ConstraintError("; ".join(broken))
 
 

@@ -7,9 +7,10 @@ A rule then only adds columns, and the counts for all rules and passes come from
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class Finding:
 
 
 class Rule(Protocol):
-    """Anything with this method can be given to `check_and_repair`."""
+    """Anything with this method can be given to `check_and_repair`. A repaired row must need no second repair."""
 
     def examine(self, rows: DataFrame) -> Finding: ...
 
@@ -165,13 +166,19 @@ BASIC_RULES = (
 )
 
 
+class _Step(NamedTuple):
+    pass_no: int
+    rule_no: int
+    finding: Finding
+
+
 @dataclass(frozen=True)
 class Checked:
     """The outcome of `check_and_repair`. `rows` holds the repaired rows."""
 
     rows: DataFrame
     _ledger: DataFrame
-    _findings: Sequence[tuple[int, int, Finding]]
+    _findings: Sequence[_Step]
 
     def report(self) -> list[dict[str, Any]]:
         """One record of `REPORT_COLUMNS` per pass and rule. This runs one job."""
@@ -207,9 +214,11 @@ def check_and_repair(rows: DataFrame, rules: Sequence[Rule], passes: int = 1, *,
         ledger = rows.withColumn(_WEIGHT, F.lit(1))
 
     findings = []
-    for pass_no in range(1, passes + 1):
-        for rule_no, rule in enumerate(rules, start=1):
-            finding, step = rule.examine(ledger), len(findings)
-            ledger = ledger.withColumns({f"_met_{step}": F.col(_WEIGHT), f"_bad_{step}": finding.n_bad, **finding.repairs})
-            findings.append((pass_no, rule_no, finding))
+    for pass_no, (rule_no, rule) in itertools.product(range(1, passes + 1), enumerate(rules, start=1)):
+        step = len(findings)
+        # Row repairs change nothing the second time, so a closing table rule that held meets the same values again.
+        unchanged = pass_no > 1 and rule_no == len(rules) and findings[step - len(rules)].finding.holds
+        finding = findings[step - len(rules)].finding if unchanged else rule.examine(ledger)
+        ledger = ledger.withColumns({f"_met_{step}": F.col(_WEIGHT), f"_bad_{step}": finding.n_bad, **finding.repairs})
+        findings.append(_Step(pass_no, rule_no, finding))
     return Checked(ledger.where(F.col(_WEIGHT) > 0).select(*rows.columns), ledger, findings)

@@ -5,9 +5,10 @@ count values into ordered bins instead, and look closer only at the bins that ho
 Null, NaN and infinite values are skipped.
 """
 
+import bisect
+import itertools
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.config import FENCE_WIDTH
-from tillhouse.functions.logic import any_of
+from tillhouse.functions.logic import any_of, first_match
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import join_null_safe
@@ -40,12 +41,42 @@ class Distribution:
 
 
 class _Bin(NamedTuple):
-    """`size` consecutive sorted values, from `low` to `high`, the first of which has rank `start`."""
+    """`size` values that are neighbours in sorted order, from `low` to `high`."""
 
-    start: int
-    size: int
     low: float
     high: float
+    size: int
+
+
+class _Histogram:
+    """Bins that together hold all values of a measure. A rank's value is known once its bin holds no other."""
+
+    def __init__(self, bins: Iterable[_Bin]) -> None:
+        self._bins = sorted(bins)
+        self._ends = list(itertools.accumulate(each.size for each in self._bins))
+
+    def unsettled_bins(self, probabilities: Sequence[float]) -> list[_Bin]:
+        wanted = {each for p in probabilities for each in self._neighbours(p)} if self._bins else ()
+        return sorted(each for each in wanted if each.low < each.high)
+
+    def refined(self, probabilities: Sequence[float], parts: Iterable[_Bin]) -> "_Histogram":
+        return _Histogram([*(set(self._bins) - set(self.unsettled_bins(probabilities))), *parts])
+
+    def distribution(self, probabilities: Sequence[float]) -> Distribution:
+        if not self._bins:
+            return Distribution(0, None, None, dict.fromkeys(probabilities))
+        quantiles = {}
+        for p in probabilities:
+            below, above = self._neighbours(p)
+            quantiles[p] = below.low + (above.low - below.low) * (self._place(p) % 1)
+        return Distribution(self._ends[-1], self._bins[0].low, self._bins[-1].high, quantiles)
+
+    def _place(self, probability: float) -> float:
+        return probability * (self._ends[-1] - 1)
+
+    def _neighbours(self, probability: float) -> list[_Bin]:
+        place = self._place(probability)
+        return [self._bins[bisect.bisect_right(self._ends, rank)] for rank in (math.floor(place), math.ceil(place))]
 
 
 def fences(q1: Number, q3: Number, width: float = FENCE_WIDTH) -> tuple[Number, Number]:
@@ -61,35 +92,17 @@ def exact_quantiles(
     Only bin counts leave the executors. Prices and quantities usually need one pass; each further
     pass narrows the search 4,096-fold, so the densest measure needs about five.
     """
-    if not measures:
-        return {}
-    values = {name: finite(measure.cast("double")) for name, measure in measures.items()}
-    whole_ranges = [(value, _log_bin(value, _FIRST_PASS_RESOLUTION), 0) for value in values.values()]
-    histograms = dict(zip(values, _count_bins(rows, whole_ranges), strict=True))
-    counts = {name: sum(each.size for each in bins) for name, bins in histograms.items()}
-    located = {
-        (name, rank): _bin_of(rank, histograms[name])
-        for name, count in counts.items()
-        if count
-        for probability in probabilities
-        for rank in (math.floor(probability * (count - 1)), math.ceil(probability * (count - 1)))
-    }
-    while unsettled := list({(name, found) for (name, _), found in located.items() if found.low < found.high}):
-        closer = _count_bins(rows, [_subdivided(values[name], found) for name, found in unsettled])
-        parts = dict(zip(unsettled, closer, strict=True))
-        located = {(name, rank): _bin_of(rank, parts.get((name, found), [found])) for (name, rank), found in located.items()}
-
-    def quantile(name: str, probability: float) -> float:
-        place = probability * (counts[name] - 1)
-        below, above = located[name, math.floor(place)].low, located[name, math.ceil(place)].low
-        return below + (above - below) * (place % 1)
-
-    return {
-        name: Distribution(counts[name], bins[0].low, bins[-1].high, {p: quantile(name, p) for p in probabilities})
-        if bins
-        else Distribution(0, None, None, dict.fromkeys(probabilities))
-        for name, bins in histograms.items()
-    }
+    values = rows.select([finite(measure.cast("double")).alias(name) for name, measure in measures.items()])
+    first_pass = {name: _log_bin(F.col(name), _FIRST_PASS_RESOLUTION) for name in measures}
+    histograms = {name: _Histogram(bins) for name, bins in _count_bins(values, first_pass).items()}
+    while closer := {
+        name: _part_of(F.col(name), unsettled)
+        for name, histogram in histograms.items()
+        if (unsettled := histogram.unsettled_bins(probabilities))
+    }:
+        for name, parts in _count_bins(values, closer).items():
+            histograms[name] = histograms[name].refined(probabilities, parts)
+    return {name: histogram.distribution(probabilities) for name, histogram in histograms.items()}
 
 
 def value_histogram(rows: DataFrame, keys: Sequence[str], measure: Column) -> DataFrame:
@@ -130,27 +143,29 @@ def _log_bin(value: Column, resolution: int) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
 
 
-def _subdivided(value: Column, within: _Bin) -> tuple[Column, Column, int]:
-    inside = F.when(value.between(within.low, within.high), value)
-    return inside, F.floor((inside - within.low) / (within.high - within.low) * _SUBDIVISIONS), within.start
-
-
-def _count_bins(rows: DataFrame, searches: Sequence[tuple[Column, Column, int]]) -> list[list[_Bin]]:
-    """In one pass, the ordered bins of each (value, bin number, rank of the smallest value) search."""
-    binned = {search: {"value": value, "bin": number} for search, (value, number, _) in enumerate(searches)}
-    counted = (
-        rows.select(stack("search", binned))
-        .where(F.isnotnull("value"))
-        .groupBy("search", "bin")
-        .agg(F.count("*"), F.min("value"), F.max("value"))
+def _part_of(value: Column, bins: Sequence[_Bin]) -> Column:
+    """The number of a value's part, when each of some bins is cut into equal parts; null outside them."""
+    return first_match(
+        (
+            F.floor((value - each.low) / (each.high - each.low) * _SUBDIVISIONS) + place * (_SUBDIVISIONS + 1),
+            value.between(each.low, each.high),
+        )
+        for place, each in enumerate(bins)
     )
-    histograms: dict[int, list[_Bin]] = defaultdict(list)
-    next_rank = [start for _, _, start in searches]
-    for search, _, size, low, high in sorted(counted.collect()):
-        histograms[search].append(_Bin(next_rank[search], size, low, high))
-        next_rank[search] += size
-    return [histograms[search] for search in range(len(searches))]
 
 
-def _bin_of(rank: int, bins: Sequence[_Bin]) -> _Bin:
-    return next(each for each in bins if rank < each.start + each.size)
+def _count_bins(values: DataFrame, binnings: Mapping[str, Column]) -> dict[str, list[_Bin]]:
+    """In one pass, the bins of some columns, each given with the expression for its values' bin numbers."""
+    bins = {name: [] for name in binnings}
+    if binnings:
+        numbered = {place: {"value": F.col(name), "bin": binnings[name]} for place, name in enumerate(binnings)}
+        counted = (
+            values.select(stack("measure", numbered))
+            .where(F.isnotnull("bin"))
+            .groupBy("measure", "bin")
+            .agg(F.min("value"), F.max("value"), F.count("*"))
+        )
+        names = list(binnings)
+        for place, _, *found in counted.collect():
+            bins[names[place]].append(_Bin(*found))
+    return bins

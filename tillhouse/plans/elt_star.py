@@ -1,7 +1,5 @@
 """The keyed ELT star, built straight from the raw tables."""
 
-from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,16 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.config import ELT, Conventions
 from tillhouse.errors import ConstraintError
 from tillhouse.operators import dimensions
-from tillhouse.operators.constraints import enforce_constraints, key_profile
+from tillhouse.operators.constraints import key_profile
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.facts import priced_sales, with_fact_columns
 from tillhouse.operators.screening import accepted_sales, candidate_sales
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.plans import tables
+from tillhouse.plans.star import Star, store_star
 from tillhouse.schemas import LABEL
-from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Release
 
 ATTEMPT_COLUMNS = {
@@ -33,14 +30,6 @@ ATTEMPT_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class Star:
-    """A fact, and its dimensions by the name of the column that points at them."""
-
-    fact: DataFrame
-    dimensions: dict[str, DataFrame]
-
-
 def unique_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """The first accepted row of each id, with its fact columns. A valid resend beats a rejected original."""
     identified = accepted_sales(sales.where(F.isnotnull("transaction_id")), conventions)
@@ -50,7 +39,7 @@ def unique_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
 def model_star(sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT, *, deduplicate: bool = True) -> Star:
     """The star's tables, not yet stored. Its dates include days on which only unlabelled goods were sold."""
     signals = dimensions.signal_day_dimension(daily_signal(readings, conventions))
-    days = materialize(candidate_sales(sales, conventions).select("sale_date", LABEL).distinct(), "sale-days").coalesce(1)
+    days = dimensions.sale_days(candidate_sales(sales, conventions))
     categories = dimensions.category_dimension(days.where(F.isnotnull(LABEL)))
     rows = unique_sales(sales, conventions) if deduplicate else priced_sales(sales, conventions)
     return Star(
@@ -92,10 +81,4 @@ def attempt_strict_load(lake: Lake, sales: DataFrame, readings: DataFrame, conve
 
 
 def _store(release: Release, star: Star, conventions: Conventions) -> None:
-    specs = [tables.ELT_FACT, tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_days(conventions)]
-    contents = {table: star.dimensions[key] for key, table in tables.ELT_FACT.foreign_keys.items()}
-    contents[tables.ELT_FACT.name] = star.fact
-    for spec in specs:
-        release.create(spec)
-    concurrently(release.spark, [partial(release.refill, spec.name, contents[spec.name]) for spec in specs])
-    enforce_constraints(specs, release.read)
+    store_star(release, star, tables.ELT_FACT, [tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_days(conventions)])

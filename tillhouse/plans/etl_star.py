@@ -8,12 +8,27 @@ from pyspark.sql import functions as F
 from tillhouse.config import ETL, OTHER_LABEL, Conventions
 from tillhouse.operators import dimensions
 from tillhouse.operators.columns import default_columns, require_columns
-from tillhouse.operators.constraints import enforce_constraints
 from tillhouse.operators.marts import etl_category_mart
 from tillhouse.plans import tables
+from tillhouse.plans.star import Star, store_star
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL, ROW_ORDER
+from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
+
+
+def model_star(enriched: DataFrame, conventions: Conventions = ETL) -> Star:
+    """The star's tables, not yet stored. Sales on days without a signal point at an all-null signal row."""
+    days = dimensions.sale_days(enriched, conventions.signal_columns)
+    categories = dimensions.category_dimension(days)
+    signals = dimensions.signal_value_dimension(days, conventions.signal_columns)
+    return Star(
+        fact=dimensions.with_signal_id_by_value(dimensions.with_category_id(enriched, categories), signals),
+        dimensions={
+            "date_key": dimensions.date_dimension(days, conventions.week_start),
+            "product_category_id": categories,
+            "trend_id": signals,
+        },
+    )
 
 
 def load_star(lake: Lake, enriched: DataFrame, conventions: Conventions = ETL) -> DataFrame:
@@ -21,22 +36,16 @@ def load_star(lake: Lake, enriched: DataFrame, conventions: Conventions = ETL) -
 
     The key rules are checked on the written files. A load that breaks one is logged and publishes nothing.
     """
-    signal_spec = tables.dim_signal_values(conventions)
+    specs = [tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_values(conventions)]
     with lake.loading("load") as release:
         sales = _with_defaults(enriched, conventions)
-        per_day = sales.groupBy("sale_date", LABEL, *conventions.signal_columns)
-        days = materialize(per_day.agg(F.min(ROW_ORDER).alias(ROW_ORDER)), "sale-days").coalesce(1)
-        release.replace_all(
+        concurrently(
+            lake.spark,
             [
-                (tables.DIM_DATE, dimensions.date_dimension(days, conventions.week_start)),
-                (tables.DIM_CATEGORY, dimensions.category_dimension(days)),
-                (signal_spec, dimensions.signal_value_dimension(days, conventions.signal_columns)),
-                (tables.ETL_MART, etl_category_mart(sales)),
-            ]
+                lambda: store_star(release, model_star(sales, conventions), tables.ETL_FACT, specs),
+                lambda: release.replace(tables.ETL_MART, etl_category_mart(sales)),
+            ],
         )
-        labelled = dimensions.with_category_id(sales, release.read(tables.DIM_CATEGORY.name))
-        release.replace(tables.ETL_FACT, dimensions.with_signal_id_by_value(labelled, release.read(signal_spec.name)))
-        enforce_constraints([tables.DIM_DATE, tables.DIM_CATEGORY, signal_spec, tables.ETL_FACT], release.read)
     return release.read(tables.ETL_FACT.name)
 
 

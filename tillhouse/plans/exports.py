@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.operators.constraints import orphan_counts
 from tillhouse.plans import tables
-from tillhouse.plans.elt_star import Star
+from tillhouse.plans.star import Star, read_star
 from tillhouse.schemas import KEY, LABEL
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
@@ -25,47 +24,26 @@ _COMMON_REPORTS = {
 }
 
 
-def stored_star(lake: Lake, fact: TableSpec) -> Star:
-    """A published fact with the dimensions that its foreign keys name, all from the same release."""
-    release = lake.warehouse.current()
-    return Star(release.read(fact.name), {key: release.read(table) for key, table in fact.foreign_keys.items()})
-
-
-def star_summary(star: Star) -> DataFrame:
-    """The fact summarized per day and label, and only then joined to those two dimensions."""
-    keys = ("date_key", "product_category_id")
-    summary = reports.summarize(star.fact, keys)
-    for key in keys:
-        summary = summary.join(star.dimensions[key], key)
-    return summary
-
-
-def join_integrity(star: Star) -> DataFrame:
-    """One row with the number of fact rows that find no row in each dimension; a null key finds none."""
-    names = {"date_key": "missing_date_fk", "product_category_id": "missing_category_fk", "trend_id": "missing_trend_fk"}
-    return orphan_counts(star.fact, star.dimensions).withColumnsRenamed(names)
-
-
 def star_reports(star: Star, *, count_unique: bool) -> dict[str, DataFrame]:
     """The ten reports on a star. Its primary key holds, so its rows are its distinct transactions."""
-    summary = _shared(star_summary(star))
+    summary = _shared(star.summary())
     n_unique = reports.row_count(summary) if count_unique else None
     return {
         **{name: report(summary) for name, report in _COMMON_REPORTS.items()},
         "daily_signal_vs_revenue": reports.daily_signal_vs_revenue(summary, n_unique),
         "monthly_category_revenue": reports.monthly_category_revenue(summary),
-        "join_integrity": join_integrity(star),
+        "join_integrity": star.join_integrity(),
     }
 
 
 def etl_star_reports(lake: Lake) -> dict[str, DataFrame]:
     """The ten reports on a lake's ETL star."""
-    return star_reports(stored_star(lake, tables.ETL_FACT), count_unique=True)
+    return star_reports(read_star(lake.warehouse.current(), tables.ETL_FACT), count_unique=True)
 
 
 def elt_star_reports(lake: Lake) -> dict[str, DataFrame]:
     """The ten reports on a lake's ELT star."""
-    return star_reports(stored_star(lake, tables.ELT_FACT), count_unique=False)
+    return star_reports(read_star(lake.warehouse.current(), tables.ELT_FACT), count_unique=False)
 
 
 def wide_reports(lake: Lake) -> dict[str, DataFrame]:

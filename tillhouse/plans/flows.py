@@ -102,8 +102,7 @@ def run_elt_star(
 
 def warehouse_manifest(lake: Lake) -> DataFrame:
     """One row per published warehouse table, with its stored row count and its columns."""
-    release = lake.warehouse.current()
-    return table_manifest({name: release.read(name) for name in release.table_names()})
+    return table_manifest(lake.warehouse.read_all())
 
 
 def _load_raw(sources: Sources, lake: Lake) -> None:

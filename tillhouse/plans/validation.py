@@ -10,12 +10,12 @@ from tillhouse.config import ELT, Conventions
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.columns import summary_frame
 from tillhouse.operators.constraints import ForeignKey, list_violations
+from tillhouse.operators.dimensions import sale_days
 from tillhouse.operators.quality import REPORT_COLUMNS, SALES_RULES, Rule, WholeNumber, check_and_repair
 from tillhouse.operators.screening import candidate_sales, rejected_sales
 from tillhouse.schemas import KEY, LABEL
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.specs import TableSpec
 
 REPAIRED_SALES = "repaired_sales"
@@ -46,7 +46,7 @@ def assess_staged_sales(lake: Lake, staged: DataFrame, rules: Sequence[Rule] = S
 
 def quarantine_violations(lake: Lake, staged: DataFrame, sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """Publish every key rule that unrepaired staged sales would break in the star built from `sales`."""
-    days = materialize(candidate_sales(sales, conventions).select("sale_date", LABEL).distinct(), "sale-days")
+    days = sale_days(candidate_sales(sales, conventions))
     foreign_keys = {
         "date": ForeignKey("date_key", days.select(date_key(F.col("sale_date")).cast("string")).distinct()),
         "category": ForeignKey("product_category", days.select(LABEL).distinct()),

@@ -13,6 +13,17 @@ from tillhouse.plans import etl_star, etl_transform, exports, flows, tables
 from tillhouse.queries.inputs import readings, sales, sources
 from tillhouse.sources.lake import Lake
 
+# The source columns that reach the star or decide what does. Leaving out the rest keeps the shuffle narrow.
+_STAR_INPUTS = (
+    "row_seq",
+    "transaction_id",
+    "transaction_date",
+    "transaction_qty",
+    "unit_price",
+    "product_category",
+    "product_type",
+)
+
 
 def daily_signal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search interest per day, with a mean and a maximum that skip missing keywords."""
@@ -75,12 +86,12 @@ def signal_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_etl_with_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's revenue in the two warehouses, and why they differ."""
-    raw = sales(spark, data_dir)
+    raw = sales(spark, data_dir).select(*_STAR_INPUTS)
     return reconcile(etl_transform.validate_sales(raw).rows, priced_sales(raw))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl_transform.enrich_sales(sales(spark, data_dir), readings(spark, data_dir)).rows
+    return etl_transform.enrich_sales(sales(spark, data_dir).select(*_STAR_INPUTS), readings(spark, data_dir)).rows
 
 
 def _survivors_with_signal(spark: SparkSession, data_dir: str) -> DataFrame:

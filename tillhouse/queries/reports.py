@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.operators.facts import priced_sales
-from tillhouse.plans import elt_star, exports
+from tillhouse.plans import elt_star
 from tillhouse.queries.elt import elt_daily_category_mart, wide_rows
 from tillhouse.queries.inputs import readings, sales
 
@@ -52,7 +52,7 @@ def category_signal_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the star's fact rows find no row in each dimension."""
-    return exports.join_integrity(elt_star.model_star(sales(spark, data_dir), readings(spark, data_dir)))
+    return elt_star.model_star(sales(spark, data_dir), readings(spark, data_dir)).join_integrity()
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

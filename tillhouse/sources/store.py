@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
-from tillhouse.operators.columns import conform, default_columns
+from tillhouse.operators.columns import conform, default_columns, summary_frame
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from tillhouse.sources.folders import Folder
@@ -75,9 +75,11 @@ class Release:
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table in its declared schema. Partitions that are not asked for are not even listed."""
-        table = self._table(name)
+        table, paths = self._table(name), self.paths(name, partitions)
+        if not paths:
+            return summary_frame(self.spark, [], table.columns)
         options = READ_OPTIONS if table.file_format == "csv" else {}
-        return self.spark.read.load(self.paths(name, partitions), table.file_format, ddl(table.columns), **options)
+        return self.spark.read.load(paths, table.file_format, ddl(table.columns), **options)
 
     def partition_of(self, name: str) -> Column:
         """The expression that gives each row of a partitioned table its partition."""
@@ -177,6 +179,11 @@ class TableStore:
         """A table as last published."""
         return self.current().read(name, partitions)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table by name, all from the same release."""
+        release = self.current()
+        return {name: release.read(name) for name in release.table_names()}
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Collect changes, and publish them together if the block ends without an error."""
@@ -192,9 +199,8 @@ class TableStore:
 
     def register_views(self, prefix: str = "") -> None:
         """Make every published table available to `spark.sql` and `spark.table`."""
-        release = self.current()
-        for name in release.table_names():
-            release.read(name).createOrReplaceTempView(prefix + name)
+        for name, rows in self.read_all().items():
+            rows.createOrReplaceTempView(prefix + name)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced tables and stopped jobs, for the owner's retention policy to deal with.
