@@ -26,7 +26,7 @@ _TYPES = [
     *("evergreen teapot", "hot chocolates", "darkchoc", "Clothing", " clothing", "HOUSEWARES", "", None),
 ]
 _SECTIONS = ["Hot Cups", "Hot Cups", "hot cups", "Oven, `Goods`.", "BRANDED", " branded", "Housewares", "🥐", "ｚ", "", None]
-_DETAILS = ["Small", "small ", 'a "b", c', "a\\", '\\"', "two\r\nlines", "\r", "NA", "#1", "﻿x", "☕ " * 3000, "", None]
+_DETAILS = ["Small", "small ", 'a "b", c', "a\\", '\\"', "two\r\nlines", "\r", "NA", "#1", "\ufeffx", "☕ " * 3000, "", None]
 _MISSING = [None, math.nan, math.inf, -math.inf]
 
 _SALES_FILES = {
@@ -48,7 +48,7 @@ _SALES_FILES = {
         '"1,2,3,4,5,6',
         '3,x,1,1,"' + 'long "" note, ' * 5000 + '",11',
     ],
-    "billed.csv": ['﻿Transaction Date,Total-Bill, Product  Detail ,"Till N°, (Büro)",%', "x,-4.5,Mocha,1,", "x,,Soup,2,"],
+    "billed.csv": ['\ufeffTransaction Date,Total-Bill, Product  Detail ,"Till N°, (Büro)",%', "x,-4.5,Mocha,1,", "x,,Soup,2,"],
     "bare.csv": ["transaction_date", "x", " ", "", '""'],
     "header_only.csv": ["transaction_date,total_amount,note"],
     "colliding.csv": ["transaction_date,Unit Price,unit_price", "x,1,2"],

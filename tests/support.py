@@ -1,15 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import Lake
 from tillhouse.schemas import RAW_SALE
+from tillhouse.sources.store import TableStore
+
+# Each example is a Spark job over many values, so there are few of them and none is shrunk.
+fuzzed = settings(
+    max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -68,6 +78,29 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns), strict=True))
 
 
+def contents(store: TableStore) -> dict[str, list[tuple]]:
+    """The rows of every published table, in a fixed order."""
+    return {name: sorted(tuples(rows), key=_sort_key) for name, rows in store.read_all().items()}
+
+
+def log_records(lake: Lake) -> list[dict[str, Any]]:
+    """A local lake's run log, oldest first."""
+    return [json.loads(path.read_text()) for path in sorted(Path(lake.log.folder.path).glob("*.jsonl"))]
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each table in a data folder."""
     connection = duckdb.connect()
@@ -76,6 +109,12 @@ def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement over a data folder."""
+    with open_tables(data_dir) as connection:
+        return connection.execute(statement).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequence[Any]], tolerance: float = 1e-9) -> None:
     """The same rows in any order, each as often, with floats equal up to the tolerance."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

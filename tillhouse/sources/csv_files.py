@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.config import NULL_WORDS
 from tillhouse.functions.csv_fields import unless_null_word
@@ -19,6 +20,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,7 +40,7 @@ def scan_csv(
     multiline: bool = True,
     numbered: bool = False,
 ) -> DataFrame:
-    """Read CSV files that share a header, under standard column names.
+    """Read CSV files that share a header, under standard column names. Differing headers are an error.
 
     Args:
         types: declared types by standard name; a field that does not fit is null. The types of the
@@ -47,7 +49,7 @@ def scan_csv(
         multiline: values may hold line breaks. Turn it off to read one large file in parallel.
         numbered: add the position of each row as `row_seq`, unless the files have that column.
     """
-    text = normalize_columns(spark.read.csv(path, multiLine=multiline, **_DIALECT))
+    text = normalize_columns(_scan_text(spark, path, multiline))
     declared = dict(types or {})
     declared |= infer_types(text, [name for name in text.columns if name not in declared], null_words)
     rows = text.select(
@@ -58,6 +60,15 @@ def scan_csv(
     return rows
 
 
+def _scan_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """All fields as text. A column without a name, such as a saved index, is called `unnamed_<place>`."""
+    found = spark.read.csv(path, multiLine=multiline, **_DIALECT).columns
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(found)]
+    schema = StructType([StructField(name, StringType()) for name in header])
+    text = spark.read.csv(path, schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    return text.toDF(*(name or f"unnamed_{place}" for place, name in enumerate(header)))
+
+
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as `file_name`, `line_no` and `line_text`, the input of the ingest jobs."""
     lines = number_in_file_order(spark.read.text(path))
