@@ -74,6 +74,7 @@ _CHECKS = [
     {"rule": "range", "target": "revenue", "ok": False},
     {"rule": "nulls", "target": ["a", "b"], "ok": True},
     {"rule": "nulls", "target": ["a", 1], "ok": False},
+    {"rule": "nulls", "target": ["a", None], "ok": False},
     {"rule": "nulls", "ok": True},
     {"rule": 5, "target": "x", "ok": True},
     {"rule": "range", "target": "x", "ok": "true"},

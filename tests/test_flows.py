@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, contents, frame, log_records, sale_r
 from tillhouse import ELT, ConstraintError, InputError, LabelRule, Lake, cli
 from tillhouse.operators.facts import wide_sales
 from tillhouse.operators.signals import daily_signal
-from tillhouse.plans import elt_star, elt_wide, etl_star, etl_transform, exports, extract, flows, ingest, tables
+from tillhouse.plans import elt_star, elt_wide, etl_star, etl_transform, extract, flows, ingest, tables
 from tillhouse.queries import inputs
 from tillhouse.sources.csv_files import scan_lines
 

@@ -9,7 +9,7 @@ from tillhouse import ELT, ConstraintError
 from tillhouse.operators import dimensions, quality
 from tillhouse.operators.constraints import enforce_constraints, orphan_counts
 from tillhouse.operators.signals import daily_signal
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 STAGED = {
     "row_seq": "bigint",

@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, frame, fuzzed, log_records, spark_settings, tuples
 from tillhouse import InputError, Lake
 from tillhouse.analytics.run_history import stage_summary
+from tillhouse.scratch import materialize, shared_folder
 from tillhouse.sources.csv_files import scan_csv, scan_lines
 from tillhouse.sources.inputs import Sources
-from tillhouse.sources.scratch import materialize, shared_folder
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, partition_by="id div 10")
 
@@ -88,9 +88,10 @@ def test_the_second_of_two_overlapping_writers_is_refused(spark, lake):
 def test_refilling_partitions_leaves_the_others_alone_and_keeps_the_schema(spark, lake):
     lake.warehouse.replace(NUMBERS, spark.range(5, 35, 10))
     with lake.warehouse.release() as release:
-        untouched = release.paths("numbers", [0])
+        untouched, replaced = release.paths("numbers", [0]), release.paths("numbers", [1, 2])
         release.refill("numbers", frame(spark, [("x", 11)], extra="string", id="int"), partitions=[1, 2])
     assert lake.warehouse.current().paths("numbers", [0]) == untouched
+    assert lake.warehouse.unused_paths() == replaced
     assert (ids(lake.warehouse.read("numbers")), lake.warehouse.read("numbers").dtypes) == ([5, 11], [("id", "bigint")])
     assert ids(lake.warehouse.read("numbers", [1, 7])) == [11]
 

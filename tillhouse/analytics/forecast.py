@@ -16,9 +16,9 @@ from tillhouse.functions.dates import is_weekend
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.numbers import clamp, rounded
 from tillhouse.operators.signals import daily_signal, join_by_day
+from tillhouse.scratch import materialize, materialize_with_totals
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, materialize_with_totals
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 84
@@ -39,8 +39,11 @@ def forecast_revenue(daily: DataFrame, readings: DataFrame, last_known: date, ho
     index = materialize(_demand_index(history, readings, cutoff, horizon), "demand-index")
     age, weekend = F.datediff(cutoff, "sale_date"), is_weekend(F.col("sale_date")) == 1
     adjusted = F.col("revenue") / F.col("index")
+    # Older days only tell that a store existed, so they are folded into one before gaps are filled.
+    folded_day = F.greatest("sale_date", F.date_sub(cutoff, LEVEL_DAYS)).alias("sale_date")
+    recent = history.groupBy("store_id", folded_day).agg(F.sum("revenue").alias("revenue"))
     levels = (
-        join_by_day(fill_quiet_days(history, until=cutoff).where(age < LEVEL_DAYS), index)
+        join_by_day(fill_quiet_days(recent, until=cutoff).where(age < LEVEL_DAYS), index)
         .groupBy("store_id")
         .agg(
             F.median(F.when(~weekend, adjusted)).alias("weekday_level"),

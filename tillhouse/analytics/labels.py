@@ -12,7 +12,7 @@ from tillhouse.functions.text import classify, tidy
 from tillhouse.operators.columns import stack, with_costly_columns
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import merchandise_tests
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 RULE_SETS = {"etl": ETL, "elt": ELT}
 

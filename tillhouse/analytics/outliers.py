@@ -15,7 +15,7 @@ from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.quantiles import fences, grouped_quantiles, value_histogram
 from tillhouse.operators.signals import daily_signal, join_by_day
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.scratch import materialize, materialize_with_totals
 
 MAX_AMOUNTS_PER_TASK = 2_000_000
 

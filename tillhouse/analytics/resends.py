@@ -10,7 +10,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import sale_content_key
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def link_resends(sales: DataFrame) -> DataFrame:

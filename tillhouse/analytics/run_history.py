@@ -9,7 +9,7 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.log_lines import audit_columns, parse_log_lines
 from tillhouse.operators.quantiles import grouped_quantiles, value_histogram
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def distinct_records(lines: DataFrame) -> DataFrame:

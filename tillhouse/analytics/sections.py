@@ -12,7 +12,7 @@ from tillhouse.functions.numbers import finite
 from tillhouse.functions.text import content_key, distinct_words, tidy
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.scratch import materialize_with_totals
 
 _DESCRIPTION = ("product_type", "product_detail", "price_band")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import ELT, Conventions
 from tillhouse.operators.screening import accepted_sales
 from tillhouse.schemas import LABEL
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Centres that move less than this have settled. Profiles nearer than the second value are the same.
 _SETTLED_DISTANCE = 1e-5

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import KEYWORDS
 from tillhouse.kernels.levels import SERIES, TOLERANCE, couple_days, fit_series, improve_levels
 from tillhouse.operators.columns import stack
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.scratch import materialize, materialize_with_totals
 
 MAX_READINGS_PER_TASK = 1_000_000
 

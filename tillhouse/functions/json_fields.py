@@ -47,7 +47,8 @@ def json_text(value: Column) -> Column:
 
 def json_texts(value: Column) -> Column:
     """A JSON list of strings, possibly empty, else null."""
-    return _typed(value, "ARRAY<STRING>|ARRAY<VOID>", "array<string>")
+    texts = _typed(value, "ARRAY<STRING>|ARRAY<VOID>", "array<string>")
+    return F.when(F.forall(texts, F.isnotnull), texts)
 
 
 def json_integer(value: Column) -> Column:

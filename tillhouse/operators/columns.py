@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from tillhouse.config import MEASURE_COLUMNS, SIGNAL_DATE_COLUMNS
 from tillhouse.errors import InputError
 from tillhouse.functions.dates import iso_day
-from tillhouse.sources.specs import ddl, quoted
+from tillhouse.specs import ddl, quoted
 
 
 def standard_name(name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.kernels.graphs import contract_edges
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintError
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.columns import stack, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
 from tillhouse.session import concurrently
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 
 class ForeignKey(NamedTuple):
@@ -94,7 +95,9 @@ def _rule_checks(spec: TableSpec, read: Callable[[str], DataFrame]) -> Iterator[
     """One-row frames whose columns are named after rules and count the rows that break them."""
     rows = read(spec.name)
     if mandatory := (*spec.primary_key, *spec.not_null):
-        yield rows.agg(*(F.count_if(F.isnull(name)).alias(f"not null ({name})") for name in mandatory))
+        # With this filter, Parquet's null counts let the scan skip every sound row group.
+        incomplete = rows.where(any_of(map(F.isnull, mandatory)))
+        yield incomplete.agg(*(F.count_if(F.isnull(name)).alias(f"not null ({name})") for name in mandatory))
     if spec.primary_key:
         yield _surplus_rows(rows, spec.primary_key, "primary key")
     for columns in spec.unique:

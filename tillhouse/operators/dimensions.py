@@ -14,15 +14,14 @@ from tillhouse.functions.dates import calendar_columns, date_from_key
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.signals import join_by_day
 from tillhouse.schemas import CALENDAR, LABEL, ROW_ORDER
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.scratch import materialize, materialize_with_totals
 
 DEFAULT_TREND_ID = 1
 
 
-def sale_days(sales: DataFrame, signal_columns: Sequence[str] = ()) -> DataFrame:
-    """One stored row per day and label, with its first `row_seq`: a single scan that every dimension can follow from."""
-    days = sales.groupBy("sale_date", LABEL, *signal_columns).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
-    return materialize(days, "sale-days").coalesce(1)
+def sale_days(sales: DataFrame) -> DataFrame:
+    """The distinct pairs of day and label, stored, so that one scan serves both of their dimensions."""
+    return materialize(sales.select("sale_date", LABEL).distinct(), "sale-days").coalesce(1)
 
 
 def with_dense_ids(dimension: DataFrame, id_column: str, order: str) -> DataFrame:

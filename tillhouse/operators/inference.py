@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import unless_null_word
 from tillhouse.functions.numbers import decimal_number, whole_number
-from tillhouse.sources.specs import quoted
+from tillhouse.specs import quoted
 
 _NARROWEST_FIRST = ("bigint", "double", "string")
 

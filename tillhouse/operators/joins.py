@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillhouse.functions.logic import all_of, any_of
-from tillhouse.sources.scratch import materialize_with_totals
-from tillhouse.sources.specs import quoted
+from tillhouse.scratch import materialize_with_totals
+from tillhouse.specs import quoted
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 

@@ -28,10 +28,15 @@ def elt_category_mart(fact: DataFrame) -> DataFrame:
     )
 
 
-def etl_category_mart(enriched: DataFrame) -> DataFrame:
-    """Figures per day and label of the enriched sales, which hold each transaction once."""
+def etl_category_mart(enriched: DataFrame, *also: Column) -> DataFrame:
+    """Figures per day and label of the enriched sales, which hold each transaction once.
+
+    Args:
+        also: further aggregates that the caller wants from the same scan.
+    """
     return _category_mart(
         enriched,
+        *also,
         n_transactions=F.count("*"),
         total_qty=or_zero(F.sum("transaction_qty")),
         peak_interest=F.max("trend_max"),
@@ -40,7 +45,12 @@ def etl_category_mart(enriched: DataFrame) -> DataFrame:
 
 
 def _category_mart(
-    sales: DataFrame, *, n_transactions: Column, total_qty: Column, peak_interest: Column, halves_to_even: bool
+    sales: DataFrame,
+    *also: Column,
+    n_transactions: Column,
+    total_qty: Column,
+    peak_interest: Column,
+    halves_to_even: bool,
 ) -> DataFrame:
     measures = {
         "daily_revenue": F.sum("gross_revenue"),
@@ -53,4 +63,5 @@ def _category_mart(
         n_transactions.alias("n_transactions"),
         total_qty.alias("total_qty"),
         *(rounded(measure, halves_to_even=halves_to_even).alias(name) for name, measure in measures.items()),
+        *also,
     )

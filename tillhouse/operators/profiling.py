@@ -12,7 +12,7 @@ from tillhouse.functions.text import digit_shape
 from tillhouse.operators.columns import stack, summary_frame, union_all
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.sources.specs import quoted
+from tillhouse.specs import quoted
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.functions.numbers import finite, whole_number
 from tillhouse.operators.dedup import first_per_key_with_totals
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.schemas import KEY, ROW_ORDER
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 REPORT_COLUMNS = {
     "pass_no": "int",

@@ -11,7 +11,7 @@ from tillhouse.plans import tables
 from tillhouse.plans.extract import RAW_SALES, RAW_SIGNAL
 from tillhouse.schemas import LABEL
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 DERIVED_TABLES = (
     tables.WIDE_DIM_SIGNAL_NAME,

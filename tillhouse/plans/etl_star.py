@@ -12,40 +12,25 @@ from tillhouse.operators.marts import etl_category_mart
 from tillhouse.plans import tables
 from tillhouse.plans.star import Star, store_star
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL, ROW_ORDER
-from tillhouse.session import concurrently
+from tillhouse.scratch import materialize
 from tillhouse.sources.lake import Lake
 
 
-def model_star(enriched: DataFrame, conventions: Conventions = ETL) -> Star:
-    """The star's tables, not yet stored. Sales on days without a signal point at an all-null signal row."""
-    days = dimensions.sale_days(enriched, conventions.signal_columns)
-    categories = dimensions.category_dimension(days)
-    signals = dimensions.signal_value_dimension(days, conventions.signal_columns)
-    return Star(
-        fact=dimensions.with_signal_id_by_value(dimensions.with_category_id(enriched, categories), signals),
-        dimensions={
-            "date_key": dimensions.date_dimension(days, conventions.week_start),
-            "product_category_id": categories,
-            "trend_id": signals,
-        },
-    )
-
-
 def load_star(lake: Lake, enriched: DataFrame, conventions: Conventions = ETL) -> DataFrame:
     """Replace the three dimensions, the fact and the mart together, and return the stored fact.
 
-    The key rules are checked on the written files. A load that breaks one is logged and publishes nothing.
+    The sales are scanned twice: once by day and label, for the mart and all dimensions, and once for
+    the fact. The key rules are checked on the written files, and a load that breaks one is logged and
+    publishes nothing.
     """
     specs = [tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_values(conventions)]
+    # The signals are the same on all rows of a day, so their minimum is simply their value.
+    dimension_values = [F.min(name).alias(name) for name in (ROW_ORDER, *conventions.signal_columns)]
     with lake.loading("load") as release:
         sales = _with_defaults(enriched, conventions)
-        concurrently(
-            lake.spark,
-            [
-                lambda: store_star(release, model_star(sales, conventions), tables.ETL_FACT, specs),
-                lambda: release.replace(tables.ETL_MART, etl_category_mart(sales)),
-            ],
-        )
+        days = materialize(etl_category_mart(sales, *dimension_values), "sale-days").coalesce(1)
+        star = _model_star(sales, days.withColumnRenamed("product_category", LABEL), conventions)
+        store_star(release, star, tables.ETL_FACT, specs, marts=[(tables.ETL_MART, days)])
     return release.read(tables.ETL_FACT.name)
 
 
@@ -56,6 +41,19 @@ def publish_mart(lake: Lake, enriched: DataFrame) -> DataFrame:
     return mart
 
 
+def _model_star(sales: DataFrame, days: DataFrame, conventions: Conventions) -> Star:
+    categories = dimensions.category_dimension(days)
+    signals = dimensions.signal_value_dimension(days, conventions.signal_columns)
+    return Star(
+        fact=dimensions.with_signal_id_by_value(dimensions.with_category_id(sales, categories), signals),
+        dimensions={
+            "date_key": dimensions.date_dimension(days, conventions.week_start),
+            "product_category_id": categories,
+            "trend_id": signals,
+        },
+    )
+
+
 def _with_defaults(enriched: DataFrame, conventions: Conventions) -> DataFrame:
     """Let sales from a thinner source load too: absent measures are 0, and absent signals null."""
     require_columns(enriched, [KEY, ROW_ORDER, "sale_date", "date_key", *CALENDAR], "the enriched sales")

@@ -21,16 +21,16 @@ from tillhouse.functions.logic import any_of, first_match
 from tillhouse.functions.measures import revenue_per_unit
 from tillhouse.operators.cleaning import clip_iqr, impute_median, impute_text
 from tillhouse.operators.columns import first_present, numeric_columns, pick_measures, require_columns, stack
-from tillhouse.operators.dedup import first_per_key, sale_content_key, standardize_key
+from tillhouse.operators.dedup import first_per_key, first_per_key_with_totals, sale_content_key, standardize_key
 from tillhouse.operators.encoding import one_hot_columns
 from tillhouse.operators.quality import SALES_RULES, Checked, check_and_repair
 from tillhouse.operators.screening import merchandise_tests, with_label, with_sale_date, without_merchandise
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL, ROW_ORDER
+from tillhouse.scratch import materialize, materialize_with_totals
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, materialize_with_totals
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 ENRICHED_SALES = "enriched_sales"
 
@@ -46,31 +46,31 @@ class Enrichment:
         rows: the enriched sales, one row per transaction.
         cleaned: the sales after cleaning, before unlabelled and undated ones are dropped.
         quality: the two passes of the quality rules.
-        counts: the number of `unique` sales, and how many of them each later step removed.
+        removed: how many raw sales each step removed.
     """
 
     rows: DataFrame
     cleaned: DataFrame
     quality: Checked
-    counts: dict[str, int]
+    removed: dict[str, int]
 
 
 def clean_sales(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
     """Deduplicate, fill gaps, drop merchandise, clamp the two main measures and scale them."""
-    return _clean(materialize(_unique(sales), "unique-sales"), conventions)
+    return _clean(materialize(_unique(sales).drop("n_resends"), "unique-sales"), conventions)
 
 
 def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichment:
     """Clean the sales; add label, calendar and revenue; and run the quality rules twice."""
     read = with_label(with_sale_date(_unique(sales)), conventions.label_rules)
     step = _removing_step(read, conventions)
-    unique, counts = materialize_with_totals(
+    unique, removed = materialize_with_totals(
         read,
         "unique-sales",
-        unique=F.count("*"),
+        duplicate=F.coalesce(F.sum("n_resends"), F.lit(0)),
         **{name: F.count_if(step == number) for number, name in enumerate(_FILTER_STEPS)},
     )
-    cleaned = _clean(unique, conventions)
+    cleaned = _clean(unique.drop("n_resends"), conventions)
 
     revenue = _revenue(cleaned)
     quantity = F.col("transaction_qty") if "transaction_qty" in cleaned.columns else F.lit(0.0)
@@ -83,7 +83,7 @@ def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichme
         }
     )
     quality = check_and_repair(featured, SALES_RULES, passes=2, deduplicated=True)
-    return Enrichment(quality.rows.where(F.isnotnull("sale_date")).drop("transaction_date"), cleaned, quality, counts)
+    return Enrichment(quality.rows.where(F.isnotnull("sale_date")).drop("transaction_date"), cleaned, quality, removed)
 
 
 def enrich_sales(sales: DataFrame, readings: DataFrame, conventions: Conventions = ETL) -> Enrichment:
@@ -106,9 +106,9 @@ def transform(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Co
         if encoded := first_present(sales, ONE_HOT_COLUMNS):
             output = one_hot_columns(output, encoded, values_from=enrichment.cleaned)
         write = partial(release.replace, TableSpec.like(ENRICHED_SALES, output, file_format="csv"), output)
-        written, n_input_rows, rule_results = concurrently(lake.spark, [write, sales.count, enrichment.quality.report])
+        written, rule_results = concurrently(lake.spark, [write, enrichment.quality.report])
         record.update(
-            _cleaning_record(sales, enrichment, n_input_rows),
+            _cleaning_record(sales, enrichment.removed),
             output_file=written.folder.path,
             rows=written.n_rows,
             cols=len(output.columns),
@@ -150,7 +150,7 @@ def _identified(sales: DataFrame) -> DataFrame:
 
 
 def _unique(sales: DataFrame) -> DataFrame:
-    return standardize_key(first_per_key(_identified(sales), ["transaction_id"]))
+    return standardize_key(first_per_key_with_totals(_identified(sales), ["transaction_id"], n_resends=F.count("*") - 1))
 
 
 def _screened(sales: DataFrame, conventions: Conventions) -> DataFrame:
@@ -186,16 +186,15 @@ def _revenue(sales: DataFrame) -> Column:
     return F.col("total_bill").try_cast("double") if "total_bill" in sales.columns else F.lit(0.0)
 
 
-def _cleaning_record(sales: DataFrame, enrichment: Enrichment, n_input_rows: int) -> dict[str, Any]:
+def _cleaning_record(sales: DataFrame, removed: dict[str, int]) -> dict[str, Any]:
     measures = pick_measures(sales, exclude=_identifiers(sales))
-    counts = enrichment.counts
     return {
         "pk_used": "transaction_id" if "transaction_id" in sales.columns else "content key",
-        "dup_removed": n_input_rows - counts["unique"],
-        "dropped_merchandise": counts["denied"],
-        "dropped_unmapped_products": counts["unmapped"],
-        "dropped_null_keys": counts["null_key"],
-        "dropped_undated": counts["undated"],
+        "dup_removed": removed["duplicate"],
+        "dropped_merchandise": removed["denied"],
+        "dropped_unmapped_products": removed["unmapped"],
+        "dropped_null_keys": removed["null_key"],
+        "dropped_undated": removed["undated"],
         "outlier_method": f"quartile fences at {FENCE_WIDTH} IQR",
         "outlier_cols_used": measures,
         "normalized_cols": measures,

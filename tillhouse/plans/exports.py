@@ -9,9 +9,9 @@ from tillhouse.operators import reports
 from tillhouse.plans import tables
 from tillhouse.plans.star import Star, read_star
 from tillhouse.schemas import KEY, LABEL
+from tillhouse.scratch import materialize
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.specs import FileFormat, TableSpec
+from tillhouse.specs import FileFormat, TableSpec
 
 _COMMON_REPORTS = {
     "total_revenue": reports.total_revenue,

@@ -12,7 +12,7 @@ from tillhouse.errors import InputError
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.profiling import date_parse_profile
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 RAW_SALES = "raw_sales"
 RAW_SIGNAL = "raw_trends"

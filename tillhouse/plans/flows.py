@@ -17,7 +17,7 @@ from tillhouse.plans.etl_transform import ENRICHED_SALES, transform
 from tillhouse.plans.extract import RAW_SALES, RAW_SIGNAL, land
 from tillhouse.sources.inputs import Sources
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.specs import FileFormat
+from tillhouse.specs import FileFormat
 
 Result = TypeVar("Result")
 

@@ -19,7 +19,7 @@ from tillhouse.plans.extract import RAW_SALES
 from tillhouse.schemas import RAW_SALE, ROW_ORDER, SALE, SALE_DETAILS
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.merge import clustered, id_ranges, merge_into, months
-from tillhouse.sources.specs import TableSpec, ddl
+from tillhouse.specs import TableSpec, ddl
 
 KEYED_SALES = "keyed_sales"
 SALES_WITHOUT_ID = TableSpec("quarantine_sales_without_id", {**RAW_SALE, "delivered_at": "timestamp_ntz"})

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import enforce_constraints, orphan_counts
 from tillhouse.operators.reports import summarize
 from tillhouse.sources.merge import clustered
-from tillhouse.sources.specs import TableSpec
 from tillhouse.sources.store import Release
+from tillhouse.specs import TableSpec
 
 _MISSING_KEY_COLUMNS = {
     "date_key": "missing_date_fk",
@@ -39,10 +39,17 @@ class Star:
         return orphan_counts(self.fact, self.dimensions).withColumnsRenamed(_MISSING_KEY_COLUMNS)
 
 
-def store_star(release: Release, star: Star, fact: TableSpec, dimensions: Sequence[TableSpec]) -> None:
-    """Recreate a star's tables with their declared schemas, refill them, and check the keys of what was written."""
+def store_star(
+    release: Release,
+    star: Star,
+    fact: TableSpec,
+    dimensions: Sequence[TableSpec],
+    marts: Sequence[tuple[TableSpec, DataFrame]] = (),
+) -> None:
+    """Create a star's tables empty, with their declared schemas, refill them, and check the keys that were written."""
     by_month = clustered(star.fact.select(*fact.columns), F.expr(fact.partition_by))
-    release.replace_all([(fact, by_month), *((spec, star.dimensions[spec.primary_key[0]]) for spec in dimensions)])
+    dimension_rows = [(spec, star.dimensions[spec.primary_key[0]]) for spec in dimensions]
+    release.replace_all([(fact, by_month), *dimension_rows, *marts])
     enforce_constraints([fact, *dimensions], release.read)
 
 

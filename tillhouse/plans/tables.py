@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from tillhouse.config import Conventions
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 # Facts are stored by month, as yyyyMM, so that a refresh or a bounded report reads only its months.
 BY_MONTH = "date_key div 100"

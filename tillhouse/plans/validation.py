@@ -16,7 +16,7 @@ from tillhouse.operators.screening import candidate_sales, rejected_sales
 from tillhouse.schemas import KEY, LABEL
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 REPAIRED_SALES = "repaired_sales"
 REJECTED_SALES = "quarantine_rejected_sales"

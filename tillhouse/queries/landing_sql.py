@@ -108,6 +108,22 @@ measures AS (
     FROM typed WHERE inferred_type <> 'string' QUALIFY measure_no <= 2)
 SELECT * EXCLUDE (field_no) FROM typed LEFT JOIN measures USING (file_name, column_name)"""
 
+FILE_OUTCOMES = f"""{_SALES_FILES}
+SELECT file_name, CASE
+        WHEN names IS NULL THEN 'broken_header'
+        WHEN list_unique(names) < len(names) THEN 'colliding_columns'
+        WHEN NOT list_contains(names, 'transaction_date') THEN 'missing_columns'
+        WHEN line_text = '' THEN 'empty_line'
+        WHEN line_text = header_text THEN 'repeated_header'
+        WHEN fields IS NULL THEN 'stray_quote'
+        WHEN len(fields) <> len(names) THEN 'wrong_field_count'
+        ELSE 'record' END AS outcome,
+    count(*) AS n_lines, min(line_no) AS first_line_no
+FROM split
+LEFT JOIN headers USING (file_name)
+ANTI JOIN (SELECT file_name, header_no AS line_no FROM accepted) USING (file_name, line_no)
+GROUP BY ALL"""
+
 DERIVED_REVENUE_AND_LABEL = f"""{_SALES_FILES}
 SELECT file_name, line_no,
     CASE revenue_source

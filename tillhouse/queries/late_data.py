@@ -7,7 +7,7 @@ from tillhouse.plans import late_data
 from tillhouse.plans.extract import RAW_SALES
 from tillhouse.queries.inputs import readings, sales, table
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 _LATE_SALES = "late_sales"
 

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
 
 _application_folders: dict[str, str] = {}
 

@@ -12,8 +12,8 @@ from tillhouse.operators.columns import normalize_columns
 from tillhouse.operators.inference import infer_types, typed
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.specs import quoted
+from tillhouse.scratch import materialize
+from tillhouse.specs import quoted
 
 # RFC 4180 quoting. Spark's defaults would trim spaces and treat backslashes as escapes.
 _DIALECT = {

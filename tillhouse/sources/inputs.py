@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.columns import normalize_columns
 from tillhouse.schemas import RAW_SALE, ROW_ORDER
 from tillhouse.sources.csv_files import number_in_file_order, scan_csv
-from tillhouse.sources.specs import FileFormat
+from tillhouse.specs import FileFormat
 
 
 @dataclass(frozen=True)

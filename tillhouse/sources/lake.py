@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.run_log import RunLog
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import Release, TableStore
 
 

@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.schemas import ROW_ORDER
 from tillhouse.sources.csv_files import number_in_file_order
-from tillhouse.sources.folders import Folder
 
 
 @dataclass(frozen=True)

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
+from tillhouse.folders import Folder
 from tillhouse.operators.columns import conform, default_columns, summary_frame
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.specs import FileFormat, TableSpec, ddl
+from tillhouse.specs import FileFormat, TableSpec, ddl
 
 _RELEASES = "_releases"
 _PARTITION = "_partition"
@@ -99,9 +99,9 @@ class Release:
         self._tables.pop(name, None)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> Written:
-        """Create a table and fill it."""
+        """Create a table anew and fill it."""
         self.create(spec)
-        return self._write(spec.name, rows)
+        return self.refill(spec.name, rows)
 
     def replace_all(self, tables: Iterable[tuple[TableSpec, DataFrame]]) -> dict[str, Written]:
         """Replace tables that do not depend on each other, side by side."""
@@ -208,6 +208,10 @@ class TableStore:
         A job that is still running has not published yet, so its folders are listed too.
         """
         release = self.current()
-        used = {path.split(f"/{_PARTITION}=")[0] for name in release.table_names() for path in release.paths(name)}
+        used = {path for name in release.table_names() for path in release.paths(name)}
         tables = [self.root / name for name in self.root.names() if name != _RELEASES]
-        return sorted({(table / write).path for table in tables for write in table.names()} - used)
+        unused = []
+        for write in (table / name for table in tables for name in table.names()):
+            parts = [(write / name).path for name in write.names(f"{_PARTITION}=*")] or [write.path]
+            unused += [write.path] if used.isdisjoint(parts) else [path for path in parts if path not in used]
+        return unused

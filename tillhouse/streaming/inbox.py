@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import RAW_SALE
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.specs import ddl
+from tillhouse.scratch import scratch_folder
+from tillhouse.specs import ddl
 
 
 def sales_stream(

@@ -27,11 +27,11 @@ from tillhouse.operators.screening import accepted_sales, rejected_sales, with_l
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.plans import tables
 from tillhouse.schemas import LABEL, ROW_ORDER
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.merge import id_ranges, merge_into, months
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.specs import TableSpec
+from tillhouse.specs import TableSpec
 
 WIDE_FACT = "live_fact_sales"
 REJECTED_SALES = "quarantine_live_sales"
