@@ -15,18 +15,76 @@ from tillhouse.schemas import RAW_SALE
 DAYS = [date(2024, 2, 20) + timedelta(days=n) for n in range(45)]
 
 _ODD_DATES = [
-    *(None, "", " ", "pending", "2/30/2024", "13/1/2024", "3/4/24", "3/4/20245", "2024-3-4", "2024-02-30", "2024/03/04"),
+    *(
+        None,
+        "",
+        " ",
+        "pending",
+        "2/30/2024",
+        "13/1/2024",
+        "3/4/24",
+        "3/4/20245",
+        "2024-3-4",
+        "2024-02-30",
+        "2024/03/04",
+    ),
     *("0000-01-01", "1/1/0000", "\t3/4/2024", "\xa02024-03-04", "٣/٤/٢٠٢٤", "2024-03-04 n/a", "+2024-03-04"),
     *(" 03/10/2024 ", "3/10/2024x", "3/10/2024\n", "2024-03-10T02:30:00", "2024-03-1099", "12/31/2023"),
 ]
-_TIMES = ["7:05:09", "07:05:09", "2:30:00", "23:59:59", "0:00:00", "24:00:00", "7:60:00", "7:05:09\n", " 7:05:09", "", None]
+_TIMES = [
+    "7:05:09",
+    "07:05:09",
+    "2:30:00",
+    "23:59:59",
+    "0:00:00",
+    "24:00:00",
+    "7:60:00",
+    "7:05:09\n",
+    " 7:05:09",
+    "",
+    None,
+]
 _TYPES = [
-    *("House espresso", "Green tea", "Hot cocoa", "Butter croissant", "Chai latte", "Brewed herbal tea", "Roasted beans"),
+    *(
+        "House espresso",
+        "Green tea",
+        "Hot cocoa",
+        "Butter croissant",
+        "Chai latte",
+        "Brewed herbal tea",
+        "Roasted beans",
+    ),
     *("Steamed milk", "Choc muffin", "COLD\xa0BREW", "cold \t brew", "Teaçaí", "tea_cup", "tea2", "抹茶 tea", "Soup"),
     *("evergreen teapot", "hot chocolates", "darkchoc", "Clothing", " clothing", "HOUSEWARES", "", None),
 ]
-_SECTIONS = ["Hot Cups", "Hot Cups", "hot cups", "Oven, `Goods`.", "BRANDED", " branded", "Housewares", "🥐", "ｚ", "", None]
-_DETAILS = ["Small", "small ", 'a "b", c', "a\\", '\\"', "two\r\nlines", "\r", "NA", "#1", "\ufeffx", "☕ " * 3000, "", None]
+_SECTIONS = [
+    "Hot Cups",
+    "Hot Cups",
+    "hot cups",
+    "Oven, `Goods`.",
+    "BRANDED",
+    " branded",
+    "Housewares",
+    "🥐",
+    "ｚ",
+    "",
+    None,
+]
+_DETAILS = [
+    "Small",
+    "small ",
+    'a "b", c',
+    "a\\",
+    '\\"',
+    "two\r\nlines",
+    "\r",
+    "NA",
+    "#1",
+    "\ufeffx",
+    "☕ " * 3000,
+    "",
+    None,
+]
 _MISSING = [None, math.nan, math.inf, -math.inf]
 
 _SALES_FILES = {
@@ -48,7 +106,11 @@ _SALES_FILES = {
         '"1,2,3,4,5,6',
         '3,x,1,1,"' + 'long "" note, ' * 5000 + '",11',
     ],
-    "billed.csv": ['\ufeffTransaction Date,Total-Bill, Product  Detail ,"Till N°, (Büro)",%', "x,-4.5,Mocha,1,", "x,,Soup,2,"],
+    "billed.csv": [
+        '\ufeffTransaction Date,Total-Bill, Product  Detail ,"Till N°, (Büro)",%',
+        "x,-4.5,Mocha,1,",
+        "x,,Soup,2,",
+    ],
     "bare.csv": ["transaction_date", "x", " ", "", '""'],
     "header_only.csv": ["transaction_date,total_amount,note"],
     "colliding.csv": ["transaction_date,Unit Price,unit_price", "x,1,2"],
@@ -84,18 +146,42 @@ _CHECKS = [
 _RECORDS = [
     {"stage": "transform", "dq_rules": _CHECKS, "timestamp": "2024-03-10 02:30:00", "exec_seconds": 2, "rows": 5},
     {"stage": "transform", "dq_rules": _CHECKS[:2], "timestamp": "2024-02-30 00:00:00", "exec_seconds": 1e-7},
-    {"stage": "transform", "dq_rules": _CHECKS[0], "timestamp": "2024-03-10T02:30:00", "exec_seconds": "3", "rows": "5"},
-    {"stage": "extract", "params": {"geo": "é\n", "keywords": ["a", "b"]}, "rows": 1.5, "timestamp": "2024-03-10 24:00:00"},
+    {
+        "stage": "transform",
+        "dq_rules": _CHECKS[0],
+        "timestamp": "2024-03-10T02:30:00",
+        "exec_seconds": "3",
+        "rows": "5",
+    },
+    {
+        "stage": "extract",
+        "params": {"geo": "é\n", "keywords": ["a", "b"]},
+        "rows": 1.5,
+        "timestamp": "2024-03-10 24:00:00",
+    },
     {"stage": "extract", "params": {"geo": 7, "keywords": ["a", 1]}, "rows": 2**63, "status": ["failed"]},
     {"stage": "extract", "params": {"keywords": []}, "Status": "failed", "message": {"a": 1}, "exec_seconds": 0.25},
     {"stage": "load", "status": "failed", "message": "x" * 20000, "params": "none", "tables_loaded": [1]},
-    {"stage": "load", "status": "success", "tables_loaded": {"fact_sales": -3}, "tables": {"raw_sales": {"rows": 2**40}}},
+    {
+        "stage": "load",
+        "status": "success",
+        "tables_loaded": {"fact_sales": -3},
+        "tables": {"raw_sales": {"rows": 2**40}},
+    },
     {"stage": 5},
     {"stage": None},
     {"Stage": "load"},
     [{"stage": "load"}],
 ]
-_NOT_RECORDS = ['{"stage": "load"', '{"stage": "load"} again', '{"stage": "a"}{"stage": "b"}', "{'stage': 'a'}", "null", "", None]
+_NOT_RECORDS = [
+    '{"stage": "load"',
+    '{"stage": "load"} again',
+    '{"stage": "a"}{"stage": "b"}',
+    "{'stage': 'a'}",
+    "null",
+    "",
+    None,
+]
 
 
 def write_hostile_tables(folder: Path) -> str:
@@ -159,7 +245,14 @@ def _sales(chance: random.Random, n_rows: int) -> list[dict]:
 
 
 def _saved_series(chance: random.Random) -> pa.Table:
-    texts = [*map(str, DAYS[4:35]), *(f"{day} 18:00" for day in DAYS[10:14]), " 2024-02-21", "total", "2024-02-30", None]
+    texts = [
+        *map(str, DAYS[4:35]),
+        *(f"{day} 18:00" for day in DAYS[10:14]),
+        " 2024-02-21",
+        "total",
+        "2024-02-30",
+        None,
+    ]
     rows = [(text, *(chance.choice([None, 0, *range(40, 48)]) for _ in range(4)), False) for text in texts]
     rows += [(str(DAYS[36]), None, None, None, None, True), *((str(day), 1, 2, 3, 4, None) for day in DAYS[37:39])]
     keywords = dict.fromkeys(["coffee", "bakery", "tea", "chocolate"], "int")
@@ -181,7 +274,20 @@ def _pulls(chance: random.Random) -> pa.Table:
 
 def _staged(chance: random.Random) -> pa.Table:
     pick = chance.choice
-    odd_keys = [None, "0", "-0", "", "n/a", " 20240304 ", "+20240304", "20240230", "00000101", "2024030", "9" * 24, "1.0"]
+    odd_keys = [
+        None,
+        "0",
+        "-0",
+        "",
+        "n/a",
+        " 20240304 ",
+        "+20240304",
+        "20240230",
+        "00000101",
+        "2024030",
+        "9" * 24,
+        "1.0",
+    ]
     rows = [
         (
             position,
@@ -193,7 +299,12 @@ def _staged(chance: random.Random) -> pa.Table:
         )
         for position in chance.sample(range(5000), 600)
     ]
-    columns = {"row_seq": "bigint", "transaction_key": "string", "transaction_date": "timestamp_ntz", "date_key": "string"}
+    columns = {
+        "row_seq": "bigint",
+        "transaction_key": "string",
+        "transaction_date": "timestamp_ntz",
+        "date_key": "string",
+    }
     return arrow_table(rows, {**columns, "product_category": "string", "gross_revenue": "double"})
 
 

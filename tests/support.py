@@ -115,7 +115,9 @@ def fetch(statement: str, data_dir: str | Path) -> list[tuple]:
         return connection.execute(statement).fetchall()
 
 
-def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequence[Any]], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence[Any]], expected: Iterable[Sequence[Any]], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, each as often, with floats equal up to the tolerance."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

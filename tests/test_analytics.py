@@ -76,14 +76,21 @@ def test_the_fit_equals_least_squares(spark, data_dir):
         design, outcome, fit = observed[:, :3], observed[:, 3], [None] * 4
         if len(observed) and np.linalg.matrix_rank(design) == 3:
             weights = np.linalg.lstsq(design, outcome)[0]
-            fit = [*weights, 1 - np.mean((outcome - design @ weights) ** 2) / outcome.var() if np.ptp(outcome) else None]
+            fit = [
+                *weights,
+                1 - np.mean((outcome - design @ weights) ** 2) / outcome.var() if np.ptp(outcome) else None,
+            ]
         expected.append((*key, len(observed), *fit))
     assert_same_rows(tuples(insights.fit_revenue_on_signal(spark, data_dir)), expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize(
     ("days", "fit"),
-    [([5, 6, 7], (3, None, None, None, None)), ([20], (0, None, None, None, None)), ([4, 5, 6], (3, 3.0, 0.0, 0.0, None))],
+    [
+        ([5, 6, 7], (3, None, None, None, None)),
+        ([20], (0, None, None, None, None)),
+        ([4, 5, 6], (3, 3.0, 0.0, 0.0, None)),
+    ],
     ids=["interest follows the weekend", "no reading", "constant revenue"],
 )
 def test_degenerate_fits(spark, readings, days, fit):
@@ -96,7 +103,8 @@ def test_degenerate_fits(spark, readings, days, fit):
 def test_stitched_levels_meet_every_total(spark, data_dir, max_readings_per_task):
     pulls = inputs.table(spark, data_dir, "trend_pulls")
     stitched = grouped(tuples(signal_pulls.stitch_pulls(pulls, max_readings_per_task=max_readings_per_task)), 2)
-    positive = f"SELECT geo, keyword, pull_id, trend_date, reading FROM ({insights_sql.PULL_READINGS}) WHERE reading > 0"
+    positive = f"""SELECT geo, keyword, pull_id, trend_date, reading
+        FROM ({insights_sql.PULL_READINGS}) WHERE reading > 0"""
     series = grouped(fetch(positive, data_dir), 2)
     assert stitched.keys() == series.keys()
     for key, readings in series.items():
@@ -110,7 +118,9 @@ def test_stitched_levels_meet_every_total(spark, data_dir, max_readings_per_task
             segment |= dict.fromkeys(joined, joined)
         assert dict(fitted) == pytest.approx(dict(observed), rel=1e-7)
         counts = Counter(day for _, day, _ in readings)
-        assert sorted(row[:3] for row in stitched[key]) == sorted((day, min(segment[day]), n) for day, n in counts.items())
+        assert sorted(row[:3] for row in stitched[key]) == sorted(
+            (day, min(segment[day]), n) for day, n in counts.items()
+        )
         assert all(max(level[day] for day in days) == 100 for days in segment.values())
 
 
@@ -129,7 +139,9 @@ def test_stitching_recovers_the_true_series_through_a_long_thin_chain(spark):
 
 def test_segments_are_stable_and_beat_grouping_by_best_seller(spark, data_dir):
     rows = sorted(tuples(insights.segment_stores(spark, data_dir)))
-    shares = ", ".join(f"avg((product_category_mapped = '{label}')::INT)" for label in ("coffee", "bakery", "tea", "chocolate"))
+    shares = ", ".join(
+        f"avg((product_category_mapped = '{label}')::INT)" for label in ("coffee", "bakery", "tea", "chocolate")
+    )
     mix = f"SELECT store_id, {shares} FROM ({elt_sql.ACCEPTED_SALES}) WHERE store_id IS NOT NULL GROUP BY 1"
     assert_same_rows([row[:5] for row in rows], fetch(mix, data_dir))
     profiles, found = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])
@@ -147,7 +159,9 @@ def test_segments_are_stable_and_beat_grouping_by_best_seller(spark, data_dir):
 
 def test_equal_stores_share_a_segment(spark):
     baskets = {5: ["Latte", "Latte", "Scone"], 3: ["Latte"], 9: ["Latte"] * 4 + ["Scone"] * 2}
-    sales = sales_frame(spark, [{"store_id": store, "product_type": item} for store, items in baskets.items() for item in items])
+    sales = sales_frame(
+        spark, [{"store_id": store, "product_type": item} for store, items in baskets.items() for item in items]
+    )
     assert sorted(tuples(segments.segment_stores(sales).select("store_id", "segment"))) == [(3, 1), (5, 2), (9, 2)]
 
 
@@ -155,7 +169,11 @@ def test_the_backtest_reports_actuals_and_the_baseline_for_every_known_store(spa
     revenue = {(store, day): amount for store, day, amount in fetch(insights_sql.STORE_DAYS, data_dir)}
     start = max(day for _, day in revenue) - timedelta(days=27)
     expected = [
-        (store, start + timedelta(days=n), *(revenue.get((store, start + timedelta(days=at)), 0.0) for at in (n, n % 7 - 7)))
+        (
+            store,
+            start + timedelta(days=n),
+            *(revenue.get((store, start + timedelta(days=at)), 0.0) for at in (n, n % 7 - 7)),
+        )
         for store in {store for store, day in revenue if day < start}
         for n in range(28)
     ]
@@ -179,7 +197,9 @@ def test_hidden_sections_are_predicted(spark, medium_data):
     sales = inputs.sales(spark, medium_data).withColumn("truth", tidy(F.col("product_category")))
     # Whole products are hidden, so the model has to generalise from the names of others.
     hidden = sales.withColumn("product_category", F.when(F.col("product_id") % 7 > 0, F.col("product_category")))
-    outcomes = tuples(sections.predict_missing_sections(hidden).join(sales, "row_seq").select("predicted_category", "truth"))
+    outcomes = tuples(
+        sections.predict_missing_sections(hidden).join(sales, "row_seq").select("predicted_category", "truth")
+    )
     assert len(outcomes) == hidden.where(tidy(F.col("product_category")).isNull()).count()
     assert np.mean([predicted == truth for predicted, truth in outcomes if truth]) > 0.97
 
@@ -188,7 +208,9 @@ def test_section_prediction_without_evidence(spark):
     blank = {"product_category": "\xa0 ", "product_type": None, "product_detail": "", "unit_price": math.nan}
     scone = {"product_type": "Cream scone", "product_detail": "Plain scone"}
     noted = {"product_category": None, "product_type": "Fruit scone", "product_detail": "scone, small " * 999}
-    sales = sales_frame(spark, [blank, noted, {}, {"product_category": " HOT\xa0 CUPS"}, {**scone, "product_category": "Oven"}])
+    sales = sales_frame(
+        spark, [blank, noted, {}, {"product_category": " HOT\xa0 CUPS"}, {**scone, "product_category": "Oven"}]
+    )
     assert sorted(tuples(sections.predict_missing_sections(sales))) == [(1, "hot cups"), (2, "oven")]
     assert tuples(sections.predict_missing_sections(sales_frame(spark, [blank]))) == [(1, None)]
 
@@ -202,14 +224,19 @@ def test_suggested_terms_recover_products_without_mislabelling_others(spark):
         ("Kitchen", "Steak pie"): 9,
         ("Branded", "Flat cap"): 9,
     }
-    rows = [{"product_category": section, "product_type": name} for (section, name), n in menu.items() for _ in range(n)]
-    suggested = labels.suggest_terms(sales_frame(spark, rows)).select("rule_set", "term", "suggested_label", "n_rows", "revenue")
+    rows = [
+        {"product_category": section, "product_type": name} for (section, name), n in menu.items() for _ in range(n)
+    ]
+    suggested = labels.suggest_terms(sales_frame(spark, rows)).select(
+        "rule_set", "term", "suggested_label", "n_rows", "revenue"
+    )
     terms = ("flat", "flat white", "white cup")
     assert tuples(suggested) == [(rule_set, term, "coffee", 3, 9.0) for rule_set in ("elt", "etl") for term in terms]
 
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
-    measures = f"SELECT store_id, price AS unit_price, qty AS transaction_qty, price * qty AS line_revenue FROM ({inputs_sql.READ_SALES})"
+    measures = f"""SELECT store_id, price AS unit_price, qty AS transaction_qty, price * qty AS line_revenue
+        FROM ({inputs_sql.READ_SALES})"""
     values = grouped(fetch(f"FROM (UNPIVOT ({measures}) ON COLUMNS(* EXCLUDE (store_id))) ORDER BY 3", data_dir), 2)
     rows = tuples(profiling.approx_measure_quantiles(spark, data_dir))
     assert Counter(row[:2] for row in rows) == dict.fromkeys(values, 4)
@@ -232,7 +259,8 @@ def test_estimated_distinct_counts_are_close(spark, data_dir):
 
 
 def test_frequent_values_are_found_among_more_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'é' WHEN id % 200 = 1 AND id < 150000 THEN 'rare' WHEN id % 2 = 0 THEN 'É' ELSE string(id) END"
+    name = """CASE WHEN id % 200 = 0 THEN 'é' WHEN id % 200 = 1 AND id < 150000 THEN 'rare'
+        WHEN id % 2 = 0 THEN 'É' ELSE string(id) END"""
     rows = spark.range(200000).selectExpr(f"{name} AS name").union(frame(spark, [("",), (None,)] * 999, name="string"))
     found = sorted(tuples(sketches.approx_frequent_values(rows, "name")))
     assert found == [("É", pytest.approx(99000, abs=100), 200000), ("é", pytest.approx(1000, abs=100), 200000)]

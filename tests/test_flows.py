@@ -41,13 +41,21 @@ def test_landing_again_replaces_the_copy_and_logs_both_runs(spark, lake):
 
 
 def test_the_signal_extract_needs_a_readable_sale_date(spark, lake, hostile_data):
-    pulls, undated = inputs.table(spark, hostile_data, "trend_pulls"), sales_frame(spark, [{"transaction_date": "soon"}])
+    pulls, undated = inputs.table(spark, hostile_data, "trend_pulls"), sales_frame(
+        spark, [{"transaction_date": "soon"}]
+    )
     for sales in (undated, undated.drop("transaction_date")):
         with pytest.raises(InputError, match="transaction_date"):
             extract.land_signal_for_sales(lake, pulls, sales)
-    extract.land_signal_for_sales(lake, pulls, sales_frame(spark, [{}, {"transaction_date": "2024-03-01"}]), keywords=["tea"])
+    extract.land_signal_for_sales(
+        lake, pulls, sales_frame(spark, [{}, {"transaction_date": "2024-03-01"}]), keywords=["tea"]
+    )
     assert [record["status"] for record in log_records(lake)] == ["failed", "failed", "success"]
-    assert log_records(lake)[-1]["params"] == {"keywords": ["tea"], "geo": "US-NY", "timeframe": "2024-01-05 2024-03-01"}
+    assert log_records(lake)[-1]["params"] == {
+        "keywords": ["tea"],
+        "geo": "US-NY",
+        "timeframe": "2024-01-05 2024-03-01",
+    }
 
 
 def test_ingest_quarantines_every_line_that_it_does_not_load(spark, lake, tmp_path):
@@ -66,7 +74,11 @@ def test_ingest_quarantines_every_line_that_it_does_not_load(spark, lake, tmp_pa
 
 def test_the_transform_writes_flags_and_logs_what_it_removed(spark, lake, readings):
     changes = [{}, {"transaction_id": 1}, {"product_category": None}, {"product_category": "Branded"}]
-    changes += [{"product_category": "Kitchen", "product_type": "Soup"}, {"transaction_id": None}, {"transaction_date": ""}]
+    changes += [
+        {"product_category": "Kitchen", "product_type": "Soup"},
+        {"transaction_id": None},
+        {"transaction_date": ""},
+    ]
     etl_transform.transform(lake, sales_frame(spark, changes), readings)
     (record,) = log_records(lake)
     written = {row["transaction_key"]: row for row in csv_rows(record["output_file"])}
@@ -75,7 +87,13 @@ def test_the_transform_writes_flags_and_logs_what_it_removed(spark, lake, readin
         "1": ["true", "false", "false"],
         "3": ["false", "false", "true"],
     }
-    removed = ["dup_removed", "dropped_merchandise", "dropped_unmapped_products", "dropped_null_keys", "dropped_undated"]
+    removed = [
+        "dup_removed",
+        "dropped_merchandise",
+        "dropped_unmapped_products",
+        "dropped_null_keys",
+        "dropped_undated",
+    ]
     assert (record["rows"], [record[name] for name in removed]) == (2, [1] * 5)
     assert record["trend_nan_rate"] == {"coffee": 0, "bakery": 0, "tea": 1, "chocolate": 0}
     assert [result["ok"] for result in record["dq_rules"]] == [True, False] + [True] * 10
@@ -92,7 +110,9 @@ def test_the_transform_names_the_columns_that_an_input_lacks(spark, lake, readin
 
 def test_a_thin_export_is_keyed_by_content_billed_by_total_and_labelled_other(spark, lake, readings):
     bills = [(1, "1/5/2024", "8:00:00", 4.0), (2, "1/5/2024", "8:00:00", 9.0), (3, "1/5/2024", "9:00:00", 6.0)]
-    sales = frame(spark, bills, row_seq="bigint", transaction_date="string", transaction_time="string", total_bill="double")
+    sales = frame(
+        spark, bills, row_seq="bigint", transaction_date="string", transaction_time="string", total_bill="double"
+    )
     fact = etl_star.load_star(lake, etl_transform.transform(lake, sales, readings))
     assert sorted(tuples(fact.select("gross_revenue", "rev_per_unit", "trend_for_product"))) == [(4, 0, 60), (6, 0, 60)]
     assert tuples(lake.warehouse.read("dim_product_category")) == [(1, "other")]
@@ -108,7 +128,9 @@ def test_the_two_conventions_treat_a_refund_without_a_reading_differently(spark,
 def test_a_star_load_that_breaks_a_key_is_logged_and_changes_nothing(spark, lake, readings):
     days = [{"transaction_date": f"1/{day}/2024"} for day in (6, 7, 8)]
     enriched = etl_transform.enrich_sales(sales_frame(spark, days), readings).rows
-    assert sorted(tuples(etl_star.load_star(lake, enriched).select("transaction_key", "trend_id"))) == [("1", 1), ("2", 1), ("3", 2)]
+    assert sorted(
+        tuples(etl_star.load_star(lake, enriched).select("transaction_key", "trend_id"))
+    ) == [("1", 1), ("2", 1), ("3", 2)]
     before = contents(lake.warehouse)
     with pytest.raises(ConstraintError, match="fact_sales: 2 rows break primary key"):
         etl_star.load_star(lake, enriched.withColumn("transaction_key", F.lit("same")))
@@ -167,7 +189,13 @@ def test_other_keywords_and_rules_reach_the_stored_star(spark, lake):
     series = frame(spark, [("2024-01-05", 42)], date="string", juice="int")
     fact = elt_star.build_star(lake, sales_frame(spark, [{}, {"product_type": "Smoothie"}]), series, conventions)
     assert tuples(fact.select("transaction_key", "trend_for_product")) == [("2", 42)]
-    assert lake.warehouse.read("dim_trend_daily").columns == ["trend_id", "trend_date", "juice", "trend_avg", "trend_max"]
+    assert lake.warehouse.read("dim_trend_daily").columns == [
+        "trend_id",
+        "trend_date",
+        "juice",
+        "trend_avg",
+        "trend_max",
+    ]
 
 
 def test_the_mart_is_exported_as_csv_in_order(spark, lake, readings):
@@ -192,7 +220,13 @@ def test_the_command_line_runs_from_csv_files_to_reports(spark, lake, tmp_path,
     assert folder in capsys.readouterr().out
     assert [list(row.values()) for row in csv_rows(folder)] == [["coffee", "80.0", "2.0"], ["bakery", "40.0", "3.0"]]
 
-    cli.main(["sql", "SELECT concat('total=', sum(gross_revenue)) AS t FROM fact_sales JOIN dim_date USING (date_key)", *location])
+    cli.main(
+        [
+            "sql",
+            "SELECT concat('total=', sum(gross_revenue)) AS t FROM fact_sales JOIN dim_date USING (date_key)",
+            *location,
+        ]
+    )
     cli.main(["ingest", "signal", str(tmp_path / "signal.csv"), *location])
     cli.main(["history", *location])
     printed = capsys.readouterr().out

@@ -32,7 +32,12 @@ def texts_of(*pieces, max_pieces):
 def test_mixed_dates(spark):
     readable = ["1/5/2023", " 01/05/2023 ", "1/5/2023 7:06", "2023-01-05 07:06:11", "2023-01-05T07:06"]
     unreadable = ["13/1/2023", "2/30/2023", "1/5/23", "2023-1-5", "1/5/20231", "1/1/0000", "unknown", "", None]
-    edges = {"2/29/2024": date(2024, 2, 29), "2/29/1900": None, "0001-01-01": date.min, "10/10/1582": date(1582, 10, 10)}
+    edges = {
+        "2/29/2024": date(2024, 2, 29),
+        "2/29/1900": None,
+        "0001-01-01": date.min,
+        "10/10/1582": date(1582, 10, 10),
+    }
     cases = dict.fromkeys(readable, date(2023, 1, 5)) | dict.fromkeys(unreadable) | edges
     assert_maps(spark, dates.parse_mixed_date, cases)
 
@@ -46,13 +51,17 @@ def test_every_day_survives_both_text_forms_and_its_key(spark, days):
 
 
 def test_date_keys_must_be_exactly_eight_digits_of_a_real_day(spark):
-    assert_maps(spark, dates.date_from_key, dict.fromkeys(["20230230", "2023011", " 20230101", "20230101\n", "0", None]))
+    assert_maps(
+        spark, dates.date_from_key, dict.fromkeys(["20230230", "2023011", " 20230101", "20230101\n", "0", None])
+    )
 
 
 def test_timestamps_keep_clock_times_that_the_session_zone_skips(spark):
     skipped = datetime(2024, 3, 10, 2, 30)
     cases = dict.fromkeys(["3/10/2024 2:30", " 2024-03-10 02:30:00", "2024-03-10T02:30"], skipped)
-    cases |= {"03/10/2024": datetime(2024, 3, 10)} | dict.fromkeys(["2/30/2024", "3/10/24", "3/10/2024 noon", " ", None])
+    cases |= {"03/10/2024": datetime(2024, 3, 10)} | dict.fromkeys(
+        ["2/30/2024", "3/10/24", "3/10/2024 noon", " ", None]
+    )
     assert_maps(spark, lambda value: dates.parse_timestamp(value, SALE_TIME_FORMATS), cases)
 
 
@@ -111,21 +120,44 @@ def test_names_in_data_and_in_schemas_are_normalised_alike_and_for_good(spark, n
 def test_csv_lines_split_like_the_csv_module_unless_a_quote_strays(spark, lines):
     sound = re.compile(r'(("([^"]|"")*"|[^",]*),)+')
     expected = [(next(csv.reader([line])) or [""]) if sound.fullmatch(line + ",") else None for line in lines]
-    assert evaluate(spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquoted), lines) == expected
+    assert evaluate(
+        spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquoted), lines
+    ) == expected
 
 
 def test_content_keys_tell_moved_null_and_empty_values_apart(spark):
-    contents = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), ("-", None), (None, "-"), ("1:a", "")]
+    contents = [
+        ("a", None),
+        (None, "a"),
+        ("a", ""),
+        ("", "a"),
+        ("ab", "c"),
+        ("a", "bc"),
+        ("-", None),
+        (None, "-"),
+        ("1:a", ""),
+    ]
     keys = frame(spark, contents * 2, a="string", b="string").select(text.content_key([F.col("a"), F.col("b")]))
     assert len(set(tuples(keys))) == len(contents)
 
 
 def test_numbers(spark):
-    whole = {" -7 ": -7, "+007": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "1.0", "1e3", "7\n", "٧", ""])
-    decimal = {" 2.5 ": 2.5, "-.5": -0.5, "3.": 3.0, "1E2": 100.0} | dict.fromkeys(["$3", "2,50", "1f", "NaN", "1e999", "."])
+    whole = {
+        " -7 ": -7,
+        "+007": 7,
+        str(2**63 - 1): 2**63 - 1,
+    } | dict.fromkeys([str(2**63), "1.0", "1e3", "7\n", "٧", ""])
+    decimal = {
+        " 2.5 ": 2.5,
+        "-.5": -0.5,
+        "3.": 3.0,
+        "1E2": 100.0,
+    } | dict.fromkeys(["$3", "2,50", "1f", "NaN", "1e999", "."])
     assert_maps(spark, numbers.whole_number, whole)
     assert_maps(spark, numbers.decimal_number, decimal)
-    assert evaluate(spark, numbers.finite, [math.nan, math.inf, -math.inf, None, -1e308], "double") == [None] * 4 + [-1e308]
+    assert evaluate(
+        spark, numbers.finite, [math.nan, math.inf, -math.inf, None, -1e308], "double"
+    ) == [None] * 4 + [-1e308]
 
 
 def test_rounding_modes(spark):
@@ -143,6 +175,12 @@ def test_row_mean_and_max(spark, null_as_zero, expected):
 
 def test_a_json_line_must_be_exactly_one_object(spark):
     # Damaged lines, made up for the test.
-    damaged = ['{"a": "x"}]', '{"a": "x"},{"a": "y"}', '{"a": "x"},{"_checksum": 1}]', '{"a": "x", "b": NaN}', '{"a": "x",}']
+    damaged = [
+        '{"a": "x"}]',
+        '{"a": "x"},{"a": "y"}',
+        '{"a": "x"},{"_checksum": 1}]',
+        '{"a": "x", "b": NaN}',
+        '{"a": "x",}',
+    ]
     cases = {' {"a": "\\u00e9"} ': "é", '{"a": "x", "a": "y"}': "y", '{"A": "x"}': None} | dict.fromkeys(damaged)
     assert_maps(spark, lambda line: json_fields.json_text(json_fields.json_object(line, ["a"])["a"]), cases)

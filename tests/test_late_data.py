@@ -45,9 +45,13 @@ def test_corrections_merge_alike_in_any_order(spark, lake, order, monkeypatch):
         1: [{"unit_price": 4.0}, {"unit_price": 4.0}, {"transaction_id": 9}, {"transaction_id": None}],
         2: [{"unit_price": None}, {}, {"transaction_id": 9, "unit_price": 5.0}],
     }
-    late_data.start_keyed_sales(lake, sales_frame(spark, [{}, {}, {"transaction_id": FAR_ID}, {"transaction_id": None}]))
+    late_data.start_keyed_sales(
+        lake, sales_frame(spark, [{}, {}, {"transaction_id": FAR_ID}, {"transaction_id": None}])
+    )
     start = lake.warehouse.current().paths(late_data.KEYED_SALES)
-    stop_before_publishing(monkeypatch, lambda: late_data.merge_corrections(lake, delivery(spark, 1, deliveries[1]), "day 1"))
+    stop_before_publishing(
+        monkeypatch, lambda: late_data.merge_corrections(lake, delivery(spark, 1, deliveries[1]), "day 1")
+    )
     assert lake.warehouse.current().paths(late_data.KEYED_SALES) == start
 
     for day in order:
@@ -72,7 +76,9 @@ def test_downloads_merge_alike_in_any_order(spark, lake, hostile_data):
 def test_a_refresh_rewrites_only_the_touched_days_and_only_once(spark, lake, readings, monkeypatch):
     late_data.start_refreshable_mart(lake, sales_frame(spark, [{}, {"transaction_date": "1/6/2024"}]), readings)
     untouched = lake.warehouse.current().paths(late_data.REFRESHABLE_MART.name, [20240106])
-    late = sales_frame(spark, [{}, {"transaction_date": "2/1/2024"}, {"transaction_date": "1/6/2024", "product_type": "Soup"}])
+    late = sales_frame(
+        spark, [{}, {"transaction_date": "2/1/2024"}, {"transaction_date": "1/6/2024", "product_type": "Soup"}]
+    )
     stop_before_publishing(monkeypatch, lambda: late_data.refresh_mart(lake, late, "monday"))
     for _ in range(2):
         mart = late_data.refresh_mart(lake, late, "monday")

@@ -41,8 +41,14 @@ def test_exact_quantiles_equal_numpy(spark):
     found = quantiles.exact_quantiles(samples(spark), measures, PROBABILITIES)
     assert found.pop("absent") == quantiles.Distribution(0, None, None, dict.fromkeys(PROBABILITIES))
     for name, values in SAMPLES.items():
-        assert (found[name].count, found[name].minimum, found[name].maximum) == (len(values), values.min(), values.max())
-        assert list(found[name].quantiles.values()) == pytest.approx(np.quantile(values, PROBABILITIES), rel=4e-16, abs=0)
+        assert (
+            found[name].count,
+            found[name].minimum,
+            found[name].maximum,
+        ) == (len(values), values.min(), values.max())
+        assert list(found[name].quantiles.values()) == pytest.approx(
+            np.quantile(values, PROBABILITIES), rel=4e-16, abs=0
+        )
 
 
 def test_grouped_quantiles_equal_numpy(spark):
@@ -54,19 +60,27 @@ def test_grouped_quantiles_equal_numpy(spark):
         assert values == pytest.approx(np.quantile(SAMPLES[name or "tied"], PROBABILITIES), rel=4e-16, abs=0)
 
 
-@pytest.mark.parametrize(("values", "filled"), [([1, 2, None, math.inf], [1, 2, 1.5, 1.5]), ([None, math.nan], [None, None])])
+@pytest.mark.parametrize(
+    ("values", "filled"), [([1, 2, None, math.inf], [1, 2, 1.5, 1.5]), ([None, math.nan], [None, None])]
+)
 def test_impute_median(spark, values, filled):
     assert [x for (x,) in tuples(cleaning.impute_median(numbers(spark, values), ["x"]))] == filled
 
 
 @pytest.mark.parametrize(
     ("values", "clipped"),
-    [([1, 2, 3, 4, 5, 100, None], [1, 2, 3, 4, 5, 8.5, None]), ([1, 1, 1, 1, 9], [1] * 5), ([None, math.nan], [None, None])],
+    [
+        ([1, 2, 3, 4, 5, 100, None], [1, 2, 3, 4, 5, 8.5, None]),
+        ([1, 1, 1, 1, 9], [1] * 5),
+        ([None, math.nan], [None, None]),
+    ],
 )
 def test_clip_iqr_and_its_built_in_scaling(spark, values, clipped):
     plain = cleaning.clip_iqr(numbers(spark, values), ["x"])
     assert [x for (x,) in tuples(plain)] == clipped
-    assert tuples(cleaning.clip_iqr(numbers(spark, values), ["x"], scale=True)) == tuples(cleaning.scale_minmax(plain, ["x"]))
+    assert tuples(
+        cleaning.clip_iqr(numbers(spark, values), ["x"], scale=True)
+    ) == tuples(cleaning.scale_minmax(plain, ["x"]))
 
 
 @pytest.mark.parametrize(("values", "scaled"), [([2, 4, 6, None], [0, 0.5, 1, None]), ([3, 3, None], [0, 0, 0])])
@@ -120,7 +134,9 @@ def test_default_and_conform_columns(spark):
 
 
 def test_content_key_falls_back_on_the_first_three_columns(spark):
-    rows = frame(spark, [(1, 1, 1, 1, 1), (2, 1, 1, 1, 2), (3, 1, 1, 2, 1)], row_seq="int", a="int", b="int", c="int", d="int")
+    rows = frame(
+        spark, [(1, 1, 1, 1, 1), (2, 1, 1, 1, 2), (3, 1, 1, 2, 1)], row_seq="int", a="int", b="int", c="int", d="int"
+    )
     first, second, third = tuples(rows.select(sale_content_key(rows)))
     assert first == second != third
 
@@ -133,14 +149,18 @@ def test_a_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how)
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup(rows, table, ["key"], weight="count", how=how)
         assert_same_rows(tuples(joined), tuples(rows.join(table, "key", how)))
-        task_sizes = [size for _, size in tuples(joined.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+        task_sizes = [
+            size for _, size in tuples(joined.withColumn("task", F.spark_partition_id()).groupBy("task").count())
+        ]
     assert max(task_sizes) < 1.5 * sum(task_sizes) / 8
 
 
 def test_components_of_long_shuffled_chains_that_cross_tasks(spark):
     nodes = random.Random(5).sample(range(-(10**12), 10**12), 900)
     chains, hub, spokes = [nodes[:400], nodes[400:402], nodes[402:600]], max(nodes[600:]), nodes[600:]
-    edges = [edge for chain in chains for edge in zip(chain, chain[1:], strict=False)] + [(hub, spoke) for spoke in spokes]
+    edges = [
+        edge for chain in chains for edge in zip(chain, chain[1:], strict=False)
+    ] + [(hub, spoke) for spoke in spokes]
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(components.connected_components(frame(spark, edges * 2, a="bigint", b="bigint")))
     assert_same_rows(found, [(node, min(group)) for group in [*chains, spokes] for node in group if node != min(group)])

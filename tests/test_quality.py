@@ -19,11 +19,20 @@ STAGED = {
     "product_category": "string",
     "gross_revenue": "double",
 }
-SOUND = {"transaction_date": datetime(2024, 1, 5), "date_key": "20240105", "product_category": "tea", "gross_revenue": 1.0}
+SOUND = {
+    "transaction_date": datetime(2024, 1, 5),
+    "date_key": "20240105",
+    "product_category": "tea",
+    "gross_revenue": 1.0,
+}
 
 
 def staged(spark, changes):
-    return frame(spark, [{"row_seq": n, "transaction_key": f"k{n}", **SOUND, **change} for n, change in enumerate(changes)], **STAGED)
+    return frame(
+        spark,
+        [{"row_seq": n, "transaction_key": f"k{n}", **SOUND, **change} for n, change in enumerate(changes)],
+        **STAGED,
+    )
 
 
 @pytest.mark.parametrize(
@@ -42,12 +51,16 @@ def staged(spark, changes):
 def test_each_rule_reports_and_repairs_its_own_fault(spark, change, failures, repaired):
     checked = quality.check_and_repair(staged(spark, [{}, change]), quality.SALES_RULES, passes=2)
     assert [(result["pass_no"], result["rule"]) for result in checked.report() if not result["ok"]] == failures
-    assert tuples(checked.rows.where("row_seq = 1").select("date_key", "gross_revenue")) == ([repaired] if repaired else [])
+    assert tuples(
+        checked.rows.where("row_seq = 1").select("date_key", "gross_revenue")
+    ) == ([repaired] if repaired else [])
 
 
 @pytest.mark.parametrize(("passes", "cap"), [(1, 910.09), (2, 828.2719)])
 def test_a_heavy_tail_is_capped_again_in_each_pass(spark, passes, cap):
-    checked = quality.check_and_repair(staged(spark, [{}] * 9 + [{"gross_revenue": 1000.0}]), quality.SALES_RULES, passes)
+    checked = quality.check_and_repair(
+        staged(spark, [{}] * 9 + [{"gross_revenue": 1000.0}]), quality.SALES_RULES, passes
+    )
     assert max(tuples(checked.rows.select("gross_revenue"))) == pytest.approx((cap,))
     assert [(result["ok"], result["n_bad"]) for result in checked.report()[5::6]] == [(False, 1)] * passes
 
@@ -70,7 +83,10 @@ def test_every_broken_constraint_is_named(spark):
         "fact", {}, primary_key=("id",), unique=(("code",),), not_null=("amount",), foreign_keys={"day": "days"}
     )
     columns = dict.fromkeys(["id", "code", "amount", "day"], "int")
-    tables = {"days": frame(spark, [(1,)], day="int"), "fact": frame(spark, [(1, None, 1, 1), (2, None, 1, None)], **columns)}
+    tables = {
+        "days": frame(spark, [(1,)], day="int"),
+        "fact": frame(spark, [(1, None, 1, 1), (2, None, 1, None)], **columns),
+    }
     enforce_constraints([spec], tables.get)
 
     tables["fact"] = frame(spark, [(1, 5, 1, 1), (1, 5, None, 2), (1, 6, 1, 2), (None, 7, 1, 3)], **columns)
@@ -97,5 +113,7 @@ def test_orphan_counts_include_null_keys_and_survive_a_repeated_dimension_row(sp
 )
 def test_an_unknown_label_takes_other_then_the_smallest_id(spark, readings, labels, ids):
     signals = dimensions.signal_day_dimension(daily_signal(readings, ELT))
-    resolved = dimensions.resolve_foreign_keys(staged(spark, [{"product_category": label} for label in labels]), signals)
+    resolved = dimensions.resolve_foreign_keys(
+        staged(spark, [{"product_category": label} for label in labels]), signals
+    )
     assert [category for (category,) in tuples(resolved.orderBy("row_seq").select("product_category_id"))] == ids

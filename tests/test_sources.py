@@ -37,8 +37,18 @@ def test_scan_csv_names_types_and_numbers_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'Sale Id,Unit-Price,Note,Tip\r\n7,NA,"two\nlines",\r\n8,2.5,"say ""hi""",\r\n')
     (tmp_path / "b.csv").write_bytes(b"Sale Id,Unit-Price,Note,Tip\n9,3, null,\n")
     rows = scan_csv(spark, str(tmp_path), numbered=True)
-    assert dict(rows.dtypes) == {"row_seq": "bigint", "sale_id": "bigint", "unit_price": "double", "note": "string", "tip": "double"}
-    assert sorted(tuples(rows)) == [(1, 7, None, "two\nlines", None), (2, 8, 2.5, 'say "hi"', None), (3, 9, 3.0, " null", None)]
+    assert dict(rows.dtypes) == {
+        "row_seq": "bigint",
+        "sale_id": "bigint",
+        "unit_price": "double",
+        "note": "string",
+        "tip": "double",
+    }
+    assert sorted(tuples(rows)) == [
+        (1, 7, None, "two\nlines", None),
+        (2, 8, 2.5, 'say "hi"', None),
+        (3, 9, 3.0, " null", None),
+    ]
     assert dict(scan_csv(spark, str(tmp_path), {"sale_id": "string"}).dtypes)["sale_id"] == "string"
 
 
@@ -110,7 +120,9 @@ def test_the_run_log_records_failures_and_can_be_analysed(lake):
         record["rows"] = 3
     with pytest.raises(ValueError, match="domain"), lake.log.stage("load"):
         math.sqrt(-1)
-    assert [(record["status"], record.get("rows")) for record in log_records(lake)] == [("success", 3), ("failed", None)]
+    assert [
+        (record["status"], record.get("rows")) for record in log_records(lake)
+    ] == [("success", 3), ("failed", None)]
     summary = stage_summary(lake.log.lines("here")).select("site", "stage", "n_records", "n_failed", "last_status")
     assert tuples(summary) == [("here", "load", 2, 1, "failed")]
 

@@ -73,7 +73,8 @@ def fit_revenue_on_signal(sales: DataFrame, readings: DataFrame, conventions: Co
 
 
 def _daily_revenue(sales: DataFrame, conventions: Conventions, *keys: str) -> DataFrame:
-    return priced_sales(sales, conventions).groupBy(*keys, LABEL, "sale_date").agg(F.sum("gross_revenue").alias("revenue"))
+    days = priced_sales(sales, conventions).groupBy(*keys, LABEL, "sale_date")
+    return days.agg(F.sum("gross_revenue").alias("revenue"))
 
 
 def _paired_with_interest(days: DataFrame, readings: DataFrame, conventions: Conventions, day: str) -> DataFrame:

@@ -102,13 +102,16 @@ def _demand_index(history: DataFrame, readings: DataFrame, cutoff: Column, horiz
     wanted = history.sparkSession.range(1, numPartitions=1).select(
         F.explode(_days_around(cutoff, 1 - LEVEL_DAYS, horizon)).alias("sale_date")
     )
-    chain = history.unionByName(wanted, allowMissingColumns=True).groupBy("sale_date").agg(F.avg("revenue").alias("revenue"))
+    days = history.unionByName(wanted, allowMissingColumns=True)
+    chain = days.groupBy("sale_date").agg(F.avg("revenue").alias("revenue"))
     in_order = Window.orderBy(F.unix_date("sale_date"))
     season = in_order.rangeBetween(-LEVEL_DAYS, LEVEL_DAYS)
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_weekday = Window.partitionBy(F.weekday("sale_date"))
     lift, interest = F.col("lift"), F.col("interest")
-    sensitivity = F.try_divide(F.sum(lift * interest).over(all_days), F.sum(F.when(lift.isNotNull(), interest**2)).over(all_days))
+    sensitivity = F.try_divide(
+        F.sum(lift * interest).over(all_days), F.sum(F.when(lift.isNotNull(), interest**2)).over(all_days)
+    )
     index = F.coalesce("weekday_factor", F.lit(1.0)) * (1 + or_zero(sensitivity * interest))
     return (
         join_by_day(chain, daily_signal(readings, ETL))

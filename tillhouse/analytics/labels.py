@@ -84,7 +84,9 @@ def _volumes(sales: DataFrame, *keys: str) -> DataFrame:
 
 def _section_labels(products: DataFrame, verdicts: list[str]) -> DataFrame:
     agreed = F.when(F.size(F.array_distinct(F.array(*verdicts))) == 1, F.col(verdicts[0]))
-    tallies = products.groupBy("section", agreed.alias("label")).agg(F.sum("n_rows").alias("n"), F.count("*").alias("n_products"))
+    tallies = products.groupBy("section", agreed.alias("label")).agg(
+        F.sum("n_rows").alias("n"), F.count("*").alias("n_products")
+    )
     majority = F.when(2 * F.max("n") > F.sum("n"), F.max_by("label", "n"))
     return tallies.groupBy("section").agg(majority.alias("section_label"), F.sum("n_products").alias("n_products"))
 

@@ -20,7 +20,9 @@ from tillhouse.scratch import materialize, materialize_with_totals
 MAX_AMOUNTS_PER_TASK = 2_000_000
 
 _STORE = ["store_id"]
-_TRIMMED = "store_id bigint, n_values bigint, n_rounds int, n_kept bigint, min_kept double, max_kept double, mean_kept double"
+_TRIMMED = (
+    "store_id bigint, n_values bigint, n_rounds int, n_kept bigint, min_kept double, max_kept double, mean_kept double"
+)
 
 
 def unusual_store_days(sales: DataFrame, readings: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:

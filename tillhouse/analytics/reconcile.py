@@ -12,12 +12,15 @@ def reconcile(enriched: DataFrame, wide_fact: DataFrame, tolerance: float = 1e-6
 
     The wide fact is reduced to one row per key before the join, so its resends cannot skew it.
     """
-    etl = enriched.select(KEY, F.col("gross_revenue").alias("etl_revenue"), F.xxhash64(LABEL).alias("etl_label"))
-    # Comparing the handful of labels by their hashes keeps this a hash aggregate, with no sort.
+    etl = enriched.select(KEY, F.col("gross_revenue").alias("etl_revenue"), F.col(LABEL).alias("etl_label"))
     elt = (
         wide_fact.where(F.isnotnull(KEY))
         .groupBy(KEY)
-        .agg(F.sum("gross_revenue").alias("elt_revenue"), F.count("*").alias("elt_rows"), F.min(F.xxhash64(LABEL)).alias("elt_label"))
+        .agg(
+            F.sum("gross_revenue").alias("elt_revenue"),
+            F.count("*").alias("elt_rows"),
+            F.min(LABEL).alias("elt_label"),
+        )
     )
     outcome = first_match(
         [

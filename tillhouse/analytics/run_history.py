@@ -21,7 +21,9 @@ def distinct_records(lines: DataFrame) -> DataFrame:
 def stage_summary(lines: DataFrame) -> DataFrame:
     """Per site and stage: runs, failures, median and longest run time, and how the latest run ended."""
     keys = ["site", "stage"]
-    records = materialize(distinct_records(lines).select(*keys, ROW_ORDER, "logged_at", "exec_seconds", "status"), "runs")
+    records = materialize(
+        distinct_records(lines).select(*keys, ROW_ORDER, "logged_at", "exec_seconds", "status"), "runs"
+    )
     medians = grouped_quantiles(value_histogram(records, keys, F.col("exec_seconds")), keys, {"median_seconds": 0.5})
     totals = records.groupBy(*keys).agg(
         F.count("*").alias("n_records"),

@@ -46,7 +46,9 @@ def predict_missing_sections(sales: DataFrame) -> DataFrame:
         .agg(F.sum(_fixed_point(F.col("weight") * F.col("evidence"))).alias("evidence"))
     )
     score = F.col("evidence") + _fixed_point(F.log("prior"))
-    best = scores.groupBy("description", "n_sales").agg(F.max_by("section", F.struct(score, "section")).alias("section"))
+    best = scores.groupBy("description", "n_sales").agg(
+        F.max_by("section", F.struct(score, "section")).alias("section")
+    )
 
     asking = banded.where(section.isNull()).select(ROW_ORDER, description_key.alias("description"))
     return lookup(asking, best, ["description"], weight="n_sales", how="left").select(

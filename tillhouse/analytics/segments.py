@@ -34,11 +34,11 @@ def segment_stores(sales: DataFrame, k: int = 4, conventions: Conventions = ELT)
     """
     shares = {label: f"{label}_share" for label in conventions.keywords}
     mix = [(F.count_if(F.col(LABEL) == label) / F.count("*")).alias(name) for label, name in shares.items()]
-    profiles = materialize(
-        accepted_sales(sales.where(F.isnotnull("store_id")), conventions).groupBy("store_id").agg(*mix), "store-profiles"
-    )
+    stores = accepted_sales(sales.where(F.isnotnull("store_id")), conventions).groupBy("store_id")
+    profiles = materialize(stores.agg(*mix), "store-profiles")
     axes = sorted(shares.values())
-    segments = _segments(profiles, axes, F.least(F.array_position(F.array(*axes), F.array_max(F.array(*axes))), F.lit(k)))
+    best_seller = F.array_position(F.array(*axes), F.array_max(F.array(*axes)))
+    segments = _segments(profiles, axes, F.least(best_seller, F.lit(k)))
     if not segments:
         return profiles.withColumn("segment", F.lit(None).cast("int"))
 
@@ -67,7 +67,10 @@ def _segments(profiles: DataFrame, axes: Sequence[str], assignment: Column) -> l
 def _squared_distances(axes: Sequence[str], centres: Sequence[Profile]) -> Column:
     """An array with one entry per centre."""
     return F.array(
-        *(reduce(operator.add, (F.pow(F.col(axis) - at, 2) for axis, at in zip(axes, centre, strict=True))) for centre in centres)
+        *(
+            reduce(operator.add, (F.pow(F.col(axis) - at, 2) for axis, at in zip(axes, centre, strict=True)))
+            for centre in centres
+        )
     )
 
 

@@ -28,7 +28,8 @@ def approx_quantiles(
     probabilities = [percentile / 100 for percentile in percentiles]
     accuracy = math.ceil(2 / rank_error)
     summaries = {
-        name: {"n_values": F.count(name), "estimates": F.percentile_approx(name, probabilities, accuracy)} for name in measures
+        name: {"n_values": F.count(name), "estimates": F.percentile_approx(name, probabilities, accuracy)}
+        for name in measures
     }
     values = rows.select(key, *(finite(measure).alias(name) for name, measure in measures.items()))
     return (
@@ -51,7 +52,10 @@ def approx_distinct_transactions(sales: DataFrame) -> DataFrame:
     return (
         days.select(stack("grain", periods), "n_rows", "sketch")
         .groupBy("grain", "period")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_transactions"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_transactions"),
+        )
     )
 
 
@@ -68,11 +72,14 @@ def approx_frequent_values(rows: DataFrame, column: str, min_share: float = 0.00
         rows.where(F.col(column) != "")
         .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
-        .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"))
+        .agg(
+            F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch")
+        )
     )
     # Grouping by a constant gives no row for no input, where there would be no sketch to estimate from.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.sum("n").alias("total_rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+        F.sum("n").alias("total_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     return (
         merged.select("total_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)))

@@ -44,15 +44,15 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
 
 def category_shares(sales: DataFrame) -> DataFrame:
     """Each label's share of a store's monthly revenue, and its growth on the calendar month before."""
-    revenue = F.col("revenue")
-    month_before = Window.partitionBy("store_id", LABEL).orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
-    earlier = F.sum(revenue).over(month_before)
+    revenue, month_no = F.col("revenue"), F.col("year") * 12 + F.col("month")
+    whole_month = F.sum(revenue).over(Window.partitionBy("store_id", "year", "month"))
+    earlier = F.sum(revenue).over(Window.partitionBy("store_id", LABEL).orderBy(month_no).rangeBetween(-1, -1))
     return (
         priced_sales(sales)
         .groupBy("store_id", "year", "month", LABEL)
         .agg(F.sum("gross_revenue").alias("revenue"))
         .repartition("store_id")
-        .withColumn("share", F.try_divide(revenue, F.sum(revenue).over(Window.partitionBy("store_id", "year", "month"))))
+        .withColumn("share", F.try_divide(revenue, whole_month))
         .withColumn("growth", F.when(earlier > 0, F.try_divide(revenue, earlier) - 1))
     )
 

@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         flow.add_argument("--sales", required=True, help="the sales: a file, folder or glob")
         flow.add_argument("--signal", required=True, help="the daily search interest: a file, folder or glob")
         flow.add_argument("--format", choices=_FORMATS, default="csv", help="the format of both sources")
+        flow.add_argument("--single-line", action="store_true", help="no CSV value holds a line break: split big files")
         flow.add_argument("--report-format", choices=_FORMATS, default="csv", help="the format of the exports")
         flow.add_argument("--run-id", help="a name for this run; give it again to skip the stages that finished")
         flow.set_defaults(run=_run_flow)
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_flow(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     flow, _ = _FLOWS[arguments.command]
-    sources = Sources(arguments.sales, arguments.signal, arguments.format)
+    sources = Sources(arguments.sales, arguments.signal, arguments.format, multiline=not arguments.single_line)
     manifest = flow(sources, lake, run_id=arguments.run_id, report_format=arguments.report_format)
     exported = lake.exports.current()
     for name in exported.table_names():

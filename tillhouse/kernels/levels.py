@@ -68,7 +68,9 @@ def improve_levels(state: pa.Table, coupling: pa.Table) -> pa.Table:
     days, observed, weight = state["day"].to_numpy(), state["observed"].to_numpy(), coupling["weight"].to_numpy()
     left, right = (np.searchsorted(days, coupling[end].to_numpy()) for end in ("day", "other_day"))
     segment = smallest_connected(left, right, len(days))
-    levels, change = _newton_step(state["level"].to_numpy(), observed, lambda x: np.bincount(left, weight * x[right]), segment)
+    levels, change = _newton_step(
+        state["level"].to_numpy(), observed, lambda x: np.bincount(left, weight * x[right]), segment
+    )
     return _series_table(
         state,
         day=days,
@@ -80,7 +82,9 @@ def improve_levels(state: pa.Table, coupling: pa.Table) -> pa.Table:
     )
 
 
-def _newton_step(levels: np.ndarray, observed: np.ndarray, spread: Operator, segment: np.ndarray) -> tuple[np.ndarray, float]:
+def _newton_step(
+    levels: np.ndarray, observed: np.ndarray, spread: Operator, segment: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Better levels, with each segment's peak at 100, and the size of the step in log terms."""
     fitted = spread(np.ones(len(levels)))
     # Each segment's totals agree in theory; rescaling removes the float error that would make the system inconsistent.

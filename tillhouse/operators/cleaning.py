@@ -34,7 +34,9 @@ def impute_text(rows: DataFrame, value: str = UNKNOWN_TEXT, exclude: Collection[
 
 def exclude_values(rows: DataFrame, denied: Mapping[str, Sequence[str]]) -> DataFrame:
     """Drop rows whose lower-cased text is on that column's list. Nulls and absent columns deny nothing."""
-    return rows.where(~any_of(is_listed(F.col(name), values) for name, values in denied.items() if name in rows.columns))
+    return rows.where(
+        ~any_of(is_listed(F.col(name), values) for name, values in denied.items() if name in rows.columns)
+    )
 
 
 def clip_iqr(rows: DataFrame, columns: Sequence[str], width: float = FENCE_WIDTH, *, scale: bool = False) -> DataFrame:

@@ -57,7 +57,9 @@ def default_columns(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
 
 def numeric_columns(rows: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The numeric columns, in schema order."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
+    return [
+        field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in exclude
+    ]
 
 
 def pick_measures(

@@ -37,7 +37,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def first_per_key_with_totals(rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER, **totals: Column) -> DataFrame:
+def first_per_key_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER, **totals: Column
+) -> DataFrame:
     """The first row of each key, beside aggregates over all of the key's rows."""
     columns = [name for name in rows.columns if name not in totals]
     carried = [name for name in columns if name not in keys and name != order]

@@ -51,7 +51,9 @@ def lookup(
     if fits_broadcast(totals["size"]):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
+    hot_keys = F.broadcast(
+        table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
+    )
     spread = F.col("_hot") | any_of(F.isnull(key) for key in keys)
     row_salt = F.when(spread, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(F.col("_hot"), SALTS - 1).otherwise(0))

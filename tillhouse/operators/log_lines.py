@@ -25,7 +25,9 @@ _FIELDS = (
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add each line's parsed `record`, and a `reason` unless it is one JSON object with a text `stage`."""
-    reason = first_match([("not_json_object", F.isnull("record")), ("no_stage", F.isnull(json_text(F.col("record.stage"))))])
+    reason = first_match(
+        [("not_json_object", F.isnull("record")), ("no_stage", F.isnull(json_text(F.col("record.stage"))))]
+    )
     return with_costly_columns(lines, {"record": json_object(F.col("line_text"), _FIELDS)}).withColumn("reason", reason)
 
 

@@ -87,7 +87,11 @@ def quantile_profile(
     """One row per measure with its number of values and its exact percentiles, as `p25` and so on."""
     probabilities = {f"p{percentile}": percentile / 100 for percentile in percentiles}
     records = [
-        {"measure": name, "n_values": found.count, **{column: found.quantiles[p] for column, p in probabilities.items()}}
+        {
+            "measure": name,
+            "n_values": found.count,
+            **{column: found.quantiles[p] for column, p in probabilities.items()},
+        }
         for name, found in exact_quantiles(rows, measures, list(probabilities.values())).items()
     ]
     columns = {"measure": "string", "n_values": "bigint", **dict.fromkeys(probabilities, "double")}

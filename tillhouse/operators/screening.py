@@ -75,7 +75,11 @@ def accepted_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFram
 def rejected_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """All other rows, with the first `reason` that applies and the `lost_revenue`."""
     reason = first_match(
-        [("undated", F.isnull("sale_date")), *merchandise_tests(sales, conventions).items(), ("unmapped", F.isnull(LABEL))]
+        [
+            ("undated", F.isnull("sale_date")),
+            *merchandise_tests(sales, conventions).items(),
+            ("unmapped", F.isnull(LABEL)),
+        ]
     )
     evidence = (ROW_ORDER, "transaction_id", "transaction_date", "product_category", "product_type")
     return (

@@ -36,7 +36,9 @@ def unique_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     return with_fact_columns(first_per_key(identified, ["transaction_id"]), conventions)
 
 
-def model_star(sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT, *, deduplicate: bool = True) -> Star:
+def model_star(
+    sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT, *, deduplicate: bool = True
+) -> Star:
     """The star's tables, not yet stored. Its dates include days on which only unlabelled goods were sold."""
     signals = dimensions.signal_day_dimension(daily_signal(readings, conventions))
     days = dimensions.sale_days(candidate_sales(sales, conventions))
@@ -59,7 +61,9 @@ def build_star(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: C
     return release.read(tables.ELT_FACT.name)
 
 
-def attempt_strict_load(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT) -> dict[str, Any]:
+def attempt_strict_load(
+    lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT
+) -> dict[str, Any]:
     """Load the star only if every accepted sale has an id of its own, and describe the attempt.
 
     The keys are counted before anything is written, so a refusal is cheap. It is logged and reported
@@ -77,8 +81,15 @@ def attempt_strict_load(lake: Lake, sales: DataFrame, readings: DataFrame, conve
             _store(release, model_star(sales, readings, conventions, deduplicate=False), conventions)
     except ConstraintError as refusal:
         return {**attempt, "status": "failed", "n_loaded_rows": 0, "message": str(refusal)}
-    return {**attempt, "status": "success", "n_loaded_rows": release.written[tables.ELT_FACT.name].n_rows, "message": None}
+    return {
+        **attempt,
+        "status": "success",
+        "n_loaded_rows": release.written[tables.ELT_FACT.name].n_rows,
+        "message": None,
+    }
 
 
 def _store(release: Release, star: Star, conventions: Conventions) -> None:
-    store_star(release, star, tables.ELT_FACT, [tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_days(conventions)])
+    store_star(
+        release, star, tables.ELT_FACT, [tables.DIM_DATE, tables.DIM_CATEGORY, tables.dim_signal_days(conventions)]
+    )

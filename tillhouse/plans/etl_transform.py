@@ -139,7 +139,12 @@ def row_funnel(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
     }
     steps = {}
     for number, (name, removed) in enumerate(removals.items(), start=1):
-        steps[number] = {"step": F.lit(name), "rows_in": remaining, "rows_removed": removed, "rows_out": remaining - removed}
+        steps[number] = {
+            "step": F.lit(name),
+            "rows_in": remaining,
+            "rows_removed": removed,
+            "rows_out": remaining - removed,
+        }
         remaining -= removed
     return keys.select(stack("step_no", steps))
 
@@ -150,7 +155,9 @@ def _identified(sales: DataFrame) -> DataFrame:
 
 
 def _unique(sales: DataFrame) -> DataFrame:
-    return standardize_key(first_per_key_with_totals(_identified(sales), ["transaction_id"], n_resends=F.count("*") - 1))
+    return standardize_key(
+        first_per_key_with_totals(_identified(sales), ["transaction_id"], n_resends=F.count("*") - 1)
+    )
 
 
 def _screened(sales: DataFrame, conventions: Conventions) -> DataFrame:

@@ -52,6 +52,9 @@ def _land(lake: Lake, name: str, rows: DataFrame, record: dict[str, Any]) -> Dat
     with lake.raw.release() as release:
         written = release.replace(TableSpec.like(name, rows, file_format="csv"), rows)
     record.update(
-        output_file=written.folder.path, rows=written.n_rows, cols=len(rows.columns), size_bytes=written.folder.size_bytes()
+        output_file=written.folder.path,
+        rows=written.n_rows,
+        cols=len(rows.columns),
+        size_bytes=written.folder.size_bytes(),
     )
     return release.read(name)

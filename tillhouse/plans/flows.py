@@ -55,7 +55,9 @@ def run_etl(
     run.stage("land_sales", lambda: land(lake, RAW_SALES, sources.sales(lake.spark), sources.sales_path))
     run.stage("land_signal", lambda: land(lake, RAW_SIGNAL, sources.signal(lake.spark), sources.signal_path))
     landed = lake.raw.current()
-    enriched = run.stage("transform", lambda: transform(lake, landed.read(RAW_SALES), landed.read(RAW_SIGNAL), conventions))
+    enriched = run.stage(
+        "transform", lambda: transform(lake, landed.read(RAW_SALES), landed.read(RAW_SIGNAL), conventions)
+    )
     if enriched is None:
         enriched = lake.curated.read(ENRICHED_SALES)
     run.stage("load_star", lambda: etl_star.load_star(lake, enriched, conventions))

@@ -111,7 +111,9 @@ def start_refreshable_mart(lake: Lake, sales: DataFrame, readings: DataFrame, co
     """Publish the daily signal, the wide fact and a category mart that `refresh_mart` can update by day."""
     with lake.loading("load") as release:
         release.replace(tables.wide_dim_signal(conventions), daily_signal(readings, conventions))
-        release.replace(tables.wide_fact(conventions), wide_sales(sales, release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions))
+        release.replace(
+            tables.wide_fact(conventions), wide_sales(sales, release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions)
+        )
         release.replace(REFRESHABLE_MART, _mart_by_day(release.read(tables.WIDE_FACT_NAME), refreshed=False))
 
 

@@ -23,7 +23,9 @@ REJECTED_SALES = "quarantine_rejected_sales"
 VIOLATIONS = "quarantine_violations"
 
 
-def repair_staged_sales(lake: Lake, staged: DataFrame, rules: Sequence[Rule] = SALES_RULES, passes: int = 2) -> DataFrame:
+def repair_staged_sales(
+    lake: Lake, staged: DataFrame, rules: Sequence[Rule] = SALES_RULES, passes: int = 2
+) -> DataFrame:
     """Publish staged sales after their repairs, and log the result of every rule in every pass.
 
     The stored `date_key` is a number even if none of the rules checks its type.
@@ -37,7 +39,9 @@ def repair_staged_sales(lake: Lake, staged: DataFrame, rules: Sequence[Rule] = S
     return release.read(REPAIRED_SALES)
 
 
-def assess_staged_sales(lake: Lake, staged: DataFrame, rules: Sequence[Rule] = SALES_RULES, passes: int = 2) -> DataFrame:
+def assess_staged_sales(
+    lake: Lake, staged: DataFrame, rules: Sequence[Rule] = SALES_RULES, passes: int = 2
+) -> DataFrame:
     """Log and return what `repair_staged_sales` would find, without publishing any rows."""
     with lake.log.stage("validate") as record:
         record["dq_rules"] = check_and_repair(staged, rules, passes).report()

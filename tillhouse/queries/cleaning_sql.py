@@ -3,7 +3,14 @@
 from tillhouse.queries.inputs_sql import MONDAY_CALENDAR, READ_SALES, SALE_DETAILS
 
 _CONTENT = ("transaction_date", "transaction_time", "store_location", "product_id", "product_type", "product_category")
-_TEXTS = ("transaction_date", "transaction_time", "store_location", "product_category", "product_type", "product_detail")
+_TEXTS = (
+    "transaction_date",
+    "transaction_time",
+    "store_location",
+    "product_category",
+    "product_type",
+    "product_detail",
+)
 
 
 def imputed(read_sales: str) -> str:
@@ -11,7 +18,8 @@ def imputed(read_sales: str) -> str:
     texts = ", ".join(f"coalesce({name}, 'unknown') AS {name}" for name in _TEXTS)
     return f"""
 SELECT * REPLACE (
-    coalesce(price, median(price) OVER ()) AS unit_price, coalesce(qty, median(qty) OVER ()) AS transaction_qty, {texts})
+    coalesce(price, median(price) OVER ()) AS unit_price, coalesce(qty, median(qty) OVER ()) AS transaction_qty,
+    {texts})
 FROM ({read_sales})"""
 
 

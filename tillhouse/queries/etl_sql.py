@@ -18,7 +18,9 @@ def tail_capped(rows: str) -> str:
     return f"""
 SELECT * EXCLUDE (p50, p99)
     REPLACE (if(p50 <> 0 AND p99 > 50 * p50, least(gross_revenue, p99), gross_revenue) AS gross_revenue)
-FROM (SELECT *, median(gross_revenue) OVER () AS p50, quantile_cont(gross_revenue, 0.99) OVER () AS p99 FROM ({rows}))"""
+FROM (
+    SELECT *, median(gross_revenue) OVER () AS p50, quantile_cont(gross_revenue, 0.99) OVER () AS p99
+    FROM ({rows}))"""
 
 
 DAILY_SIGNAL = f"""
@@ -91,7 +93,8 @@ SELECT step_no, step, (SELECT count(*) FROM fates WHERE fate >= step_no) AS rows
 FROM (VALUES (1, 'duplicate'), (2, 'denied'), (3, 'unmapped'), (4, 'null_key'), (5, 'undated')) steps(step_no, step)"""
 
 SIGNAL_NULL_RATES = f"WITH enriched AS ({ENRICHED_SALES}) " + " UNION ALL ".join(
-    f"SELECT '{name}' AS keyword, count(*) - count({name}) AS n_null, avg(({name} IS NULL)::INT) AS null_rate FROM enriched"
+    f"""SELECT '{name}' AS keyword, count(*) - count({name}) AS n_null, avg(({name} IS NULL)::INT) AS null_rate
+    FROM enriched"""
     for name in ("coffee", "bakery", "tea", "chocolate")
 )
 

@@ -76,7 +76,8 @@ WHERE NOT coalesce(pattern_label = keyword_label, false)
 GROUP BY ALL"""
 
 PULL_READINGS = """
-UNPIVOT (SELECT DISTINCT geo, pull_id, trend_date, coffee, bakery, tea, chocolate FROM trend_pulls WHERE geo IS NOT NULL)
+UNPIVOT (
+    SELECT DISTINCT geo, pull_id, trend_date, coffee, bakery, tea, chocolate FROM trend_pulls WHERE geo IS NOT NULL)
 ON coffee, bakery, tea, chocolate INTO NAME keyword VALUE reading"""
 
 PULL_DRIFT = f"""

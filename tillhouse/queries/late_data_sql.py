@@ -23,7 +23,8 @@ SELECT *, sale_date IN (WITH raw_sales AS (FROM late_sales) SELECT sale_date FRO
 FROM (WITH raw_sales AS ({APPENDED_SALES}) {CATEGORY_MART})"""
 
 CURRENT_SIGNAL = """
-SELECT DISTINCT ON (geo, trend_date) geo, trend_date, pull_id, pulled_at, coffee, bakery, tea, chocolate, milk, ispartial
+SELECT DISTINCT ON (geo, trend_date)
+    geo, trend_date, pull_id, pulled_at, coffee, bakery, tea, chocolate, milk, ispartial
 FROM trend_pulls
 WHERE geo IS NOT NULL
 ORDER BY coalesce(ispartial, true), pulled_at DESC, pull_id DESC"""

@@ -45,7 +45,9 @@ def daily_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and 99th percentiles of price, quantity, line revenue and staged revenue."""
-    staged = profiling.quantile_profile(table(spark, data_dir, "staged_sales"), {"staged_revenue": F.col("gross_revenue")})
+    staged = profiling.quantile_profile(
+        table(spark, data_dir, "staged_sales"), {"staged_revenue": F.col("gross_revenue")}
+    )
     return profiling.quantile_profile(sales(spark, data_dir), _sale_measures()).unionByName(staged)
 
 
@@ -70,4 +72,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sale_measures() -> dict[str, Column]:
-    return {"unit_price": F.col("unit_price"), "transaction_qty": F.col("transaction_qty"), "line_revenue": line_amount()}
+    return {
+        "unit_price": F.col("unit_price"),
+        "transaction_qty": F.col("transaction_qty"),
+        "line_revenue": line_amount(),
+    }

@@ -38,7 +38,12 @@ _RULES = [
         "(date_key = 0) <> (transaction_date IS NULL)",
         "SELECT * REPLACE (if(transaction_date IS NULL, 0, date_key) AS date_key) FROM met",
     ),
-    ("distribution_check", "gross_revenue p99/median<=50", f"{_HEAVY_TAIL} AND gross_revenue > {_P99}", tail_capped("FROM met")),
+    (
+        "distribution_check",
+        "gross_revenue p99/median<=50",
+        f"{_HEAVY_TAIL} AND gross_revenue > {_P99}",
+        tail_capped("FROM met"),
+    ),
 ]
 
 _STEPS = f"WITH after_0 AS ({_STAGED}), " + ", ".join(

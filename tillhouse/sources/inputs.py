@@ -12,21 +12,26 @@ from tillhouse.specs import FileFormat
 
 @dataclass(frozen=True)
 class Sources:
-    """Where the sales and the search-interest series are. Each path is a file, a folder or a glob."""
+    """Where the sales and the search-interest series are. Each path is a file, a folder or a glob.
+
+    Attributes:
+        multiline: CSV values may hold line breaks, so that each file must be read by a single task.
+    """
 
     sales_path: str
     signal_path: str
     file_format: FileFormat = "parquet"
+    multiline: bool = True
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """The sales under standard column names. Without a `row_seq` they are numbered in file order."""
         if self.file_format == "csv":
-            return scan_csv(spark, self.sales_path, RAW_SALE, numbered=True)
+            return scan_csv(spark, self.sales_path, RAW_SALE, multiline=self.multiline, numbered=True)
         sales = normalize_columns(spark.read.parquet(self.sales_path))
         return sales if ROW_ORDER in sales.columns else number_in_file_order(sales).select(ROW_ORDER, *sales.columns)
 
     def signal(self, spark: SparkSession) -> DataFrame:
         """The search-interest readings under standard column names."""
         if self.file_format == "csv":
-            return scan_csv(spark, self.signal_path)
+            return scan_csv(spark, self.signal_path, multiline=self.multiline)
         return normalize_columns(spark.read.parquet(self.signal_path))

@@ -56,7 +56,10 @@ def maintain_wide_fact(
             release.create_if_absent(fact)
             release.create_if_absent(TableSpec.like(REJECTED_SALES, rejected))
             if release.claim(WIDE_FACT, "stream", batch_no):
-                appends = [partial(release.append, WIDE_FACT, accepted), partial(release.append, REJECTED_SALES, rejected)]
+                appends = [
+                    partial(release.append, WIDE_FACT, accepted),
+                    partial(release.append, REJECTED_SALES, rejected),
+                ]
                 concurrently(lake.spark, appends)
 
     return _start(lake, WIDE_FACT, sales, append, interval)
