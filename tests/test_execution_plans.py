@@ -70,6 +70,5 @@ def test_reports_come_in_their_order(spark, small_data, query, order):
 
 def test_the_earlier_day_wins_a_tie_at_the_cut(spark):
     sales = sales_frame(spark, [{"transaction_date": f"1/{day}/2024"} for day in range(11, 0, -1)])
-    assert tuples(
-        report_operators.top_revenue_days(priced_sales(sales))
-    ) == [(date(2024, 1, day), 3) for day in range(1, 11)]
+    best = report_operators.top_revenue_days(priced_sales(sales))
+    assert tuples(best) == [(date(2024, 1, day), 3) for day in range(1, 11)]

@@ -128,9 +128,8 @@ def test_the_two_conventions_treat_a_refund_without_a_reading_differently(spark,
 def test_a_star_load_that_breaks_a_key_is_logged_and_changes_nothing(spark, lake, readings):
     days = [{"transaction_date": f"1/{day}/2024"} for day in (6, 7, 8)]
     enriched = etl_transform.enrich_sales(sales_frame(spark, days), readings).rows
-    assert sorted(
-        tuples(etl_star.load_star(lake, enriched).select("transaction_key", "trend_id"))
-    ) == [("1", 1), ("2", 1), ("3", 2)]
+    fact = etl_star.load_star(lake, enriched)
+    assert sorted(tuples(fact.select("transaction_key", "trend_id"))) == [("1", 1), ("2", 1), ("3", 2)]
     before = contents(lake.warehouse)
     with pytest.raises(ConstraintError, match="fact_sales: 2 rows break primary key"):
         etl_star.load_star(lake, enriched.withColumn("transaction_key", F.lit("same")))

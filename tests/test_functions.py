@@ -120,9 +120,8 @@ def test_names_in_data_and_in_schemas_are_normalised_alike_and_for_good(spark, n
 def test_csv_lines_split_like_the_csv_module_unless_a_quote_strays(spark, lines):
     sound = re.compile(r'(("([^"]|"")*"|[^",]*),)+')
     expected = [(next(csv.reader([line])) or [""]) if sound.fullmatch(line + ",") else None for line in lines]
-    assert evaluate(
-        spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquoted), lines
-    ) == expected
+    found = evaluate(spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquoted), lines)
+    assert found == expected
 
 
 def test_content_keys_tell_moved_null_and_empty_values_apart(spark):
@@ -141,23 +140,19 @@ def test_content_keys_tell_moved_null_and_empty_values_apart(spark):
     assert len(set(tuples(keys))) == len(contents)
 
 
-def test_numbers(spark):
-    whole = {
-        " -7 ": -7,
-        "+007": 7,
-        str(2**63 - 1): 2**63 - 1,
-    } | dict.fromkeys([str(2**63), "1.0", "1e3", "7\n", "٧", ""])
-    decimal = {
-        " 2.5 ": 2.5,
-        "-.5": -0.5,
-        "3.": 3.0,
-        "1E2": 100.0,
-    } | dict.fromkeys(["$3", "2,50", "1f", "NaN", "1e999", "."])
-    assert_maps(spark, numbers.whole_number, whole)
-    assert_maps(spark, numbers.decimal_number, decimal)
-    assert evaluate(
-        spark, numbers.finite, [math.nan, math.inf, -math.inf, None, -1e308], "double"
-    ) == [None] * 4 + [-1e308]
+def test_whole_numbers(spark):
+    junk = dict.fromkeys([str(2**63), "1.0", "1e3", "7\n", "٧", ""])
+    assert_maps(spark, numbers.whole_number, {" -7 ": -7, "+007": 7, str(2**63 - 1): 2**63 - 1} | junk)
+
+
+def test_decimal_numbers(spark):
+    junk = dict.fromkeys(["$3", "2,50", "1f", "NaN", "1e999", "."])
+    assert_maps(spark, numbers.decimal_number, {" 2.5 ": 2.5, "-.5": -0.5, "3.": 3.0, "1E2": 100.0} | junk)
+
+
+def test_only_finite_numbers_count(spark):
+    cases = dict.fromkeys([math.nan, math.inf, -math.inf, None]) | {-1e308: -1e308}
+    assert_maps(spark, numbers.finite, cases, "double")
 
 
 def test_rounding_modes(spark):

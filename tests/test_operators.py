@@ -1,5 +1,6 @@
 """Cleaning, quantile, join and graph operators."""
 
+import itertools
 import json
 import math
 import random
@@ -41,11 +42,8 @@ def test_exact_quantiles_equal_numpy(spark):
     found = quantiles.exact_quantiles(samples(spark), measures, PROBABILITIES)
     assert found.pop("absent") == quantiles.Distribution(0, None, None, dict.fromkeys(PROBABILITIES))
     for name, values in SAMPLES.items():
-        assert (
-            found[name].count,
-            found[name].minimum,
-            found[name].maximum,
-        ) == (len(values), values.min(), values.max())
+        assert found[name].count == len(values)
+        assert (found[name].minimum, found[name].maximum) == (values.min(), values.max())
         assert list(found[name].quantiles.values()) == pytest.approx(
             np.quantile(values, PROBABILITIES), rel=4e-16, abs=0
         )
@@ -78,9 +76,8 @@ def test_impute_median(spark, values, filled):
 def test_clip_iqr_and_its_built_in_scaling(spark, values, clipped):
     plain = cleaning.clip_iqr(numbers(spark, values), ["x"])
     assert [x for (x,) in tuples(plain)] == clipped
-    assert tuples(
-        cleaning.clip_iqr(numbers(spark, values), ["x"], scale=True)
-    ) == tuples(cleaning.scale_minmax(plain, ["x"]))
+    scaled = cleaning.clip_iqr(numbers(spark, values), ["x"], scale=True)
+    assert tuples(scaled) == tuples(cleaning.scale_minmax(plain, ["x"]))
 
 
 @pytest.mark.parametrize(("values", "scaled"), [([2, 4, 6, None], [0, 0.5, 1, None]), ([3, 3, None], [0, 0, 0])])
@@ -158,9 +155,7 @@ def test_a_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how)
 def test_components_of_long_shuffled_chains_that_cross_tasks(spark):
     nodes = random.Random(5).sample(range(-(10**12), 10**12), 900)
     chains, hub, spokes = [nodes[:400], nodes[400:402], nodes[402:600]], max(nodes[600:]), nodes[600:]
-    edges = [
-        edge for chain in chains for edge in zip(chain, chain[1:], strict=False)
-    ] + [(hub, spoke) for spoke in spokes]
+    edges = [edge for chain in chains for edge in itertools.pairwise(chain)] + [(hub, spoke) for spoke in spokes]
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(components.connected_components(frame(spark, edges * 2, a="bigint", b="bigint")))
     assert_same_rows(found, [(node, min(group)) for group in [*chains, spokes] for node in group if node != min(group)])

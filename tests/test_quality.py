@@ -51,9 +51,8 @@ def staged(spark, changes):
 def test_each_rule_reports_and_repairs_its_own_fault(spark, change, failures, repaired):
     checked = quality.check_and_repair(staged(spark, [{}, change]), quality.SALES_RULES, passes=2)
     assert [(result["pass_no"], result["rule"]) for result in checked.report() if not result["ok"]] == failures
-    assert tuples(
-        checked.rows.where("row_seq = 1").select("date_key", "gross_revenue")
-    ) == ([repaired] if repaired else [])
+    second_row = checked.rows.where("row_seq = 1").select("date_key", "gross_revenue")
+    assert tuples(second_row) == ([repaired] if repaired else [])
 
 
 @pytest.mark.parametrize(("passes", "cap"), [(1, 910.09), (2, 828.2719)])

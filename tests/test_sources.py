@@ -120,9 +120,8 @@ def test_the_run_log_records_failures_and_can_be_analysed(lake):
         record["rows"] = 3
     with pytest.raises(ValueError, match="domain"), lake.log.stage("load"):
         math.sqrt(-1)
-    assert [
-        (record["status"], record.get("rows")) for record in log_records(lake)
-    ] == [("success", 3), ("failed", None)]
+    outcomes = [(record["status"], record.get("rows")) for record in log_records(lake)]
+    assert outcomes == [("success", 3), ("failed", None)]
     summary = stage_summary(lake.log.lines("here")).select("site", "stage", "n_records", "n_failed", "last_status")
     assert tuples(summary) == [("here", "load", 2, 1, "failed")]
 
