@@ -206,7 +206,8 @@ def test_the_mart_is_exported_as_csv_in_order(spark, lake, readings):
 
 def test_the_command_line_runs_from_csv_files_to_reports(spark, lake, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", Mock(return_value=spark))
-    sales = sale_records([{"unit_price": 2.0}, {"transaction_id": 1, "unit_price": 50.0}, {"product_type": "Scone"}])
+    resent = [{"transaction_id": "TX-7", "unit_price": price} for price in (2.0, 50.0)]
+    sales = sale_records([*resent, {"product_type": "Scone"}])
     with (tmp_path / "sales.csv").open("w", newline="") as file:
         writer = csv.DictWriter(file, list(sales[0])[1:], extrasaction="ignore")
         writer.writeheader()

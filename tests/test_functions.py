@@ -98,7 +98,7 @@ def test_the_two_rule_sets(spark, rules, column):
 
 
 def test_own_rules_are_taken_literally(spark):
-    rules = [LabelRule("juice", words=("o.j.", "açaí"), phrases=("vitamin c+",))]
+    rules = [LabelRule("juice", words=("o.j.", "açaí"), terms=("vitamin c+",))]
     cases = {"Fresh O.J.": "juice", "AÇAÍ": "juice", "vitamin  c+": "juice", "oxjx": None, "vitamin cc": None}
     assert_maps(spark, lambda value: text.classify(value, rules), cases)
 

@@ -41,8 +41,9 @@ def suggest_terms(
     probably should have, the same label; `confidence` is that share. Merchandise is ignored, and
     soups and gift cards, whose sections have no such label, rightly stay out.
 
-    `n_rows` and `revenue` are what the term would recover; `n_conflicting_rows` counts the sales
-    that hold it but are labelled otherwise today. The most useful terms come first.
+    `add_to` names the `LabelRule` field for the term. `n_rows` and `revenue` are what it would
+    recover, and `n_conflicting_rows` counts the sales that hold it but are labelled otherwise today.
+    The most useful terms come first.
     """
     text, n_rows = F.col("product_type"), F.col("n_rows")
     verdicts = {name: classify(text, conventions.label_rules) for name, conventions in rule_sets.items()}
@@ -61,18 +62,31 @@ def suggest_terms(
         .withColumn("term", F.explode(_candidate_terms(text)))
         .groupBy("rule_set", "term", F.coalesce("label", "section_label").alias("suggested_label"))
         .agg(
-            F.sum(n_rows).alias("n_votes"),
-            F.sum(F.when(missed, n_rows).otherwise(0)).alias("n_rows"),
-            F.sum(F.when(missed, F.col("revenue"))).alias("revenue"),
+            F.sum(F.when(~missed | F.isnotnull("section"), n_rows)).alias("n_votes"),
+            F.sum(F.when(missed, 0).otherwise(n_rows)).alias("n_labelled"),
+            F.sum(F.when(missed, n_rows)).alias("n_missed"),
+            F.sum(F.when(missed, F.col("revenue"))).alias("missed_revenue"),
             F.max(F.when(missed, F.struct(n_rows, text)))["product_type"].alias("example_product_type"),
         )
     )
-    whole_term, n_labelled = Window.partitionBy("rule_set", "term"), F.col("n_votes") - n_rows
+
+    def of_term(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("rule_set", "term"))
+
+    suggestions = votes.select(
+        "rule_set",
+        "term",
+        F.when(F.col("term").contains(" "), "terms").otherwise("words").alias("add_to"),
+        "suggested_label",
+        F.try_divide("n_votes", of_term("n_votes")).alias("confidence"),
+        of_term("n_missed").alias("n_rows"),
+        of_term("missed_revenue").alias("revenue"),
+        (of_term("n_labelled") - F.col("n_labelled")).alias("n_conflicting_rows"),
+        "example_product_type",
+    )
     return (
-        votes.withColumn("confidence", F.col("n_votes") / F.sum("n_votes").over(whole_term))
-        .withColumn("n_conflicting_rows", F.sum(n_labelled).over(whole_term) - n_labelled)
-        .where(F.isnotnull("suggested_label") & (n_rows > 0) & (F.col("confidence") >= min_confidence))
-        .drop("n_votes")
+        suggestions.dropna(subset=["suggested_label", "example_product_type"])
+        .where(F.col("confidence") >= min_confidence)
         .orderBy(n_rows.desc(), "rule_set", "term")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite
-from tillhouse.functions.text import content_key, distinct_words, tidy
+from tillhouse.functions.text import content_key, distinct_words, is_blank, tidy
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
 from tillhouse.scratch import materialize_with_totals
@@ -28,9 +28,9 @@ def predict_missing_sections(sales: DataFrame) -> DataFrame:
     are used. A sale that resembles none gets the largest section, and null if no sale has one.
     """
     banded = sales.withColumn("price_band", F.floor(F.log2(finite(F.col("unit_price"))) * _PRICE_BANDS_PER_DOUBLING))
-    section, description_key = tidy(F.col("product_category")), content_key([F.col(name) for name in _DESCRIPTION])
+    category, description_key = F.col("product_category"), content_key([F.col(name) for name in _DESCRIPTION])
     descriptions, totals = materialize_with_totals(
-        banded.groupBy(*_DESCRIPTION, "product_category").agg(F.count("*").alias("n")).withColumn("section", section),
+        banded.groupBy(*_DESCRIPTION, category).agg(F.count("*").alias("n")).withColumn("section", tidy(category)),
         "descriptions",
         n_known=F.sum(F.when(F.isnotnull("section"), F.col("n"))),
     )
@@ -50,7 +50,7 @@ def predict_missing_sections(sales: DataFrame) -> DataFrame:
         F.max_by("section", F.struct(score, "section")).alias("section")
     )
 
-    asking = banded.where(section.isNull()).select(ROW_ORDER, description_key.alias("description"))
+    asking = banded.where(is_blank(category)).select(ROW_ORDER, description_key.alias("description"))
     return lookup(asking, best, ["description"], weight="n_sales", how="left").select(
         ROW_ORDER, F.coalesce("section", F.lit(largest)).alias("predicted_category")
     )

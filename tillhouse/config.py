@@ -48,37 +48,53 @@ class LabelRule:
     """Gives `label` to product text that holds any of the listed lower-case entries.
 
     Attributes:
-        terms: match anywhere, letter for letter, even inside a word.
-        phrases: match anywhere, with any run of white space between their words.
         words: match only as a whole word.
+        terms: match anywhere, even inside a word. A space in one matches any run of white space.
         endings: match only at the end of a word.
+        substrings: match anywhere, character for character.
     """
 
     label: str
-    terms: tuple[str, ...] = ()
-    phrases: tuple[str, ...] = ()
     words: tuple[str, ...] = ()
+    terms: tuple[str, ...] = ()
     endings: tuple[str, ...] = ()
+    substrings: tuple[str, ...] = ()
 
 
-# The product vocabulary of the two rule sets. The first rule that matches wins.
-_COFFEE_DRINKS = ("espresso", "latte", "cappuccino", "americano", "macchiato", "mocha")
-_BAKED_GOODS = ("croissant", "muffin", "cookie", "cake", "pastry", "bread", "donut", "brownie", "scone", "biscotti")
-
+# The ETL's product vocabulary. The first rule that matches wins.
 WORD_RULES = (
-    LabelRule("coffee", words=("coffee", "drip", "brewed"), terms=(*_COFFEE_DRINKS, "gourmet"), phrases=("cold brew",)),
     LabelRule(
-        "tea", words=("tea",), terms=("chai", "matcha"), phrases=("herbal tea", "green tea", "black tea", "earl grey")
+        "coffee",
+        words=("coffee", "drip", "brewed"),
+        terms=("espresso", "latte", "cappuccino", "americano", "macchiato", "cold brew", "mocha", "gourmet"),
+    ),
+    LabelRule("tea", words=("tea",), terms=("herbal tea", "green tea", "black tea", "chai", "matcha", "earl grey")),
+    LabelRule("chocolate", words=("chocolate",), terms=("hot chocolate", "cocoa"), endings=("choc",)),
+    LabelRule(
+        "bakery",
+        words=("bakery",),
+        terms=("croissant", "muffin", "cookie", "cake", "pastry", "bread", "donut", "brownie", "scone", "biscotti"),
     ),
-    LabelRule("chocolate", words=("chocolate",), terms=("cocoa",), phrases=("hot chocolate",), endings=("choc",)),
-    LabelRule("bakery", words=("bakery",), terms=_BAKED_GOODS),
 )
 
+# The ELT's product vocabulary. The first rule that matches wins.
 SUBSTRING_RULES = (
-    LabelRule("coffee", terms=("coffee", *_COFFEE_DRINKS, "cold brew", "drip", "beans")),
-    LabelRule("tea", terms=("tea", "chai", "matcha", "earl", "herbal")),
-    LabelRule("chocolate", terms=("chocolate", "cocoa")),
-    LabelRule("bakery", terms=("bakery", *_BAKED_GOODS)),
+    LabelRule(
+        "coffee",
+        substrings=(
+            "coffee", "espresso", "latte", "cappuccino", "americano", "macchiato", "cold brew", "mocha", "drip",
+            "beans",
+        ),
+    ),
+    LabelRule("tea", substrings=("tea", "chai", "matcha", "earl", "herbal")),
+    LabelRule("chocolate", substrings=("chocolate", "cocoa")),
+    LabelRule(
+        "bakery",
+        substrings=(
+            "bakery", "croissant", "muffin", "cookie", "cake", "pastry", "bread", "donut", "brownie", "scone",
+            "biscotti",
+        ),
+    ),
 )
 
 

@@ -29,6 +29,11 @@ def tidy(text: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(F.lower(text), f"{_SPACE}+", " ")), F.lit(""))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether `tidy` would leave nothing, found without rewriting the text."""
+    return text.isNull() | ~text.rlike(f"[^{_SPACE}]")
+
+
 def distinct_words(text: Column) -> Column:
     """The lower-case words of a whole text, once each; an empty array for null."""
     return F.array_distinct(F.regexp_extract_all(lowercased(text), F.lit(f"[{_WORD}]+"), 0))
@@ -65,12 +70,13 @@ def classify(text: Column, rules: Sequence[LabelRule]) -> Column:
 
 def _rule_tests(lowered: Column, rule: LabelRule) -> Iterator[Column]:
     """One test per entry. A cheap substring search spares most rows the regular expression."""
+    for substring in rule.substrings:
+        yield lowered.contains(substring)
     for term in rule.terms:
-        yield lowered.contains(term)
+        words = term.split()
+        found = lowered.contains(words[0])
+        yield found if len(words) == 1 else found & lowered.rlike(f"{_SPACE}+".join(map(re.escape, words)))
     for word in rule.words:
         yield lowered.contains(word) & lowered.rlike(f"(?<![{_WORD}]){re.escape(word)}(?![{_WORD}])")
     for ending in rule.endings:
         yield lowered.contains(ending) & lowered.rlike(f"{re.escape(ending)}(?![{_WORD}])")
-    for phrase in rule.phrases:
-        words = phrase.split()
-        yield lowered.contains(words[0]) & lowered.rlike(f"{_SPACE}+".join(map(re.escape, words)))

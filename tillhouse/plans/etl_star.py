@@ -37,10 +37,16 @@ def load_star(lake: Lake, enriched: DataFrame, conventions: Conventions = ETL) -
 def publish_mart(lake: Lake, enriched: DataFrame) -> DataFrame:
     """Replace only the dashboard mart, export it as CSV, and return it as stored."""
     mart = lake.warehouse.replace(tables.ETL_MART, etl_category_mart(enriched))
-    lake.exports.replace(replace(tables.ETL_MART, file_format="csv"), mart.orderBy("sale_date", "product_category"))
+    export_mart(lake)
     return mart
 
 
+def export_mart(lake: Lake) -> None:
+    """Export the stored mart as CSV, by day and label."""
+    mart = lake.warehouse.read(tables.ETL_MART.name).orderBy("sale_date", "product_category")
+    lake.exports.replace(replace(tables.ETL_MART, file_format="csv"), mart)
+
+
 def _model_star(sales: DataFrame, days: DataFrame, conventions: Conventions) -> Star:
     categories = dimensions.category_dimension(days)
     signals = dimensions.signal_value_dimension(days, conventions.signal_columns)

@@ -62,7 +62,7 @@ def clean_sales(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
 
 def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichment:
     """Clean the sales; add label, calendar and revenue; and run the quality rules twice."""
-    read = with_label(with_sale_date(_unique(sales)), conventions.label_rules)
+    read = with_label(with_sale_date(_unique(sales)), conventions.label_rules).drop("transaction_date")
     step = _removing_step(read, conventions)
     unique, removed = materialize_with_totals(
         read,
@@ -155,21 +155,19 @@ def _identified(sales: DataFrame) -> DataFrame:
 
 
 def _unique(sales: DataFrame) -> DataFrame:
-    return standardize_key(
-        first_per_key_with_totals(_identified(sales), ["transaction_id"], n_resends=F.count("*") - 1)
-    )
+    return first_per_key_with_totals(_identified(sales), ["transaction_id"], n_resends=F.count("*") - 1)
 
 
 def _screened(sales: DataFrame, conventions: Conventions) -> DataFrame:
     read = with_label(with_sale_date(_identified(sales)), conventions.label_rules)
-    step = _removing_step(read, conventions, key="transaction_id")
+    step = _removing_step(read, conventions)
     return read.select("transaction_id", ROW_ORDER, "sale_date", step.alias("step"))
 
 
-def _removing_step(read: DataFrame, conventions: Conventions, key: str = KEY) -> Column:
+def _removing_step(read: DataFrame, conventions: Conventions) -> Column:
     """The place in `_FILTER_STEPS` of the first step that removes a row; null for a row that stays."""
     denied = any_of(merchandise_tests(read, conventions).values())
-    return first_match(enumerate([denied, F.isnull(LABEL), F.isnull(key), F.isnull("sale_date")]))
+    return first_match(enumerate([denied, F.isnull(LABEL), F.isnull("transaction_id"), F.isnull("sale_date")]))
 
 
 def _identifiers(sales: DataFrame) -> list[str]:
@@ -180,7 +178,8 @@ def _identifiers(sales: DataFrame) -> list[str]:
 def _clean(unique: DataFrame, conventions: Conventions) -> DataFrame:
     identifiers = _identifiers(unique)
     return (
-        unique.transform(impute_median, numeric_columns(unique, exclude=identifiers))
+        unique.transform(standardize_key)
+        .transform(impute_median, numeric_columns(unique, exclude=identifiers))
         .transform(impute_text, exclude=[KEY, LABEL])
         .transform(without_merchandise, conventions)
         .transform(clip_iqr, pick_measures(unique, exclude=identifiers), scale=True)

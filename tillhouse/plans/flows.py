@@ -62,6 +62,7 @@ def run_etl(
         enriched = lake.curated.read(ENRICHED_SALES)
     run.stage("load_star", lambda: etl_star.load_star(lake, enriched, conventions))
     if report_format:
+        run.stage("export_mart", lambda: etl_star.export_mart(lake))
         run.stage("export", lambda: exports.export_reports(lake, exports.etl_star_reports, report_format))
     return warehouse_manifest(lake)
 

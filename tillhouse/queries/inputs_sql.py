@@ -6,20 +6,20 @@ The rules are spelled out here a second time, as patterns, so that a slip in `co
 _START = r"(^|[^\pL\pN_])"
 _END = r"($|[^\pL\pN_])"
 SPACE = r"[\t-\r\x{85}\pZ]"
-_BAKED = "croissant|muffin|cookie|cake|pastry|bread|donut|brownie|scone|biscotti"
-_DRINKS = "espresso|latte|cappuccino|americano|macchiato|mocha"
 
+# The product vocabularies of the ETL and of the ELT, in the order that the labels are tried.
 WORD_PATTERNS = {
-    "coffee": f"{_START}(coffee|drip|brewed){_END}|{_DRINKS}|gourmet|cold{SPACE}+brew",
-    "tea": f"{_START}tea{_END}|chai|matcha|(herbal|green|black){SPACE}+tea|earl{SPACE}+grey",
-    "chocolate": f"{_START}chocolate{_END}|cocoa|hot{SPACE}+chocolate|choc{_END}",
-    "bakery": f"{_START}bakery{_END}|{_BAKED}",
+    "coffee": f"{_START}(coffee|drip|brewed){_END}|espresso|latte|cappuccino|americano|macchiato|cold{SPACE}+brew"
+    "|mocha|gourmet",
+    "tea": f"{_START}tea{_END}|(herbal|green|black){SPACE}+tea|chai|matcha|earl{SPACE}+grey",
+    "chocolate": f"{_START}chocolate{_END}|hot{SPACE}+chocolate|cocoa|choc{_END}",
+    "bakery": f"{_START}bakery{_END}|croissant|muffin|cookie|cake|pastry|bread|donut|brownie|scone|biscotti",
 }
 SUBSTRING_PATTERNS = {
-    "coffee": f"coffee|{_DRINKS}|cold brew|drip|beans",
+    "coffee": "coffee|espresso|latte|cappuccino|americano|macchiato|cold brew|mocha|drip|beans",
     "tea": "tea|chai|matcha|earl|herbal",
     "chocolate": "chocolate|cocoa",
-    "bakery": f"bakery|{_BAKED}",
+    "bakery": "bakery|croissant|muffin|cookie|cake|pastry|bread|donut|brownie|scone|biscotti",
 }
 
 SALE_DETAILS = """transaction_date, transaction_time, transaction_qty, store_id, store_location, product_id,

@@ -26,7 +26,9 @@ class Sources:
     def sales(self, spark: SparkSession) -> DataFrame:
         """The sales under standard column names. Without a `row_seq` they are numbered in file order."""
         if self.file_format == "csv":
-            return scan_csv(spark, self.sales_path, RAW_SALE, multiline=self.multiline, numbered=True)
+            # Ids end up as text keys anyway, and reading them as numbers would lose one like 'TX-7'.
+            types = {**RAW_SALE, "transaction_id": "string"}
+            return scan_csv(spark, self.sales_path, types, multiline=self.multiline, numbered=True)
         sales = normalize_columns(spark.read.parquet(self.sales_path))
         return sales if ROW_ORDER in sales.columns else number_in_file_order(sales).select(ROW_ORDER, *sales.columns)
 
