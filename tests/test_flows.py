@@ -231,3 +231,6 @@ def test_the_command_line_runs_from_csv_files_to_reports(spark, lake, tmp_path,
     cli.main(["history", *location])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("total=5.0", "ingested_signal", "extract_load_raw"))
+
+    with pytest.raises(SystemExit, match="series lacks required columns: coffee"):
+        cli.main(["etl", "--sales", str(tmp_path / "sales.csv"), "--signal", str(tmp_path / "sales.csv"), *location])

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, log_records, sale_records, sales_frame, tuples
+from tests.support import assert_matches_sql, contents, frame, log_records, sale_records, sales_frame, tuples
 from tillhouse import InputError
 from tillhouse.plans import elt_wide, late_data
 from tillhouse.queries import inputs, late_data_sql
@@ -74,7 +74,8 @@ def test_downloads_merge_alike_in_any_order(spark, lake, hostile_data):
 
 
 def test_a_refresh_rewrites_only_the_touched_days_and_only_once(spark, lake, readings, monkeypatch):
-    late_data.start_refreshable_mart(lake, sales_frame(spark, [{}, {"transaction_date": "1/6/2024"}]), readings)
+    elt_wide.build_fact(lake, sales_frame(spark, [{}, {"transaction_date": "1/6/2024"}]), readings)
+    late_data.build_refreshable_mart(lake)
     untouched = lake.warehouse.current().paths(late_data.REFRESHABLE_MART.name, [20240106])
     late = sales_frame(
         spark, [{}, {"transaction_date": "2/1/2024"}, {"transaction_date": "1/6/2024", "product_type": "Soup"}]
@@ -85,3 +86,13 @@ def test_a_refresh_rewrites_only_the_touched_days_and_only_once(spark, lake, rea
     figures = mart.orderBy("sale_date").select("n_transactions", "daily_revenue", "refreshed")
     assert tuples(figures) == [(1, 6.0, True), (1, 3.0, False), (1, 3.0, True)]
     assert untouched and lake.warehouse.current().paths(late_data.REFRESHABLE_MART.name, [20240106]) == untouched
+
+
+def test_a_mart_that_is_not_stored_by_day_is_not_refreshed(spark, lake, readings):
+    sales = sales_frame(spark, [{}])
+    elt_wide.build_fact(lake, sales, readings)
+    elt_wide.build_marts(lake)
+    before = contents(lake.warehouse)
+    with pytest.raises(InputError, match="not partitioned"):
+        late_data.refresh_mart(lake, sales, "monday")
+    assert contents(lake.warehouse) == before

@@ -39,9 +39,9 @@ def predict_missing_sections(sales: DataFrame) -> DataFrame:
     largest = priors.agg(F.max_by("section", F.struct("prior", "section"))).first()[0]
 
     unknown = descriptions.where(F.isnull("section")).groupBy(*_DESCRIPTION).agg(F.sum("n").alias("n_sales"))
+    clues = unknown.select(description_key.alias("description"), "n_sales", _features())
     scores = (
-        unknown.select(description_key.alias("description"), "n_sales", _features())
-        .join(_evidence(known, priors), "feature")
+        lookup(clues, _evidence(known, priors), ["feature"], weight="n")
         .groupBy("description", "n_sales", "section", "prior")
         .agg(F.sum(_fixed_point(F.col("weight") * F.col("evidence"))).alias("evidence"))
     )
@@ -64,7 +64,7 @@ def _evidence(known: DataFrame, priors: DataFrame) -> DataFrame:
     """
     counts = known.select("section", "n", _features()).groupBy("feature", "section").agg(F.sum("n").alias("n"))
     weighed = lookup(counts, priors, ["section"], weight="prior")
-    return weighed.select("feature", "section", "prior", F.log1p(F.col("n") / F.col("prior")).alias("evidence"))
+    return weighed.withColumn("evidence", F.log1p(F.col("n") / F.col("prior")))
 
 
 def _features() -> Column:

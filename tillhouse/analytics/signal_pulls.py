@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import KEYWORDS
 from tillhouse.kernels.levels import SERIES, TOLERANCE, couple_days, fit_series, improve_levels
 from tillhouse.operators.columns import stack
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize, materialize_with_totals
 
 MAX_READINGS_PER_TASK = 1_000_000
@@ -57,13 +58,14 @@ def stitch_pulls(
         .select(*SERIES, "pull_id", F.unix_date("trend_date").alias("day"), F.col("value").cast("double"))
     )
     blocks_needed = pulls.groupBy("geo").agg(F.ceil(F.count("geo") / max_readings_per_task).alias("n_blocks"))
-    busy, totals = materialize_with_totals(blocks_needed.where(F.col("n_blocks") > 1), "busy-regions", n=F.count("*"))
-
-    ordinary = readings.join(busy, "geo", "left_anti") if totals["n"] else readings
+    routed = lookup(readings, blocks_needed.where(F.col("n_blocks") > 1), ["geo"], weight="n_blocks", how="left")
+    routed, totals = materialize_with_totals(
+        routed.withColumn("block", F.pmod(F.xxhash64("pull_id"), "n_blocks")), "readings", n_busy=F.count("block")
+    )
+    ordinary = routed.where(F.isnull("block")).select(*readings.columns)
     levels = ordinary.groupBy(*SERIES).applyInArrow(fit_series, _LEVELS)
-    if totals["n"]:
-        blocked = readings.join(busy, "geo").withColumn("block", F.pmod(F.xxhash64("pull_id"), "n_blocks"))
-        levels = levels.unionByName(_fit_in_blocks(materialize(blocked, "busy-readings")))
+    if totals["n_busy"]:
+        levels = levels.unionByName(_fit_in_blocks(routed.where(F.isnotnull("block")).drop("n_blocks")))
     return levels.select(
         *SERIES,
         F.date_from_unix_date("day").alias("trend_date"),

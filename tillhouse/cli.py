@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.run_history import stage_summary
+from tillhouse.errors import ConstraintError, InputError
 from tillhouse.operators.profiling import table_manifest
 from tillhouse.plans import exports, flows, ingest
 from tillhouse.session import build_session
@@ -26,7 +27,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its result."""
     arguments = _parser().parse_args(argv)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
-    arguments.run(Lake(spark, arguments.lake), arguments).show(arguments.show, truncate=False)
+    try:
+        result = arguments.run(Lake(spark, arguments.lake), arguments)
+    except (InputError, ConstraintError) as refusal:
+        raise SystemExit(f"tillhouse {arguments.command}: {refusal}") from refusal
+    result.show(arguments.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

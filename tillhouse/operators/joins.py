@@ -38,22 +38,21 @@ def fits_broadcast(size_bytes: int | None) -> bool:
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, weight: str, how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, whatever its size and however uneven the keys.
+    """Join rows to a table with one or a few rows per key, of any size and with keys however uneven.
 
     The table is stored and measured first. A small one is broadcast, so the rows do not move.
     Otherwise both sides are shuffled, with the heaviest keys and the null keys spread by a salt.
 
     Args:
-        weight: the table's column that says how many of the rows have each key.
+        weight: the table's column that ranks the keys by how many of the rows have them.
     """
     table, totals = materialize_with_totals(table, "lookup", size=F.sum(row_bytes(table)))
     keys = list(on)
     if fits_broadcast(totals["size"]):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(
-        table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
-    )
+    heaviest = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
+    hot_keys = F.broadcast(heaviest.select(*keys, F.lit(True).alias("_hot")).distinct())
     spread = F.col("_hot") | any_of(F.isnull(key) for key in keys)
     row_salt = F.when(spread, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(F.col("_hot"), SALTS - 1).otherwise(0))

@@ -13,6 +13,7 @@ from tillhouse.functions.text import classify, is_listed
 from tillhouse.operators.cleaning import exclude_values
 from tillhouse.operators.columns import first_present, require_columns, with_costly_columns
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import LABEL, ROW_ORDER
 
 
@@ -39,12 +40,11 @@ def with_label(sales: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
 def attach_label(rows: DataFrame, sales: DataFrame, key: str, rules: Sequence[LabelRule]) -> DataFrame:
     """Label rows that no longer carry their product text, from the first raw sale with the same key.
 
-    This shuffles both sides, so prefer `with_label` while the text is still there.
+    This shuffles the sales, so prefer `with_label` while the text is still there.
     """
     labels = first_per_key(with_label(sales, rules).select(key, ROW_ORDER, LABEL), [key]).drop(ROW_ORDER)
-    labelled = rows.where(F.isnotnull(key)).join(labels, key, "left")
-    # Rows without a key match nothing, and would all meet in one task of the join.
-    return rows.where(F.isnull(key)).unionByName(labelled, allowMissingColumns=True)
+    wanted = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(labels, key)
+    return lookup(rows, wanted, [key], weight="_rows", how="left").select(*rows.columns, LABEL)
 
 
 def without_merchandise(sales: DataFrame, conventions: Conventions) -> DataFrame:

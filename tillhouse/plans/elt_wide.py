@@ -11,6 +11,7 @@ from tillhouse.plans import tables
 from tillhouse.plans.extract import RAW_SALES, RAW_SIGNAL
 from tillhouse.schemas import LABEL
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.store import Release
 from tillhouse.specs import TableSpec
 
 DERIVED_TABLES = (
@@ -43,13 +44,16 @@ def load_raw(lake: Lake, sales: DataFrame, readings: DataFrame, *, drop_derived:
         record["db_size_bytes"] = sum(write.folder.size_bytes() for write in written.values())
 
 
+def build_fact(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT) -> DataFrame:
+    """Replace just the wide fact and its daily signal, straight from the sources, and return the stored fact."""
+    with lake.loading("build_wide_fact") as release:
+        return _replace_fact(release, sales, readings, conventions)
+
+
 def build_fact_and_dimensions(lake: Lake, conventions: Conventions = ELT) -> None:
     """Replace the wide fact and its three dimensions together, from the raw tables."""
     with lake.loading("build_wide_fact") as release:
-        release.replace(tables.wide_dim_signal(conventions), daily_signal(release.read(RAW_SIGNAL), conventions))
-        sales = wide_sales(release.read(RAW_SALES), release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions)
-        release.replace(tables.wide_fact(conventions), sales)
-        fact = release.read(tables.WIDE_FACT_NAME)
+        fact = _replace_fact(release, release.read(RAW_SALES), release.read(RAW_SIGNAL), conventions)
         release.replace_all(
             [
                 (tables.WIDE_DIM_DATE, date_dimension(fact, conventions.week_start)),
@@ -65,3 +69,10 @@ def build_marts(lake: Lake) -> None:
         release.replace_all(
             [(tables.WIDE_DAILY_MART, daily_mart(fact)), (tables.WIDE_CATEGORY_MART, elt_category_mart(fact))]
         )
+
+
+def _replace_fact(release: Release, sales: DataFrame, readings: DataFrame, conventions: Conventions) -> DataFrame:
+    release.replace(tables.wide_dim_signal(conventions), daily_signal(readings, conventions))
+    daily = release.read(tables.WIDE_DIM_SIGNAL_NAME)
+    release.replace(tables.wide_fact(conventions), wide_sales(sales, daily, conventions))
+    return release.read(tables.WIDE_FACT_NAME)

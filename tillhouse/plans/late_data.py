@@ -13,7 +13,6 @@ from tillhouse.config import ELT, Conventions
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.facts import wide_sales
 from tillhouse.operators.marts import elt_category_mart
-from tillhouse.operators.signals import daily_signal
 from tillhouse.plans import tables
 from tillhouse.plans.extract import RAW_SALES
 from tillhouse.schemas import RAW_SALE, ROW_ORDER, SALE, SALE_DETAILS
@@ -107,13 +106,9 @@ def merge_signal_pulls(lake: Lake, pulls: DataFrame) -> DataFrame:
     return release.read(CURRENT_SIGNAL)
 
 
-def start_refreshable_mart(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT) -> None:
-    """Publish the daily signal, the wide fact and a category mart that `refresh_mart` can update by day."""
-    with lake.loading("load") as release:
-        release.replace(tables.wide_dim_signal(conventions), daily_signal(readings, conventions))
-        release.replace(
-            tables.wide_fact(conventions), wide_sales(sales, release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions)
-        )
+def build_refreshable_mart(lake: Lake) -> None:
+    """Replace the category mart of a stored wide fact by one that `refresh_mart` can update day by day."""
+    with lake.loading("build_marts") as release:
         release.replace(REFRESHABLE_MART, _mart_by_day(release.read(tables.WIDE_FACT_NAME), refreshed=False))
 
 
@@ -121,7 +116,8 @@ def refresh_mart(lake: Lake, late_sales: DataFrame, delivery_name: str, conventi
     """Add late sales to the wide fact, once, recompute the mart for their days, and return the mart.
 
     Distinct counts and rounded means cannot be added to, so those days are recomputed from the fact,
-    of which only their months are read. Their rows are marked `refreshed`.
+    of which only their months are read. Their rows are marked `refreshed`. The mart must come from
+    `build_refreshable_mart`.
     """
     with lake.loading("refresh", delivery=delivery_name) as release:
         if release.claim(tables.WIDE_FACT_NAME, delivery_name):

@@ -28,7 +28,7 @@ def elt_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the denormalised fact."""
-    return Lake.temporary(spark).warehouse.replace(tables.wide_fact(ELT), wide_rows(spark, data_dir))
+    return elt_wide.build_fact(Lake.temporary(spark), sales(spark, data_dir), readings(spark, data_dir))
 
 
 def elt_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def elt_wide_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide fact and its marts, export their nine reports, and return every exported figure."""
     lake = Lake.temporary(spark)
-    lake.warehouse.replace(tables.wide_fact(ELT), wide_rows(spark, data_dir))
+    elt_wide.build_fact(lake, sales(spark, data_dir), readings(spark, data_dir))
     elt_wide.build_marts(lake)
     return as_measure_rows(exports.export_reports(lake, exports.wide_reports))
 

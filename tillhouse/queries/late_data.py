@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import late_data
+from tillhouse.plans import elt_wide, late_data
 from tillhouse.plans.extract import RAW_SALES
 from tillhouse.queries.inputs import readings, sales, table
 from tillhouse.sources.lake import Lake
@@ -29,7 +29,8 @@ def upsert_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart after the days with late sales are recomputed."""
     lake = Lake.temporary(spark)
-    late_data.start_refreshable_mart(lake, sales(spark, data_dir), readings(spark, data_dir))
+    elt_wide.build_fact(lake, sales(spark, data_dir), readings(spark, data_dir))
+    late_data.build_refreshable_mart(lake)
     return late_data.refresh_mart(lake, table(spark, data_dir, _LATE_SALES), _LATE_SALES)
 
 

@@ -1,5 +1,6 @@
 """Merging changes into a keyed table while rewriting only the partitions that they touch."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import fits_broadcast, join_null_safe, row_bytes
 from tillhouse.sources.store import Release
 
-MAX_ID_RANGES = 4096
+MIN_ID_RANGES = 16
 MIN_IDS_PER_RANGE = 1 << 16
 
 
@@ -16,10 +17,12 @@ def id_ranges(column: str, expected_rows: int = 0) -> str:
     """A `partition_by` expression that groups neighbouring ids.
 
     Ids rise with time and corrections concern recent sales, so a delivery touches few ranges, where
-    it would touch every bucket of a hash. The ranges wrap around, which bounds their number.
+    it would touch every bucket of a hash. The ranges wrap around, so scattered ids make no more of
+    them. Their number and their size both grow with the root of the table: 10,000 for a trillion rows.
     """
-    width = max(MIN_IDS_PER_RANGE, expected_rows // MAX_ID_RANGES)
-    return f"pmod(coalesce({column}, 0) div {width}, {MAX_ID_RANGES})"
+    n_ranges = max(MIN_ID_RANGES, math.isqrt(expected_rows) // 100)
+    width = max(MIN_IDS_PER_RANGE, expected_rows // n_ranges)
+    return f"pmod(coalesce({column}, 0) div {width}, {n_ranges})"
 
 
 def months(column: str) -> str:

@@ -46,6 +46,14 @@ class _StoredTable:
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def filled(self, partitions: Collection[int] | None) -> list[str]:
+        """The keys of `folders` for some partitions, or for the whole table."""
+        if partitions is None:
+            return list(self.folders)
+        if self.partition_by is None:
+            raise InputError("the table is not partitioned, so it can only be read or replaced whole")
+        return [key for key in dict.fromkeys(map(str, partitions)) if key in self.folders]
+
 
 class Release:
     """The tables of a store as last published, plus the changes that a job has made since.
@@ -69,9 +77,8 @@ class Release:
 
     def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
-        folders = self._table(name).folders
-        wanted = folders if partitions is None else map(str, partitions)
-        return [(self._root / folder).path for partition in wanted for folder in folders.get(partition, ())]
+        table = self._table(name)
+        return [(self._root / folder).path for key in table.filled(partitions) for folder in table.folders[key]]
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table in its declared schema. Partitions that are not asked for are not even listed."""
@@ -110,9 +117,9 @@ class Release:
 
     def refill(self, name: str, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Empty a table, or only some of its partitions, and write rows in the schema that it has."""
-        folders = self._table(name).folders
-        for partition in list(folders) if partitions is None else map(str, partitions):
-            folders.pop(partition, None)
+        table = self._table(name)
+        for key in table.filled(partitions):
+            del table.folders[key]
         return self._write(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> Written:

@@ -66,7 +66,7 @@ def maintain_wide_fact(
 
 
 def maintain_unique_sales(
-    lake: Lake, sales: DataFrame, expected_rows: int = 0, interval: str | None = None
+    lake: Lake, sales: DataFrame, expected_rows: int = 10**9, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the earliest row of each id, whenever it arrives, with `n_seen`, the times that the id was sent.
 
