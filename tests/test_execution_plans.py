@@ -21,18 +21,19 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_report_reads_only_its_columns_and_parses_each_row_once(spark, small_data, plan_of):
+def test_a_report_reads_only_its_columns_and_labels_each_distinct_text_once(spark, small_data, plan_of):
     plan = plan_of(reports.revenue_by_category(spark, small_data))
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     needed = {"transaction_date", "transaction_qty", "unit_price", "product_category", "product_type"}
     assert set(re.findall(r"(\w+):", schema)) == needed
     assert plan.count("biscotti") == 1
+    assert plan.index("partial_sum") < plan.index("lower(")
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_the_wide_fact_shuffles_only_the_signal(spark, small_data, plan_of):
     plan = plan_of(elt.wide_rows(spark, small_data))
-    assert "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in plan and plan.count("biscotti") == 1
     assert re.findall(r"(\w+partitioning)\((\w+)", plan) == [("hashpartitioning", "trend_date")]
 
 

@@ -50,6 +50,13 @@ def test_every_day_survives_both_text_forms_and_its_key(spark, days):
     assert evaluate(spark, dates.date_from_key, [f"{key:08d}" for key in keys]) == days * 2
 
 
+@fuzzed
+@given(texts_of("12/31/2024", "1/5/2024", "2024-01-05", "1/5", "2024", "/", " ", "7", ":", "x", max_pieces=4))
+def test_a_stem_is_read_like_its_whole_text(spark, texts):
+    from_stems = evaluate(spark, lambda value: dates.parse_mixed_date(dates.date_stem(value)), texts)
+    assert from_stems == evaluate(spark, dates.parse_mixed_date, texts)
+
+
 def test_date_keys_must_be_exactly_eight_digits_of_a_real_day(spark):
     assert_maps(
         spark, dates.date_from_key, dict.fromkeys(["20230230", "2023011", " 20230101", "20230101\n", "0", None])

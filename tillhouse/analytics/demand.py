@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import ELT, Conventions
 from tillhouse.functions.dates import is_weekend
 from tillhouse.functions.measures import pick_by_label
-from tillhouse.operators.facts import priced_sales
+from tillhouse.operators.facts import priced_sales, summarized_sales
 from tillhouse.operators.signals import daily_signal, join_by_day
 from tillhouse.schemas import LABEL
 
@@ -19,7 +19,7 @@ def lagged_correlation(
     Days without a reading are left out. The correlation is null if either side never varies.
     """
     lagged = (
-        _daily_revenue(sales, conventions)
+        _daily_revenue(summarized_sales(sales, conventions))
         .withColumn("lag_days", F.explode(F.lit(list(range(max_lag_days + 1)))))
         .withColumn("signal_date", F.date_sub("sale_date", "lag_days"))
     )
@@ -37,7 +37,7 @@ def fit_revenue_on_signal(sales: DataFrame, readings: DataFrame, conventions: Co
     follows from centred sums, which Spark aggregates stably, and it is unique exactly if both kinds
     of day occur and the interest varies within one of them. Otherwise the fit is null.
     """
-    days = _daily_revenue(sales.where(F.isnotnull("store_id")), conventions, "store_id")
+    days = _daily_revenue(priced_sales(sales.where(F.isnotnull("store_id")), conventions), "store_id")
     n = F.count("x")
     kinds = (
         _paired_with_interest(days, readings, conventions, "sale_date")
@@ -72,9 +72,8 @@ def fit_revenue_on_signal(sales: DataFrame, readings: DataFrame, conventions: Co
     )
 
 
-def _daily_revenue(sales: DataFrame, conventions: Conventions, *keys: str) -> DataFrame:
-    days = priced_sales(sales, conventions).groupBy(*keys, LABEL, "sale_date")
-    return days.agg(F.sum("gross_revenue").alias("revenue"))
+def _daily_revenue(fact: DataFrame, *keys: str) -> DataFrame:
+    return fact.groupBy(*keys, LABEL, "sale_date").agg(F.sum("gross_revenue").alias("revenue"))
 
 
 def _paired_with_interest(days: DataFrame, readings: DataFrame, conventions: Conventions, day: str) -> DataFrame:

@@ -43,6 +43,17 @@ def parse_mixed_date(text: Column) -> Column:
     return F.when(text.contains("/"), slashed).otherwise(_iso_prefix(text)).try_cast("date")
 
 
+def date_stem(text: Column) -> Column:
+    """A short text that `parse_mixed_date` reads exactly as it reads the whole one.
+
+    It is far cheaper than the reading and drops most of a time of day, so it is the thing to group
+    by before parsing. A slash anywhere in the text decides its format, and is therefore kept.
+    """
+    text = F.trim(text)
+    slashed = F.concat(F.substring(text, 1, 11), F.lit("/"))
+    return F.when(text.contains("/"), slashed).otherwise(F.substring(text, 1, 10))
+
+
 def iso_timestamp(text: Column) -> Column:
     """A zoneless timestamp, if the text is exactly a real 'yyyy-MM-dd HH:mm:ss'."""
     exact = text.rlike(rf"{_ISO_DAY} (?:[01]\d|2[0-3]){_MINUTES_AND_SECONDS}")

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.config import ETL, OTHER_LABEL, WeekStart
+from tillhouse.config import ETL, OTHER_LABEL, Conventions, WeekStart
 from tillhouse.functions.dates import calendar_columns, date_from_key
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.screening import candidate_sales, tally_sales
 from tillhouse.operators.signals import join_by_day
 from tillhouse.schemas import CALENDAR, LABEL, ROW_ORDER
 from tillhouse.scratch import materialize, materialize_with_totals
@@ -19,9 +20,10 @@ from tillhouse.scratch import materialize, materialize_with_totals
 DEFAULT_TREND_ID = 1
 
 
-def sale_days(sales: DataFrame) -> DataFrame:
-    """The distinct pairs of day and label, stored, so that one scan serves both of their dimensions."""
-    return materialize(sales.select("sale_date", LABEL).distinct(), "sale-days").coalesce(1)
+def sale_days(sales: DataFrame, conventions: Conventions) -> DataFrame:
+    """The distinct days and labels of the raw sales that are not merchandise, stored for both of their dimensions."""
+    days = candidate_sales(tally_sales(sales), conventions).select("sale_date", LABEL).distinct()
+    return materialize(days, "sale-days").coalesce(1)
 
 
 def with_dense_ids(dimension: DataFrame, id_column: str, order: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Fact rows straight from raw sales. Nothing here shuffles, so it works on streams as well."""
+"""Fact rows straight from raw sales. Single rows need no shuffle, so they can come from a stream as well."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import ELT, Conventions
@@ -8,23 +8,21 @@ from tillhouse.functions.dates import calendar_columns
 from tillhouse.functions.measures import line_revenue, revenue_per_unit
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import require_columns
-from tillhouse.operators.screening import accepted_sales, dated_sales
+from tillhouse.operators.screening import accepted_sales, dated_sales, tally_sales
 from tillhouse.operators.signals import with_signal
-from tillhouse.schemas import KEY
+from tillhouse.schemas import KEY, SUMMARIZED_ROWS
 
 
 def with_fact_columns(accepted: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """Add the text key, the calendar and the revenue measures to dated sales."""
-    require_columns(accepted, ["transaction_id", "unit_price", "transaction_qty"], "the sales source")
-    quantity, revenue = finite(F.col("transaction_qty")), line_revenue()
+    require_columns(accepted, ["transaction_id"], "the sales source")
     return accepted.withColumns(
         {
             KEY: F.col("transaction_id").cast("string"),
             **calendar_columns(F.col("sale_date"), conventions.week_start),
+            **_revenue_measures(accepted, conventions),
             "unit_price": finite(F.col("unit_price")),
-            "transaction_qty": quantity,
-            "gross_revenue": revenue,
-            "rev_per_unit": revenue_per_unit(revenue, quantity, include_refunds=conventions.refunds_have_unit_revenue),
+            "transaction_qty": finite(F.col("transaction_qty")),
         }
     )
 
@@ -39,6 +37,26 @@ def wide_sales(sales: DataFrame, daily: DataFrame, conventions: Conventions = EL
     return with_signal(priced_sales(sales, conventions), daily, conventions)
 
 
+def summarized_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
+    """The totals of `priced_sales` in a few rows per day and label, without making a row for each sale."""
+    totals = {name: F.sum(measure) for name, measure in _revenue_measures(sales, conventions).items()}
+    accepted = accepted_sales(tally_sales(sales, **totals), conventions)
+    return accepted.withColumns(calendar_columns(F.col("sale_date"), conventions.week_start))
+
+
+def summarized_wide_sales(sales: DataFrame, daily: DataFrame, conventions: Conventions = ELT) -> DataFrame:
+    """`summarized_sales` with each day's search interest; `trend_for_product` is a total like the others."""
+    summary = with_signal(summarized_sales(sales, conventions), daily, conventions)
+    return summary.withColumn("trend_for_product", F.col("trend_for_product") * F.col(SUMMARIZED_ROWS))
+
+
 def store_sales(sales: DataFrame) -> DataFrame:
     """Everything that a known store sold on a known day, merchandise and repeats included, with its `revenue`."""
     return dated_sales(sales.where(F.isnotnull("store_id"))).withColumn("revenue", line_revenue())
+
+
+def _revenue_measures(sales: DataFrame, conventions: Conventions) -> dict[str, Column]:
+    require_columns(sales, ["unit_price", "transaction_qty"], "the sales source")
+    revenue, quantity = line_revenue(), finite(F.col("transaction_qty"))
+    per_unit = revenue_per_unit(revenue, quantity, include_refunds=conventions.refunds_have_unit_revenue)
+    return {"gross_revenue": revenue, "rev_per_unit": per_unit}

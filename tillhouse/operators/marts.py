@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.numbers import rounded
+from tillhouse.operators.reports import row_count
 from tillhouse.schemas import CALENDAR, KEY, LABEL
 
 
 def daily_mart(fact: DataFrame) -> DataFrame:
-    """Rows, revenue and mean search interest per day of the wide fact."""
+    """Rows, revenue and mean search interest per day, from the wide fact or a summary of it."""
     return fact.groupBy("sale_date").agg(
-        F.count("*").alias("n_transactions"),
+        row_count(fact).alias("n_transactions"),
         rounded(F.sum("gross_revenue")).alias("daily_revenue"),
-        rounded(F.avg("trend_for_product")).alias("avg_trend_for_product"),
+        rounded(F.sum("trend_for_product") / row_count(fact)).alias("avg_trend_for_product"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import parse_mixed_date
+from tillhouse.functions.dates import date_stem, parse_mixed_date
 from tillhouse.functions.logic import all_of
 from tillhouse.functions.numbers import finite
 from tillhouse.functions.text import digit_shape
@@ -44,11 +44,13 @@ def null_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def date_parse_profile(rows: DataFrame, column: str) -> DataFrame:
     """One row: how many date texts can be read, and the first and last day among them."""
-    days = rows.select(parse_mixed_date(F.col(column).cast("string")).alias("day"))
-    return days.agg(
-        F.count("*").alias("n_rows"),
-        F.count("day").alias("n_parsed"),
-        F.try_divide(F.count("day"), F.count("*")).alias("parse_rate"),
+    stems = rows.groupBy(date_stem(F.col(column).cast("string")).alias("stem")).count()
+    n_rows = F.zeroifnull(F.sum("count"))
+    n_parsed = F.zeroifnull(F.sum(F.when(F.isnotnull("day"), F.col("count"))))
+    return stems.withColumn("day", parse_mixed_date(F.col("stem"))).agg(
+        n_rows.alias("n_rows"),
+        n_parsed.alias("n_parsed"),
+        F.try_divide(n_parsed, n_rows).alias("parse_rate"),
         F.min("day").alias("min_date"),
         F.max("day").alias("max_date"),
     )

@@ -1,7 +1,7 @@
 """The standard sales reports.
 
-Each report takes fact rows, or the far smaller result of `summarize`. A job that runs several of
-them therefore scans the fact once.
+Each report takes fact rows, or a far smaller summary of them, from `summarize` or from
+`facts.summarized_sales`. A job that runs several reports therefore scans the fact once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded
 from tillhouse.operators.columns import stack, union_all
-from tillhouse.schemas import FACT_MEASURES, LABEL
+from tillhouse.schemas import FACT_MEASURES, LABEL, SUMMARIZED_ROWS
 
 # The columns that tell the rows of each report apart.
 REPORT_KEYS = {
@@ -28,13 +28,11 @@ REPORT_KEYS = {
     "daily_category_report": ("sale_date", "product_category"),
 }
 
-_SUMMARIZED_ROWS = "n_fact_rows"
-
 
 def summarize(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fact's row count and summed measures per key. A fact's measures are never null."""
     sums = [F.sum(measure).alias(measure) for measure in FACT_MEASURES]
-    return fact.groupBy(*keys).agg(F.count("*").alias(_SUMMARIZED_ROWS), *sums)
+    return fact.groupBy(*keys).agg(F.count("*").alias(SUMMARIZED_ROWS), *sums)
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
@@ -109,7 +107,7 @@ def as_measure_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def row_count(sales: DataFrame) -> Column:
     """An aggregate that counts fact rows, whether or not `sales` has been summarized."""
-    return F.sum(_SUMMARIZED_ROWS) if _SUMMARIZED_ROWS in sales.columns else F.count("*")
+    return F.sum(SUMMARIZED_ROWS) if SUMMARIZED_ROWS in sales.columns else F.count("*")
 
 
 def _volume_by(sales: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import ELT, OTHER_LABEL, PRODUCT_TEXT_COLUMNS, Conventions, LabelRule
-from tillhouse.functions.dates import parse_mixed_date
+from tillhouse.functions.dates import date_stem, parse_mixed_date
 from tillhouse.functions.logic import first_match
 from tillhouse.functions.measures import line_revenue
 from tillhouse.functions.text import classify, is_listed
@@ -14,7 +14,24 @@ from tillhouse.operators.cleaning import exclude_values
 from tillhouse.operators.columns import first_present, require_columns, with_costly_columns
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import LABEL, ROW_ORDER
+from tillhouse.schemas import LABEL, ROW_ORDER, SUMMARIZED_ROWS
+
+
+def tally_sales(sales: DataFrame, **totals: Column) -> DataFrame:
+    """One row per distinct date, menu section and product text, with its number of sales and other totals.
+
+    The operators of this module take the result in place of the sales, and then read each text once
+    instead of once per sale. A day has a few hundred such rows however busy it was, so this is the
+    way to any result that needs no single sale.
+    """
+    require_columns(sales, ["transaction_date"], "the sales source")
+    stem = date_stem(F.col("transaction_date").cast("string")).alias("transaction_date")
+    texts = [name for name in ("product_category", first_present(sales, PRODUCT_TEXT_COLUMNS)) if name in sales.columns]
+    tallies = sales.groupBy(stem, *texts).agg(
+        F.count("*").alias(SUMMARIZED_ROWS), *(total.alias(name) for name, total in totals.items())
+    )
+    # The generator keeps the optimizer from moving later filters back onto the single sales.
+    return tallies.select(F.inline(F.array(F.struct("*"))))
 
 
 def with_sale_date(sales: DataFrame) -> DataFrame:

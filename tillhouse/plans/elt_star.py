@@ -11,7 +11,7 @@ from tillhouse.operators import dimensions
 from tillhouse.operators.constraints import key_profile
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.facts import priced_sales, with_fact_columns
-from tillhouse.operators.screening import accepted_sales, candidate_sales
+from tillhouse.operators.screening import accepted_sales
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.plans import tables
 from tillhouse.plans.star import Star, store_star
@@ -41,7 +41,7 @@ def model_star(
 ) -> Star:
     """The star's tables, not yet stored. Its dates include days on which only unlabelled goods were sold."""
     signals = dimensions.signal_day_dimension(daily_signal(readings, conventions))
-    days = dimensions.sale_days(candidate_sales(sales, conventions))
+    days = dimensions.sale_days(sales, conventions)
     categories = dimensions.category_dimension(days.where(F.isnotnull(LABEL)))
     rows = unique_sales(sales, conventions) if deduplicate else priced_sales(sales, conventions)
     return Star(

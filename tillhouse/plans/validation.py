@@ -12,7 +12,7 @@ from tillhouse.operators.columns import summary_frame
 from tillhouse.operators.constraints import ForeignKey, list_violations
 from tillhouse.operators.dimensions import sale_days
 from tillhouse.operators.quality import REPORT_COLUMNS, SALES_RULES, Rule, WholeNumber, check_and_repair
-from tillhouse.operators.screening import candidate_sales, rejected_sales
+from tillhouse.operators.screening import rejected_sales
 from tillhouse.schemas import KEY, LABEL
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
@@ -50,7 +50,7 @@ def assess_staged_sales(
 
 def quarantine_violations(lake: Lake, staged: DataFrame, sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """Publish every key rule that unrepaired staged sales would break in the star built from `sales`."""
-    days = sale_days(candidate_sales(sales, conventions))
+    days = sale_days(sales, conventions)
     foreign_keys = {
         "date": ForeignKey("date_key", days.select(date_key(F.col("sale_date")).cast("string")).distinct()),
         "category": ForeignKey("product_category", days.select(LABEL).distinct()),

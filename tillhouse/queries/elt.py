@@ -5,20 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.config import ELT
 from tillhouse.operators import dimensions, marts
 from tillhouse.operators.columns import summary_frame
-from tillhouse.operators.facts import wide_sales
 from tillhouse.operators.reports import as_measure_rows
-from tillhouse.operators.screening import accepted_sales, dated_sales, without_merchandise
+from tillhouse.operators.screening import accepted_sales, dated_sales, tally_sales, without_merchandise
 from tillhouse.operators.signals import daily_signal
 from tillhouse.plans import elt_star, elt_wide, exports, flows, tables, validation
-from tillhouse.queries.inputs import readings, sales, sources
+from tillhouse.queries.inputs import readings, sales, sources, wide_rows, wide_summary
 from tillhouse.sources.lake import Lake
 
 
-def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the wide fact, unstored, for queries that need only a few of its columns."""
-    return wide_sales(sales(spark, data_dir), daily_signal(readings(spark, data_dir), ELT))
-
-
 def elt_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both sources as raw tables, and return their manifest."""
     lake = Lake.temporary(spark)
@@ -33,7 +27,8 @@ def elt_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish revenue and search interest per day."""
-    return Lake.temporary(spark).warehouse.replace(tables.WIDE_DAILY_MART, marts.daily_mart(wide_rows(spark, data_dir)))
+    mart = marts.daily_mart(wide_summary(spark, data_dir))
+    return Lake.temporary(spark).warehouse.replace(tables.WIDE_DAILY_MART, mart)
 
 
 def elt_daily_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,7 @@ def elt_daily_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide warehouse's date dimension: the days that have fact rows."""
-    dates = dimensions.date_dimension(accepted_sales(sales(spark, data_dir)), ELT.week_start)
+    dates = dimensions.date_dimension(accepted_sales(tally_sales(sales(spark, data_dir))), ELT.week_start)
     return Lake.temporary(spark).warehouse.replace(tables.WIDE_DIM_DATE, dates)
 
 
@@ -69,13 +64,14 @@ def elt_dim_signal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star's date dimension, which is taken before products are labelled."""
-    dates = dimensions.date_dimension(dated_sales(without_merchandise(sales(spark, data_dir), ELT)), ELT.week_start)
+    goods = without_merchandise(tally_sales(sales(spark, data_dir)), ELT)
+    dates = dimensions.date_dimension(dated_sales(goods), ELT.week_start)
     return Lake.temporary(spark).warehouse.replace(tables.DIM_DATE, dates)
 
 
 def elt_star_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star's category dimension."""
-    categories = dimensions.category_dimension(accepted_sales(sales(spark, data_dir)))
+    categories = dimensions.category_dimension(accepted_sales(tally_sales(sales(spark, data_dir))))
     return Lake.temporary(spark).warehouse.replace(tables.DIM_CATEGORY, categories)
 
 

@@ -1,7 +1,10 @@
-"""Finding the input tables in a data folder."""
+"""The input tables of a data folder, and the two views of them that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.config import ELT
+from tillhouse.operators.facts import summarized_wide_sales, wide_sales
+from tillhouse.operators.signals import daily_signal
 from tillhouse.sources.inputs import Sources
 
 
@@ -28,3 +31,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sources(data_dir: str) -> Sources:
     """The raw sales and the saved series, as the input of an end-to-end run."""
     return Sources(table_path(data_dir, "raw_sales"), table_path(data_dir, "raw_trends"))
+
+
+def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the wide fact, unstored, for queries that need only a few of its columns."""
+    return wide_sales(sales(spark, data_dir), daily_signal(readings(spark, data_dir), ELT))
+
+
+def wide_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of the wide fact, for queries that need no single row of it."""
+    return summarized_wide_sales(sales(spark, data_dir), daily_signal(readings(spark, data_dir), ELT))

@@ -7,7 +7,7 @@ from tillhouse.analytics import sketches
 from tillhouse.config import ELT
 from tillhouse.functions.measures import line_amount
 from tillhouse.operators import profiling
-from tillhouse.operators.screening import accepted_sales
+from tillhouse.operators.screening import accepted_sales, tally_sales
 from tillhouse.operators.signals import daily_signal
 from tillhouse.queries.inputs import readings, sales, table
 
@@ -37,7 +37,7 @@ def daily_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the sales and the search interest cover the same days."""
     return profiling.day_coverage(
         {
-            "sales": accepted_sales(sales(spark, data_dir)).select("sale_date"),
+            "sales": accepted_sales(tally_sales(sales(spark, data_dir))).select("sale_date"),
             "signal": daily_signal(readings(spark, data_dir), ELT).select("trend_date"),
         }
     )

@@ -4,40 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.operators.facts import priced_sales
+from tillhouse.operators.facts import summarized_sales
 from tillhouse.plans import elt_star
-from tillhouse.queries.elt import elt_daily_category_mart, wide_rows
-from tillhouse.queries.inputs import readings, sales
+from tillhouse.queries.elt import elt_daily_category_mart
+from tillhouse.queries.inputs import readings, sales, wide_rows, wide_summary
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of all accepted sales."""
-    return reports.total_revenue(priced_sales(sales(spark, data_dir)))
+    return reports.total_revenue(summarized_sales(sales(spark, data_dir)))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and revenue per month."""
-    return reports.revenue_by_month(priced_sales(sales(spark, data_dir)))
+    return reports.revenue_by_month(summarized_sales(sales(spark, data_dir)))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, revenue and mean sale per label."""
-    return reports.revenue_by_category(priced_sales(sales(spark, data_dir)))
+    return reports.revenue_by_category(summarized_sales(sales(spark, data_dir)))
 
 
 def unit_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean revenue per unit of each label."""
-    return reports.unit_revenue_by_category(priced_sales(sales(spark, data_dir)))
+    return reports.unit_revenue_by_category(summarized_sales(sales(spark, data_dir)))
 
 
 def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekends against weekdays."""
-    return reports.weekend_vs_weekday(priced_sales(sales(spark, data_dir)))
+    return reports.weekend_vs_weekday(summarized_sales(sales(spark, data_dir)))
 
 
 def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best days."""
-    return reports.top_revenue_days(priced_sales(sales(spark, data_dir)))
+    return reports.top_revenue_days(summarized_sales(sales(spark, data_dir)))
 
 
 def daily_signal_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def daily_signal_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_signal_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's revenue beside its search interest."""
-    return reports.category_signal_vs_revenue(wide_rows(spark, data_dir))
+    return reports.category_signal_vs_revenue(wide_summary(spark, data_dir))
 
 
 def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ LABEL = "product_category_mapped"
 CALENDAR = ("year", "month", "day_of_week", "is_weekend")
 FACT_MEASURES = ("gross_revenue", "rev_per_unit", "trend_for_product")
 
+# On a row that sums up many sales: how many.
+SUMMARIZED_ROWS = "n_sales"
+
 # What a till sends about a sale, apart from its id.
 SALE_DETAILS = {
     "transaction_date": "string",
