@@ -66,9 +66,8 @@ def test_date_keys_must_be_exactly_eight_digits_of_a_real_day(spark):
 def test_timestamps_keep_clock_times_that_the_session_zone_skips(spark):
     skipped = datetime(2024, 3, 10, 2, 30)
     cases = dict.fromkeys(["3/10/2024 2:30", " 2024-03-10 02:30:00", "2024-03-10T02:30"], skipped)
-    cases |= {"03/10/2024": datetime(2024, 3, 10)} | dict.fromkeys(
-        ["2/30/2024", "3/10/24", "3/10/2024 noon", " ", None]
-    )
+    cases |= {"03/10/2024": datetime(2024, 3, 10)}
+    cases |= dict.fromkeys(["2/30/2024", "3/10/24", "3/10/2024 noon", "1/1/0000", " ", None])
     assert_maps(spark, lambda value: dates.parse_timestamp(value, SALE_TIME_FORMATS), cases)
 
 

@@ -110,6 +110,14 @@ def test_refilling_partitions_leaves_the_others_alone_and_keeps_the_schema(spark
     assert ids(lake.warehouse.read("numbers")) == []
 
 
+def test_a_batch_is_claimed_once_and_a_sender_cannot_start_over(lake):
+    with lake.warehouse.release() as release:
+        release.create(NUMBERS)
+        assert [release.claim("numbers", "stream", number) for number in (0, 1, 1)] == [True, True, False]
+    with pytest.raises(InputError, match="already holds batch 1"):
+        lake.warehouse.current().claim("numbers", "stream", 0)
+
+
 def test_an_unknown_table_is_a_clear_error(lake):
     with pytest.raises(InputError, match="no table numbers"):
         lake.warehouse.read("numbers")

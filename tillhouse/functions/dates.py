@@ -68,7 +68,8 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     """
     any_format = "".join(f"[{pattern}]" for pattern in formats)
     record = F.to_json(F.struct(F.nullif(F.trim(text), F.lit("")).alias("at")))
-    return F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": any_format})["at"]
+    moment = F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": any_format})["at"]
+    return F.when(F.year(moment).between(1, 9999), moment)
 
 
 def clock_hour(text: Column) -> Column:

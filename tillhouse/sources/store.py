@@ -133,13 +133,15 @@ class Release:
         """Note that a sender's batch goes into a table; false if it is there already.
 
         The note is published together with the rows, so a repeated delivery or a replayed stream
-        batch is applied exactly once.
+        batch is applied exactly once. Only the latest batch is ever replayed; an earlier number means
+        that the stream has lost its checkpoint, and its batches can no longer be told apart.
         """
         applied = self._table(name).applied
-        if sender in applied and sequence_no <= applied[sender]:
-            return False
+        last = applied.get(sender, -1)
+        if sequence_no < last:
+            raise InputError(f"table {name} already holds batch {last} of {sender}, which now sends {sequence_no}")
         applied[sender] = sequence_no
-        return True
+        return sequence_no > last
 
     def publish(self) -> None:
         """Make all changes visible. Fails if another job has published since this one began."""
