@@ -15,8 +15,8 @@ from tillhouse.sources.lake import Lake
 
 def elt_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both sources as raw tables, and return their manifest."""
-    lake = Lake.temporary(spark)
-    elt_wide.load_raw(lake, sales(spark, data_dir), readings(spark, data_dir))
+    lake, source = Lake.temporary(spark), sources(data_dir)
+    elt_wide.load_raw(lake, source.sales(spark), source.signal(spark))
     return flows.warehouse_manifest(lake)
 
 

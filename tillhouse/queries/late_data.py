@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import elt_wide, late_data
 from tillhouse.plans.extract import RAW_SALES
-from tillhouse.queries.inputs import readings, sales, table
+from tillhouse.queries.inputs import readings, sales, sources, table
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import TableSpec
 
@@ -14,7 +14,7 @@ _LATE_SALES = "late_sales"
 
 def append_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw sales after the late ones are appended."""
-    lake, raw = Lake.temporary(spark), sales(spark, data_dir)
+    lake, raw = Lake.temporary(spark), sources(data_dir).sales(spark)
     lake.warehouse.replace(TableSpec.like(RAW_SALES, raw), raw)
     return late_data.append_delivery(lake, table(spark, data_dir, _LATE_SALES).drop("delivered_at"), _LATE_SALES)
 

@@ -30,10 +30,22 @@ class Sources:
             types = {**RAW_SALE, "transaction_id": "string"}
             return scan_csv(spark, self.sales_path, types, multiline=self.multiline, numbered=True)
         sales = normalize_columns(spark.read.parquet(self.sales_path))
-        return sales if ROW_ORDER in sales.columns else number_in_file_order(sales).select(ROW_ORDER, *sales.columns)
+        if ROW_ORDER not in sales.columns:
+            return number_in_file_order(sales).select(ROW_ORDER, *sales.columns)
+        return _shared_out(sales)
 
     def signal(self, spark: SparkSession) -> DataFrame:
         """The search-interest readings under standard column names."""
         if self.file_format == "csv":
             return scan_csv(spark, self.signal_path, multiline=self.multiline)
         return normalize_columns(spark.read.parquet(self.signal_path))
+
+
+def _shared_out(scan: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle while it is copied.
+
+    A few megabytes of Parquet are many rows. A large source has splits enough and is never shuffled,
+    and a very small one is not worth it.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, ROW_ORDER) if max(1, cores // 8) < scan.rdd.getNumPartitions() < cores / 2 else scan
