@@ -39,6 +39,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_data(tmp_path_factory):
     return write_hostile_tables(tmp_path_factory.mktemp("hostile"))

@@ -193,6 +193,13 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_holdout(spark, lake,
     assert [row[4] for row in sorted(tuples(forecast.backtest(lake, altered, readings)))] == list(predicted)
 
 
+def test_one_freak_day_does_not_spoil_the_forecast(spark, lake, large_data):
+    freak = F.when(F.col("row_seq") % 3 == 0, "3/4/2024").otherwise(F.col("transaction_date"))
+    sales = inputs.sales(spark, large_data).withColumn("transaction_date", freak)
+    errors = forecast.forecast_errors(forecast.backtest(lake, sales, inputs.readings(spark, large_data))).first()
+    assert errors.forecast_error < 0.8 * errors.baseline_error
+
+
 def test_hidden_sections_are_predicted(spark, medium_data):
     sales = inputs.sales(spark, medium_data).withColumn("truth", tidy(F.col("product_category")))
     # Whole products are hidden, so the model has to generalise from the names of others.

@@ -23,7 +23,7 @@ from tillhouse.specs import TableSpec
 HORIZON_DAYS = 28
 LEVEL_DAYS = 84
 CLOSED_AFTER_DAYS = 14
-INDEX_RANGE = (0.2, 5.0)
+MAX_LIFT = 0.5
 
 BACKTEST = "forecast_backtest"
 
@@ -108,17 +108,18 @@ def _demand_index(history: DataFrame, readings: DataFrame, cutoff: Column, horiz
     season = in_order.rangeBetween(-LEVEL_DAYS, LEVEL_DAYS)
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_weekday = Window.partitionBy(F.weekday("sale_date"))
-    lift, interest = F.col("lift"), F.col("interest")
+
+    # Effects are in log terms. With a median and a bounded lift, one freak day moves none of them.
+    lift, interest, weekday_effect = F.col("lift"), F.col("interest"), F.col("weekday_effect")
     sensitivity = F.try_divide(
         F.sum(lift * interest).over(all_days), F.sum(F.when(lift.isNotNull(), interest**2)).over(all_days)
     )
-    index = F.coalesce("weekday_factor", F.lit(1.0)) * (1 + or_zero(sensitivity * interest))
     return (
         join_by_day(chain, daily_signal(readings, ETL))
-        .withColumn("relative", F.try_divide("revenue", F.avg("revenue").over(season)))
-        .withColumn("weekday_factor", F.avg("relative").over(same_weekday))
-        .withColumn("lift", F.try_divide("relative", "weekday_factor") - 1)
-        .withColumn("interest", F.try_divide("trend_avg", F.avg("trend_avg").over(same_weekday)) - 1)
-        .withColumn("index", index)
-        .select(F.col("sale_date").alias("trend_date"), clamp(F.col("index"), *INDEX_RANGE).alias("index"))
+        .withColumn("above_season", F.log("revenue") - F.avg(F.log("revenue")).over(season))
+        .withColumn("weekday_effect", F.median("above_season").over(same_weekday))
+        .withColumn("lift", clamp(F.col("above_season") - weekday_effect, -MAX_LIFT, MAX_LIFT))
+        .withColumn("interest", F.log("trend_avg") - F.avg(F.log("trend_avg")).over(same_weekday))
+        .withColumn("effect", or_zero(weekday_effect) + clamp(or_zero(sensitivity * interest), -MAX_LIFT, MAX_LIFT))
+        .select(F.col("sale_date").alias("trend_date"), F.exp("effect").alias("index"))
     )
