@@ -9,7 +9,7 @@ from tests.support import sales_frame, tuples
 from tillhouse.operators import reports as report_operators
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.facts import priced_sales
-from tillhouse.queries import elt, inputs, insights, reports
+from tillhouse.queries import inputs, insights, reports
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def test_a_report_reads_only_its_columns_and_labels_each_distinct_text_once(spar
 
 
 def test_the_wide_fact_shuffles_only_the_signal(spark, small_data, plan_of):
-    plan = plan_of(elt.wide_rows(spark, small_data))
+    plan = plan_of(inputs.wide_rows(spark, small_data))
     assert "BroadcastHashJoin" in plan and plan.count("biscotti") == 1
     assert re.findall(r"(\w+partitioning)\((\w+)", plan) == [("hashpartitioning", "trend_date")]
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, contents, frame, log_records, sale_records, sales_frame, tuples
 from tillhouse import ELT, ConstraintError, InputError, LabelRule, Lake, cli
+from tillhouse.analytics.run_history import rule_history
 from tillhouse.operators.facts import wide_sales
 from tillhouse.operators.signals import daily_signal
-from tillhouse.plans import elt_star, elt_wide, etl_star, etl_transform, extract, flows, ingest, tables
+from tillhouse.plans import elt_star, elt_wide, etl_star, etl_transform, extract, flows, ingest, tables, validation
 from tillhouse.queries import inputs
 from tillhouse.sources.csv_files import scan_lines
 
@@ -72,6 +73,21 @@ def test_ingest_quarantines_every_line_that_it_does_not_load(spark, lake, tmp_pa
     assert (log_records(lake)[0]["rows"], log_records(lake)[0]["quarantined_lines"]) == (1, 7)
 
 
+def test_every_log_line_is_a_record_or_quarantined(spark, lake, hostile_data):
+    lines = inputs.table(spark, hostile_data, "run_log_lines")
+    records, set_aside = ingest.ingest_run_log(lake, lines), lake.curated.read("quarantine_run_audit")
+    assert_same_rows(tuples(records.select("row_seq").union(set_aside.select("row_seq"))), tuples(lines[["row_seq"]]))
+    assert set(tuples(set_aside.select("reason"))) == {("not_json_object",), ("no_stage",)}
+
+
+def test_the_results_of_a_repair_can_be_read_back_from_the_log(spark, lake, hostile_data):
+    validation.repair_staged_sales(lake, inputs.table(spark, hostile_data, "staged_sales"))
+    history = rule_history(lake.log.lines("here"), stage="validate").select("rule", "n_checks", "n_failed")
+    failures = {rule: n_failed for rule, n_checks, n_failed in tuples(history) if n_checks == 2}
+    assert len(failures) == 6
+    assert (failures["uniqueness_check"], failures["referential_integrity"]) == (1, 2)
+
+
 def test_the_transform_writes_flags_and_logs_what_it_removed(spark, lake, readings):
     changes = [{}, {"transaction_id": 1}, {"product_category": None}, {"product_category": "Branded"}]
     changes += [
