@@ -6,6 +6,7 @@ This is the only module that talks to Hadoop's file system API. Table data never
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -64,6 +65,11 @@ class Folder:
         self._file_system.deleteOnExit(self._entry(name))
         return self / name
 
+    def new_removable_child(self, prefix: str) -> tuple[Folder, Callable[[], object]]:
+        """A subfolder with a fresh name, and a function that removes it. No other folder can be removed."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        return self / name, lambda: self._file_system.delete(self._entry(name), True)
+
     def _entry(self, name: str = ".") -> JavaObject:
         return self._path_class(self.path, name)
 

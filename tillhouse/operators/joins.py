@@ -5,10 +5,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tillhouse.functions.logic import all_of, any_of
-from tillhouse.scratch import materialize_with_totals
+from tillhouse.scratch import Copy, write_copy
 from tillhouse.specs import quoted
 
 BROADCAST_LIMIT_BYTES = 32 << 20
@@ -17,15 +17,19 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 HOT_KEYS = 1000
 SALTS = 512
 
+LookupKind = Literal["inner", "left"]
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes, counting text and nested values at their real length."""
     size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
-        value = F.col(quoted(field.name))
-        if isinstance(field.dataType, StringType | BinaryType):
+        value, kind = F.col(quoted(field.name)), field.dataType
+        if isinstance(kind, StringType | BinaryType):
             size += F.coalesce(F.octet_length(value), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
+        elif not isinstance(kind, AtomicType):
             size += F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
     return size
 
@@ -35,23 +39,62 @@ def fits_broadcast(size_bytes: int | None) -> bool:
     return (size_bytes or 0) <= BROADCAST_LIMIT_BYTES
 
 
+class Measured(Copy):
+    """A stored table of known size, which decides how it is joined."""
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return self.totals["n_rows"]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be sent to every executor."""
+        return fits_broadcast(self.totals["size_bytes"])
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for a join on evenly spread keys: broadcast if small, and otherwise shuffled."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+    def lookup(
+        self, rows: DataFrame, on: Sequence[str], how: LookupKind = "inner", weight: str | None = None
+    ) -> DataFrame:
+        """Join rows, whose keys may be however uneven, to this table of one or a few rows per key."""
+        if self.is_small:
+            return rows.join(self.join_side, list(on), how)
+        return salted_join(rows, self.rows, on, how, weight)
+
+
+def measured(rows: DataFrame, purpose: str, **totals: Column) -> Measured:
+    """Store rows, and count them and their bytes on the way."""
+    copy = write_copy(rows, purpose, n_rows=F.count("*"), size_bytes=F.sum(row_bytes(rows)), **totals)
+    return Measured(copy.rows, copy.totals, copy.discard)
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, weight: str, how: Literal["inner", "left"] = "inner"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, weight: str | None = None, how: LookupKind = "inner"
 ) -> DataFrame:
     """Join rows to a table with one or a few rows per key, of any size and with keys however uneven.
 
     The table is stored and measured first. A small one is broadcast, so the rows do not move.
-    Otherwise both sides are shuffled, with the heaviest keys and the null keys spread by a salt.
+    Otherwise this is a `salted_join`.
+    """
+    return measured(table, "lookup").lookup(rows, on, how, weight)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: LookupKind = "inner", weight: str | None = None
+) -> DataFrame:
+    """Shuffle both sides, with the rows' heaviest keys and their null keys spread by a salt.
 
     Args:
-        weight: the table's column that ranks the keys by how many of the rows have them.
+        weight: the table's column that ranks the keys by how many of the rows have them. Without
+            one, the rows' keys are counted.
     """
-    table, totals = materialize_with_totals(table, "lookup", size=F.sum(row_bytes(table)))
     keys = list(on)
-    if fits_broadcast(totals["size"]):
-        return rows.join(F.broadcast(table), keys, how)
-
-    heaviest = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
+    weights = table.select(*keys, F.col(weight).alias("count")) if weight else rows.groupBy(*keys).count()
+    heaviest = weights.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot_keys = F.broadcast(heaviest.select(*keys, F.lit(True).alias("_hot")).distinct())
     spread = F.col("_hot") | any_of(F.isnull(key) for key in keys)
     row_salt = F.when(spread, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS))).otherwise(0)

@@ -1,14 +1,15 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.folders import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, Folder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,10 +24,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in a folder that this application makes for itself and removes when it ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = Folder(spark, shared_folder(spark)).new_temporary_child("tillhouse").path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _application_folder(spark).new_removable_child(purpose)[0].path
+
+
+@dataclass(frozen=True)
+class Copy:
+    """Rows read back from a Parquet copy, the totals taken while writing it, and a way to free its space early."""
+
+    rows: DataFrame
+    totals: dict[str, Any]
+    discard: Callable[[], object]
+
+
+def write_copy(rows: DataFrame, purpose: str, **totals: Column) -> Copy:
+    """Compute rows once, taking some aggregates during the write instead of in a pass of their own."""
+    spark = rows.sparkSession
+    folder, discard = _application_folder(spark).new_removable_child(purpose)
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items())) if totals else rows
+    observed.write.parquet(folder.path)
+    return Copy(spark.read.schema(rows.schema).parquet(folder.path), observation.get if totals else {}, discard)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -35,13 +52,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but later passes read only the columns that they need
     and the planner knows the size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_copy(rows, purpose).rows
 
 
 def materialize_with_totals(rows: DataFrame, purpose: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and take some aggregates during the write instead of in a pass of their own."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed, purpose), observation.get
+    """Like `materialize`, with some aggregates of the rows."""
+    copy = write_copy(rows, purpose, **totals)
+    return copy.rows, copy.totals
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Folder(spark, shared_folder(spark)).new_temporary_child("tillhouse")
+    return _application_folders[application]
