@@ -1,8 +1,9 @@
 """A small causal self-attention language model in NumPy: forward pass, gradients and context windows.
 
-One block of masked attention and a feed-forward layer reads the tokens so far. Its output reweights
+One head of masked attention with a residual connection reads the tokens so far. Its output reweights
 the corpus's subword frequencies class by class, which gives a true distribution over the whole
-vocabulary at the price of a softmax over a few classes (Goodman, 2001).
+vocabulary at the price of a softmax over a few classes (Goodman, 2001). With one head, the key
+projection folds into that of the queries, so the embeddings serve as keys.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,6 @@ class Architecture(NamedTuple):
     """
 
     width: int = 16
-    hidden: int = 32
     window: int = 16
     overlap: int = 4
     n_embeddings: int = 1024
@@ -46,12 +46,11 @@ class Lexicon(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """Rows of tokens to predict, the token before each, which of them this window scores, and the text of each row."""
+    """Rows of tokens to predict, the token before each, and which of them this window scores."""
 
     inputs: np.ndarray
     targets: np.ndarray
     scored: np.ndarray
-    text: np.ndarray
 
     def batches(self, order: np.ndarray) -> Iterator["Windows"]:
         """The rows in some order, few enough at a time to stay in the processor's cache."""
@@ -72,7 +71,7 @@ def context_windows(ids: np.ndarray, offsets: np.ndarray, window: int, overlap:
     tokens = np.lib.stride_tricks.sliding_window_view(padded, window + 1)[offsets[text] + start]
     place = np.arange(window)
     scored = (place >= np.minimum(start * window, overlap)[:, None]) & (place < (sizes[text] - start)[:, None])
-    return Windows(tokens[:, :-1].copy(), tokens[:, 1:].copy(), scored, text)
+    return Windows(tokens[:, :-1].copy(), tokens[:, 1:].copy(), scored)
 
 
 class Network:
@@ -83,11 +82,8 @@ class Network:
         self._layout = {
             "embedding": (shape.n_embeddings, shape.width),
             "query": (shape.width, shape.width),
-            "key": (shape.width, shape.width),
             "value": (shape.width, shape.width),
             "position": (shape.window, shape.window),
-            "expand": (shape.width, shape.hidden),
-            "contract": (shape.hidden, shape.width),
             "output": (shape.width, shape.n_classes),
         }
         self.weights = self._initial_weights() if weights is None else weights.copy()
@@ -97,61 +93,56 @@ class Network:
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows = context_windows(ids, offsets, self.shape.window, self.shape.overlap)
-        gains = [self._forward(batch)[0].sum(axis=1) for batch in windows.batches(np.arange(len(windows.text)))]
-        return np.bincount(windows.text, np.concatenate(gains)) + part_sums(self.lexicon.log_frequency[ids], offsets)
+        gains = [self._forward(batch)[0] for batch in windows.batches(np.arange(len(windows.scored)))]
+        return part_sums(np.concatenate(gains) + self.lexicon.log_frequency.take(ids), offsets)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Adam, rate: float) -> None:
         """Take gradient steps over every token of some texts once, in shuffled windows."""
         windows = context_windows(ids, offsets, self.shape.window, 0)
-        for batch in windows.batches(np.random.default_rng(optimiser.n_steps).permutation(len(windows.text))):
+        for batch in windows.batches(np.random.default_rng(optimiser.n_steps).permutation(len(windows.scored))):
             optimiser.step(self.loss_and_gradient(batch)[1], rate * min((optimiser.n_steps + 1) / _WARM_UP_STEPS, 1))
 
     def loss_and_gradient(self, batch: Windows) -> tuple[float, np.ndarray]:
         """The mean cross-entropy of the scored tokens, less that of their plain frequencies, and its gradient."""
         layers, gradient = self._layers, np.empty_like(self.weights)
         slopes, frequency = self._split(gradient), self.lexicon.class_frequency
-        gains, (rows, x, query, key, value, attention, mixed, hidden, state, odds, total, classes) = self._forward(batch)
-        n_scored = int(batch.scored.sum())
+        gains, (rows, x, query, value, attention, scored, state, odds, total, classes) = self._forward(batch)
 
         # The slope of the logits is `share * odds * frequency`. The two factors go to the smaller matrices.
-        odds[np.arange(len(odds)), classes] -= total / frequency[classes]
-        share = (batch.scored.ravel() / (total * n_scored))[:, None]
+        odds[np.arange(len(odds)), classes] -= total / frequency.take(classes)
+        share = 1 / (total[:, None] * len(scored))
         slopes["output"][:] = (state * share).T @ odds * frequency
-        d_state = odds @ (layers["output"] * frequency).T * share
-        slopes["contract"][:] = hidden.T @ d_state
-        d_hidden = d_state @ layers["contract"].T * (hidden > 0)
-        slopes["expand"][:] = mixed.T @ d_hidden
-        d_x = d_state + d_hidden @ layers["expand"].T
-
-        d_mixed = d_x.reshape(value.shape)
-        d_scores = d_mixed @ value.mT * attention
+        d_x = np.zeros((len(rows), self.shape.width), x.dtype)
+        d_x[scored] = odds @ (layers["output"] * frequency).T * share
+
+        d_state = d_x.reshape(x.shape)
+        d_scores = d_state @ value.mT * attention
         d_scores -= attention * self._row_sums(d_scores)
         slopes["position"][:] = d_scores.sum(axis=0)
-        upstream = {"query": d_scores @ key, "key": d_scores.mT @ query, "value": attention.mT @ d_mixed}
-        for name, slope in upstream.items():
-            slopes[name][:] = x.T @ slope.reshape(x.shape)
-            d_x += slope.reshape(x.shape) @ layers[name].T
+        for name, slope in {"query": d_scores @ x, "value": attention.mT @ d_state}.items():
+            slopes[name][:] = x.reshape(d_x.shape).T @ slope.reshape(d_x.shape)
+            d_x += slope.reshape(d_x.shape) @ layers[name].T
+        d_x += (d_scores.mT @ query).reshape(d_x.shape)
         slopes["embedding"].T[:] = [np.bincount(rows, column, self.shape.n_embeddings) for column in d_x.T]
-        return -float(gains.sum()) / n_scored, gradient
+        return -float(gains.mean()), gradient
 
     def _forward(self, batch: Windows) -> tuple[np.ndarray, tuple]:
         """For each scored token, the log of the factor that its context puts on its frequency; and the activations."""
-        layers = self._layers
+        layers, scored = self._layers, np.flatnonzero(batch.scored)
         rows = self.lexicon.embedding_of.take(batch.inputs.ravel())
-        x = layers["embedding"].take(rows, axis=0)
-        query, key, value = ((x @ layers[name]).reshape(*batch.inputs.shape, -1) for name in ("query", "key", "value"))
-        attention = query @ key.mT
+        flat = layers["embedding"].take(rows, axis=0)
+        projections = (flat, flat @ layers["query"], flat @ layers["value"])
+        x, query, value = (projection.reshape(*batch.inputs.shape, -1) for projection in projections)
+        attention = query @ x.mT
         attention += layers["position"]
         attention = _exponentials(attention)
         attention *= self._mask
         attention /= self._row_sums(attention)
-        mixed = x + (attention @ value).reshape(x.shape)
-        hidden = (mixed @ layers["expand"]).clip(0, np.inf)
-        state = mixed + hidden @ layers["contract"]
+        state = (attention @ value + x).reshape(flat.shape).take(scored, axis=0)
         odds = _exponentials(state @ layers["output"])
-        total, classes = odds @ self.lexicon.class_frequency, self.lexicon.class_of.take(batch.targets.ravel())
-        gains = np.log(odds[np.arange(len(odds)), classes] / total).reshape(batch.scored.shape) * batch.scored
-        return gains, (rows, x, query, key, value, attention, mixed, hidden, state, odds, total, classes)
+        total, classes = odds @ self.lexicon.class_frequency, self.lexicon.class_of.take(batch.targets.take(scored))
+        gains = np.log(odds[np.arange(len(odds)), classes] / total)
+        return gains, (rows, x, query, value, attention, scored, state, odds, total, classes)
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
         """The sums along the last axis. A product with ones is much faster than `sum` over short rows."""
