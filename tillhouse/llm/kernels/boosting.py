@@ -9,6 +9,9 @@ N_LEVELS = 64
 _SHRINKAGE = 0.3
 _LEAF_PENALTY = 1.0
 
+# Examples that are predicted this closely have no say in the splits, only in the leaves' values.
+_SETTLED_ERROR = 0.005
+
 
 class BoostedTrees(NamedTuple):
     """Complete binary trees in heap order. A row goes right where its feature is above the node's limit."""
@@ -38,10 +41,11 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: in
     for features, limits, leaves in zip(*trees, strict=True):
         predicted = 1 / (1 + np.exp(-margin))
         slopes, curvatures = weights * (predicted - labels), weights * predicted * (1 - predicted)
-        node = np.ones(len(labels), np.int64)
+        node, active = np.ones(len(labels), np.int64), np.flatnonzero(np.abs(slopes) > _SETTLED_ERROR)
+        evidence = columns.take(active, axis=1), slopes[active], curvatures[active]
         for width in 1 << np.arange(depth):
             level = slice(width, 2 * width)
-            features[level], limits[level] = _best_splits(columns, node - width, width, slopes, curvatures)
+            features[level], limits[level] = _best_splits(node[active] - width, width, *evidence)
             node = 2 * node + (columns[features[node], everyone] > limits[node])
         leaf = node - len(leaves)
         slope, curvature = (np.bincount(leaf, values, len(leaves)) for values in (slopes, curvatures))
@@ -51,7 +55,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: in
 
 
 def _best_splits(
-    columns: np.ndarray, node: np.ndarray, n_nodes: int, slopes: np.ndarray, curvatures: np.ndarray
+    node: np.ndarray, n_nodes: int, columns: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the limit that lower the loss most."""
 

@@ -58,6 +58,7 @@ _CUE_PATTERNS = {
     kind: re.compile(rf"\b(?:{'|'.join(words)})\b", re.IGNORECASE) for kind, words in {**CUES, "": OTHER_CUES}.items()
 }
 _YEAR = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
+_ADJACENT_NUMBER = re.compile(r"[ ()./-]{0,2}([0-9]*)")
 _LETTERED_ENDING = re.compile(r"\W[^\W\d_]{2,12}\Z")
 _MARKS = " -./:(+@["
 _CONTEXT_CHARS = 32
@@ -105,7 +106,8 @@ def span_features(text: str, span: Span) -> list[int]:
         len(_YEAR.findall(value)),
         _is_valid(span.kind, value),
         *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:2])),
-        *(len(_digits(before)), len(_digits(after))),
+        *(len(_ADJACENT_NUMBER.match(side)[1]) for side in (before[::-1], after)),
+        len(_NUMBER.findall(f"{before} {after}")),
         *(_cue_distance(before, span.kind), _cue_distance(before, "")),
     )
     return [min(int(feature), N_LEVELS - 1) for feature in features]
@@ -158,7 +160,8 @@ def _digits(value: str) -> str:
 
 def _character_class(character: str) -> int:
     """From nothing or white space, over other marks and marks that join, to letters and digits."""
-    return max(bool(character.strip()), 2 * (character in tuple("-./_")), 3 * character.isalpha(), 4 * character.isdigit())
+    tests = (character.strip(), character in tuple("-./_"), character.isalpha(), character.isdigit())
+    return max((level for level, holds in enumerate(tests, start=1) if holds), default=0)
 
 
 def _cue_distance(before: str, kind: str) -> int:

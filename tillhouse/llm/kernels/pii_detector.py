@@ -59,18 +59,16 @@ def detect(texts: pa.Array, model: PiiModel, min_probability: float) -> pa.Array
 def _chosen(text: str, accepted: list[tuple[float, Span]], model: PiiModel) -> list[tuple]:
     """The certain spans, and then the best candidates that overlap no better one.
 
-    A candidate may widen a certain span of its kind, but neither cut through one nor repeat it.
+    A candidate may enclose certain spans, but neither cut through one nor repeat it.
     """
     certain = certain_spans(text)
-    kinds_at, taken = np.zeros(len(text) + 1, np.uint8), np.zeros(len(text), bool)
-    for kind, start, end in certain:
-        kinds_at[start:end] |= 1 << KINDS.index(kind)
+    is_certain, taken = np.zeros((2, len(text) + 1), bool)
+    for _, start, end in certain:
+        is_certain[start:end] = True
     chosen = [(*span, 1.0, True) for span in certain]
     for margin, (kind, start, end) in sorted(accepted, reverse=True):
-        covered = kinds_at[start:end]
-        cuts_through = (covered[0] and kinds_at[start - 1]) or (covered[-1] and kinds_at[end])
-        meets_other_kind = (covered[covered > 0] != 1 << KINDS.index(kind)).any()
-        if not (covered.all() or cuts_through or meets_other_kind or taken[start:end].any()):
+        cuts_through = any(is_certain[edge - 1] and is_certain[edge] for edge in (start, end))
+        if not (cuts_through or is_certain[start:end].all() or taken[start:end].any()):
             taken[start:end] = True
             chosen.append((kind, start, end, model.calibrations[kind].probability(margin), False))
     return sorted(chosen, key=lambda span: (KINDS.index(span[0]), *span[1:3]))

@@ -11,29 +11,38 @@ from collections.abc import Sequence
 from tillhouse.llm.kernels.checksums import iban_remainder, passes_luhn
 from tillhouse.llm.kernels.pii_candidates import CUES, KINDS, OTHER_CUES, Span
 
-# How values are written. # is a digit, N one from 2 to 9, X a hexadecimal digit and C a capital; W is a
-# word, B a number up to 255, Y a year and M a month. A card's last digit and an IBAN's check are computed.
+# How values are written. # is a digit, N one from 2 to 9, K one from 3 to 6, X a hexadecimal digit and C a
+# capital; W is a word, B a number up to 255, Y a year and M a month. Check digits are computed afterwards.
 FORMATS = {
     "email": ("W@W.com", "W.W##@W.W.org", "Wé@W.fr", "W @ W.net", "W [at] W [dot] com", "W(at)W.de", "W at W dot org"),
     "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2XXX:XXX:XXXX:XX:XXXX:XXXX:XXX:XXXX", "2XXX:XXX::XXXX"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "3### ###### #####", "4###.####.####.####"),
+    "card": (
+        *("K###############", "K##############", "K### #### #### ####", "K###-####-####-####"),
+        *("K###.####.####.####", "3### ###### #####"),
+    ),
     "phone": (
         *("(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "+1 (###) ###-####"),
         *("+## ## #### ####", "0## #### ####", "0# ## ## ## ##", "0### ######", "0###/#######", "+###########"),
     ),
-    "ssn": ("1##-N#-N###", "4##-#N-##N#", "0N#-N#-###N", "5##-1#-#N##", "7##-N#-N###"),
-    "iban": ("DE00##################", "GB00 CCCC #### #### #### ##", "ES00 #### #### #### #### ####", "NL00CCCC##########"),
+    "ssn": ("1##-N#-N###", "K##-#N-##N#", "0N#-N#-###N", "2##-1#-#N##", "7##-N#-N###"),
+    "iban": (
+        *("DE00##################", "DE00 #### #### #### #### ##", "IE00 CCCC #### #### #### ##"),
+        *("ES00 #### #### #### #### ####", "FR00 #### #### #### #### #### ###", "LV00CCCC#############"),
+    ),
 }
 # These are personal data only after a cue.
 BARE_FORMATS = {"phone": ("N##N######", "N## ### ###", "N##-####", "0##########"), "ssn": ("1##N#N###", "4##N#N###")}
 LOOKALIKES = (
-    *("Y-M-M", "M/M/Y", "M.M.Y", "Y-M-M M:M:M", "Y-Y", "Y Y Y", "YMM", "(Y) ###-###", "M:M:M", "XX:XX:XX:XX:XX:XX"),
-    *("#.##.#", "#.#.####.###", "3##.N##.9##.#", "N.###.###", "N# ### ###", "N###.###", "##.######", "0.############"),
-    *("978-#-####-####-#", "978##########", "#####-####", "CC-#######", "CC##CCCC##########", "#" * 12, "#" * 22),
-    *("X" * 16, "X" * 40, "CCCC#######CC##C#CCC", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX", "B B B B B B", "#.## #.## #.##"),
-    *("W@#.#.#", "W at W.W", "W at #.##", "W @ #.##", "#" * 16, "#### #### #### ####"),
+    *("Y-M-M", "M/M/Y", "M.M.Y", "Y-M-M M:M:M", "Y-Y", "Y Y Y", "YMM", "(Y) ###-###", "M:M:M"),
+    *("#.##.#", "#.#.####.###", "3##.N##.9##.#", "W@#.#.#", "W at W.W", "W at #.##", "W @ #.##"),
+    *("N.###.###", "N# ### ###", "N###.###", "##.######", "0.############", "B B B B B B", "#.## #.## #.##"),
+    *("978-#-####-####-#", "978##########", "#####-####", "CC-#######", "CC##CCCC##########"),
+    *("#" * 12, "#" * 16, "#" * 22, "#### #### #### ####", "CCCC#######CC##C#CCC"),
+    *("X" * 16, "X" * 40, "XX:XX:XX:XX:XX:XX", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX"),
     *(form for forms in BARE_FORMATS.values() for form in forms),
 )
+# What often follows a value, namely a card's expiry date and an address's port; and numbers that may stand near any.
+_SEQUELS = {"card": ("", "", "", " M/##", " M/Y ###"), "ip": ("", "", "", ":####")}
 _NEIGHBOURS = ("M/##", "###", "Y", "B.B.B.B", "#" * 16)
 _PROSE_WORDS = 8
 
@@ -48,13 +57,16 @@ def planted_example(seed: int, prose: Sequence[str]) -> tuple[str, list[Span]]:
 
     def some_prose() -> str:
         first = draw.randrange(len(prose) + 1)
-        return " ".join(prose[first : first + draw.randint(0, _PROSE_WORDS)])
+        words = [*prose[first : first + draw.randint(0, _PROSE_WORDS)], *neighbour().split()]
+        return " ".join(draw.sample(words, len(words)))
 
     def neighbour() -> str:
-        return _filled(draw.choice(_NEIGHBOURS), draw) + " " if draw.random() < 0.1 else ""
+        return _filled(draw.choice(_NEIGHBOURS), draw) + " " if draw.random() < 0.2 else ""
 
-    before = f"{some_prose()} {cue + draw.choice((' ', ': ', ' is ', ' no. ')) if cue else neighbour()}".lstrip()
-    after = f"{draw.choice(('', '', '', '.', ',', '!', ')'))} {neighbour()}{some_prose()}".rstrip()
+    lead_in = cue + draw.choice((" ", ": ", " is ", " no. ")) if cue else neighbour()
+    punctuation = draw.choice(("", "", "", ".", ",", "!", ")"))
+    sequel = _filled(draw.choice(_SEQUELS.get(kind, ("",))), draw) + punctuation
+    before, after = f"{some_prose()} {lead_in}".lstrip(), f"{sequel} {neighbour()}{some_prose()}".rstrip()
     return before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else []
 
 
@@ -62,6 +74,7 @@ def _filled(form: str, draw: random.Random) -> str:
     fillers = {
         "#": lambda: draw.choice(string.digits),
         "N": lambda: draw.choice(string.digits[2:]),
+        "K": lambda: draw.choice("3456"),
         "X": lambda: draw.choice(string.hexdigits[:16]),
         "C": lambda: draw.choice(string.ascii_uppercase),
         "W": lambda: "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))),

@@ -81,8 +81,8 @@ def train_pii_model(annotated: DataFrame, max_training_rows: int = 100_000) -> P
     texts = annotated.select(whole_text().alias("text"), spans.alias("spans"), fold.alias("fold"))
     candidates = store(texts.mapInArrow(labelled, "fold long, kind string, features array<byte>, right boolean"), "pii")
 
-    training = candidates.rows.where(F.col("fold") > 0).orderBy(F.xxhash64("features", "right")).limit(max_training_rows)
-    sample = training.select("features", "right").toArrow()
+    training = candidates.rows.where(F.col("fold") > 0).orderBy(F.xxhash64("features", "right"))
+    sample = training.limit(max_training_rows).select("features", "right").toArrow()
     if not sample.num_rows:
         raise ValueError("the annotated texts hold no candidate span to learn from")
     trees = fit_trees(matrix(sample["features"].combine_chunks()), sample["right"].to_numpy())
