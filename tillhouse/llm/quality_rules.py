@@ -29,6 +29,9 @@ MAX_REPEAT_PERCENT = 20
 # What is believed before any document is seen, and how many documents that belief weighs.
 _PRIOR_GOOD_SHARE, _PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_BAD = 0.8, 0.98, 0.4
 _PRIOR_WEIGHT = 10
+
+# Without a ceiling, a rule that is always right on a large corpus would get a veto over all others.
+_MAX_ACCURACY = 0.99
 _TOLERANCE = 1e-8
 _MAX_ITERATIONS = 500
 
@@ -146,7 +149,8 @@ def fit_label_model(votes: DataFrame, rules: Sequence[Rule]) -> LabelModel:
         share = smoothed(n_good.sum(), n_docs.sum(), _PRIOR_GOOD_SHARE)
         on_good = smoothed(n_good @ says_good, n_good @ (says_good + says_bad), _PRIOR_ACCURACY_ON_GOOD)
         on_bad = smoothed(n_bad @ says_bad, n_bad @ (says_good + says_bad), _PRIOR_ACCURACY_ON_BAD)
-        on_bad = np.maximum(on_bad, 1 - on_good)
+        on_good = on_good.clip(1 - _MAX_ACCURACY, _MAX_ACCURACY)
+        on_bad = on_bad.clip(1 - on_good, _MAX_ACCURACY)
     return LabelModel(tuple(rules), float(share), tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
