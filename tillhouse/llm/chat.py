@@ -159,9 +159,8 @@ def _validated(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     outcomes = F.transform(states, lambda state: F.aggregate("turns", outcome(state), after_turn))
     summaries = parts.select("place.*", outcomes.alias("outcomes"))
     chained = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "outcomes"))).alias("all"))
-    judged = chained.select(
-        "conv_id", F.col("all.part").alias("parts"), F.aggregate("all", outcome(F.lit(START)), after_part).alias("outcome")
-    )
+    final = F.aggregate("all", outcome(F.lit(START)), after_part)
+    judged = chained.select("conv_id", F.col("all.part").alias("parts"), final.alias("outcome"))
     return judged.select("conv_id", "outcome", F.size("parts").alias("n_parts"), F.posexplode("parts")).select(
         F.struct("conv_id", F.col("col").alias("part")).alias("place"),
         "outcome",

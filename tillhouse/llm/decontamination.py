@@ -81,11 +81,10 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overla
     not listed. A null text has no words, and rows with null or repeated ids are each judged by their text.
     """
     passages = find_passages(docs, benchmark, overlap)
-    covered = F.transform(
-        F.collect_set(F.struct("start", "size")), lambda span: F.sequence(span["start"] + 1, span["start"] + span["size"])
-    )
+    spans = F.collect_set(F.struct("start", "size"))
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"] + 1, span["start"] + span["size"])))
     totals = passages.groupBy(*DOCUMENT_KEY).agg(
-        F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items")
+        F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items")
     )
     joined, found = attach(docs.select("doc_id", "text"), store(totals, "contamination").join_side)
     return joined.select(
@@ -143,9 +142,8 @@ def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], overlap:
 
 def _shingles(rows: DataFrame, overlap: Overlap) -> DataFrame:
     """From `words`, `size` and `width`: a row for each `offset`, with the hash of the `shingle` that starts there."""
-    parts = [
-        F.when(F.col("width") > place, F.get("words", F.col("offset") + place)) for place in range(overlap.shingle_words)
-    ]
+    places = range(overlap.shingle_words)
+    parts = [F.when(F.col("width") > place, F.get("words", F.col("offset") + place)) for place in places]
     return rows.withColumn("offset", F.explode(_shingle_offsets())).withColumn("shingle", F.xxhash64(*parts))
 
 

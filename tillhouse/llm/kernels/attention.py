@@ -37,7 +37,7 @@ class Architecture(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """Per subword id, its embedding, class and log corpus frequency; per class, its frequency. The last id ends a text."""
+    """Per subword id, its embedding, class and log corpus frequency; and per class, its frequency."""
 
     embedding_of: np.ndarray
     class_of: np.ndarray
@@ -87,7 +87,7 @@ class Network:
             "output": (shape.width, shape.n_classes),
         }
         self.weights = self._initial_weights() if weights is None else weights.copy()
-        self._layers = self._split(self.weights)
+        self.layers = self._split(self.weights)
         self._mask = np.tri(shape.window, dtype=self.weights.dtype)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ class Network:
 
     def loss_and_gradient(self, batch: Windows) -> tuple[float, np.ndarray]:
         """The mean cross-entropy of the scored tokens, less that of their plain frequencies, and its gradient."""
-        layers, gradient = self._layers, np.empty_like(self.weights)
+        layers, gradient = self.layers, np.empty_like(self.weights)
         slopes, frequency = self._split(gradient), self.lexicon.class_frequency
         gains, (rows, x, query, value, attention, scored, state, odds, total, classes) = self._forward(batch)
 
@@ -128,7 +128,7 @@ class Network:
 
     def _forward(self, batch: Windows) -> tuple[np.ndarray, tuple]:
         """For each scored token, the log of the factor that its context puts on its frequency; and the activations."""
-        layers, scored = self._layers, np.flatnonzero(batch.scored)
+        layers, scored = self.layers, np.flatnonzero(batch.scored)
         rows = self.lexicon.embedding_of.take(batch.inputs.ravel())
         flat = layers["embedding"].take(rows, axis=0)
         projections = (flat, flat @ layers["query"], flat @ layers["value"])
@@ -153,7 +153,7 @@ class Network:
         return {name: part.reshape(size) for (name, size), part in zip(self._layout.items(), parts, strict=True)}
 
     def _initial_weights(self) -> np.ndarray:
-        """Small random weights, with attention leaning to recent tokens, and an output that changes no frequency yet."""
+        """Small random weights. Attention leans to recent tokens, and the output changes no frequency yet."""
         size = sum(rows * columns for rows, columns in self._layout.values())
         weights = np.random.default_rng(0).normal(0, 0.7 * self.shape.width**-0.5, size).astype(np.float32)
         layers, place = self._split(weights), np.arange(self.shape.window)

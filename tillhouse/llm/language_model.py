@@ -95,7 +95,8 @@ def subword_ids(tokenizer_path: str) -> Column:
         encoder = SubwordEncoder(tokenizer_path)
         end_id = encoder.vocabulary.n_ids
         for texts in batches:
-            yield pa.concat_arrays([packed_ids(*encoder.encode(texts[run], end_id), end_id + 1) for run in chunks(texts)])
+            encoded = (encoder.encode(texts[run], end_id) for run in chunks(texts))
+            yield pa.concat_arrays([packed_ids(ids, offsets, end_id + 1) for ids, offsets in encoded])
 
     return encode(whole_text())
 
@@ -145,7 +146,8 @@ def _after_round(model: LanguageModel, tokens: DataFrame, rate: float) -> Langua
                 network.learn(ids, offsets, optimiser, rate)
                 n_tokens += len(ids)
         if n_tokens:
-            yield pa.record_batch({"place": np.arange(len(weights) + 1), "value": np.append(network.weights, 1) * n_tokens})
+            weighed = np.append(network.weights, 1) * n_tokens
+            yield pa.record_batch({"place": np.arange(len(weighed)), "value": weighed})
 
     totals = _summed(tokens.mapInArrow(descend, "place bigint, value double"), len(weights) + 1)
     return replace(model, weights=(totals[:-1] / totals[-1]).astype(np.float32)) if totals[-1] else model
@@ -159,8 +161,9 @@ def _summed(entries: DataFrame, size: int) -> np.ndarray:
 
 def _starting_sample(tokens: DataFrame, n_ids: int, max_tokens: int, n_tokens: float) -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets of the texts with the smallest `draw`, as many as stay within the limit."""
-    drawn = tokens.where(F.col("draw") <= max_tokens / max(n_tokens, 1)).where(_n_subwords(n_ids) <= max_tokens)
-    sizes = drawn.groupBy("draw").agg(F.max(_n_subwords(n_ids)).alias("size")).orderBy("draw").limit(max_tokens).toArrow()
+    size = _n_subwords(n_ids)
+    drawn = tokens.where((F.col("draw") <= max_tokens / max(n_tokens, 1)) & (size <= max_tokens))
+    sizes = drawn.groupBy("draw").agg(F.max(size).alias("size")).orderBy("draw").limit(max_tokens).toArrow()
     last_draw = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() <= max_tokens].max(initial=-1.0)
     texts = drawn.where(F.col("draw") <= last_draw).select("draw", "ids").dropDuplicates(["draw"]).toArrow()
     return unpacked_ids(texts.sort_by("draw")["ids"].combine_chunks(), n_ids)

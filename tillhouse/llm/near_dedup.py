@@ -62,9 +62,11 @@ def group_near_duplicates(docs: DataFrame, settings: NearCopies = DEFAULT_SETTIN
     right on the threshold is linked. A null id loses to any other, and repeated rows share their
     result. Other columns are ignored, and an empty table gives an empty result.
     """
-    signed = store(docs.select(*document_key(), _signature(settings)).select(*DOCUMENT_KEY, "signature.*"), "signatures")
+    has_words = F.col("n_shingles") > 0
+    signatures = docs.select(*document_key(), _signature(settings))
+    signed = store(signatures.select(*DOCUMENT_KEY, "signature.*"), "signatures")
     distinct = (
-        signed.rows.where(F.col("n_shingles") > 0)
+        signed.rows.where(has_words)
         .groupBy("fingerprint")
         .agg(
             F.count("*").alias("n_copies"),
@@ -74,17 +76,17 @@ def group_near_duplicates(docs: DataFrame, settings: NearCopies = DEFAULT_SETTIN
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "n_copies", "first_id", "example.*")
     )
     sets = store(distinct, "shingle-sets")
-    members = _link_sets(sets.rows, docs, settings).find(sets.rows.select("node", "fingerprint", "n_copies", "first_id"))
+    forest = _link_sets(sets.rows, docs, settings)
+    members = forest.find(sets.rows.select("node", "fingerprint", "n_copies", "first_id"))
     totals = members.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n_copies").alias("n_docs"))
     groups = store(totals.where(F.col("n_docs") > 1), "groups")
     grouped = groups.lookup(members, ["root"], weight="n_docs").select("fingerprint", "n_copies", "component_id")
     grouped_sets = store(grouped, "grouped-sets")
 
-    sizes = signed.rows.select(*DOCUMENT_KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("fingerprint")))
-    labelled = grouped_sets.lookup(
-        sizes.toDF(*DOCUMENT_KEY, "n_shingles", "fingerprint"), ["fingerprint"], "left", weight="n_copies"
-    ).select(*DOCUMENT_KEY, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    result = store(labelled, "near-duplicates")
+    keyed = signed.rows.withColumn("fingerprint", F.when(has_words, F.col("fingerprint"))).drop("buckets", "sketch")
+    labelled = grouped_sets.lookup(keyed, ["fingerprint"], "left", weight="n_copies")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    result = store(labelled.select(*DOCUMENT_KEY, "n_shingles", component_id), "near-duplicates")
     discard(signed, sets, groups, grouped_sets)
     return result.rows.withColumn("kept", F.equal_null("doc_id", "component_id"))
 

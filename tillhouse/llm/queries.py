@@ -44,7 +44,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its basic counts, whether it is kept, and the probability that the rules give it of being good."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return assess_quality(table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", "quality")
+    verdicts = assess_quality(table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         loss_text(F.col("segments")).alias("loss"),
         F.length(formatted).alias("n_chars"),
     )
-    listed = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))), "")
-    in_order = F.sort_array(F.collect_list(F.struct("part", listed.alias("listed"), "loss")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", F.array_join(lines, "").alias("listed"), "loss")))
     return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sha2(F.array_join(in_order["listed"], ""), 256).alias("turns_sha256"),

@@ -5,6 +5,12 @@ _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefg
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _BARE_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _phrases(n_phrases: str, size: int | str) -> str:
+    """A row for each of the first runs of `size` of the list `words`."""
+    return f"unnest([array_to_string(words[i + 1:i + {size}], ' ') FOR i IN range({n_phrases})])"
+
+
 TEXT_COUNTS = f"""
 WITH texts AS (
     SELECT *, regexp_extract_all(text, {_WORD}) AS words,
@@ -14,7 +20,7 @@ WITH texts AS (
     SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, phrase) AS n_found
     FROM (
         SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-               unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS phrase
+               {_phrases("len(words) - 4", 5)} AS phrase
         FROM texts
     )
 ), repeats AS (
@@ -34,7 +40,7 @@ FROM (
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS s
+           {_phrases("greatest(len(words) - 4, 1)", 5)} AS s
     FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents)
     WHERE len(words) > 0
 ), sizes AS (
@@ -61,12 +67,12 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words FROM documents
 ), windows AS MATERIALIZED (
     SELECT item_id, least(len(words), 10) AS size,
-           unnest(list_transform(range(1, greatest(len(words) - 8, 2)), lambda i: array_to_string(words[i:i + 9], ' '))) AS w
+           {_phrases("greatest(len(words) - 9, 1)", 10)} AS w
     FROM (SELECT item_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words FROM benchmark)
     WHERE len(words) > 0
 ), stretches AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest(list_transform(range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS w
+           {_phrases("len(words) - size + 1", "size")} AS w
     FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place

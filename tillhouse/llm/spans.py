@@ -29,4 +29,5 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def span_list(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -19,6 +19,8 @@ from tillhouse.operators.joins import Measured
 
 SMOOTHING = 0.5
 
+_PARTIAL_SCORE = "n_words bigint, n_known bigint, gain double, rare_words array<bigint>"
+
 
 def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_words: int = 1 << 21) -> DataFrame:
     """One row per input row: `DOCUMENT_KEY`, `held_out`, `n_tokens`, `n_known`, `train_tokens` and `base_score`.
@@ -29,7 +31,8 @@ def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_wor
     `n_known` counts the tokens with a count. Rows with null or repeated ids count like any other,
     other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(*document_key(), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text().alias("text"))
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    texts = docs.select(*document_key(), is_held_out, whole_text().alias("text"))
     counts = _count_words(texts)
     is_common = F.col("n_all") > (counts.totals["n_all"] or 0) / max_broadcast_words
     common = docs.sparkSession.sparkContext.broadcast(counts.rows.where(is_common).select("word", "n_train").toArrow())
@@ -48,7 +51,7 @@ def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_wor
             }
         )
 
-    parts = map_chunks(score_common_words, F.col("text"), "n_words long, n_known long, gain double, rare_words array<long>")
+    parts = map_chunks(score_common_words, F.col("text"), _PARTIAL_SCORE)
     numbered = texts.select(*DOCUMENT_KEY, "held_out", parts.alias("parts")).select(
         F.monotonically_increasing_id().alias("row"), *DOCUMENT_KEY, "held_out", "parts.*"
     )
