@@ -23,7 +23,6 @@ from tillhouse.llm.spans import redacted
 _SPANS = "array<struct<kind: string, start: int, end: int, probability: double, certain: boolean>>"
 _MARGIN_STEP = 0.25
 _HELD_OUT_EVERY = 4
-_PROSE_DOCUMENTS = 200
 _PROSE_RUN = r"(?<!\S)(?:\p{L}{1,20}[.,]?\s){10,60}"
 
 
@@ -42,9 +41,12 @@ def redact_pii(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) -
     return docs.withColumn("text", redacted(F.col("text"), _pii_spans(model, min_probability)))
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 16_000) -> DataFrame:
-    """Annotated texts to train on where none exist: random values and lookalikes amid prose from some documents."""
-    runs = docs.select(F.regexp_extract(whole_text(), _PROSE_RUN, 0)).limit(_PROSE_DOCUMENTS).collect()
+def planted_examples(docs: DataFrame, n_examples: int = 16_000, n_prose_documents: int = 200) -> DataFrame:
+    """Annotated texts to train on where none exist: random values and lookalikes, set amid the corpus's own words.
+
+    Those words are a run of plain prose from each of at most `n_prose_documents` documents.
+    """
+    runs = docs.select(F.regexp_extract(whole_text(), _PROSE_RUN, 0)).limit(n_prose_documents).collect()
     prose = " ".join(run for (run,) in sorted(runs)).split()
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
     example = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
