@@ -1,14 +1,14 @@
 """From MinHash buckets to the pairs that must be verified, with built-in Spark functions only.
 
-Components need far fewer comparisons than a bucket has pairs, and no link between two members of a
+Components need far fewer verifications than a bucket has pairs, and no link between two members of a
 bucket is lost:
 
-1. Every member is compared with its bucket's leader, the member with the most exact copies. That
+1. Every member is verified against its bucket's leader, the member with the most exact copies. That
    unites most near copies at a cost in proportion to their number.
-2. What is left are members of different components. A small bucket lists those pairs. The members of
-   crowded buckets meet only on their rarest shingles, by the exact prefix filter (Xiao et al., 2008),
-   so sharing boilerplate makes no pairs. An exact bitmap bound (Sandes et al., 2020) then rules out
-   most of those that come close.
+2. Only members of different components can still add a link. They meet in tiles of bounded size, where
+   an exact bound on their bitmaps (Sandes et al., 2020) lets through just the pairs that may be similar.
+3. The members of a crowded bucket do not meet by that bucket, but only by their rarest shingles, which
+   is the exact prefix filter (Xiao et al., 2008). Sharing boilerplate thus brings no two together.
 
 Pairs are rows of two nodes, `left` and `right`, the smaller first.
 """
@@ -17,25 +17,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import discard, store
 from tillhouse.llm.union_find import Forest
 from tillhouse.operators.joins import Measured, salted_join
 
-MAX_LISTED_BUCKET = 16
+# From about this size on, ranking a bucket's shingles by rarity is cheaper than comparing its bitmaps.
+CROWDED_BUCKET = 2048
 TILE_ROWS = 512
 
 _BITMAP = [f"bits_{word}" for word in range(16)]
 
+ShingleSets = Callable[[Measured], DataFrame]
+
 
 @dataclass(frozen=True)
 class Buckets:
-    """The pairs of each member with its leader, and the other members of buckets of three or more."""
+    """The members of shared buckets other than their leaders, and the distinct pairs of member and leader."""
 
-    leader_pairs: Measured
     followers: Measured
+    leader_pairs: Measured
 
     def nodes(self) -> DataFrame:
         """Each `node` that shares a bucket."""
@@ -55,27 +58,19 @@ def reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def find_buckets(memberships: DataFrame) -> Buckets:
-    """Group stored rows of `bucket`, `node` and `n_copies`. Only buckets of three or more need a second look."""
+    """Group stored rows of `bucket`, `node` and `n_copies`. Of most buckets, only a count is shuffled."""
+    sizes = memberships.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    shared = store(sizes.where(F.col("n_members") > 1), "buckets")
+    members = store(shared.lookup(memberships, ["bucket"], weight="n_members"), "members")
     seniority = F.shiftleft(F.col("n_copies"), 20) + F.col("node").bitwiseAND((1 << 20) - 1)
-    summaries = memberships.groupBy("bucket").agg(
-        F.count("*").alias("n_members"), F.max_by("node", seniority).alias("leader"), F.bit_xor("node").alias("both")
-    )
-    shared = store(summaries.where(F.col("n_members") > 1), "buckets")
-    larger = store(shared.rows.where(F.col("n_members") > 2).drop("both"), "buckets")
-    members = larger.lookup(memberships.select("bucket", "node"), ["bucket"], weight="n_members")
-    followers = store(members.where(F.col("node") != F.col("leader")), "followers")
-    couples = shared.rows.where(F.col("n_members") == 2).withColumn("node", F.col("both").bitwiseXOR(F.col("leader")))
-    pair = _pair(F.col("node"), F.col("leader"))
-    pairs = store(couples.select(*pair).union(followers.rows.select(*pair)).distinct(), "pairs")
-    discard(shared, larger)
-    return Buckets(pairs, followers)
+    leaders = store(members.rows.groupBy("bucket").agg(F.max_by("node", seniority).alias("leader")), "leaders")
+    followers = store(leaders.lookup(members.rows, ["bucket"]).where(F.col("node") != F.col("leader")), "followers")
+    discard(shared, members, leaders)
+    return Buckets(followers, store(followers.rows.select(*_pair(F.col("node"), F.col("leader"))).distinct(), "pairs"))
 
 
 def link_buckets(
-    buckets: Buckets,
-    threshold: Fraction,
-    verified: Callable[[Measured], DataFrame],
-    shingle_sets: Callable[[Measured], DataFrame],
+    buckets: Buckets, threshold: Fraction, verified: Callable[[Measured], DataFrame], shingle_sets: ShingleSets
 ) -> Forest:
     """The components of the nodes that share a bucket and are similar. This uses the buckets up.
 
@@ -84,21 +79,17 @@ def link_buckets(
         shingle_sets: adds `shingles`, an array of distinct 64-bit hashes, to rows with a `node`.
     """
     forest = Forest()
-    forest.union(verified(buckets.leader_pairs))
-    followers = forest.find(buckets.followers.rows)
-    is_small = F.col("n_members") <= MAX_LISTED_BUCKET
-    candidates, steps = _listed_pairs(followers.where(is_small)), []
-    unsettled = _unsettled_nodes(followers.where(~is_small))
-    if unsettled.n_rows:
-        steps = _prefix_index(shingle_sets(unsettled), threshold)
-        candidates = candidates.union(_prefix_pairs(*steps, threshold))
-    pairs = store(candidates.distinct(), "pairs")
-    discard(buckets.leader_pairs, buckets.followers, unsettled, *steps)
-    if pairs.n_rows:
-        links = store(verified(pairs), "links")
-        forest.union(links.rows)
-        discard(links)
-    discard(pairs)
+    if buckets.leader_pairs.n_rows:
+        forest.union(verified(buckets.leader_pairs))
+        followers = forest.find(buckets.followers.rows.where(F.col("n_members") > 2))
+        mixed = store(followers.groupBy("bucket").agg(_spans_components()).where("spans_components"), "buckets")
+        if mixed.n_rows:
+            pairs = _remaining_pairs(mixed.lookup(followers, ["bucket"]), threshold, shingle_sets)
+            if pairs.n_rows:
+                forest.union(verified(pairs))
+            discard(pairs)
+        discard(mixed)
+    discard(buckets.leader_pairs, buckets.followers)
     return forest
 
 
@@ -123,95 +114,82 @@ def _spans_components() -> Column:
     return (F.min("root") != F.max("root")).alias("spans_components")
 
 
-def _listed_pairs(followers: DataFrame) -> DataFrame:
-    lists = followers.groupBy("bucket").agg(F.collect_list(F.struct("node", "root")).alias("all"), _spans_components())
-    ones = lists.where("spans_components").select("all", F.explode("all").alias("one"))
-    others = F.filter("all", lambda other: other["root"] > F.col("one.root"))
-    return ones.select("one", F.explode(others).alias("other")).select(*_pair(F.col("one.node"), F.col("other.node")))
+def _remaining_pairs(members: DataFrame, threshold: Fraction, shingle_sets: ShingleSets) -> Measured:
+    """From the members of buckets that hold several components: the pairs across those that may be similar."""
+    is_crowded = F.col("n_members") > CROWDED_BUCKET
+    unsettled = members.groupBy("node", "root").agg(F.bool_or(is_crowded).alias("crowded"))
+    nodes = store(unsettled, "unsettled", n_crowded=F.count_if("crowded"))
+    sets = shingle_sets(nodes).select("node", "root", "crowded", F.inline(F.array(F.struct("shingles"))))
+    held = sets.select("node", "root", "crowded", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
 
+    word = F.shiftright("key", 6).bitwiseAND(len(_BITMAP) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("key").bitwiseAND(63).cast("int"))
+    bitmap = (F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_BITMAP))
+    profiles = store(held.groupBy("node", "root", "size").agg(*bitmap), "bitmaps")
 
-def _unsettled_nodes(followers: DataFrame) -> Measured:
-    """The `node` and `root` of the members of buckets that hold more than one component."""
-    mixed = store(followers.groupBy("bucket").agg(_spans_components()).where("spans_components"), "buckets")
-    if not mixed.n_rows:
-        return mixed
-    nodes = store(mixed.lookup(followers, ["bucket"]).select("node", "root").distinct(), "unsettled")
-    discard(mixed)
-    return nodes
+    places = members.where(~is_crowded).select(F.col("bucket").alias("key"), "node", F.lit(None).alias("n_left"))
+    if nodes.totals["n_crowded"]:
+        places = places.unionByName(_prefix_shingles(held.where("crowded"), threshold).rows)
+    entries = store(profiles.lookup(places, ["node"]).withColumn("n_left", F.coalesce("n_left", "size")), "entries")
+    pairs = _plausible_pairs(entries.rows, threshold)
+    discard(nodes, profiles, entries)
+    return pairs
 
 
-def _prefix_index(nodes: DataFrame, threshold: Fraction) -> list[Measured]:
-    """Each node's rarest shingles, and for each such shingle the component that most of its holders are in.
+def _prefix_shingles(held: DataFrame, threshold: Fraction) -> Measured:
+    """As `key`, the shingles of each node that could be the rarest that it shares with a similar one.
 
-    A shingle that only one component holds cannot link two. It counts as rarest, and is left out.
+    `n_left` counts that shingle and the node's commoner ones. A shingle that only one component holds
+    cannot link two, so it counts as rarest and is left out.
     """
-    sets = store(nodes.select("node", "root", "shingles"), "shingle-sets")
-    held = sets.rows.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counted = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), _spans_components())
-    shared = store(counted.where("spans_components").drop("spans_components"), "shingle-counts")
-
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_BITMAP)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("shingle").bitwiseAND(63).cast("int"))
-    ranked = (
-        shared.lookup(held, ["shingle"], weight="n_holders")
-        .groupBy("node", "root", "size")
-        .agg(
-            F.count("*").alias("n_shared"),
-            F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))["shingle"].alias("prefix"),
-            *(F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_BITMAP)),
-        )
-        .where(reaches(F.col("n_shared"), F.col("size"), threshold))
+    stored = store(held, "shingles")
+    counted = stored.rows.groupBy("key").agg(F.count("*").alias("n_holders"), _spans_components())
+    shared = store(counted.where("spans_components"), "shingle-counts")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "key")
+    ranked = shared.lookup(stored.rows, ["key"], weight="n_holders").withColumn(
+        "n_left", F.row_number().over(commonest_first)
     )
-    prefix_size = F.col("n_shared") - F.floor(F.col("size") * float(threshold)) + 1
-    prefixes = store(ranked.withColumn("prefix", F.slice("prefix", 1, prefix_size.cast("int"))), "prefixes")
-    discard(sets, shared)
-
-    by_component = _prefix_entries(prefixes).groupBy("shingle", "root")
-    summary = (
-        by_component.agg(F.count("*").alias("n"), F.min("size").alias("size"))
-        .groupBy("shingle")
-        .agg(
-            F.sum("n").alias("n_holders"),
-            (F.sum("n") - F.max("n")).alias("n_outsiders"),
-            F.max_by("root", "n").alias("main_root"),
-            F.min("size").alias("min_size"),
-        )
+    in_prefix = reaches(F.col("n_left"), F.col("size"), threshold)
+    prefixes = store(ranked.where(in_prefix).select("key", "node", "n_left"), "prefixes")
+    discard(stored, shared)
+    return prefixes
+
+
+def _plausible_pairs(entries: DataFrame, threshold: Fraction) -> Measured:
+    """Join the holders of a key outside its largest component to its other holders, where their bounds allow a link."""
+    by_component = entries.groupBy("key", "root").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    summary = by_component.groupBy("key").agg(
+        F.sum("n").alias("n_holders"),
+        (F.sum("n") - F.max("n")).alias("n_outsiders"),
+        F.max_by("root", "n").alias("main_root"),
+        F.min("size").alias("min_size"),
     )
-    return [prefixes, store(summary.where(F.col("n_outsiders") > 0), "prefix-shingles")]
+    keys = store(summary.where(F.col("n_outsiders") > 0), "keys")
 
-
-def _prefix_entries(prefixes: Measured) -> DataFrame:
-    """A row per node and prefix shingle. `n_left` counts that shingle and the node's commoner ones."""
-    entries = prefixes.rows.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return entries.withColumn("n_left", F.col("n_shared") - F.col("position")).drop("prefix", "position")
-
-
-def _prefix_pairs(prefixes: Measured, shingles: Measured, threshold: Fraction) -> DataFrame:
-    """Join the holders of a shingle outside its main component to its other holders, in tiles of bounded size."""
     # Two sets are similar if and only if their overlap is this share of the sum of their sizes.
     needed = threshold / (1 + threshold)
-    entries = shingles.lookup(_prefix_entries(prefixes), ["shingle"], weight="n_holders")
-    entries = entries.where(reaches(F.col("n_left"), F.col("size") + F.col("min_size"), needed))
+    hopeful = keys.lookup(entries, ["key"], weight="n_holders").where(
+        reaches(F.col("n_left"), F.col("size") + F.col("min_size"), needed)
+    )
 
     def tiled(rows: DataFrame, name: str, split_by: str, copy_by: str) -> DataFrame:
         return rows.select(
-            "shingle",
+            "key",
             F.pmod(F.xxhash64("node"), F.ceil(F.col(split_by) / TILE_ROWS)).alias(f"{split_by}_tile"),
             F.explode(F.sequence(F.lit(0), F.ceil(F.col(copy_by) / TILE_ROWS) - 1)).alias(f"{copy_by}_tile"),
-            F.struct("node", "root", "main_root", "size", "n_shared", "n_left", *_BITMAP).alias(name),
+            F.struct("node", "root", "main_root", "size", "n_left", *_BITMAP).alias(name),
         )
 
-    outsiders = tiled(entries.where(F.col("root") != F.col("main_root")), "one", "n_outsiders", "n_holders")
-    holders = tiled(entries, "other", "n_holders", "n_outsiders")
+    outsiders = tiled(hopeful.where(F.col("root") != F.col("main_root")), "one", "n_outsiders", "n_holders")
+    holders = tiled(hopeful, "other", "n_holders", "n_outsiders")
     one, other = F.col("one"), F.col("other")
     sizes = one["size"] + other["size"]
     n_differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAP)
-    return (
-        outsiders.join(holders.hint("merge"), ["shingle", "n_outsiders_tile", "n_holders_tile"])
-        .where(
-            ((other["root"] == other["main_root"]) | (other["root"] < one["root"]))
-            & reaches(F.least(one["n_left"], other["n_left"]), sizes, needed)
-            & reaches(one["n_shared"] + other["n_shared"] - n_differing, sizes, 2 * needed)
-        )
-        .select(*_pair(one["node"], other["node"]))
+    plausible = outsiders.join(holders.hint("merge"), ["key", "n_outsiders_tile", "n_holders_tile"]).where(
+        ((other["root"] == other["main_root"]) | (other["root"] < one["root"]))
+        & reaches(F.least(one["n_left"], other["n_left"]), sizes, needed)
+        & reaches(sizes - n_differing, sizes, 2 * needed)
     )
+    pairs = store(plausible.select(*_pair(one["node"], other["node"])).distinct(), "pairs")
+    discard(keys)
+    return pairs

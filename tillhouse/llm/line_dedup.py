@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.candidates import exact_share, find_buckets, link_buckets, reaches, with_both_sides
+from tillhouse.llm.candidates import Buckets, exact_share, find_buckets, link_buckets, reaches, with_both_sides
 from tillhouse.llm.documents import DOCUMENT_KEY, attach, discard, document_key, evaluated_once, store, whole_text
 from tillhouse.llm.union_find import Forest
+from tillhouse.operators.columns import with_costly_columns
 from tillhouse.operators.joins import Measured
 
 # Lines are cut in UTF-32, where a character is found without reading the ones before it.
@@ -72,13 +73,22 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILAR
         .where(_has_word(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
-    forest = _link_lines(lines.select("node", "line"), similarity)
-    places = forest.find(store(lines.drop("line"), "line-places").rows)
+    memberships = store(band_memberships(lines, similarity), "line-bands")
+    buckets = find_buckets(memberships.rows)
+    wanted = store(buckets.nodes().withColumn("is_candidate", F.lit(True)), "candidate-lines")
+    marked = wanted.lookup(lines, ["node"], "left").withColumn("line", F.when(F.col("is_candidate"), F.col("line")))
+    occurrences = store(marked, "line-places")
+    discard(memberships, wanted)
+    forest = _link_lines(buckets, occurrences.rows.where("is_candidate"), similarity)
+
+    places = forest.find(occurrences.rows.select(*DOCUMENT_KEY, "line_no", "node"))
     place = F.struct(*DOCUMENT_KEY, "line_no")
     firsts = places.groupBy("root").agg(F.min(place).alias("original"), F.count("*").alias("n_places"))
     repeats = store(firsts.where(F.col("n_places") > 1), "repeated-lines")
     later = repeats.lookup(places, ["root"], weight="n_places").where(place != F.col("original"))
-    return later.select(*DOCUMENT_KEY, "line_no", "original")
+    result = store(later.select(*DOCUMENT_KEY, "line_no", "original"), "repeated-lines")
+    discard(occurrences, repeats)
+    return result.rows
 
 
 def band_memberships(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -102,7 +112,9 @@ def band_memberships(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.shiftright(F.shiftright("hash", shift).bitwiseAND(0xFFFF) * n_choices, 16)
 
     value = F.shiftleft("round", 32).bitwiseOR(F.col("hash").bitwiseAND(0xFFFFFFFF))
-    draws = hashed.where(value < F.col("cut")).select(
+    # A filter here would be given its own copy of the hash, and so compute it twice.
+    likely = hashed.select("node", "n_copies", "round", F.explode(F.when(value < F.col("cut"), F.array("hash"))))
+    draws = likely.withColumnRenamed("col", "hash").select(
         "node",
         "n_copies",
         choice(48, similarity.bands).alias("band"),
@@ -113,28 +125,31 @@ def band_memberships(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return draws.groupBy("node", "n_copies", "band").agg(F.xxhash64("band", *minima).alias("bucket")).drop("band")
 
 
-def _link_lines(lines: DataFrame, similarity: LineSimilarity) -> Forest:
+def _link_lines(buckets: Buckets, candidates: DataFrame, similarity: LineSimilarity) -> Forest:
     threshold = exact_share(similarity.threshold)
-    memberships = store(band_memberships(lines, similarity), "line-bands")
-    buckets = find_buckets(memberships.rows)
-    discard(memberships)
-    wanted = store(buckets.nodes(), "candidate-lines")
-    texts = store(wanted.lookup(lines, ["node"]).dropDuplicates(["node"]), "candidate-lines")
+    texts = store(candidates.select("node", "line").dropDuplicates(["node"]), "candidate-lines")
 
-    def is_similar(sets: Column) -> Column:
-        left, right = sets[0], sets[1]
-        return reaches(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)), threshold)
+    def overlap_suffices(one: Column, other: Column) -> Column:
+        return reaches(F.size(one) + F.size(other) - F.col("n_union"), F.col("n_union"), threshold)
 
     def verified(pairs: Measured) -> DataFrame:
-        sets = F.array(*(_shingle_hashes(F.col(side), similarity) for side in ("left_value", "right_value")))
-        return with_both_sides(pairs, texts.rows, "line").where(evaluated_once(sets, is_similar)).select("left", "right")
+        one, other = F.col("left_shingles"), F.col("right_shingles")
+        hashes = {f"{side}_shingles": _shingle_hashes(F.col(f"{side}_value"), similarity) for side in ("left", "right")}
+        return (
+            with_both_sides(pairs, texts.rows, "line")
+            .transform(with_costly_columns, hashes)
+            .transform(with_costly_columns, {"n_union": F.size(F.array_union(one, other))})
+            # Counting a line's repeated shingles overstates the overlap, so the cheaper test rejects no link.
+            .where(overlap_suffices(one, other) & overlap_suffices(F.array_distinct(one), F.array_distinct(other)))
+            .select("left", "right")
+        )
 
     def shingle_sets(nodes: Measured) -> DataFrame:
         shingles = F.array_distinct(_shingle_hashes(F.col("line"), similarity))
         return texts.rows.join(nodes.join_side, "node").withColumn("shingles", shingles)
 
     forest = link_buckets(buckets, threshold, verified, shingle_sets)
-    discard(wanted, texts)
+    discard(texts)
     return forest
 
 
@@ -173,6 +188,7 @@ def _shingle(wide: Column, start: Column, similarity: LineSimilarity) -> Column:
 
 def _shingle_hashes(line: Column, similarity: LineSimilarity) -> Column:
     def hashes(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, similarity), lambda start: F.xxhash64(_shingle(wide, start, similarity)))
+        starts = _shingle_starts(wide, similarity)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(wide, start, similarity)))
 
     return evaluated_once(_fixed_width(line), hashes)

@@ -25,8 +25,10 @@ class Forest:
 
     def union(self, links: DataFrame) -> int:
         """Unite the sets of each `left` and `right`. Returns the number of rounds that it took."""
-        n_rounds = 0
-        pending = _between_roots(links, self._parents)
+        n_rounds, pending = 0, _between_roots(links, None)
+        if self._parents and pending.n_rows:
+            given, pending = pending, _between_roots(pending.rows, self._parents)
+            discard(given)
         while pending.n_rows:
             larger, smaller = F.greatest("left", "right"), F.least("left", "right")
             hooks = _compressed(pending.rows.groupBy(larger.alias("child")).agg(F.min(smaller).alias("parent")))
