@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tillhouse.functions.logic import all_of, any_of
-from tillhouse.scratch import Copy, write_copy
+from tillhouse.scratch import Copy, materialize, write_copy
 from tillhouse.specs import quoted
 
 BROADCAST_LIMIT_BYTES = 32 << 20
@@ -90,11 +90,13 @@ def salted_join(
 
     Args:
         weight: the table's column that ranks the keys by how many of the rows have them. Without
-            one, the rows' keys are counted.
+            one, the rows' keys are counted first.
     """
     keys = list(on)
-    weights = table.select(*keys, F.col(weight).alias("count")) if weight else rows.groupBy(*keys).count()
-    heaviest = weights.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    if weight:
+        heaviest = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
+    else:
+        heaviest = materialize(rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS), "hot-keys")
     hot_keys = F.broadcast(heaviest.select(*keys, F.lit(True).alias("_hot")).distinct())
     spread = F.col("_hot") | any_of(F.isnull(key) for key in keys)
     row_salt = F.when(spread, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS))).otherwise(0)
