@@ -1,18 +1,20 @@
 """Connected components of a graph whose nodes are 64-bit numbers.
 
-Each sweep merges what every task can see on its own, and then takes a large-star step (Kiveris et
-al., "Connected Components in MapReduce and Beyond", 2014), which halves the chains that cross tasks.
-The number of sweeps thus grows with the logarithm of the longest chain, and no component or
-neighbourhood is ever gathered in one place.
+Each sweep takes a large-star and a small-star step (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014). These are plain aggregates and joins, and end after a number of sweeps that grows
+with the logarithm of the largest component, wherever the edges lie. Merging what every task can see on
+its own only gets there sooner. No component or neighbourhood is ever gathered in one place.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.kernels.graphs import contract_edges
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import lookup
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import Measured, measured
+from tillhouse.scratch import Copy, write_copy
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,20 +22,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are the smallest of their component are left out.
     """
+    *_, settled = sweeps(edges)
+    return settled
+
+
+def sweeps(edges: DataFrame) -> Iterator[DataFrame]:
+    """The pointers from larger to smaller nodes after each sweep. Each can be read until the next is made."""
     ends = edges.columns
     pointers = _contract(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
-    while not _is_settled(pointers):
-        pointers = _contract(_large_star(pointers))
-    return pointers
+    yield pointers.rows
+    while not _is_settled(pointers.rows):
+        pointers = _sweep(pointers)
+        yield pointers.rows
+
+
+def _sweep(pointers: Copy) -> Copy:
+    # Large star: each pointer moves on to the smallest node that its target points at.
+    onward = _smallest_roots(pointers.rows, "root")
+    moved = onward.lookup(pointers.rows, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    # Small star: a node keeps its smallest root, and its other roots point at that one instead.
+    kept = _smallest_roots(moved, "node")
+    child = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    result = _contract(kept.lookup(moved, ["node"]).select(child.alias("node"), F.col("smallest").alias("root")))
+    for superseded in (pointers, onward, kept):
+        superseded.discard()
+    return result
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
+def _smallest_roots(pointers: DataFrame, key: str) -> Measured:
+    return measured(pointers.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("smallest")), "components")
+
+
+def _contract(pointers: DataFrame) -> Copy:
     """Point every node at the smallest one that its task can reach.
 
     Partitioning by range puts neighbouring nodes together and still splits a node with many edges.
     """
     ranged = pointers.where(F.col("node") != F.col("root")).distinct().repartitionByRange("node", "root")
-    return materialize(ranged.mapInArrow(contract_edges, "node bigint, root bigint"), "components")
+    return write_copy(ranged.mapInArrow(contract_edges, "node bigint, root bigint"), "components")
 
 
 def _is_settled(pointers: DataFrame) -> bool:
@@ -41,11 +67,3 @@ def _is_settled(pointers: DataFrame) -> bool:
     roles = pointers.select(stack("points", {True: {"id": F.col("node")}, False: {"id": F.col("root")}}))
     unsettled = roles.groupBy("id").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
     return unsettled.where("unsettled").isEmpty()
-
-
-def _large_star(pointers: DataFrame) -> DataFrame:
-    """Move each pointer on to the smallest node that its target points at."""
-    targets = pointers.groupBy("root").agg(F.count("*").alias("n_pointers"))
-    onward = pointers.groupBy("node").agg(F.min("root").alias("next_root")).withColumnRenamed("node", "root")
-    moved = lookup(pointers, targets.join(onward, "root"), ["root"], weight="n_pointers", how="left")
-    return moved.select("node", F.coalesce("next_root", "root").alias("root"))
