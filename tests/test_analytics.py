@@ -222,7 +222,7 @@ def test_section_prediction_without_evidence(spark):
     assert tuples(sections.predict_missing_sections(sales_frame(spark, [blank]))) == [(1, None)]
 
 
-def test_suggested_terms_recover_products_without_mislabelling_others(spark):
+def test_the_most_specific_term_is_suggested_that_mislabels_no_other_product(spark):
     menu = {
         ("Hot Cups", "Latte cup"): 20,
         ("Hot Cups", "Flat White cup"): 3,
@@ -237,8 +237,7 @@ def test_suggested_terms_recover_products_without_mislabelling_others(spark):
     suggested = labels.suggest_terms(sales_frame(spark, rows)).select(
         "rule_set", "term", "suggested_label", "n_rows", "revenue"
     )
-    terms = ("flat", "flat white", "white cup")
-    assert tuples(suggested) == [(rule_set, term, "coffee", 3, 9.0) for rule_set in ("elt", "etl") for term in terms]
+    assert tuples(suggested) == [(rule_set, "flat white", "coffee", 3, 9.0) for rule_set in ("elt", "etl")]
 
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):

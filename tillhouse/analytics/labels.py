@@ -1,6 +1,6 @@
 """Auditing and improving the rules that label products."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def suggest_terms(
 
     `add_to` names the `LabelRule` field for the term. `n_rows` and `revenue` are what it would
     recover, and `n_conflicting_rows` counts the sales that hold it but are labelled otherwise today.
-    The most useful terms come first.
+    Of terms that would recover the same products, only the most specific is proposed: a pair before a
+    word, and then the longest. The most useful terms come first.
     """
     text, n_rows = F.col("product_type"), F.col("n_rows")
     verdicts = {name: classify(text, conventions.label_rules) for name, conventions in rule_sets.items()}
@@ -66,12 +67,13 @@ def suggest_terms(
             F.sum(F.when(missed, 0).otherwise(n_rows)).alias("n_labelled"),
             F.sum(F.when(missed, n_rows)).alias("n_missed"),
             F.sum(F.when(missed, F.col("revenue"))).alias("missed_revenue"),
+            F.bit_xor(F.when(missed, F.xxhash64("product_category", text))).alias("missed_products"),
             F.max(F.when(missed, F.struct(n_rows, text)))["product_type"].alias("example_product_type"),
         )
     )
 
-    def of_term(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("rule_set", "term"))
+    def of_term(column: str, total: Callable[[str], Column] = F.sum) -> Column:
+        return total(column).over(Window.partitionBy("rule_set", "term"))
 
     suggestions = votes.select(
         "rule_set",
@@ -83,10 +85,17 @@ def suggest_terms(
         of_term("missed_revenue").alias("revenue"),
         (of_term("n_labelled") - F.col("n_labelled")).alias("n_conflicting_rows"),
         "example_product_type",
+        of_term("missed_products", F.bit_xor).alias("recovered"),
+    )
+    specific_first = Window.partitionBy("rule_set", "suggested_label", "recovered").orderBy(
+        F.col("add_to") == "words", -F.length("term"), "term"
     )
     return (
         suggestions.dropna(subset=["suggested_label", "example_product_type"])
         .where(F.col("confidence") >= min_confidence)
+        .withColumn("place", F.row_number().over(specific_first))
+        .where(F.col("place") == 1)
+        .drop("recovered", "place")
         .orderBy(n_rows.desc(), "rule_set", "term")
     )
 

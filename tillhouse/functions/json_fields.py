@@ -4,6 +4,7 @@ Fields are parsed as variants and then tested for their type, because a typed `f
 turn the number 5, or a whole object, into text without complaint.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,16 +16,25 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_object(line: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields as variants; null unless the line is one complete JSON object.
 
+    A dotted name gives nested structs, so that a fault elsewhere in the same object does not void it.
     Spark stops reading at the end of the first value. The line is therefore parsed as the head of a
     list that closes with a checksum, which is only reached in second place if nothing else trails it.
     """
     checksum = F.xxhash64(line)
     listed = F.concat(F.lit("["), line, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
-    members = ", ".join(f"`{name}` variant" for name in fields)
-    values = F.from_json(listed, f"array<struct<{members}, _checksum bigint>>", _STRICT)
+    values = F.from_json(listed, f"array<struct<{_members(fields)}, _checksum bigint>>", _STRICT)
     return F.when(F.get(values, 1)["_checksum"] == checksum, F.get(values, 0))
 
 
+def _members(paths: Sequence[str]) -> str:
+    inner_paths = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        inner_paths[name] += [rest] if rest else []
+    return ", ".join(
+        f"`{name}` struct<{_members(inner)}>" if inner else f"`{name}` variant" for name, inner in inner_paths.items()
+    )
+
+
 def member(value: Column, path: str) -> Column:
     """The variant at a dotted path inside a variant, or null."""
     return F.try_variant_get(value, f"$.{path}", "variant")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_timestamp
-from tillhouse.functions.json_fields import json_integer, json_number, json_object, json_text, json_texts, member
+from tillhouse.functions.json_fields import json_integer, json_number, json_object, json_text, json_texts
 from tillhouse.functions.logic import first_match
 from tillhouse.operators.columns import with_costly_columns
 from tillhouse.schemas import ROW_ORDER
@@ -16,9 +16,10 @@ _FIELDS = (
     "status",
     "message",
     "rows",
-    "params",
-    "tables_loaded",
-    "tables",
+    "params.geo",
+    "params.keywords",
+    "tables_loaded.fact_sales",
+    "tables.raw_sales.rows",
     "dq_rules",
 )
 
@@ -43,8 +44,8 @@ def audit_columns() -> list[Column]:
         json_text(record["status"]).alias("status"),
         json_text(record["message"]).alias("message"),
         json_integer(record["rows"]).alias("n_rows"),
-        json_text(member(record["params"], "geo")).alias("geo"),
-        json_texts(member(record["params"], "keywords")).alias("keywords"),
-        json_integer(member(record["tables_loaded"], "fact_sales")).alias("fact_rows"),
-        json_integer(member(record["tables"], "raw_sales.rows")).alias("raw_sales_rows"),
+        json_text(record["params"]["geo"]).alias("geo"),
+        json_texts(record["params"]["keywords"]).alias("keywords"),
+        json_integer(record["tables_loaded"]["fact_sales"]).alias("fact_rows"),
+        json_integer(record["tables"]["raw_sales"]["rows"]).alias("raw_sales_rows"),
     ]
