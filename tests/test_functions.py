@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame, fuzzed, tuples
-from tillhouse.config import SALE_TIME_FORMATS, SUBSTRING_RULES, WORD_RULES, LabelRule
+from tillhouse.config import FOREIGN_DATE_FORMATS, SALE_TIME_FORMATS, SUBSTRING_RULES, WORD_RULES, LabelRule
 from tillhouse.functions import csv_fields, dates, json_fields, measures, numbers, text
 from tillhouse.operators.columns import standard_name
 
@@ -71,6 +71,22 @@ def test_timestamps_keep_clock_times_that_the_session_zone_skips(spark):
     assert_maps(spark, lambda value: dates.parse_timestamp(value, SALE_TIME_FORMATS), cases)
 
 
+def test_a_format_that_fits_only_the_start_does_not_block_a_later_one(spark):
+    formats = ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d/M/yyyy"]
+    cases = {
+        "2023-01-05 07:06:11": datetime(2023, 1, 5, 7, 6, 11),
+        "13/1/2023": datetime(2023, 1, 13),
+        "2/1/2023": datetime(2023, 2, 1),
+    }
+    assert_maps(spark, lambda value: dates.parse_timestamp(value, formats), cases)
+
+
+def test_further_date_formats_are_tried_only_where_the_usual_ones_fail(spark):
+    cases = dict.fromkeys(["1/13/2023", " 2023/01/13 ", "13.01.2023", "13/1/2023"], date(2023, 1, 13))
+    cases |= {"2/1/2023": date(2023, 2, 1), **dict.fromkeys(["2023/1/13", "31.02.2023", "13.01.2023 x", "", None])}
+    assert_maps(spark, lambda value: dates.parse_sale_date(value, FOREIGN_DATE_FORMATS), cases)
+
+
 @pytest.mark.parametrize(("week_start", "sunday"), [("monday", 6), ("sunday", 0)])
 def test_calendar_columns(spark, week_start, sunday):
     days = frame(spark, [(date(2023, 1, 1),), (None,)], day="date")
@@ -185,3 +201,8 @@ def test_a_json_line_must_be_exactly_one_object(spark):
     ]
     cases = {' {"a": "\\u00e9"} ': "é", '{"a": "x", "a": "y"}': "y", '{"A": "x"}': None} | dict.fromkeys(damaged)
     assert_maps(spark, lambda line: json_fields.json_text(json_fields.json_object(line, ["a"])["a"]), cases)
+
+
+def test_a_nested_field_survives_a_repeated_key_beside_it(spark):
+    cases = {'{"a":{"b":"x","k":1,"k":2}}': "x", '{"a":"x"}': None, '{"a":[{"b":"x"}]}': None, '{"a":{"b":5}}': None}
+    assert_maps(spark, lambda line: json_fields.json_text(json_fields.json_object(line, ["a.b"])["a"]["b"]), cases)

@@ -19,6 +19,7 @@ OTHER_LABEL = "other"
 FENCE_WIDTH = 1.5
 
 # Columns that a step looks for, most preferred first.
+KEY_COLUMNS = ("transaction_key", "transaction_id", "transaction_sk")
 MEASURE_COLUMNS = ("unit_price", "transaction_qty", "total_bill", "sales_amount", "total_amount")
 PRODUCT_TEXT_COLUMNS = ("product_type", "product_detail")
 ONE_HOT_COLUMNS = ("product_category", "product_type", "store_location")
@@ -40,6 +41,9 @@ NULL_WORDS = ("", "NA", "N/A", "NaN", "null", "NULL")
 # The forms in which tills write the moment of a sale, as Spark datetime patterns.
 SALE_TIME_FORMATS = ("M/d/yyyy[ H:mm[:ss]]", "yyyy-MM-dd[ H:mm[:ss]]['T'HH:mm[:ss]]")
 
+# The forms in which tills abroad write the day of a sale, for `Conventions.date_formats`.
+FOREIGN_DATE_FORMATS = ("yyyy/MM/dd", "dd.MM.yyyy", "d/M/yyyy")
+
 WeekStart = Literal["monday", "sunday"]
 
 
@@ -111,6 +115,8 @@ class Conventions:
             and a product falls back on the mean of the other keywords.
         refunds_have_unit_revenue: a negative quantity gets a revenue per unit instead of 0.
         keywords: the columns of the search-interest series.
+        date_formats: Spark datetime patterns to try, in turn, on sale dates that are neither
+            month/day/year nor ISO.
     """
 
     label_rules: tuple[LabelRule, ...]
@@ -120,6 +126,7 @@ class Conventions:
     missing_signal_is_zero: bool
     refunds_have_unit_revenue: bool
     keywords: tuple[str, ...] = KEYWORDS
+    date_formats: tuple[str, ...] = ()
 
     @property
     def labels(self) -> tuple[str, ...]:

@@ -66,10 +66,15 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     The JSON reader does the parsing, because it is the one built-in that takes a pattern, gives
     null on failure and leaves the session's time zone out of it.
     """
-    any_format = "".join(f"[{pattern}]" for pattern in formats)
     record = F.to_json(F.struct(F.nullif(F.trim(text), F.lit("")).alias("at")))
-    moment = F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": any_format})["at"]
-    return F.when(F.year(moment).between(1, 9999), moment)
+    moments = (F.from_json(record, "at timestamp_ntz", {"timestampNTZFormat": pattern})["at"] for pattern in formats)
+    return F.coalesce(*(F.when(F.year(moment).between(1, 9999), moment) for moment in moments))
+
+
+def parse_sale_date(text: Column, further_formats: Sequence[str] = ()) -> Column:
+    """The date by `parse_mixed_date`, and where that fails, by the first of some Spark datetime patterns that fits."""
+    usual = parse_mixed_date(text)
+    return F.coalesce(usual, parse_timestamp(text, further_formats).cast("date")) if further_formats else usual
 
 
 def clock_hour(text: Column) -> Column:
