@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, contents, frame, log_records, sale_records, sales_frame, tuples
-from tillhouse import InputError
-from tillhouse.plans import elt_wide, late_data
+from tillhouse import InputError, Lake
+from tillhouse.plans import elt_star, elt_wide, late_data, star_corrections, tables
 from tillhouse.queries import inputs, late_data_sql
 from tillhouse.sources.store import Release
 
@@ -73,26 +73,56 @@ def test_downloads_merge_alike_in_any_order(spark, lake, hostile_data):
     assert_matches_sql(current, late_data_sql.CURRENT_SIGNAL, hostile_data)
 
 
-def test_a_refresh_rewrites_only_the_touched_days_and_only_once(spark, lake, readings, monkeypatch):
-    elt_wide.build_fact(lake, sales_frame(spark, [{}, {"transaction_date": "1/6/2024"}]), readings)
-    late_data.build_refreshable_mart(lake)
-    untouched = lake.warehouse.current().paths(late_data.REFRESHABLE_MART.name, [20240106])
-    late = sales_frame(
-        spark, [{}, {"transaction_date": "2/1/2024"}, {"transaction_date": "1/6/2024", "product_type": "Soup"}]
-    )
-    stop_before_publishing(monkeypatch, lambda: late_data.refresh_mart(lake, late, "monday"))
+def test_a_merge_of_scattered_ids_writes_only_its_own_rows(spark, lake):
+    late_data.start_keyed_sales(lake, sales_frame(spark, [{"transaction_id": FAR_ID * n} for n in range(2000)]))
+    start = lake.warehouse.current().paths(late_data.KEYED_SALES)
+    scattered = [{"transaction_id": FAR_ID * n, "unit_price": 9.0} for n in range(0, 2000, 100)]
+    merged = late_data.merge_corrections(lake, delivery(spark, 1, scattered), "scattered")
+    *untouched, added = lake.warehouse.current().paths(late_data.KEYED_SALES)
+    assert (untouched, spark.read.parquet(added).count()) == (start, 20)
+    assert dict(tuples(merged.groupBy("change_kind").count())) == {"updated": 20, "unchanged": 1980}
+
+
+def test_a_refresh_writes_only_the_touched_days_once_and_equals_a_full_build(spark, lake, readings, monkeypatch):
+    def build(target, sales):
+        elt_wide.load_raw(target, sales, readings)
+        elt_wide.build_fact_and_dimensions(target)
+        elt_wide.build_marts(target)
+
+    early = sales_frame(spark, [{}, {"transaction_date": "1/6/2024"}])
+    new_day_and_label = {"transaction_date": "2/1/2024", "product_type": "Scone"}
+    late = delivery(spark, 5, [{}, new_day_and_label, {"transaction_date": "1/6/2024", "product_type": "Soup"}])
+    build(lake, early)
+    stop_before_publishing(monkeypatch, lambda: late_data.refresh_wide_warehouse(lake, late, "monday"))
     for _ in range(2):
-        mart = late_data.refresh_mart(lake, late, "monday")
+        mart = late_data.refresh_wide_warehouse(lake, late, "monday")
     figures = mart.orderBy("sale_date").select("n_transactions", "daily_revenue", "refreshed")
     assert tuples(figures) == [(1, 6.0, True), (1, 3.0, False), (1, 3.0, True)]
-    assert untouched and lake.warehouse.current().paths(late_data.REFRESHABLE_MART.name, [20240106]) == untouched
+    written = [record["tables_loaded"].get(tables.WIDE_CATEGORY_MART.name) for record in log_records(lake)[-2:]]
+    assert written == [2, None]
 
+    rebuilt = Lake.temporary(spark)
+    build(rebuilt, early.unionByName(late.drop("delivered_at")))
+    expected = contents(rebuilt.warehouse)
+    assert len(expected) == 8 and contents(lake.warehouse) == expected
 
-def test_a_mart_that_is_not_stored_by_day_is_not_refreshed(spark, lake, readings):
-    sales = sales_frame(spark, [{}])
-    elt_wide.build_fact(lake, sales, readings)
-    elt_wide.build_marts(lake)
-    before = contents(lake.warehouse)
-    with pytest.raises(InputError, match="not partitioned"):
-        late_data.refresh_mart(lake, sales, "monday")
-    assert contents(lake.warehouse) == before
+
+def test_corrections_insert_replace_and_delete_in_the_star_and_keep_its_ids(spark, lake, readings, monkeypatch):
+    elt_star.build_star(lake, sales_frame(spark, [{}, {}, {"product_type": "Chai"}, {}]), readings)
+    moved, withdrawn = {"transaction_date": "3/1/2024"}, {"transaction_date": None}
+    late = delivery(spark, 1, [{}, moved, withdrawn, {"transaction_id": 9, "product_type": "Scone"}])
+    stop_before_publishing(monkeypatch, lambda: star_corrections.apply_corrections(lake, late, "monday"))
+    assert lake.warehouse.read("dim_date").count() == 1
+    for _ in range(2):
+        star_corrections.apply_corrections(lake, late, "monday")
+
+    fact = star_corrections.corrected_fact(lake, "monday")
+    assert sorted(tuples(fact.select("transaction_key", "date_key", "product_category_id", "change_kind"))) == [
+        ("1", 20240105, 1, "unchanged"),
+        ("2", 20240301, 1, "updated"),
+        ("4", 20240105, 1, "unchanged"),
+        ("9", 20240105, 3, "inserted"),
+    ]
+    assert sorted(tuples(lake.warehouse.read("dim_product_category"))) == [(1, "coffee"), (2, "tea"), (3, "bakery")]
+    logged = [(r["status"], r["rows_inserted"], r["rows_updated"], r["rows_deleted"]) for r in log_records(lake)[1:]]
+    assert logged == [("failed", 1, 1, 1), ("success", 1, 1, 1), ("success", 0, 0, 0)]

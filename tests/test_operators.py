@@ -1,10 +1,10 @@
 """Cleaning, quantile, join and graph operators."""
 
 import itertools
-import json
 import math
 import random
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, spark_settings, tuples
 from tillhouse import InputError
+from tillhouse.kernels import graphs
 from tillhouse.operators import cleaning, columns, components, encoding, joins, quantiles
-from tillhouse.operators.dedup import sale_content_key
+from tillhouse.operators.dedup import key_source, sale_content_key, with_transaction_key
+from tillhouse.specs import TableSpec
 
 PROBABILITIES = [0, 0.25, 0.5, 0.99, 1]
 _chance = np.random.default_rng(3)
@@ -96,10 +98,12 @@ def test_one_hot_columns_keep_values_that_differ_in_case_apart(spark):
     assert tuples(encoded) == [("a.b", False, True, False), ("A.B", True, False, False), (None, False, False, True)]
 
 
-def test_one_hot_loses_no_value_when_there_are_too_many_for_columns(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_FLAG_COLUMNS", 2)
-    encoded = encoding.one_hot_columns(frame(spark, [("a",), ("b",), ("c",)], v="string"), "v").orderBy("v")
-    assert [json.loads(flags) for (flags,) in tuples(encoded.select("flags"))] == np.eye(3, dtype=bool).tolist()
+def test_every_value_gets_a_flag_column_that_the_store_reads_back(spark, lake):
+    values = [*(f"{number:04d}" for number in range(1500)), "Promo ${x}", "a`b,\"c\""]
+    encoded = encoding.one_hot_columns(frame(spark, [(value,) for value in values], v="string").coalesce(1), "v")
+    stored = lake.curated.replace(TableSpec.like("flags", encoded, file_format="csv"), encoded)
+    assert stored.dtypes[1:] == [(f"v_{value}", "boolean") for value in values]
+    assert (np.array(stored.toArrow().sort_by("v").drop("v")) == np.eye(len(values))).all()
 
 
 def test_colliding_and_absent_columns_are_named_in_the_error(spark):
@@ -138,6 +142,17 @@ def test_content_key_falls_back_on_the_first_three_columns(spark):
     assert first == second != third
 
 
+def test_a_key_comes_from_the_id_then_the_surrogate_and_then_the_content(spark):
+    sent = [(1, 7, "a", 0.0), (2, 8, "b", -0.0), (3, 9, "c", math.nan), (4, 10, "d", None)]
+    rows = frame(spark, sent, row_seq="int", transaction_id="int", transaction_sk="string", amount="double")
+    keys = {}
+    for _ in range(3):
+        keys[key_source(rows)] = [key for (key,) in tuples(with_transaction_key(rows).select("transaction_key"))]
+        rows = rows.drop(key_source(rows))
+    assert (keys["transaction_id"], keys["transaction_sk"]) == (["7", "8", "9", "10"], list("abcd"))
+    assert keys["content"][0] == keys["content"][1] != keys["content"][2] == keys["content"][3]
+
+
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how):
@@ -159,3 +174,15 @@ def test_components_of_long_shuffled_chains_that_cross_tasks(spark):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(components.connected_components(frame(spark, edges * 2, a="bigint", b="bigint")))
     assert_same_rows(found, [(node, min(group)) for group in [*chains, spokes] for node in group if node != min(group)])
+
+
+@pytest.mark.parametrize(("n_groups", "adaptive"), [(1, "false"), (3000, "true")])
+def test_nodes_with_two_roots_settle_in_one_sweep_however_their_edges_are_cut(spark, monkeypatch, n_groups, adaptive):
+    monkeypatch.setattr(graphs, "MAX_EDGES_AT_ONCE", 1)
+    edges = [(3 * group + 2, 3 * group + end) for group in range(n_groups) for end in (0, 1)]
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    with spark_settings(spark, settings):
+        steps = list(itertools.islice(components.sweeps(frame(spark, edges, a="bigint", b="bigint")), 4))
+    assert len(steps) == 2
+    assert_same_rows(tuples(steps[-1]), [(node, node - node % 3) for node in range(3 * n_groups) if node % 3])
+    assert not any(Path.from_uri(file).exists() for file in steps[0].inputFiles())

@@ -1,6 +1,7 @@
 """Quality rules, key constraints and dimension lookups."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -72,6 +73,19 @@ def test_the_tail_rule_passes_at_a_zero_median_and_fails_without_rows(spark, rev
     assert tuples(checked.rows) == tuples(rows)
 
 
+def test_a_repeat_is_found_and_removed_where_none_was_expected(spark):
+    rows = staged(spark, [{}, {"transaction_key": "k0"}])
+    checked = quality.check_and_repair(rows, quality.SALES_RULES, expect_unique=True)
+    assert [checked.report()[0][field] for field in ("rule", "ok", "n_bad")] == ["uniqueness_check", False, 1]
+    assert checked.rows.count() == 1
+
+
+def test_the_second_pass_measures_the_distribution_again(spark, monkeypatch):
+    monkeypatch.setattr(quality, "exact_quantiles", Mock(wraps=quality.exact_quantiles))
+    quality.check_and_repair(staged(spark, [{}]), quality.SALES_RULES, passes=2)
+    assert quality.exact_quantiles.call_count == 2
+
+
 def test_uniqueness_must_be_checked_first(spark):
     with pytest.raises(ValueError, match="first"):
         quality.check_and_repair(staged(spark, []), quality.SALES_RULES[::-1])

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, frame, fuzzed, log_records, spark_settings, tuples
 from tillhouse import InputError, Lake
 from tillhouse.analytics.run_history import stage_summary
-from tillhouse.scratch import materialize, shared_folder
-from tillhouse.sources.csv_files import scan_csv, scan_lines
+from tillhouse.scratch import materialize, shared_folder, write_copy
+from tillhouse.sources import store
+from tillhouse.sources.csv_files import scan_csv, scan_folder_lines, scan_lines
 from tillhouse.sources.inputs import Sources
-from tillhouse.specs import TableSpec
+from tillhouse.specs import MergeRule, TableSpec
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, partition_by="id div 10")
 
@@ -59,6 +60,27 @@ def test_scan_csv_refuses_files_whose_headers_differ(spark, tmp_path):
         scan_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_scan_csv_never_cuts_or_pads_a_record(spark, tmp_path, multiline):
+    # A damaged export, made up for the test.
+    (tmp_path / "a.csv").write_text('id,place,price\n1,"Quay, North",3\n2,Quay, North,3\n3,Quay\n4,,\n5,Quay,3,\n')
+    with pytest.raises(InputError, match=r"3 records have .* record 2 of .*a\.csv"):
+        scan_csv(spark, str(tmp_path), multiline=multiline)
+    set_aside = []
+    assert ids(scan_csv(spark, str(tmp_path), multiline=multiline, quarantine=set_aside.append).select("id")) == [1, 4]
+    damaged = {2: "2,Quay, North,3", 3: "3,Quay", 5: "5,Quay,3,"}
+    assert sorted(tuples(set_aside[0].drop("file_name"))) == [(*line, "wrong_field_count") for line in damaged.items()]
+
+
+def test_the_files_of_a_folder_go_by_their_paths_within_it(spark, tmp_path):
+    folder = tmp_path / "my exports"
+    (folder / "north").mkdir(parents=True)
+    for name in ("a+b é%20.csv", "north/c.csv"):
+        (folder / name).write_text("x\n")
+    lines = tuples(scan_folder_lines(spark, f"{folder}/"))
+    assert sorted(lines) == [(1, "a+b é%20.csv", 1, "x"), (2, "north/c.csv", 1, "x")]
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     sizes = {"a.txt": 3000, "b.txt": 5, "c.txt": 900}
     for name, size in sizes.items():
@@ -110,6 +132,33 @@ def test_refilling_partitions_leaves_the_others_alone_and_keeps_the_schema(spark
     assert ids(lake.warehouse.read("numbers")) == []
 
 
+def test_merges_and_deletions_hold_through_folding_and_compaction(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "WRITES_PER_FOLD", 3)
+    rule = MergeRule(["id"], deleted_if="value < 0")
+    spec = TableSpec("values", {"id": "bigint", "value": "bigint"}, partition_by="abs(value) % 2", merge_rule=rule)
+    expected = dict.fromkeys(range(100), 0)
+    lake.warehouse.replace(spec, frame(spark, expected.items(), **spec.columns))
+    first_write = lake.warehouse.current().paths(spec.name)
+    for changes in ({1: 1, 2: -1, None: 5}, {1: 2, 200: 7}, {3: -1, None: 6}, {3: 9, 200: -1}):
+        with lake.warehouse.release() as release:
+            release.append(spec.name, frame(spark, changes.items(), **spec.columns))
+        expected = {key: value for key, value in (expected | changes).items() if value >= 0}
+        assert_same_rows(tuples(lake.warehouse.read(spec.name)), expected.items())
+    assert set(first_write) < set(lake.warehouse.current().paths(spec.name))
+
+    lake.warehouse.compact()
+    assert_same_rows(tuples(spark.read.parquet(*lake.warehouse.current().paths(spec.name))), expected.items())
+
+
+def test_the_latest_release_is_found_without_listing_them(lake, monkeypatch):
+    monkeypatch.delattr(type(lake.checkpoints), "names")
+    for number in range(20):
+        with lake.warehouse.release() as release:
+            release.create_if_absent(NUMBERS)
+            assert release.claim("numbers", "stream", number)
+        assert not lake.warehouse.current().claim("numbers", "stream", number)
+
+
 def test_a_batch_is_claimed_once_and_a_sender_cannot_start_over(lake):
     with lake.warehouse.release() as release:
         release.create(NUMBERS)
@@ -139,6 +188,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(path.startswith(configured) for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_discarding_a_copy_removes_it_and_no_other(spark):
+    copies = [write_copy(spark.range(3), "test") for _ in range(2)]
+    copies[0].discard()
+    assert [Path.from_uri(copy.rows.inputFiles()[0]).exists() for copy in copies] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

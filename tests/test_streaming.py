@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, log_records
 from tillhouse.queries import inputs, streams_sql
-from tillhouse.sources.store import Release
+from tillhouse.sources.store import WRITES_PER_FOLD, Release
 from tillhouse.streaming import jobs
 from tillhouse.streaming.inbox import replay_sales, sales_stream
 
@@ -64,6 +64,18 @@ def test_restarts_lose_and_double_nothing(spark, lake, hostile_data, tmp_path, t
         assert sorted(record["rows"] for record in log_records(lake)) == [400, 500, 600]
 
 
+def test_fifty_batches_leave_few_folders_and_rewrite_each_row_few_times(spark, lake, hostile_data, tmp_path):
+    sales, inbox = pq.read_table(inputs.table_path(hostile_data, "raw_sales")), tmp_path / "inbox"
+    pq.write_to_dataset(sales, inbox, max_rows_per_file=len(sales) // 50, row_group_size=len(sales) // 50)
+    query = jobs.maintain_unique_sales(lake, sales_stream(spark, str(inbox), files_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 49
+    assert_matches_sql(lake.warehouse.read(jobs.UNIQUE_SALES), streams_sql.UNIQUE_SALES, hostile_data)
+    current = lake.warehouse.current().paths(jobs.UNIQUE_SALES)
+    assert len(current) <= WRITES_PER_FOLD + 2
+    assert sum(pq.read_table(path).num_rows for path in current + lake.warehouse.unused_paths()) < 4 * len(sales)
+
+
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, hostile_data, tmp_path):
     stream = replay_sales(spark, inputs.table_path(hostile_data, "raw_sales"), n_batches=3)
     query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=str(tmp_path))

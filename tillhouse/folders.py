@@ -26,12 +26,16 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._file_system.globStatus(self._entry(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._file_system.exists(self._entry(name))
+
+    @property
+    def uri(self) -> str:
+        """The full name of the folder, as Spark reports it for the files that it reads."""
+        return self._file_system.makeQualified(self._entry()).toUri().toString()
 
     def size_bytes(self) -> int:
         """The size of all files below the folder."""
@@ -73,9 +77,6 @@ class Folder:
     def _entry(self, name: str = ".") -> JavaObject:
         return self._path_class(self.path, name)
 
-    def _matches(self, pattern: str) -> list[JavaObject]:
-        return self._file_system.globStatus(self._entry(pattern)) or []
-
     @cached_property
     def _path_class(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

@@ -1,7 +1,8 @@
 """Filling gaps, dropping merchandise, clamping outliers and scaling.
 
 Operators that depend on a statistic compute it when they are called and apply it as a constant, so
-the rows are never shuffled and a chain of such steps does not multiply the plan.
+the rows are never shuffled and a chain of such steps does not multiply the plan. A column that a
+row's own file lacks is no gap, and stays null.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -13,6 +14,7 @@ from tillhouse.config import FENCE_WIDTH, UNKNOWN_TEXT
 from tillhouse.functions.logic import any_of
 from tillhouse.functions.numbers import clamp, finite
 from tillhouse.functions.text import is_listed
+from tillhouse.operators.columns import has_column
 from tillhouse.operators.quantiles import Distribution, exact_quantiles, fences
 
 
@@ -20,7 +22,7 @@ def impute_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null, NaN and infinite values with the column's exact median; without values it stays null."""
     return rows.withColumns(
         {
-            name: F.coalesce(finite(F.col(name).cast("double")), F.lit(found.quantiles[0.5]))
+            name: F.coalesce(finite(F.col(name).cast("double")), F.when(has_column(rows, name), found.quantiles[0.5]))
             for name, found in _distributions(rows, columns, [0.5]).items()
         }
     )
@@ -29,7 +31,7 @@ def impute_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def impute_text(rows: DataFrame, value: str = UNKNOWN_TEXT, exclude: Collection[str] = ()) -> DataFrame:
     """Fill nulls in text columns with a constant. Empty text stays."""
     columns = [name for name, data_type in rows.dtypes if data_type == "string" and name not in exclude]
-    return rows.fillna(value, columns)
+    return rows.withColumns({name: F.coalesce(name, F.when(has_column(rows, name), value)) for name in columns})
 
 
 def exclude_values(rows: DataFrame, denied: Mapping[str, Sequence[str]]) -> DataFrame:

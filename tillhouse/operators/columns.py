@@ -9,12 +9,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from tillhouse.config import MEASURE_COLUMNS, SIGNAL_DATE_COLUMNS
 from tillhouse.errors import InputError
 from tillhouse.functions.dates import iso_day
-from tillhouse.specs import ddl, quoted
+from tillhouse.specs import quoted, schema
 
 
 def standard_name(name: str) -> str:
@@ -42,6 +42,16 @@ def first_present(rows: DataFrame, candidates: Iterable[str]) -> str | None:
     return next((name for name in candidates if name in rows.columns), None)
 
 
+def presence_flag(name: str) -> str:
+    """Where rows come from files with differing columns: the column that says whose file has `name`."""
+    return f"_has_{name}"
+
+
+def has_column(rows: DataFrame, name: str) -> Column:
+    """Whether a row's source has a column: its `presence_flag`, or without one, whether the rows have it at all."""
+    return F.col(presence_flag(name)) if presence_flag(name) in rows.columns else F.lit(name in rows.columns)
+
+
 def resolve_date_column(series: DataFrame, candidates: Sequence[str] = SIGNAL_DATE_COLUMNS) -> DataFrame:
     """Make `trend_date` a date, from that column, else the first candidate, else the first column."""
     source = first_present(series, ["trend_date", *candidates]) or series.columns[0]
@@ -74,7 +84,10 @@ def conform(rows: DataFrame, columns: Mapping[str, str], renames: Mapping[str, s
     """Rename, then select and cast to the columns of a target table."""
     renamed = rows.withColumnsRenamed(dict(renames)) if renames else rows
     require_columns(renamed, columns, "the data to store")
-    return renamed.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()))
+    types = dict(renamed.dtypes)
+    return renamed.select(
+        [quoted(name) if types[name] == kind else F.col(quoted(name)).cast(kind) for name, kind in columns.items()]
+    )
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -104,5 +117,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def summary_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], columns: Mapping[str, str]) -> DataFrame:
     """A job's few summary records as a frame, without the Python workers that `createDataFrame` starts."""
-    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{ddl(columns)}>>")
+    parsed = F.from_json(F.lit(json.dumps(list(records))), ArrayType(schema(columns)))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

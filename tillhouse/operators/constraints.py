@@ -54,12 +54,7 @@ def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame], *, count
 
 def enforce_constraints(specs: Sequence[TableSpec], read: Callable[[str], DataFrame]) -> None:
     """Raise a `ConstraintError` that lists every broken rule of the tables, which `read` gives by name."""
-
-    @cache
-    def table(name: str) -> DataFrame:
-        rows = read(name)
-        # What one task wrote, one task can check, and then nothing needs a shuffle.
-        return rows.coalesce(1) if len(rows.inputFiles()) == 1 else rows
+    table = cache(read)
 
     def broken_rules(spec: TableSpec) -> list[str]:
         counts = [check.unpivot([], None, "rule", "n_rows") for check in _rule_checks(spec, table)]

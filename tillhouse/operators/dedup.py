@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.config import CONTENT_COLUMNS
+from tillhouse.config import CONTENT_COLUMNS, KEY_COLUMNS
+from tillhouse.functions.numbers import finite
 from tillhouse.functions.text import content_key
+from tillhouse.operators.columns import first_present
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import KEY, ROW_ORDER
 
@@ -27,6 +29,26 @@ def standardize_key(sales: DataFrame, key: str = "transaction_id") -> DataFrame:
     return sales.withColumnRenamed(key, KEY).withColumn(KEY, F.col(KEY).cast("string"))
 
 
+def key_source(sales: DataFrame) -> str:
+    """The column that identifies these sales, or 'content' if they have none."""
+    return first_present(sales, KEY_COLUMNS) or "content"
+
+
+def with_transaction_key(sales: DataFrame) -> DataFrame:
+    """Give sales a `transaction_key` from their `key_source`.
+
+    A content key depends on all columns but the position. Its prefix sets it apart from keys that were sent.
+    """
+    if column := first_present(sales, KEY_COLUMNS):
+        return standardize_key(sales, column)
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = [
+        finite(F.col(name)) + 0.0 if data_type == "double" else F.col(name)
+        for name, data_type in sorted(sales.drop(ROW_ORDER).dtypes)
+    ]
+    return sales.withColumn(KEY, F.concat(F.lit("content:"), content_key(values)))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (ROW_ORDER,)) -> DataFrame:
     """The first row of each key; null is a key like any other.
 

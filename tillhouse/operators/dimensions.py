@@ -1,28 +1,29 @@
 """Building the dimensions of a star, and swapping a fact's values for their ids.
 
 Every dimension here has at most one row per calendar day or per label, however many sales there
-are. That bound is why ids may be numbered in one task and dimensions may be broadcast.
+are. That is why ids may be numbered in one task. A dimension is measured before it is broadcast.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.config import ETL, OTHER_LABEL, Conventions, WeekStart
 from tillhouse.functions.dates import calendar_columns, date_from_key
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import LookupKind, Measured, measured
 from tillhouse.operators.screening import candidate_sales, tally_sales
 from tillhouse.operators.signals import join_by_day
 from tillhouse.schemas import CALENDAR, LABEL, ROW_ORDER
-from tillhouse.scratch import materialize, materialize_with_totals
+from tillhouse.scratch import materialize
 
 DEFAULT_TREND_ID = 1
 
 
 def sale_days(sales: DataFrame, conventions: Conventions) -> DataFrame:
     """The distinct days and labels of the raw sales that are not merchandise, stored for both of their dimensions."""
-    days = candidate_sales(tally_sales(sales), conventions).select("sale_date", LABEL).distinct()
+    days = candidate_sales(tally_sales(sales, conventions), conventions).select("sale_date", LABEL).distinct()
     return materialize(days, "sale-days").coalesce(1)
 
 
@@ -54,14 +55,16 @@ def signal_value_dimension(sales: DataFrame, signal_columns: Sequence[str]) -> D
     return with_dense_ids(combinations, "trend_id", ROW_ORDER).drop(ROW_ORDER)
 
 
-def with_category_id(sales: DataFrame, categories: DataFrame, how: str = "left") -> DataFrame:
+def with_category_id(sales: DataFrame, categories: Measured, how: LookupKind = "left") -> DataFrame:
     """Add the `product_category_id` of each sale's label."""
-    return sales.join(F.broadcast(categories), LABEL, how)
+    return categories.lookup(sales, [LABEL], how)
 
 
-def with_signal_id_by_value(sales: DataFrame, signals: DataFrame) -> DataFrame:
+def with_signal_id_by_value(sales: DataFrame, signals: Measured) -> DataFrame:
     """Add the `trend_id` of the row of a `signal_value_dimension` with the same values, null matching null."""
-    return join_null_safe(sales, F.broadcast(signals), signals.drop("trend_id").columns, "left")
+    values = F.struct(*signals.rows.drop("trend_id").columns).alias("_signal_values")
+    by_values = replace(signals, rows=signals.rows.select(values, "trend_id"))
+    return by_values.lookup(sales.select("*", values), ["_signal_values"], "left").drop("_signal_values")
 
 
 def with_signal_id_by_date(sales: DataFrame, signals: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def resolve_foreign_keys(staged: DataFrame, signals: DataFrame, labels: Sequence
     labelled = staged.withColumns({LABEL: F.col("product_category"), "sale_date": date_from_key(F.col("date_key"))})
     recognised = labelled.where(F.isnull(LABEL) | F.col(LABEL).isin(*labels, OTHER_LABEL))
     category_id = F.col("product_category_id")
-    categories, totals = materialize_with_totals(
+    categories = measured(
         category_dimension(recognised),
         "categories",
         default_id=F.coalesce(F.min(F.when(F.col(LABEL) == OTHER_LABEL, category_id)), F.min(category_id)),
@@ -86,7 +89,7 @@ def resolve_foreign_keys(staged: DataFrame, signals: DataFrame, labels: Sequence
     return with_signal_id_by_date(with_category_id(labelled, categories), signals).select(
         ROW_ORDER,
         "sale_date",
-        F.coalesce(category_id, F.lit(totals["default_id"])).alias("product_category_id"),
+        F.coalesce(category_id, F.lit(categories.totals["default_id"])).alias("product_category_id"),
         F.isnull(category_id).alias("category_defaulted"),
         F.coalesce("trend_id", F.lit(DEFAULT_TREND_ID)).alias("trend_id"),
         F.isnull("trend_id").alias("trend_defaulted"),

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.config import UNKNOWN_TEXT
 from tillhouse.operators.joins import lookup
 
-# A table with more columns than this is of no use to its readers; further flags go into an array.
-MAX_FLAG_COLUMNS = 1000
-
 
 def one_hot_array(rows: DataFrame, column: str, values_from: DataFrame | None = None) -> DataFrame:
     """Add `flags`, with one entry per distinct value, and the `flag_name` and `flag_index` of the true one.
@@ -34,13 +31,11 @@ def one_hot_columns(rows: DataFrame, column: str, values_from: DataFrame | None
     """Add a true/false column `<column>_<value>` per distinct value, in a form that CSV can hold.
 
     Column names ignore case, so a value that differs from an earlier one only in case gets a '~'
-    appended. With too many values for columns, the flags come as `one_hot_array`, in JSON.
+    appended. The values are collected, since they become the schema; where there are many thousands,
+    `one_hot_array` is the better form.
     """
     counted = _value_counts(rows if values_from is None else values_from, column)
-    values = [row["_value"] for row in counted.orderBy("_value").take(MAX_FLAG_COLUMNS + 1)]
-    if len(values) > MAX_FLAG_COLUMNS:
-        return one_hot_array(rows, column, values_from).withColumn("flags", F.to_json("flags"))
-
+    values = sorted(row["_value"] for row in counted.select("_value").collect())
     taken = {name.lower() for name in rows.columns}
     own_value, flags = _value(column), {}
     for value in values:

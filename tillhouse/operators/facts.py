@@ -8,6 +8,7 @@ from tillhouse.functions.dates import calendar_columns
 from tillhouse.functions.measures import line_revenue, revenue_per_unit
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import require_columns
+from tillhouse.operators.joins import Measured
 from tillhouse.operators.screening import accepted_sales, dated_sales, tally_sales
 from tillhouse.operators.signals import with_signal
 from tillhouse.schemas import KEY, SUMMARIZED_ROWS
@@ -32,7 +33,7 @@ def priced_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     return with_fact_columns(accepted_sales(sales, conventions), conventions)
 
 
-def wide_sales(sales: DataFrame, daily: DataFrame, conventions: Conventions = ELT) -> DataFrame:
+def wide_sales(sales: DataFrame, daily: DataFrame | Measured, conventions: Conventions = ELT) -> DataFrame:
     """`priced_sales` with each day's search interest: every column of the wide fact."""
     return with_signal(priced_sales(sales, conventions), daily, conventions)
 
@@ -40,7 +41,7 @@ def wide_sales(sales: DataFrame, daily: DataFrame, conventions: Conventions = EL
 def summarized_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """The totals of `priced_sales` in a few rows per day and label, without making a row for each sale."""
     totals = {name: F.sum(measure) for name, measure in _revenue_measures(sales, conventions).items()}
-    accepted = accepted_sales(tally_sales(sales, **totals), conventions)
+    accepted = accepted_sales(tally_sales(sales, conventions, **totals), conventions)
     return accepted.withColumns(calendar_columns(F.col("sale_date"), conventions.week_start))
 
 

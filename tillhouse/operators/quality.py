@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from tillhouse.operators.dedup import first_per_key_with_totals
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.schemas import KEY, ROW_ORDER
 from tillhouse.scratch import materialize
+from tillhouse.session import concurrently
 
 REPORT_COLUMNS = {
     "pass_no": "int",
@@ -198,27 +200,33 @@ class Checked:
         ]
 
 
-def check_and_repair(rows: DataFrame, rules: Sequence[Rule], passes: int = 1, *, deduplicated: bool = False) -> Checked:
+def check_and_repair(
+    rows: DataFrame, rules: Sequence[Rule], passes: int = 1, *, expect_unique: bool = False
+) -> Checked:
     """Apply rules in order, `passes` times over. A `UniqueKey` rule must come first.
 
     Args:
-        deduplicated: the caller has just reduced the rows to one per key, so that the uniqueness rule
-            need not shuffle them again.
+        expect_unique: count the keys on their own column while the other rules run. Whole rows are
+            shuffled, and the rules run again, only if that finds a repeat.
     """
     if any(isinstance(rule, UniqueKey) for rule in rules[1:]):
         raise ValueError("a UniqueKey rule must be the first rule")
-    if isinstance(rules[0], UniqueKey) and not deduplicated:
-        weighed = first_per_key_with_totals(rows, [rules[0].key], rules[0].order, **{_WEIGHT: F.count("*")})
-        ledger = materialize(weighed, "weighed")
-    else:
-        ledger = rows.withColumn(_WEIGHT, F.lit(1))
-
-    findings = []
+    one_by_one = partial(_apply, rows.withColumn(_WEIGHT, F.lit(1)), rules, passes)
+    if not isinstance(rules[0], UniqueKey):
+        return one_by_one()
+    if expect_unique:
+        repeated = rows.groupBy(rules[0].key).count().where(F.col("count") > 1)
+        n_repeated, checked = concurrently(rows.sparkSession, [repeated.count, one_by_one])
+        if not n_repeated:
+            return checked
+    weighed = first_per_key_with_totals(rows, [rules[0].key], rules[0].order, **{_WEIGHT: F.count("*")})
+    return _apply(materialize(weighed, "weighed"), rules, passes)
+
+
+def _apply(weighed: DataFrame, rules: Sequence[Rule], passes: int) -> Checked:
+    ledger, findings = weighed, []
     for pass_no, (rule_no, rule) in itertools.product(range(1, passes + 1), enumerate(rules, start=1)):
-        step = len(findings)
-        # Row repairs change nothing the second time, so a closing table rule that held meets the same values again.
-        unchanged = pass_no > 1 and rule_no == len(rules) and findings[step - len(rules)].finding.holds
-        finding = findings[step - len(rules)].finding if unchanged else rule.examine(ledger)
+        step, finding = len(findings), rule.examine(ledger)
         ledger = ledger.withColumns({f"_met_{step}": F.col(_WEIGHT), f"_bad_{step}": finding.n_bad, **finding.repairs})
         findings.append(_Step(pass_no, rule_no, finding))
-    return Checked(ledger.where(F.col(_WEIGHT) > 0).select(*rows.columns), ledger, findings)
+    return Checked(ledger.where(F.col(_WEIGHT) > 0).select(*weighed.drop(_WEIGHT).columns), ledger, findings)

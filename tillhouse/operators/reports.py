@@ -93,11 +93,11 @@ def daily_category_report(mart: DataFrame) -> DataFrame:
     return mart.select(*keys, *figures, "is_weekend", "year", "month", "day_of_week").orderBy(*keys)
 
 
-def as_measure_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
+def as_measure_rows(reports: Mapping[str, DataFrame], keys_of: Mapping[str, Sequence[str]] = REPORT_KEYS) -> DataFrame:
     """Several reports in one table of `report`, `row_key`, `measure` and `value`, for comparing runs."""
 
     def melted(name: str, report: DataFrame) -> DataFrame:
-        keys = REPORT_KEYS[name]
+        keys = keys_of[name]
         row_key = F.concat_ws("|", *(F.col(key).cast("string") for key in keys))
         values = {column: {"value": F.col(column).cast("double")} for column in report.columns if column not in keys}
         return report.select(F.lit(name).alias("report"), row_key.alias("row_key"), stack("measure", values))

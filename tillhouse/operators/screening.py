@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import ELT, OTHER_LABEL, PRODUCT_TEXT_COLUMNS, Conventions, LabelRule
-from tillhouse.functions.dates import date_stem, parse_mixed_date
-from tillhouse.functions.logic import first_match
+from tillhouse.functions.dates import date_stem, parse_sale_date
+from tillhouse.functions.logic import any_of, first_match
 from tillhouse.functions.measures import line_revenue
 from tillhouse.functions.text import classify, is_listed
 from tillhouse.operators.cleaning import exclude_values
-from tillhouse.operators.columns import first_present, require_columns, with_costly_columns
+from tillhouse.operators.columns import first_present, has_column, require_columns, with_costly_columns
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.schemas import LABEL, ROW_ORDER, SUMMARIZED_ROWS
 
 
-def tally_sales(sales: DataFrame, **totals: Column) -> DataFrame:
+def tally_sales(sales: DataFrame, conventions: Conventions = ELT, **totals: Column) -> DataFrame:
     """One row per distinct date, menu section and product text, with its number of sales and other totals.
 
     The operators of this module take the result in place of the sales, and then read each text once
@@ -25,7 +25,8 @@ def tally_sales(sales: DataFrame, **totals: Column) -> DataFrame:
     way to any result that needs no single sale.
     """
     require_columns(sales, ["transaction_date"], "the sales source")
-    stem = date_stem(F.col("transaction_date").cast("string")).alias("transaction_date")
+    date_text = F.col("transaction_date").cast("string")
+    stem = (date_text if conventions.date_formats else date_stem(date_text)).alias("transaction_date")
     texts = [name for name in ("product_category", first_present(sales, PRODUCT_TEXT_COLUMNS)) if name in sales.columns]
     tallies = sales.groupBy(stem, *texts).agg(
         F.count("*").alias(SUMMARIZED_ROWS), *(total.alias(name) for name, total in totals.items())
@@ -34,34 +35,43 @@ def tally_sales(sales: DataFrame, **totals: Column) -> DataFrame:
     return tallies.select(F.inline(F.array(F.struct("*"))))
 
 
-def with_sale_date(sales: DataFrame) -> DataFrame:
+def with_sale_date(sales: DataFrame, further_formats: Sequence[str] = ()) -> DataFrame:
     """Add `sale_date`, which is null where `transaction_date` cannot be read."""
     require_columns(sales, ["transaction_date"], "the sales source")
-    return with_costly_columns(sales, {"sale_date": parse_mixed_date(F.col("transaction_date").cast("string"))})
+    day = parse_sale_date(F.col("transaction_date").cast("string"), further_formats)
+    return with_costly_columns(sales, {"sale_date": day})
 
 
-def dated_sales(sales: DataFrame) -> DataFrame:
+def dated_sales(sales: DataFrame, further_formats: Sequence[str] = ()) -> DataFrame:
     """The sales whose date can be read, with `sale_date`."""
-    return with_sale_date(sales).where(F.isnotnull("sale_date"))
+    return with_sale_date(sales, further_formats).where(F.isnotnull("sale_date"))
 
 
 def with_label(sales: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
-    """Add the label of the product type, or of the product name if there is no such column.
+    """Add the label of the product type, or of the product name if the sale's source has no such column.
 
-    With neither column, every sale is labelled 'other'. The label is null where no rule matches.
+    With neither column, a sale is labelled 'other'. The label is null where no rule matches.
     """
-    source = first_present(sales, PRODUCT_TEXT_COLUMNS)
-    return with_costly_columns(sales, {LABEL: classify(F.col(source), rules) if source else F.lit(OTHER_LABEL)})
+    sources = {name: has_column(sales, name) for name in PRODUCT_TEXT_COLUMNS if name in sales.columns}
+    text = first_match((F.col(name), present) for name, present in sources.items()).cast("string")
+    label = F.when(any_of(sources.values()), classify(F.col("_product_text"), rules)).otherwise(OTHER_LABEL)
+    return with_costly_columns(sales.withColumn("_product_text", text), {LABEL: label}).drop("_product_text")
+
+
+def with_date_and_label(sales: DataFrame, conventions: Conventions) -> DataFrame:
+    """Add `sale_date` and the label; either may be null."""
+    return with_label(with_sale_date(sales, conventions.date_formats), conventions.label_rules)
 
 
 def attach_label(rows: DataFrame, sales: DataFrame, key: str, rules: Sequence[LabelRule]) -> DataFrame:
     """Label rows that no longer carry their product text, from the first raw sale with the same key.
 
-    This shuffles the sales, so prefer `with_label` while the text is still there.
+    Only the sales with one of the rows' keys are labelled and shuffled.
     """
-    labels = first_per_key(with_label(sales, rules).select(key, ROW_ORDER, LABEL), [key]).drop(ROW_ORDER)
-    wanted = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(labels, key)
-    return lookup(rows, wanted, [key], weight="_rows", how="left").select(*rows.columns, LABEL)
+    wanted = measured(rows.groupBy(key).agg(F.count("*").alias("_rows")), "wanted-keys")
+    labelled = with_label(wanted.lookup(sales, [key]), rules).select(key, ROW_ORDER, LABEL, "_rows")
+    labels = first_per_key(labelled, [key]).drop(ROW_ORDER)
+    return lookup(rows, labels, [key], weight="_rows", how="left").select(*rows.columns, LABEL)
 
 
 def without_merchandise(sales: DataFrame, conventions: Conventions) -> DataFrame:
@@ -81,7 +91,8 @@ def merchandise_tests(sales: DataFrame, conventions: Conventions) -> dict[str, C
 
 def candidate_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """The dated sales that are not merchandise, with `sale_date` and a label that may be null."""
-    return with_label(dated_sales(without_merchandise(sales, conventions)), conventions.label_rules)
+    dated = dated_sales(without_merchandise(sales, conventions), conventions.date_formats)
+    return with_label(dated, conventions.label_rules)
 
 
 def accepted_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
@@ -89,8 +100,8 @@ def accepted_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFram
     return candidate_sales(sales, conventions).where(F.isnotnull(LABEL))
 
 
-def rejected_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
-    """All other rows, with the first `reason` that applies and the `lost_revenue`."""
+def screened_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
+    """All sales with their date and label, and the first `reason` against each; it is null for an accepted one."""
     reason = first_match(
         [
             ("undated", F.isnull("sale_date")),
@@ -98,9 +109,10 @@ def rejected_sales(sales: DataFrame, conventions: Conventions = ELT) -> DataFram
             ("unmapped", F.isnull(LABEL)),
         ]
     )
+    return with_date_and_label(sales, conventions).withColumn("reason", reason)
+
+
+def rejections(screened: DataFrame) -> DataFrame:
+    """The `screened_sales` that have a `reason`, with the evidence for it and the `lost_revenue`."""
     evidence = (ROW_ORDER, "transaction_id", "transaction_date", "product_category", "product_type")
-    return (
-        with_label(with_sale_date(sales), conventions.label_rules)
-        .select(*evidence, reason.alias("reason"), line_revenue().alias("lost_revenue"))
-        .where(F.isnotnull("reason"))
-    )
+    return screened.where(F.isnotnull("reason")).select(*evidence, "reason", line_revenue().alias("lost_revenue"))

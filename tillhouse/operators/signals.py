@@ -1,5 +1,7 @@
 """The search-interest series: one row per day, joined to sales."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillhouse.config import Conventions
 from tillhouse.functions.measures import or_zero, pick_by_label, row_max, row_mean
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import require_columns, resolve_date_column
+from tillhouse.operators.joins import Measured, measured
 from tillhouse.schemas import LABEL
 
 
@@ -27,16 +30,17 @@ def daily_signal(readings: DataFrame, conventions: Conventions) -> DataFrame:
     )
 
 
-def join_by_day(rows: DataFrame, daily: DataFrame, day: str = "sale_date") -> DataFrame:
+def join_by_day(rows: DataFrame, daily: DataFrame | Measured, day: str = "sale_date") -> DataFrame:
     """Add the columns of a table that has one row per `trend_date`; they are null on days it lacks.
 
-    The table holds a few numbers per calendar day, about 3 MB a century however many sales or
-    readings there are, so it is broadcast and a busy day cannot skew the join.
+    The table is stored and measured, unless it already is. A century takes about 3 MB, so it is
+    normally broadcast, and a busy day cannot skew the join.
     """
-    return rows.join(F.broadcast(daily.withColumnRenamed("trend_date", day)), day, "left")
+    stored = daily if isinstance(daily, Measured) else measured(daily, "days")
+    return replace(stored, rows=stored.rows.withColumnRenamed("trend_date", day)).lookup(rows, [day], "left")
 
 
-def with_signal(sales: DataFrame, daily: DataFrame, conventions: Conventions) -> DataFrame:
+def with_signal(sales: DataFrame, daily: DataFrame | Measured, conventions: Conventions) -> DataFrame:
     """Add the day's signals to labelled sales, and the one for their own label as `trend_for_product`."""
     own = pick_by_label(F.col(LABEL), conventions.keywords)
     if not conventions.missing_signal_is_zero:

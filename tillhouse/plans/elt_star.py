@@ -14,7 +14,7 @@ from tillhouse.operators.facts import priced_sales, with_fact_columns
 from tillhouse.operators.screening import accepted_sales
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.plans import tables
-from tillhouse.plans.star import Star, store_star
+from tillhouse.plans.star import Star, measured_dimensions, store_star
 from tillhouse.schemas import LABEL
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.store import Release
@@ -40,16 +40,18 @@ def model_star(
     sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT, *, deduplicate: bool = True
 ) -> Star:
     """The star's tables, not yet stored. Its dates include days on which only unlabelled goods were sold."""
-    signals = dimensions.signal_day_dimension(daily_signal(readings, conventions))
     days = dimensions.sale_days(sales, conventions)
-    categories = dimensions.category_dimension(days.where(F.isnotnull(LABEL)))
+    categories, signals = measured_dimensions(
+        dimensions.category_dimension(days.where(F.isnotnull(LABEL))),
+        dimensions.signal_day_dimension(daily_signal(readings, conventions)),
+    )
     rows = unique_sales(sales, conventions) if deduplicate else priced_sales(sales, conventions)
     return Star(
         fact=dimensions.with_category_id(with_signal(rows, signals, conventions), categories, "inner"),
         dimensions={
             "date_key": dimensions.date_dimension(days, conventions.week_start),
-            "product_category_id": categories,
-            "trend_id": signals,
+            "product_category_id": categories.rows,
+            "trend_id": signals.rows,
         },
     )
 

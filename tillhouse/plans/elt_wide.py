@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.config import ELT, Conventions
 from tillhouse.operators.dimensions import date_dimension
 from tillhouse.operators.facts import wide_sales
+from tillhouse.operators.joins import measured
 from tillhouse.operators.marts import daily_mart, elt_category_mart
 from tillhouse.operators.signals import daily_signal
 from tillhouse.plans import tables
@@ -72,7 +73,7 @@ def build_marts(lake: Lake) -> None:
 
 
 def _replace_fact(release: Release, sales: DataFrame, readings: DataFrame, conventions: Conventions) -> DataFrame:
-    release.replace(tables.wide_dim_signal(conventions), daily_signal(readings, conventions))
-    daily = release.read(tables.WIDE_DIM_SIGNAL_NAME)
-    release.replace(tables.wide_fact(conventions), wide_sales(sales, daily, conventions))
+    daily = measured(daily_signal(readings, conventions), "days")
+    fact = wide_sales(sales, daily, conventions)
+    release.replace_all([(tables.wide_dim_signal(conventions), daily.rows), (tables.wide_fact(conventions), fact)])
     return release.read(tables.WIDE_FACT_NAME)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.config import ETL, OTHER_LABEL, Conventions
 from tillhouse.operators import dimensions
 from tillhouse.operators.columns import default_columns, require_columns
+from tillhouse.operators.dedup import with_transaction_key
 from tillhouse.operators.marts import etl_category_mart
 from tillhouse.plans import tables
-from tillhouse.plans.star import Star, store_star
-from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL, ROW_ORDER
+from tillhouse.plans.star import Star, measured_dimensions, store_star
+from tillhouse.schemas import CALENDAR, FACT_MEASURES, LABEL, ROW_ORDER
 from tillhouse.scratch import materialize
 from tillhouse.sources.lake import Lake
 
@@ -48,21 +49,22 @@ def export_mart(lake: Lake) -> None:
 
 
 def _model_star(sales: DataFrame, days: DataFrame, conventions: Conventions) -> Star:
-    categories = dimensions.category_dimension(days)
-    signals = dimensions.signal_value_dimension(days, conventions.signal_columns)
+    categories, signals = measured_dimensions(
+        dimensions.category_dimension(days), dimensions.signal_value_dimension(days, conventions.signal_columns)
+    )
     return Star(
         fact=dimensions.with_signal_id_by_value(dimensions.with_category_id(sales, categories), signals),
         dimensions={
             "date_key": dimensions.date_dimension(days, conventions.week_start),
-            "product_category_id": categories,
-            "trend_id": signals,
+            "product_category_id": categories.rows,
+            "trend_id": signals.rows,
         },
     )
 
 
 def _with_defaults(enriched: DataFrame, conventions: Conventions) -> DataFrame:
-    """Let sales from a thinner source load too: absent measures are 0, and absent signals null."""
-    require_columns(enriched, [KEY, ROW_ORDER, "sale_date", "date_key", *CALENDAR], "the enriched sales")
+    """Let sales from a thinner source load too: absent measures are 0, absent signals null, and a key is found."""
+    require_columns(enriched, [ROW_ORDER, "sale_date", "date_key", *CALENDAR], "the enriched sales")
     unknown = dict.fromkeys(["transaction_qty", *conventions.signal_columns], F.lit(None).cast("double"))
     defaults = {**dict.fromkeys(FACT_MEASURES, 0.0), **unknown, LABEL: OTHER_LABEL}
-    return default_columns(enriched, defaults).fillna({LABEL: OTHER_LABEL})
+    return default_columns(with_transaction_key(enriched), defaults).fillna({LABEL: OTHER_LABEL})

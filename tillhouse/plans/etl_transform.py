@@ -5,12 +5,13 @@ merchandise is dropped; quartiles after that, with unlabelled sales still in; th
 those are dropped, with undated sales still in.
 
 The sales are shuffled once, to deduplicate them, and stored. Every statistic is then a scan of a
-few columns of that copy, and everything else is a projection.
+few columns of that copy, and everything else is a projection. Sales from files with differing
+columns carry presence flags, and each row then falls back on what its own file has.
 """
 
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,11 +21,20 @@ from tillhouse.functions.dates import calendar_columns
 from tillhouse.functions.logic import any_of, first_match
 from tillhouse.functions.measures import revenue_per_unit
 from tillhouse.operators.cleaning import clip_iqr, impute_median, impute_text
-from tillhouse.operators.columns import first_present, numeric_columns, pick_measures, require_columns, stack
+from tillhouse.operators.columns import (
+    first_present,
+    has_column,
+    numeric_columns,
+    pick_measures,
+    presence_flag,
+    require_columns,
+    stack,
+)
 from tillhouse.operators.dedup import first_per_key, first_per_key_with_totals, sale_content_key, standardize_key
-from tillhouse.operators.encoding import one_hot_columns
+from tillhouse.operators.encoding import one_hot_array, one_hot_columns
+from tillhouse.operators.joins import measured
 from tillhouse.operators.quality import SALES_RULES, Checked, check_and_repair
-from tillhouse.operators.screening import merchandise_tests, with_label, with_sale_date, without_merchandise
+from tillhouse.operators.screening import merchandise_tests, with_date_and_label, without_merchandise
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL, ROW_ORDER
 from tillhouse.scratch import materialize, materialize_with_totals
@@ -62,7 +72,7 @@ def clean_sales(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
 
 def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichment:
     """Clean the sales; add label, calendar and revenue; and run the quality rules twice."""
-    read = with_label(with_sale_date(_unique(sales)), conventions.label_rules).drop("transaction_date")
+    read = with_date_and_label(_unique(sales), conventions).drop("transaction_date")
     step = _removing_step(read, conventions)
     unique, removed = materialize_with_totals(
         read,
@@ -82,33 +92,48 @@ def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichme
             "rev_per_unit": revenue_per_unit(revenue, quantity, include_refunds=conventions.refunds_have_unit_revenue),
         }
     )
-    quality = check_and_repair(featured, SALES_RULES, passes=2, deduplicated=True)
+    quality = check_and_repair(featured, SALES_RULES, passes=2, expect_unique=True)
     return Enrichment(quality.rows.where(F.isnotnull("sale_date")).drop("transaction_date"), cleaned, quality, removed)
 
 
 def enrich_sales(sales: DataFrame, readings: DataFrame, conventions: Conventions = ETL) -> Enrichment:
     """`validate_sales`, with each day's search interest added."""
-    daily = daily_signal(readings, conventions)
-    validated = validate_sales(sales, conventions)
+    store_days = partial(measured, daily_signal(readings, conventions), "days")
+    daily, validated = concurrently(sales.sparkSession, [store_days, partial(validate_sales, sales, conventions)])
     derived = ["sale_date", "date_key", *CALENDAR, *conventions.signal_columns, LABEL, *FACT_MEASURES]
-    carried = [name for name in validated.rows.columns if name not in (KEY, *derived)]
+    placed = {KEY, *derived, *map(presence_flag, sales.columns)}
+    carried = [name for name in validated.rows.columns if name not in placed]
     return replace(validated, rows=with_signal(validated.rows, daily, conventions).select(KEY, *carried, *derived))
 
 
-def transform(lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ETL) -> DataFrame:
-    """Publish the enriched sales as CSV, with a flag per menu section, and return them without the flags."""
-    with lake.log.stage("transform") as record, lake.curated.release() as release:
+def transform(
+    lake: Lake,
+    sales: DataFrame,
+    readings: DataFrame,
+    conventions: Conventions = ETL,
+    *,
+    flags_as: Literal["columns", "array"] = "columns",
+    **log_fields: Any,
+) -> DataFrame:
+    """Publish the enriched sales as CSV, with a flag per menu section, and return them without the flags.
+
+    Args:
+        flags_as: a true/false column per section, however many there are, or one JSON array of them all.
+        log_fields: further fields for the run log.
+    """
+    with lake.log.stage("transform", **log_fields) as record, lake.curated.release() as release:
         enrichment = enrich_sales(sales, readings, conventions)
         null_rates = Observation()
         output = enrichment.rows.observe(
             null_rates, *(F.avg(F.isnull(keyword).cast("int")).alias(keyword) for keyword in conventions.keywords)
         )
         if encoded := first_present(sales, ONE_HOT_COLUMNS):
-            output = one_hot_columns(output, encoded, values_from=enrichment.cleaned)
+            encode = one_hot_columns if flags_as == "columns" else _one_hot_json
+            output = encode(output, encoded, enrichment.cleaned)
         write = partial(release.replace, TableSpec.like(ENRICHED_SALES, output, file_format="csv"), output)
         written, rule_results = concurrently(lake.spark, [write, enrichment.quality.report])
         record.update(
-            _cleaning_record(sales, enrichment.removed),
+            _cleaning_record(sales, enrichment.removed) | log_fields,
             output_file=written.folder.path,
             rows=written.n_rows,
             cols=len(output.columns),
@@ -149,6 +174,10 @@ def row_funnel(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
     return keys.select(stack("step_no", steps))
 
 
+def _one_hot_json(rows: DataFrame, column: str, values_from: DataFrame) -> DataFrame:
+    return one_hot_array(rows, column, values_from).withColumn("flags", F.to_json("flags"))
+
+
 def _identified(sales: DataFrame) -> DataFrame:
     require_columns(sales, [ROW_ORDER], "the sales source")
     return sales if "transaction_id" in sales.columns else sales.withColumn("transaction_id", sale_content_key(sales))
@@ -159,7 +188,7 @@ def _unique(sales: DataFrame) -> DataFrame:
 
 
 def _screened(sales: DataFrame, conventions: Conventions) -> DataFrame:
-    read = with_label(with_sale_date(_identified(sales)), conventions.label_rules)
+    read = with_date_and_label(_identified(sales), conventions)
     step = _removing_step(read, conventions)
     return read.select("transaction_id", ROW_ORDER, "sale_date", step.alias("step"))
 
@@ -172,28 +201,36 @@ def _removing_step(read: DataFrame, conventions: Conventions) -> Column:
 
 def _identifiers(sales: DataFrame) -> list[str]:
     """Numeric columns that name things. Filling or clamping them would invent ids."""
-    return [name for name in sales.columns if name == ROW_ORDER or name.endswith("_id")]
+    return [name for name in sales.columns if name in (ROW_ORDER, "line_no") or name.endswith("_id")]
+
+
+def _measures(sales: DataFrame) -> list[str]:
+    """The two main measures, and a third where only some files give their revenue as `total_bill`."""
+    n_measures = 3 if presence_flag("total_bill") in sales.columns else 2
+    return pick_measures(sales, n=n_measures, exclude=_identifiers(sales))
 
 
 def _clean(unique: DataFrame, conventions: Conventions) -> DataFrame:
-    identifiers = _identifiers(unique)
     return (
         unique.transform(standardize_key)
-        .transform(impute_median, numeric_columns(unique, exclude=identifiers))
+        .transform(impute_median, numeric_columns(unique, exclude=_identifiers(unique)))
         .transform(impute_text, exclude=[KEY, LABEL])
         .transform(without_merchandise, conventions)
-        .transform(clip_iqr, pick_measures(unique, exclude=identifiers), scale=True)
+        .transform(clip_iqr, _measures(unique), scale=True)
     )
 
 
 def _revenue(sales: DataFrame) -> Column:
-    if {"unit_price", "transaction_qty"} <= set(sales.columns):
-        return F.col("unit_price") * F.col("transaction_qty")
-    return F.col("total_bill").try_cast("double") if "total_bill" in sales.columns else F.lit(0.0)
+    price, quantity, bill = (
+        F.col(name).try_cast("double") if name in sales.columns else F.lit(None)
+        for name in ("unit_price", "transaction_qty", "total_bill")
+    )
+    itemised = has_column(sales, "unit_price") & has_column(sales, "transaction_qty")
+    return F.when(itemised, price * quantity).when(has_column(sales, "total_bill"), bill).otherwise(0.0)
 
 
 def _cleaning_record(sales: DataFrame, removed: dict[str, int]) -> dict[str, Any]:
-    measures = pick_measures(sales, exclude=_identifiers(sales))
+    measures = _measures(sales)
     return {
         "pk_used": "transaction_id" if "transaction_id" in sales.columns else "content key",
         "dup_removed": removed["duplicate"],

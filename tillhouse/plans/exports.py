@@ -1,5 +1,6 @@
 """Running sets of reports on a stored warehouse, and exporting one dataset per report."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from tillhouse.scratch import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import FileFormat, TableSpec
 
+# Views belong to the session, so jobs on different lakes take turns at resolving their tables' names.
+_VIEW_NAMES = threading.Lock()
+
 _COMMON_REPORTS = {
     "total_revenue": reports.total_revenue,
     "revenue_by_month": reports.revenue_by_month,
@@ -60,9 +64,10 @@ def wide_reports(lake: Lake) -> dict[str, DataFrame]:
 
 
 def sql_reports(lake: Lake, statements: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Your own named SQL queries over the warehouse's tables."""
-    lake.warehouse.register_views()
-    return {name: lake.spark.sql(statement) for name, statement in statements.items()}
+    """Your own named SQL queries over the warehouse's tables. A filter on a fact's `month_key` skips other months."""
+    with _VIEW_NAMES:
+        lake.warehouse.register_views()
+        return {name: lake.spark.sql(statement) for name, statement in statements.items()}
 
 
 def export_reports(

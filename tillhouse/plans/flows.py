@@ -15,6 +15,7 @@ from tillhouse.operators.profiling import table_manifest
 from tillhouse.plans import elt_star, elt_wide, etl_star, exports
 from tillhouse.plans.etl_transform import ENRICHED_SALES, transform
 from tillhouse.plans.extract import RAW_SALES, RAW_SIGNAL, land
+from tillhouse.sources.csv_files import Quarantine
 from tillhouse.sources.inputs import Sources
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import FileFormat
@@ -52,8 +53,8 @@ def run_etl(
     Returns the warehouse's manifest. With no `report_format`, no reports are exported.
     """
     run = _Run(lake, run_id)
-    run.stage("land_sales", lambda: land(lake, RAW_SALES, sources.sales(lake.spark), sources.sales_path))
-    run.stage("land_signal", lambda: land(lake, RAW_SIGNAL, sources.signal(lake.spark), sources.signal_path))
+    run.stage("land_sales", lambda: land(lake, RAW_SALES, _sales(sources, lake), sources.sales_path))
+    run.stage("land_signal", lambda: land(lake, RAW_SIGNAL, _signal(sources, lake), sources.signal_path))
     landed = lake.raw.current()
     enriched = run.stage(
         "transform", lambda: transform(lake, landed.read(RAW_SALES), landed.read(RAW_SIGNAL), conventions)
@@ -109,4 +110,16 @@ def warehouse_manifest(lake: Lake) -> DataFrame:
 
 
 def _load_raw(sources: Sources, lake: Lake) -> None:
-    elt_wide.load_raw(lake, sources.sales(lake.spark), sources.signal(lake.spark), drop_derived=False)
+    elt_wide.load_raw(lake, _sales(sources, lake), _signal(sources, lake), drop_derived=False)
+
+
+def _sales(sources: Sources, lake: Lake) -> DataFrame:
+    return sources.sales(lake.spark, _quarantine(lake, RAW_SALES) if sources.skip_damaged else None)
+
+
+def _signal(sources: Sources, lake: Lake) -> DataFrame:
+    return sources.signal(lake.spark, _quarantine(lake, RAW_SIGNAL) if sources.skip_damaged else None)
+
+
+def _quarantine(lake: Lake, name: str) -> Quarantine:
+    return lambda records: land(lake, f"quarantine_{name}", records, f"damaged records of {name}")

@@ -1,38 +1,49 @@
 """Bringing stored tables up to date with later deliveries, instead of rebuilding them.
 
-Each job publishes in one step, so a stopped job leaves its table whole, and repeating a job changes
-nothing. Merges are repeatable by nature; appends remember the name of each delivery with the table.
+Each job writes about as many rows as its delivery has, and publishes in one step, so a stopped job
+leaves its tables whole. Each table remembers the names of its deliveries, so repeating a job changes nothing.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import ELT, Conventions
+from tillhouse.functions.dates import date_key
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.dimensions import date_dimension
 from tillhouse.operators.facts import wide_sales
-from tillhouse.operators.marts import elt_category_mart
+from tillhouse.operators.marts import daily_mart, elt_category_mart
 from tillhouse.plans import tables
 from tillhouse.plans.extract import RAW_SALES
-from tillhouse.schemas import RAW_SALE, ROW_ORDER, SALE, SALE_DETAILS
+from tillhouse.schemas import LABEL, RAW_SALE, ROW_ORDER, SALE, SALE_DETAILS
+from tillhouse.scratch import write_copy
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.merge import clustered, id_ranges, merge_into, months
-from tillhouse.specs import TableSpec, ddl
+from tillhouse.sources.merge import combined
+from tillhouse.sources.store import Release
+from tillhouse.specs import MergeRule, TableSpec, ddl
 
 KEYED_SALES = "keyed_sales"
 SALES_WITHOUT_ID = TableSpec("quarantine_sales_without_id", {**RAW_SALE, "delivered_at": "timestamp_ntz"})
 CURRENT_SIGNAL = "current_signal"
 
-# A folder per day, so that a refresh writes nothing for the days that it does not touch.
-REFRESHABLE_MART = replace(
-    tables.WIDE_CATEGORY_MART,
-    columns={**tables.WIDE_CATEGORY_MART.columns, "refreshed": "boolean"},
-    partition_by="year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date)",
+# A row from the starting load has no `delivered_at`. A row that replaced one keeps it as `original`.
+_DETAILS = ", ".join(SALE_DETAILS)
+_KEYED_SALES = TableSpec(
+    KEYED_SALES,
+    {**SALES_WITHOUT_ID.columns, "original": f"struct<{ddl(SALE_DETAILS)}>"},
+    merge_rule=MergeRule(
+        ["transaction_id"],
+        precedence=f"struct(delivered_at, {ROW_ORDER}, {_DETAILS})",
+        totals={"original": f"max(if(delivered_at IS NULL, struct({_DETAILS}), original))"},
+    ),
 )
+_CURRENT_READING = MergeRule(["geo", "trend_date"], precedence="struct(ispartial <=> false, pulled_at, pull_id)")
 
-# A row from the starting load has no `delivered_at`. A row that replaced one keeps it as `original`.
-_KEYED_COLUMNS = {**SALES_WITHOUT_ID.columns, "original": f"struct<{ddl(SALE_DETAILS)}>"}
+
+def newest_versions(delivery: DataFrame) -> DataFrame:
+    """Per id, the row that was delivered last, and then the one later in its file. Rows without an id are left out."""
+    identified = delivery.where(F.isnotnull("transaction_id"))
+    return first_per_key(identified, ["transaction_id"], [F.desc("delivered_at"), F.desc(ROW_ORDER)])
 
 
 def append_delivery(lake: Lake, delivery: DataFrame, delivery_name: str, table: str = RAW_SALES) -> DataFrame:
@@ -45,16 +56,10 @@ def append_delivery(lake: Lake, delivery: DataFrame, delivery_name: str, table:
 
 def start_keyed_sales(lake: Lake, sales: DataFrame) -> None:
     """Publish the first row of each id as the table that corrections are merged into."""
-    spec = TableSpec(KEYED_SALES, _KEYED_COLUMNS, partition_by=id_ranges("transaction_id", sales.count()))
     undelivered = sales.withColumns({"delivered_at": F.lit(None), "original": F.lit(None)})
     first = first_per_key(undelivered.where(F.isnotnull("transaction_id")), ["transaction_id"])
     with lake.loading("load") as release:
-        release.replace_all(
-            [
-                (spec, clustered(first, F.expr(spec.partition_by))),
-                (SALES_WITHOUT_ID, undelivered.where(F.isnull("transaction_id"))),
-            ]
-        )
+        release.replace_all([(_KEYED_SALES, first), (SALES_WITHOUT_ID, undelivered.where(F.isnull("transaction_id")))])
 
 
 def merge_corrections(lake: Lake, delivery: DataFrame, delivery_name: str) -> DataFrame:
@@ -64,14 +69,10 @@ def merge_corrections(lake: Lake, delivery: DataFrame, delivery_name: str) -> Da
     in. `change_kind` compares each row with the starting load.
     """
     versions = delivery.select(*SALES_WITHOUT_ID.columns)
-    newest = first_per_key(
-        versions.where(F.isnotnull("transaction_id")), ["transaction_id"], [F.desc("delivered_at"), F.desc(ROW_ORDER)]
-    )
-    changes = newest.withColumn("original", F.lit(None).cast(_KEYED_COLUMNS["original"]))
     with lake.loading("merge", delivery=delivery_name) as release:
-        merge_into(release, KEYED_SALES, changes, ["transaction_id"], _newest_version)
-        if release.claim(SALES_WITHOUT_ID.name, delivery_name):
-            release.append(SALES_WITHOUT_ID.name, versions.where(F.isnull("transaction_id")))
+        if release.claim(KEYED_SALES, delivery_name):
+            unidentified = versions.where(F.isnull("transaction_id"))
+            release.append_all({KEYED_SALES: newest_versions(versions), SALES_WITHOUT_ID.name: unidentified})
 
     change_kind = (
         F.when(F.isnull("delivered_at") | F.equal_null("original", F.struct(*SALE_DETAILS)), "unchanged")
@@ -81,55 +82,54 @@ def merge_corrections(lake: Lake, delivery: DataFrame, delivery_name: str) -> Da
     return release.read(KEYED_SALES).select(*SALE, change_kind.alias("change_kind"))
 
 
-def _newest_version(versions: DataFrame) -> DataFrame:
-    original = F.when(F.isnull("delivered_at"), F.struct(*SALE_DETAILS)).otherwise(F.col("original"))
-    newest = F.max(F.struct("delivered_at", ROW_ORDER, *SALE_DETAILS))
-    merged = versions.groupBy("transaction_id").agg(newest.alias("newest"), F.max(original).alias("original"))
-    return merged.select("transaction_id", "newest.*", "original")
-
-
 def merge_signal_pulls(lake: Lake, pulls: DataFrame) -> DataFrame:
     """Merge downloads into the table of one current reading per region and day, and return it.
 
     A reading of a finished day beats any other, and then the later download wins, as a whole row.
     """
-    keys = ["geo", "trend_date"]
-    precedence = [F.desc(F.equal_null("ispartial", F.lit(False))), F.desc("pulled_at"), F.desc("pull_id")]
-
-    def current(readings: DataFrame) -> DataFrame:
-        return first_per_key(readings, keys, precedence)
-
-    changes = current(pulls.where(F.isnotnull("geo"))).select(*keys, *pulls.drop(*keys).columns)
+    keys = _CURRENT_READING.keys
+    changes = combined(pulls.where(F.isnotnull("geo")).select(*keys, *pulls.drop(*keys).columns), _CURRENT_READING)
     with lake.loading("merge") as release:
-        release.create_if_absent(TableSpec.like(CURRENT_SIGNAL, changes, partition_by=months("trend_date")))
-        merge_into(release, CURRENT_SIGNAL, changes, keys, current)
+        release.create_if_absent(TableSpec.like(CURRENT_SIGNAL, changes, merge_rule=_CURRENT_READING))
+        release.append(CURRENT_SIGNAL, changes)
     return release.read(CURRENT_SIGNAL)
 
 
-def build_refreshable_mart(lake: Lake) -> None:
-    """Replace the category mart of a stored wide fact by one that `refresh_mart` can update day by day."""
-    with lake.loading("build_marts") as release:
-        release.replace(REFRESHABLE_MART, _mart_by_day(release.read(tables.WIDE_FACT_NAME), refreshed=False))
-
+def refresh_wide_warehouse(
+    lake: Lake, late_sales: DataFrame, delivery_name: str, conventions: Conventions = ELT
+) -> DataFrame:
+    """Add late sales to the wide warehouse, once, so that it equals a full build over all sales.
 
-def refresh_mart(lake: Lake, late_sales: DataFrame, delivery_name: str, conventions: Conventions = ELT) -> DataFrame:
-    """Add late sales to the wide fact, once, recompute the mart for their days, and return the mart.
+    The raw sales, the fact, the dimensions and the marts change in one release; those that the lake
+    does not have are skipped. Distinct counts and rounded means cannot be added to, so the marts' rows
+    for the days with late sales are recomputed from the fact, of which only their months are read.
 
-    Distinct counts and rounded means cannot be added to, so those days are recomputed from the fact,
-    of which only their months are read. Their rows are marked `refreshed`. The mart must come from
-    `build_refreshable_mart`.
+    Returns the category mart, with those days marked `refreshed`.
     """
     with lake.loading("refresh", delivery=delivery_name) as release:
+        accepted = wide_sales(late_sales, release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions)
+        fact_rows = accepted.select(*tables.wide_fact(conventions).columns)
+        late = write_copy(fact_rows, "late-sales", days=F.collect_set("date_key"))
+        days = list(late.totals["days"])
         if release.claim(tables.WIDE_FACT_NAME, delivery_name):
-            late = wide_sales(late_sales, release.read(tables.WIDE_DIM_SIGNAL_NAME), conventions)
-            days = late.agg(F.collect_set("date_key")).first()[0]
-            release.append(tables.WIDE_FACT_NAME, late.select(*tables.wide_fact(conventions).columns))
-            fact = release.read(tables.WIDE_FACT_NAME, {day // 100 for day in days}).where(F.col("date_key").isin(days))
-            release.refill(REFRESHABLE_MART.name, _mart_by_day(fact, refreshed=True), days)
-    return release.read(REFRESHABLE_MART.name)
-
-
-def _mart_by_day(fact: DataFrame, *, refreshed: bool) -> DataFrame:
-    """The mart's rows, spread so that the many small day folders are written in parallel."""
-    mart = elt_category_mart(fact).withColumn("refreshed", F.lit(refreshed))
-    return mart.repartition(fact.sparkSession.sparkContext.defaultParallelism, "sale_date")
+            raw = late_sales.drop("delivered_at")
+            _append_where_present(release, {tables.WIDE_FACT_NAME: late.rows, RAW_SALES: raw})
+            _refresh_days(release, days, conventions)
+        late.discard()
+    return release.read(tables.WIDE_CATEGORY_MART.name).withColumn("refreshed", date_key(F.col("sale_date")).isin(days))
+
+
+def _refresh_days(release: Release, days: list[int], conventions: Conventions) -> None:
+    fact = release.read(tables.WIDE_FACT_NAME, {day // 100 for day in days}).where(F.col("date_key").isin(days))
+    additions = {tables.WIDE_DAILY_MART.name: daily_mart(fact), tables.WIDE_CATEGORY_MART.name: elt_category_mart(fact)}
+    dimensions = {
+        tables.WIDE_DIM_DATE.name: date_dimension(fact, conventions.week_start),
+        tables.WIDE_DIM_CATEGORY.name: fact.select(LABEL).distinct(),
+    }
+    for name in dimensions.keys() & release.table_names():
+        additions[name] = dimensions[name].subtract(release.read(name))
+    _append_where_present(release, additions)
+
+
+def _append_where_present(release: Release, additions: dict[str, DataFrame]) -> None:
+    release.append_all({name: rows for name, rows in additions.items() if name in release.table_names()})

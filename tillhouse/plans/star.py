@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import enforce_constraints, orphan_counts
+from tillhouse.operators.joins import Measured, measured
 from tillhouse.operators.reports import summarize
-from tillhouse.sources.merge import clustered
+from tillhouse.session import concurrently
 from tillhouse.sources.store import Release
 from tillhouse.specs import TableSpec
 
@@ -39,6 +40,11 @@ class Star:
         return orphan_counts(self.fact, self.dimensions).withColumnsRenamed(_MISSING_KEY_COLUMNS)
 
 
+def measured_dimensions(*dimensions: DataFrame) -> list[Measured]:
+    """Store some dimensions side by side, so that each is computed once and joined according to its size."""
+    return concurrently(dimensions[0].sparkSession, [partial(measured, rows, "dimension") for rows in dimensions])
+
+
 def store_star(
     release: Release,
     star: Star,
@@ -47,9 +53,8 @@ def store_star(
     marts: Sequence[tuple[TableSpec, DataFrame]] = (),
 ) -> None:
     """Create a star's tables empty, with their declared schemas, refill them, and check the keys that were written."""
-    by_month = clustered(star.fact.select(*fact.columns), F.expr(fact.partition_by))
     dimension_rows = [(spec, star.dimensions[spec.primary_key[0]]) for spec in dimensions]
-    release.replace_all([(fact, by_month), *dimension_rows, *marts])
+    release.replace_all([(fact, star.fact), *dimension_rows, *marts])
     enforce_constraints([fact, *dimensions], release.read)
 
 

@@ -4,10 +4,12 @@ from dataclasses import replace
 
 from tillhouse.config import Conventions
 from tillhouse.schemas import CALENDAR, FACT_MEASURES, KEY, LABEL
-from tillhouse.specs import TableSpec
+from tillhouse.specs import MergeRule, PartitionColumn, TableSpec
 
 # Facts are stored by month, as yyyyMM, so that a refresh or a bounded report reads only its months.
+# SQL sees that number as `month_key`.
 BY_MONTH = "date_key div 100"
+MONTH_KEY = "month_key"
 
 _CALENDAR = dict.fromkeys(CALENDAR, "int")
 _MEASURES = dict.fromkeys(FACT_MEASURES, "double")
@@ -37,6 +39,7 @@ ETL_FACT = TableSpec(
     "fact_sales",
     {**_STAR_KEYS, **_MEASURES},
     partition_by=BY_MONTH,
+    partition_column=PartitionColumn(MONTH_KEY),
     primary_key=(KEY,),
     not_null=("date_key", "product_category_id", "trend_id"),
     foreign_keys={"date_key": DIM_DATE.name, "product_category_id": DIM_CATEGORY.name, "trend_id": "dim_trend"},
@@ -60,6 +63,7 @@ ETL_MART = TableSpec(
 ELT_FACT = replace(
     ETL_FACT,
     columns={**_STAR_KEYS, **_PRICE_AND_QUANTITY, **_MEASURES},
+    merge_rule=MergeRule([KEY], deleted_if="product_category_id IS NULL"),
     not_null=("date_key", "product_category_id"),
     foreign_keys={**ETL_FACT.foreign_keys, "trend_id": "dim_trend_daily"},
 )
@@ -71,8 +75,11 @@ WIDE_DIM_CATEGORY = TableSpec("elt_dim_product_category", {LABEL: "string"})
 WIDE_DAILY_MART = TableSpec(
     "elt_daily_sales_trend",
     {"sale_date": "date", "n_transactions": "bigint", "daily_revenue": "double", "avg_trend_for_product": "double"},
+    merge_rule=MergeRule(["sale_date"]),
+)
+WIDE_CATEGORY_MART = TableSpec(
+    "elt_daily_category_sales_trend", ETL_MART.columns, merge_rule=MergeRule(["sale_date", "product_category"])
 )
-WIDE_CATEGORY_MART = TableSpec("elt_daily_category_sales_trend", ETL_MART.columns)
 
 
 def dim_signal_values(conventions: Conventions) -> TableSpec:
@@ -115,4 +122,5 @@ def wide_fact(conventions: Conventions) -> TableSpec:
         **_signals(conventions),
         "trend_for_product": "double",
     }
-    return TableSpec(WIDE_FACT_NAME, columns, partition_by=BY_MONTH)
+    month = PartitionColumn(MONTH_KEY, {"year": f"{MONTH_KEY} div 100", "month": f"{MONTH_KEY} % 100"})
+    return TableSpec(WIDE_FACT_NAME, columns, partition_by=BY_MONTH, partition_column=month)

@@ -12,7 +12,7 @@ from tillhouse.operators.columns import summary_frame
 from tillhouse.operators.constraints import ForeignKey, list_violations
 from tillhouse.operators.dimensions import sale_days
 from tillhouse.operators.quality import REPORT_COLUMNS, SALES_RULES, Rule, WholeNumber, check_and_repair
-from tillhouse.operators.screening import rejected_sales
+from tillhouse.operators.screening import rejections, screened_sales
 from tillhouse.schemas import KEY, LABEL
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
@@ -61,5 +61,5 @@ def quarantine_violations(lake: Lake, staged: DataFrame, sales: DataFrame, conve
 
 def quarantine_rejected_sales(lake: Lake, sales: DataFrame, conventions: Conventions = ELT) -> DataFrame:
     """Publish the raw sales that the fact leaves out, with the reason and the revenue at stake."""
-    rejected = rejected_sales(sales, conventions)
+    rejected = rejections(screened_sales(sales, conventions))
     return lake.warehouse.replace(TableSpec.like(REJECTED_SALES, rejected), rejected)

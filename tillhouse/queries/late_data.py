@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import elt_wide, late_data
+from tillhouse.plans import elt_star, elt_wide, late_data, star_corrections
 from tillhouse.plans.extract import RAW_SALES
 from tillhouse.queries.inputs import readings, sales, sources, table
 from tillhouse.sources.lake import Lake
@@ -30,8 +30,16 @@ def refresh_daily_category_mart(spark: SparkSession, data_dir: str) -> DataFrame
     """The category mart after the days with late sales are recomputed."""
     lake = Lake.temporary(spark)
     elt_wide.build_fact(lake, sales(spark, data_dir), readings(spark, data_dir))
-    late_data.build_refreshable_mart(lake)
-    return late_data.refresh_mart(lake, table(spark, data_dir, _LATE_SALES), _LATE_SALES)
+    elt_wide.build_marts(lake)
+    return late_data.refresh_wide_warehouse(lake, table(spark, data_dir, _LATE_SALES), _LATE_SALES)
+
+
+def elt_star_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ELT star's fact after late sales were inserted, replaced and deleted in it, with what that did to each."""
+    lake = Lake.temporary(spark)
+    elt_star.build_star(lake, sales(spark, data_dir), readings(spark, data_dir))
+    star_corrections.apply_corrections(lake, table(spark, data_dir, _LATE_SALES), _LATE_SALES)
+    return star_corrections.corrected_fact(lake, _LATE_SALES)
 
 
 def upsert_signal_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `late_data`, in DuckDB SQL: each table as a rebuild from scratch would give it."""
 
-from tillhouse.queries.elt_sql import CATEGORY_MART, WIDE_FACT
+from tillhouse.queries.elt_sql import ACCEPTED_SALES, CATEGORY_DIMENSION, CATEGORY_MART, UNIQUE_SALES, WIDE_FACT
 from tillhouse.queries.inputs_sql import SALE_DETAILS
 
 APPENDED_SALES = "FROM main.raw_sales UNION ALL SELECT * EXCLUDE (delivered_at) FROM late_sales"
@@ -22,6 +22,32 @@ REFRESHED_MART = f"""
 SELECT *, sale_date IN (WITH raw_sales AS (FROM late_sales) SELECT sale_date FROM ({WIDE_FACT})) AS refreshed
 FROM (WITH raw_sales AS ({APPENDED_SALES}) {CATEGORY_MART})"""
 
+_FACT_VALUES = """date_key, sale_date, product_category_mapped, trend_id, unit_price, transaction_qty, gross_revenue,
+    rev_per_unit, trend_for_product"""
+
+CORRECTED_FACT = f"""
+WITH winners AS (
+    SELECT DISTINCT ON (transaction_id) * FROM late_sales WHERE transaction_id IS NOT NULL
+    ORDER BY delivered_at DESC, row_seq DESC),
+stored AS (SELECT transaction_key, struct_pack({_FACT_VALUES}) AS booked FROM ({UNIQUE_SALES})),
+accepted AS (
+    WITH raw_sales AS (FROM winners)
+    SELECT transaction_key, struct_pack({_FACT_VALUES}) AS delivered FROM ({ACCEPTED_SALES})),
+corrected AS (
+    SELECT transaction_key, unnest(coalesce(delivered, booked)), CASE
+        WHEN booked IS NULL THEN 'inserted'
+        WHEN coalesce(delivered, booked) IS DISTINCT FROM booked THEN 'updated' ELSE 'unchanged' END AS change_kind
+    FROM stored FULL JOIN accepted USING (transaction_key)
+    WHERE delivered IS NOT NULL OR transaction_key NOT IN (SELECT transaction_id::VARCHAR FROM winners)),
+categories AS (
+    SELECT product_category_mapped,
+        row_number() OVER (ORDER BY product_category_id NULLS LAST, product_category_mapped) AS product_category_id
+    FROM ({CATEGORY_DIMENSION})
+    FULL JOIN (SELECT DISTINCT product_category_mapped FROM corrected) USING (product_category_mapped))
+SELECT transaction_key, date_key, sale_date, product_category_id, product_category_mapped, trend_id, unit_price,
+    transaction_qty, gross_revenue, rev_per_unit, trend_for_product, change_kind
+FROM corrected JOIN categories USING (product_category_mapped)"""
+
 CURRENT_SIGNAL = """
 SELECT DISTINCT ON (geo, trend_date)
     geo, trend_date, pull_id, pulled_at, coffee, bakery, tea, chocolate, milk, ispartial

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.inputs import readings, sales, table_path
+from tillhouse.queries.inputs import readings, table_path
 from tillhouse.schemas import RAW_SALE, ROW_ORDER
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import jobs
@@ -23,7 +23,7 @@ def stream_first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest row of each id, and how often the id was seen."""
     lake = Lake.temporary(spark)
     stream = _replay(spark, data_dir, *RAW_SALE)
-    jobs.maintain_unique_sales(lake, stream, expected_rows=sales(spark, data_dir).count()).awaitTermination()
+    jobs.maintain_unique_sales(lake, stream).awaitTermination()
     return lake.warehouse.read(jobs.UNIQUE_SALES)
 
 

@@ -1,18 +1,21 @@
 """Reading CSV and text files, keeping the order that their rows have on disk."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.config import NULL_WORDS
+from tillhouse.errors import InputError
+from tillhouse.folders import Folder
 from tillhouse.functions.csv_fields import unless_null_word
 from tillhouse.operators.columns import normalize_columns
 from tillhouse.operators.inference import infer_types, typed
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ROW_ORDER
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_with_totals
 from tillhouse.specs import quoted
 
 # RFC 4180 quoting. Spark's defaults would trim spaces and treat backslashes as escapes.
@@ -28,7 +31,18 @@ _DIALECT = {
 # For files that this library writes. A fixed line ending leaves carriage returns inside values
 # alone. A file whose values may hold line breaks cannot be split, so its length is bounded instead.
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": "1000000"}
-READ_OPTIONS = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"}
+
+_SPARK_MAX_COLUMNS = 20480
+_DAMAGED = "_damaged_record"
+
+# Receives the records that a scan sets aside, as `file_name`, `record_no`, `line_text` and `reason`.
+Quarantine = Callable[[DataFrame], object]
+
+
+def read_options(n_columns: int) -> dict[str, str]:
+    """How to read files that were written with `WRITE_OPTIONS`, however many columns they have."""
+    max_columns = str(max(n_columns, _SPARK_MAX_COLUMNS))
+    return {**_DIALECT, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST", "maxColumns": max_columns}
 
 
 def scan_csv(
@@ -39,34 +53,34 @@ def scan_csv(
     null_words: Sequence[str] = NULL_WORDS,
     multiline: bool = True,
     numbered: bool = False,
+    quarantine: Quarantine | None = None,
 ) -> DataFrame:
     """Read CSV files that share a header, under standard column names. Differing headers are an error.
 
+    The files are parsed once, into a Parquet copy. A record with more or fewer fields than the header
+    is never cut or padded: it goes to the `quarantine`, or without one, the files are refused.
+
     Args:
         types: declared types by standard name; a field that does not fit is null. The types of the
-            other columns are inferred from all of their values, which costs a pass.
+            other columns are inferred from all of their values.
         null_words: fields that mean "no value".
         multiline: values may hold line breaks. Turn it off to read one large file in parallel.
         numbered: add the position of each row as `row_seq`, unless the files have that column.
     """
-    text = normalize_columns(_scan_text(spark, path, multiline))
+    scanned, names = _scan_text(spark, path, multiline)
+    placed = scanned.select(F.struct(*map(quoted, names)).alias("fields"), _DAMAGED, *_origin())
+    stored, totals = materialize_with_totals(placed, "scanned", n_damaged=F.count(_DAMAGED))
+    numbered = numbered and ROW_ORDER not in names
+    records = _numbered(stored) if numbered or totals["n_damaged"] else stored
+    if totals["n_damaged"]:
+        _set_aside(records.where(F.isnotnull(_DAMAGED)), totals["n_damaged"], quarantine)
+
+    text = records.where(F.isnull(_DAMAGED)).select(*[ROW_ORDER] * numbered, "fields.*")
     declared = dict(types or {})
-    declared |= infer_types(text, [name for name in text.columns if name not in declared], null_words)
-    rows = text.select(
-        [typed(unless_null_word(F.col(quoted(name)), null_words), declared[name]).alias(name) for name in text.columns]
+    declared |= infer_types(text, [name for name in names if name not in declared], null_words)
+    return text.withColumns(
+        {name: typed(unless_null_word(F.col(quoted(name)), null_words), declared[name]) for name in names}
     )
-    if numbered and ROW_ORDER not in rows.columns:
-        return number_in_file_order(rows).select(ROW_ORDER, *map(quoted, rows.columns))
-    return rows
-
-
-def _scan_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """All fields as text. A column without a name, such as a saved index, is called `unnamed_<place>`."""
-    found = spark.read.csv(path, multiLine=multiline, **_DIALECT).columns
-    header = ["" if name == f"_c{place}" else name for place, name in enumerate(found)]
-    schema = StructType([StructField(name, StringType()) for name in header])
-    text = spark.read.csv(path, schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    return text.toDF(*(name or f"unnamed_{place}" for place, name in enumerate(header)))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,21 +89,57 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("_file", "_row_in_file", "value").toDF("file_name", "line_no", "line_text")
 
 
+def scan_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `scan_lines` for all files below a folder, named by their paths within it, and with a `row_seq`."""
+    lines = number_in_file_order(spark.read.text(folder, recursiveFileLookup=True))
+    depth = len(PurePosixPath(Folder(spark, folder).uri).parts)
+    escaped = F.regexp_replace("_file", f"^(?:[^/]+/+){{{depth}}}", "")
+    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return lines.select(ROW_ORDER, name, "_row_in_file", "value").toDF(ROW_ORDER, "file_name", "line_no", "line_text")
+
+
 def number_in_file_order(scanned: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1: `row_seq` by path and position, `_row_in_file` per `_file`.
 
     Spark hands out file splits in no particular order, so rows are numbered within their split and
     shifted by the sizes of the splits before it. Only the list of splits is sorted, never the rows.
     """
-    rows = materialize(
-        scanned.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_scan_id"),
-        ),
-        "scanned",
+    return _numbered(materialize(scanned.select("*", *_origin()), "scanned"))
+
+
+def _scan_text(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, list[str]]:
+    """All fields as text, and their standard names. One without, such as a saved index, is `unnamed_<place>`."""
+    found = spark.read.csv(path, multiLine=multiline, **_DIALECT)
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(found.columns)]
+    names = normalize_columns(found.toDF(*(name or f"unnamed_{place}" for place, name in enumerate(header)))).columns
+    schema = StructType([StructField(name, StringType()) for name in (*header, _DAMAGED)])
+    text = spark.read.csv(
+        path, schema, multiLine=multiline, enforceSchema=False, columnNameOfCorruptRecord=_DAMAGED, **_DIALECT
     )
+    return text.toDF(*names, _DAMAGED), names
+
+
+def _set_aside(damaged: DataFrame, n_damaged: int, quarantine: Quarantine | None) -> None:
+    records = damaged.select("_file", "_row_in_file", _DAMAGED, F.lit("wrong_field_count"))
+    records = records.toDF("file_name", "record_no", "line_text", "reason")
+    if quarantine is None:
+        first = records.orderBy("file_name", "record_no").first()
+        raise InputError(
+            f"{n_damaged} records have more or fewer fields than their header; "
+            f"the first is record {first['record_no']} of {first['file_name']}"
+        )
+    quarantine(records)
+
+
+def _origin() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_scan_id"),
+    ]
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
     size = F.col("_split_rows")
     shift = 1 - size - F.col("_first_id")
     splits = (
@@ -102,5 +152,5 @@ def number_in_file_order(scanned: DataFrame) -> DataFrame:
         (F.col("_scan_id") + F.col("_table_shift")).alias(ROW_ORDER),
         "_file",
         (F.col("_scan_id") + F.col("_file_shift")).alias("_row_in_file"),
-        *map(quoted, scanned.columns),
+        *map(quoted, rows.drop("_file", "_split", "_scan_id").columns),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.columns import normalize_columns
 from tillhouse.schemas import RAW_SALE, ROW_ORDER
-from tillhouse.sources.csv_files import number_in_file_order, scan_csv
+from tillhouse.sources.csv_files import Quarantine, number_in_file_order, scan_csv
 from tillhouse.specs import FileFormat
 
 
@@ -16,36 +16,30 @@ class Sources:
 
     Attributes:
         multiline: CSV values may hold line breaks, so that each file must be read by a single task.
+        skip_damaged: a flow quarantines CSV records with too many or too few fields, and goes on.
+            Otherwise it refuses the source.
     """
 
     sales_path: str
     signal_path: str
     file_format: FileFormat = "parquet"
     multiline: bool = True
+    skip_damaged: bool = False
 
-    def sales(self, spark: SparkSession) -> DataFrame:
+    def sales(self, spark: SparkSession, quarantine: Quarantine | None = None) -> DataFrame:
         """The sales under standard column names. Without a `row_seq` they are numbered in file order."""
         if self.file_format == "csv":
             # Ids end up as text keys anyway, and reading them as numbers would lose one like 'TX-7'.
             types = {**RAW_SALE, "transaction_id": "string"}
-            return scan_csv(spark, self.sales_path, types, multiline=self.multiline, numbered=True)
+            options = {"multiline": self.multiline, "quarantine": quarantine}
+            return scan_csv(spark, self.sales_path, types, numbered=True, **options)
         sales = normalize_columns(spark.read.parquet(self.sales_path))
         if ROW_ORDER not in sales.columns:
             return number_in_file_order(sales).select(ROW_ORDER, *sales.columns)
-        return _shared_out(sales)
+        return sales
 
-    def signal(self, spark: SparkSession) -> DataFrame:
+    def signal(self, spark: SparkSession, quarantine: Quarantine | None = None) -> DataFrame:
         """The search-interest readings under standard column names."""
         if self.file_format == "csv":
-            return scan_csv(spark, self.signal_path, multiline=self.multiline)
+            return scan_csv(spark, self.signal_path, multiline=self.multiline, quarantine=quarantine)
         return normalize_columns(spark.read.parquet(self.signal_path))
-
-
-def _shared_out(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle while it is copied.
-
-    A few megabytes of Parquet are many rows. A large source has splits enough and is never shuffled,
-    and a very small one is not worth it.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, ROW_ORDER) if max(1, cores // 8) < scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -1,67 +1,40 @@
-"""Merging changes into a keyed table while rewriting only the partitions that they touch."""
+"""Applying a table's `MergeRule`.
 
-import math
-from collections.abc import Callable, Sequence
+A merge only stores its changes beside the table, so it costs what its delivery costs. Readers combine
+the two, until the store folds them together.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join_null_safe, row_bytes
-from tillhouse.sources.store import Release
+from tillhouse.operators.joins import fits_broadcast, join_null_safe
+from tillhouse.specs import MergeRule
 
-MIN_ID_RANGES = 16
-MIN_IDS_PER_RANGE = 1 << 16
+# While rows are combined: the number of the write that stored each.
+WRITE_NO = "_write_no"
 
 
-def id_ranges(column: str, expected_rows: int = 0) -> str:
-    """A `partition_by` expression that groups neighbouring ids.
-
-    Ids rise with time and corrections concern recent sales, so a delivery touches few ranges, where
-    it would touch every bucket of a hash. The ranges wrap around, so scattered ids make no more of
-    them. Their number and their size both grow with the root of the table: 10,000 for a trillion rows.
-    """
-    n_ranges = max(MIN_ID_RANGES, math.isqrt(expected_rows) // 100)
-    width = max(MIN_IDS_PER_RANGE, expected_rows // n_ranges)
-    return f"pmod(coalesce({column}, 0) div {width}, {n_ranges})"
-
-
-def months(column: str) -> str:
-    """A `partition_by` expression: the month of a date or timestamp, as yyyyMM."""
-    return f"year({column}) * 100 + month({column})"
-
-
-def clustered(rows: DataFrame, partition: Column) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files. Spark splits oversized ones again."""
-    return rows.withColumn("_cluster", partition).hint("rebalance", "_cluster").drop("_cluster")
+def combined(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """One row per key. Each task reduces its own rows first, so a hot key moves once per task."""
+    totals = rule.totals or {}
+    carried = [name for name in rows.columns if name not in (*rule.keys, *totals)]
+    aggregates = [F.expr(total).alias(name) for name, total in totals.items()]
+    if carried:
+        aggregates.append(F.max_by(F.struct(*carried), F.expr(rule.precedence or WRITE_NO)).alias("_winner"))
+    grouped = rows.groupBy(*rule.keys).agg(*aggregates)
+    return grouped.select(*(f"_winner.{name}" if name in carried else name for name in rows.columns))
 
 
-def merge_into(
-    release: Release, name: str, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> int:
-    """Merge rows into a partitioned table that holds each key once. Returns the number of keys merged.
+def overlaid(base: DataFrame, changes: DataFrame, rule: MergeRule, key_bytes: int) -> DataFrame:
+    """A table of one row per key after some changes, whose keys take `key_bytes`.
 
-    Args:
-        changes: one row per key, with the table's columns. A key must determine its partition.
-        combine: reduces the stored row and the changed row of each key to one.
+    If those keys can be broadcast, the rows that no change concerns are read without a shuffle.
     """
-    partition = release.partition_of(name)
-    changes = changes.persist()
-    try:
-        changed_keys = changes.select(*keys)
-        touched, n_keys, key_bytes = changed_keys.agg(
-            F.collect_set(partition), F.count("*"), F.sum(row_bytes(changed_keys))
-        ).first()
-        stored = release.read(name, touched)
-        if not release.paths(name, touched):
-            merged = clustered(changes, partition)
-        elif fits_broadcast(key_bytes):
-            # Stored rows that no change concerns go from file to file without a shuffle.
-            unchanged = join_null_safe(stored, F.broadcast(changed_keys), keys, "left_anti")
-            outdated = join_null_safe(stored, F.broadcast(changed_keys), keys, "left_semi")
-            merged = unchanged.unionByName(clustered(combine(outdated.unionByName(changes)), partition))
-        else:
-            merged = clustered(combine(stored.unionByName(changes)), partition)
-        release.refill(name, merged, touched)
-    finally:
-        changes.unpersist()
-    return n_keys
+    if fits_broadcast(key_bytes):
+        keys = F.broadcast(changes.select(*rule.keys))
+        if rule.precedence or rule.totals:
+            changes = join_null_safe(base, keys, rule.keys, "left_semi").unionByName(changes)
+        rows = join_null_safe(base, keys, rule.keys, "left_anti").unionByName(combined(changes, rule))
+    else:
+        rows = combined(base.unionByName(changes), rule)
+    return rows.where(f"NOT ({rule.deleted_if})") if rule.deleted_if else rows

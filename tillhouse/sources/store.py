@@ -10,24 +10,30 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.folders import Folder
-from tillhouse.operators.columns import conform, default_columns, summary_frame
+from tillhouse.operators.columns import conform, default_columns, summary_frame, union_all
+from tillhouse.operators.joins import row_bytes
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from tillhouse.specs import FileFormat, TableSpec, ddl
+from tillhouse.sources.csv_files import WRITE_OPTIONS, read_options
+from tillhouse.sources.merge import WRITE_NO, combined, overlaid
+from tillhouse.specs import FileFormat, MergeRule, PartitionColumn, TableSpec, schema
+
+# Once a table ends in this many writes of comparable size, they are rewritten as one. A table thus has
+# a number of writes, and each row is rewritten a number of times, that grows only logarithmically.
+WRITES_PER_FOLD = 8
 
 _RELEASES = "_releases"
 _PARTITION = "_partition"
-_UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
@@ -38,21 +44,39 @@ class Written:
     n_rows: int
 
 
+@dataclass
+class _Write:
+    folder: str
+    n_rows: int
+    key_bytes: int
+    partitions: list[int] | None
+
+
 @dataclass
 class _StoredTable:
     columns: dict[str, str]
     file_format: FileFormat
     partition_by: str | None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    partition_column: PartitionColumn | None
+    merge_rule: MergeRule | None
+    writes: list[_Write] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
-    def filled(self, partitions: Collection[int] | None) -> list[str]:
-        """The keys of `folders` for some partitions, or for the whole table."""
-        if partitions is None:
-            return list(self.folders)
-        if self.partition_by is None:
-            raise InputError("the table is not partitioned, so it can only be read or replaced whole")
-        return [key for key in dict.fromkeys(map(str, partitions)) if key in self.folders]
+    @classmethod
+    def from_json(cls, state: dict[str, Any]) -> _StoredTable:
+        table = cls(**state)
+        table.partition_column = table.partition_column and PartitionColumn(*table.partition_column)
+        table.merge_rule = table.merge_rule and MergeRule(*table.merge_rule)
+        table.writes = [_Write(**write) for write in state["writes"]]
+        return table
+
+    @property
+    def partition_name(self) -> str:
+        return self.partition_column.name if self.partition_column else _PARTITION
+
+    def require_partitions(self) -> None:
+        if self.partition_by is None or self.merge_rule:
+            raise InputError("the table is not partitioned, or is merged by key, so it can only be used whole")
 
 
 class Release:
@@ -65,10 +89,10 @@ class Release:
         self.spark = root.spark
         self._root = root
         self._history = root / _RELEASES
-        latest = self._history.last_name("*.json")
-        state = json.loads(self._history.read_text(latest)) if latest else {"number": 0, "tables": {}}
-        self._number = state["number"] + 1
-        self._tables = {name: _StoredTable(**table) for name, table in state["tables"].items()}
+        latest = _latest_release(self._history)
+        state = json.loads(self._history.read_text(_release_name(latest))) if latest else {"tables": {}}
+        self._number = latest + 1
+        self._tables = {name: _StoredTable.from_json(table) for name, table in state["tables"].items()}
         self.written: dict[str, Written] = {}
 
     def table_names(self) -> list[str]:
@@ -76,25 +100,37 @@ class Release:
         return sorted(self._tables)
 
     def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that hold a table, or some of its partitions."""
+        """The folders that hold a table, or some of its partitions. `compact` a merged table before reading these."""
         table = self._table(name)
-        return [(self._root / folder).path for key in table.filled(partitions) for folder in table.folders[key]]
+        if partitions is not None:
+            table.require_partitions()
+        return [path for write in table.writes for path in self._paths(table, write, partitions)]
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table in its declared schema. Partitions that are not asked for are not even listed."""
-        table, paths = self._table(name), self.paths(name, partitions)
-        if not paths:
-            return summary_frame(self.spark, [], table.columns)
-        options = READ_OPTIONS if table.file_format == "csv" else {}
-        return self.spark.read.load(paths, table.file_format, ddl(table.columns), **options)
+        table, rows = self._table(name), self.view(name, partitions)
+        return rows.drop(table.partition_name) if table.partition_column else rows
 
-    def partition_of(self, name: str) -> Column:
-        """The expression that gives each row of a partitioned table its partition."""
-        return F.expr(self._table(name).partition_by)
+    def view(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, followed by the table's `PartitionColumn` if it has one."""
+        table = self._table(name)
+        if partitions is not None:
+            table.require_partitions()
+        writes = [write for write in table.writes if self._paths(table, write, partitions)]
+        if not writes:
+            rows = summary_frame(self.spark, [], {**table.columns, table.partition_name: "bigint"})
+        elif table.merge_rule and len(writes) > 1:
+            base, *changes = self._numbered_scans(table, writes)
+            rows = overlaid(base, union_all(changes), table.merge_rule, sum(write.key_bytes for write in writes[1:]))
+        else:
+            rows = union_all(self._scan(table, write, partitions) for write in writes)
+        return rows.drop(WRITE_NO, _PARTITION)
 
     def create(self, spec: TableSpec) -> None:
         """Declare an empty table, in place of any earlier one of that name."""
-        self._tables[spec.name] = _StoredTable(dict(spec.columns), spec.file_format, spec.partition_by)
+        self._tables[spec.name] = _StoredTable(
+            dict(spec.columns), spec.file_format, spec.partition_by, spec.partition_column, spec.merge_rule
+        )
 
     def create_if_absent(self, spec: TableSpec) -> None:
         """Declare an empty table, unless there is one of that name."""
@@ -118,16 +154,32 @@ class Release:
     def refill(self, name: str, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Empty a table, or only some of its partitions, and write rows in the schema that it has."""
         table = self._table(name)
-        for key in table.filled(partitions):
-            del table.folders[key]
-        return self._write(name, rows)
+        if partitions is None:
+            table.writes.clear()
+        else:
+            table.require_partitions()
+            for write in table.writes:
+                write.partitions = [number for number in write.partitions if number not in partitions]
+        return self._add(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> Written:
-        """Add rows by column name. Absent columns are null, and an unknown one fails the append."""
+        """Add rows by column name. Absent columns are null, and an unknown one fails the append.
+
+        If the table has a `MergeRule`, there must be one row per key, and it is merged by that rule.
+        """
         columns = self._table(name).columns
         if unknown := [column for column in rows.columns if column not in columns]:
             raise InputError(f"table {name} has no column named {', '.join(unknown)}")
-        return self._write(name, default_columns(rows, dict.fromkeys(columns)))
+        return self._add(name, default_columns(rows, dict.fromkeys(columns)))
+
+    def append_all(self, additions: Mapping[str, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        concurrently(self.spark, [partial(self.append, name, rows) for name, rows in additions.items()])
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has several writes as one, with all its merges applied."""
+        if len(self._table(name).writes) > 1:
+            self._fold(name, 0)
 
     def claim(self, name: str, sender: str, sequence_no: int = 0) -> bool:
         """Note that a sender's batch goes into a table; false if it is there already.
@@ -147,31 +199,74 @@ class Release:
         """Make all changes visible. Fails if another job has published since this one began."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = {"number": self._number, "tables": tables}
-        self._history.create_text(f"{self._number:010d}.json", json.dumps(state))
+        self._history.create_text(_release_name(self._number), json.dumps(state))
 
     def _table(self, name: str) -> _StoredTable:
         if name not in self._tables:
             raise InputError(f"there is no table {name} in {self._root.path}")
         return self._tables[name]
 
+    def _paths(self, table: _StoredTable, write: _Write, partitions: Collection[int] | None = None) -> list[str]:
+        folder = self._root / write.folder
+        if write.partitions is None:
+            return [folder.path]
+        wanted = (number for number in write.partitions if partitions is None or number in partitions)
+        return [(folder / f"{table.partition_name}={number}").path for number in wanted]
+
+    def _scan(self, table: _StoredTable, write: _Write, partitions: Collection[int] | None = None) -> DataFrame:
+        columns, options = table.columns, read_options(len(table.columns)) if table.file_format == "csv" else {}
+        if table.partition_by:
+            columns = {**columns, table.partition_name: "bigint"}
+            options["basePath"] = (self._root / write.folder).path
+        paths = self._paths(table, write, partitions)
+        rows = self.spark.read.load(paths, table.file_format, schema(columns), **options)
+        if table.partition_column and (derived := table.partition_column.determines):
+            rows = rows.withColumns({name: F.expr(sql).cast(columns[name]) for name, sql in derived.items()})
+        return rows
+
+    def _numbered_scans(self, table: _StoredTable, writes: Sequence[_Write]) -> list[DataFrame]:
+        return [self._scan(table, write).withColumn(WRITE_NO, F.lit(number)) for number, write in enumerate(writes)]
+
+    def _add(self, name: str, rows: DataFrame) -> Written:
+        self.written[name] = self._write(name, rows)
+        sizes = [write.n_rows + 1 for write in self._table(name).writes]
+        for first in range(len(sizes) - WRITES_PER_FOLD + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._fold(name, first)
+                break
+        return self.written[name]
+
+    def _fold(self, name: str, first: int) -> None:
+        """Replace a table's writes from `first` on by one. A deletion is kept until it reaches the first write."""
+        table = self._table(name)
+        if first == 0:
+            rows = self.read(name)
+        else:
+            rows = union_all(self._numbered_scans(table, table.writes[first:]))
+            rows = combined(rows, table.merge_rule) if table.merge_rule else rows
+        del table.writes[first:]
+        self._write(name, rows if table.partition_by else rows.hint("rebalance"))
+
     def _write(self, name: str, rows: DataFrame) -> Written:
         table = self._table(name)
         relative = f"{name}/{self._number:010d}-{uuid.uuid4().hex[:12]}"
-        folder = self._root / relative
-        tally = Observation()
-        rows = conform(rows, table.columns).observe(tally, F.count("*").alias("n_rows"))
-        options = WRITE_OPTIONS if table.file_format == "csv" else {}
+        folder, tally, rows = self._root / relative, Observation(), conform(rows, table.columns)
         if table.partition_by:
-            laid_out = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-            laid_out.write.save(folder.path, table.file_format, partitionBy=_PARTITION, **options)
-            added = {child.partition("=")[2]: f"{relative}/{child}" for child in folder.names(f"{_PARTITION}=*")}
+            # Each partition's rows come together, so that it gets few files. Spark splits oversized ones again.
+            numbered = rows.withColumn(table.partition_name, F.expr(table.partition_by))
+            rows = numbered.hint("rebalance", table.partition_name)
+        key_bytes = row_bytes(rows.select(*table.merge_rule.keys)) if table.merge_rule else F.lit(0)
+        rows = rows.observe(tally, F.count("*").alias("n_rows"), F.sum(key_bytes).alias("key_bytes"))
+        options, partitions = WRITE_OPTIONS if table.file_format == "csv" else {}, None
+        if table.partition_by:
+            rows.write.save(folder.path, table.file_format, partitionBy=table.partition_name, **options)
+            partitions = [int(child.partition("=")[2]) for child in folder.names("*=*")]
         else:
             rows.write.save(folder.path, table.file_format, **options)
-            added = {_UNPARTITIONED: relative}
-        for partition, path in added.items():
-            table.folders.setdefault(partition, []).append(path)
-        self.written[name] = Written(folder, tally.get["n_rows"])
-        return self.written[name]
+        table.writes.append(_Write(relative, tally.get["n_rows"], tally.get["key_bytes"] or 0, partitions))
+        # An empty write matters only as the sole one, where it shows other tools the columns.
+        table.writes = [write for write in table.writes if write.n_rows and write.partitions != []] or table.writes[-1:]
+        return Written(folder, tally.get["n_rows"])
 
 
 @dataclass(frozen=True)
@@ -208,8 +303,14 @@ class TableStore:
 
     def register_views(self, prefix: str = "") -> None:
         """Make every published table available to `spark.sql` and `spark.table`."""
-        for name, rows in self.read_all().items():
-            rows.createOrReplaceTempView(prefix + name)
+        release = self.current()
+        for name in release.table_names():
+            release.view(name).createOrReplaceTempView(prefix + name)
+
+    def compact(self) -> None:
+        """Rewrite every table that has several writes as one, so that readers have nothing to combine."""
+        with self.release() as release:
+            concurrently(self.root.spark, [partial(release.compact, name) for name in release.table_names()])
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced tables and stopped jobs, for the owner's retention policy to deal with.
@@ -221,6 +322,21 @@ class TableStore:
         tables = [self.root / name for name in self.root.names() if name != _RELEASES]
         unused = []
         for write in (table / name for table in tables for name in table.names()):
-            parts = [(write / name).path for name in write.names(f"{_PARTITION}=*")] or [write.path]
+            parts = [(write / name).path for name in write.names("*=*")] or [write.path]
             unused += [write.path] if used.isdisjoint(parts) else [path for path in parts if path not in used]
         return unused
+
+
+def _release_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _latest_release(history: Folder) -> int:
+    """Releases are numbered from 1 without gaps, so a few probes find the last one however many there are."""
+    latest, step = 0, 1
+    while step:
+        if history.has(_release_name(latest + step)):
+            latest, step = latest + step, 2 * step
+        else:
+            step //= 2
+    return latest

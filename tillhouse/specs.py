@@ -2,15 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal
+from functools import cache
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 FileFormat = Literal["parquet", "csv"]
 
 
+class PartitionColumn(NamedTuple):
+    """How SQL sees a table's partitions. Filters on these columns skip whole folders.
+
+    Attributes:
+        name: a column with each row's partition number, which views add to the table's own.
+        determines: those of the table's columns that follow from it, each as a SQL expression of it.
+    """
+
+    name: str
+    determines: Mapping[str, str] | None = None
+
+
+class MergeRule(NamedTuple):
+    """How rows that are merged into a table combine with those of the same key, null being a key like any other.
+
+    Attributes:
+        precedence: a SQL expression; the row where it is greatest wins. Without one, the later merge wins.
+        totals: columns that are not the winner's, but a SQL aggregate over all rows of the key.
+        deleted_if: a SQL condition under which the winner removes its key from the table.
+    """
+
+    keys: Sequence[str]
+    precedence: str | None = None
+    totals: Mapping[str, str] | None = None
+    deleted_if: str | None = None
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, layout and key rules.
@@ -20,7 +49,8 @@ class TableSpec:
     Attributes:
         columns: name to SQL type, in order.
         partition_by: a SQL expression with a whole, non-null number for each row. Rows with the same
-            number share a folder, which can be read or replaced on its own. It adds no column.
+            number share a folder, which can be read or replaced on its own.
+        merge_rule: makes appended rows combine with the stored ones by key.
         primary_key: columns that are never null and together unique.
         unique: further column groups that are unique among the rows where none of them is null.
         foreign_keys: column to the table that must hold its non-null values under the same name.
@@ -30,6 +60,8 @@ class TableSpec:
     columns: Mapping[str, str]
     file_format: FileFormat = "parquet"
     partition_by: str | None = None
+    partition_column: PartitionColumn | None = None
+    merge_rule: MergeRule | None = None
     primary_key: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     not_null: tuple[str, ...] = ()
@@ -42,10 +74,20 @@ class TableSpec:
 
 
 def quoted(name: str) -> str:
-    """A column name made safe for Spark, whatever dots, spaces or backticks it holds."""
+    """A column name made safe for `col`, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
-    """Columns as a schema string."""
+    """Columns as a schema string. Names that come from data belong in a `schema` instead."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def schema(columns: Mapping[str, str]) -> StructType:
+    """Columns as a schema. The names never pass through SQL text, where Spark would substitute `${...}`."""
+    return StructType([StructField(name, _data_type(data_type)) for name, data_type in columns.items()])
+
+
+@cache
+def _data_type(sql_type: str) -> DataType:
+    return DataType.fromDDL(sql_type)

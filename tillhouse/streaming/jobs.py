@@ -1,15 +1,17 @@
 """Streaming jobs over raw sales.
 
 Sales arrive weeks late and still count, so no job has a watermark. Where the state would then grow
-without end, it lives in the stored table instead of in Spark's state store, and each batch rewrites
-only the partitions that it touches. A batch's number is published with its rows, so a batch that is
-replayed after a stop is applied once, and results do not depend on batch boundaries or order.
+without end, it lives in the stored table instead of in Spark's state store, and each batch writes
+only its own rows, which the table's merge rule combines with the others. A batch's number is published
+with its rows, so a batch that is replayed after a stop is applied once, and results do not depend on
+batch boundaries or order.
 
 Each function starts its query and returns it. Without an `interval`, the query works through the
 files that are there and ends.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -21,17 +23,15 @@ from tillhouse.config import ELT, Conventions
 from tillhouse.functions.dates import clock_hour, hour_start
 from tillhouse.functions.measures import line_amount, line_revenue
 from tillhouse.functions.numbers import finite
-from tillhouse.operators.dedup import first_per_key_with_totals
-from tillhouse.operators.facts import store_sales, wide_sales
-from tillhouse.operators.screening import accepted_sales, rejected_sales, with_label, with_sale_date
+from tillhouse.operators.facts import store_sales, with_fact_columns
+from tillhouse.operators.joins import measured
+from tillhouse.operators.screening import accepted_sales, rejections, screened_sales, with_date_and_label
 from tillhouse.operators.signals import daily_signal, with_signal
 from tillhouse.plans import tables
 from tillhouse.schemas import LABEL, ROW_ORDER
-from tillhouse.scratch import materialize
-from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.merge import id_ranges, merge_into, months
-from tillhouse.specs import TableSpec
+from tillhouse.sources.merge import combined
+from tillhouse.specs import MergeRule, TableSpec
 
 WIDE_FACT = "live_fact_sales"
 REJECTED_SALES = "quarantine_live_sales"
@@ -45,41 +45,28 @@ def maintain_wide_fact(
     lake: Lake, sales: DataFrame, readings: DataFrame, conventions: Conventions = ELT, interval: str | None = None
 ) -> StreamingQuery:
     """Append accepted sales to a wide fact and the others to a quarantine table, both in one release."""
-    daily = materialize(daily_signal(readings, conventions), "daily-signal")
+    daily = measured(daily_signal(readings, conventions), "daily-signal")
     batch_fact = tables.wide_fact(conventions)
     fact = replace(batch_fact, name=WIDE_FACT, columns={ROW_ORDER: "bigint", **batch_fact.columns})
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        accepted = wide_sales(batch, daily, conventions).select(*fact.columns)
-        rejected = rejected_sales(batch, conventions)
-        with lake.warehouse.release() as release:
+        with _cached(screened_sales(batch, conventions)) as screened, lake.warehouse.release() as release:
+            priced = with_fact_columns(screened.where(F.isnull("reason")), conventions)
+            accepted, rejected = with_signal(priced, daily, conventions).select(*fact.columns), rejections(screened)
             release.create_if_absent(fact)
             release.create_if_absent(TableSpec.like(REJECTED_SALES, rejected))
             if release.claim(WIDE_FACT, "stream", batch_no):
-                appends = [
-                    partial(release.append, WIDE_FACT, accepted),
-                    partial(release.append, REJECTED_SALES, rejected),
-                ]
-                concurrently(lake.spark, appends)
+                release.append_all({WIDE_FACT: accepted, REJECTED_SALES: rejected})
 
     return _start(lake, WIDE_FACT, sales, append, interval)
 
 
-def maintain_unique_sales(
-    lake: Lake, sales: DataFrame, expected_rows: int = 10**9, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the earliest row of each id, whenever it arrives, with `n_seen`, the times that the id was sent.
-
-    Args:
-        expected_rows: about how large the table will grow; it sizes the partitions.
-    """
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return first_per_key_with_totals(rows, ["transaction_id"], n_seen=F.sum("n_seen"))
-
+def maintain_unique_sales(lake: Lake, sales: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep the earliest row of each id, whenever it arrives, with `n_seen`, the times that the id was sent."""
     sightings = sales.where(F.isnotnull("transaction_id")).withColumn("n_seen", F.lit(1).cast("bigint"))
-    spec = TableSpec.like(UNIQUE_SALES, sightings, partition_by=id_ranges("transaction_id", expected_rows))
-    return _start(lake, spec.name, sightings, partial(_merge_batch, lake, spec, ["transaction_id"], earliest), interval)
+    earliest = MergeRule(["transaction_id"], precedence=f"~{ROW_ORDER}", totals={"n_seen": "sum(n_seen)"})
+    spec = TableSpec.like(UNIQUE_SALES, sightings, merge_rule=earliest)
+    return _start(lake, spec.name, sightings, partial(_merge_batch, lake, spec), interval)
 
 
 def maintain_daily_category_revenue(
@@ -89,7 +76,7 @@ def maintain_daily_category_revenue(
 
     That is a few rows a day, so the totals stay in Spark's state store and each batch replaces the table.
     """
-    daily = materialize(daily_signal(readings, conventions), "daily-signal")
+    daily = measured(daily_signal(readings, conventions), "daily-signal")
     totals = accepted_sales(sales, conventions).groupBy("sale_date", LABEL).agg(
         F.count("*").alias("n_transactions"),
         F.sum(finite(F.col("transaction_qty"))).alias("total_qty"),
@@ -105,7 +92,6 @@ def maintain_daily_category_revenue(
 
 def maintain_hourly_store_revenue(lake: Lake, sales: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each store's transactions and revenue per clock hour of sale time."""
-    keys = ["store_id", "hour_start"]
     timed = store_sales(sales).withColumn("hour", clock_hour(F.col("transaction_time"))).where(F.isnotnull("hour"))
     hours = timed.select(
         "store_id",
@@ -113,8 +99,8 @@ def maintain_hourly_store_revenue(lake: Lake, sales: DataFrame, interval: str |
         F.lit(1).cast("bigint").alias("n_transactions"),
         "revenue",
     )
-    spec = TableSpec.like(HOURLY_STORE_REVENUE, hours, partition_by=months("hour_start"))
-    return _start(lake, spec.name, hours, partial(_merge_batch, lake, spec, keys, partial(_add_up, keys)), interval)
+    spec = _running_totals(HOURLY_STORE_REVENUE, hours, ["store_id", "hour_start"])
+    return _start(lake, spec.name, hours, partial(_merge_batch, lake, spec), interval)
 
 
 def monitor_quality(
@@ -130,41 +116,40 @@ def monitor_quality(
         "n_negative_revenue": line_amount() < 0,
         "n_unmapped": F.isnull(LABEL),
     }
-    flags = with_label(with_sale_date(sales), conventions.label_rules).select(
+    flags = with_date_and_label(sales, conventions).select(
         "store_id", *(F.when(fault, 1).otherwise(0).cast("bigint").alias(name) for name, fault in faults.items())
     )
-    spec = TableSpec.like(STORE_FAULTS, flags, partition_by=id_ranges("store_id"))
-    per_store = partial(_add_up, ["store_id"])
+    spec = _running_totals(STORE_FAULTS, flags, ["store_id"])
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        counts = per_store(batch).persist()
-        try:
-            _merge_batch(lake, spec, ["store_id"], per_store, counts, batch_no)
-            totals = _add_up([], counts.drop("store_id")).fillna(0).first().asDict()
-        finally:
-            counts.unpersist()
+        with _cached(combined(batch, spec.merge_rule)) as counts:
+            _merge_batch(lake, spec, counts, batch_no)
+            totals = counts.agg(*(F.sum(name).alias(name) for name in faults)).fillna(0).first().asDict()
         record = {"stage": "monitor", "status": "success", "batch_no": batch_no, "rows": totals.pop("n_rows"), **totals}
         lake.log.append(record, record_id=f"{STORE_FAULTS}-{batch_no:010d}")
 
     return _start(lake, spec.name, flags, count, interval)
 
 
-def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for a block that uses it twice. A lost copy is computed again from the batch's files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
-def _merge_batch(
-    lake: Lake,
-    spec: TableSpec,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch: DataFrame,
-    batch_no: int,
-) -> None:
+def _running_totals(name: str, rows: DataFrame, keys: Sequence[str]) -> TableSpec:
+    sums = {column: f"sum({column})" for column in rows.columns if column not in keys}
+    return TableSpec.like(name, rows, merge_rule=MergeRule(keys, totals=sums))
+
+
+def _merge_batch(lake: Lake, spec: TableSpec, batch: DataFrame, batch_no: int) -> None:
     with lake.warehouse.release() as release:
         release.create_if_absent(spec)
         if release.claim(spec.name, "stream", batch_no):
-            merge_into(release, spec.name, combine(batch), keys, combine)
+            release.append(spec.name, combined(batch, spec.merge_rule))
 
 
 def _start(
