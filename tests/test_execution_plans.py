@@ -2,14 +2,17 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import sales_frame, tuples
 from tillhouse.operators import reports as report_operators
+from tillhouse.operators import screening
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.facts import priced_sales
-from tillhouse.queries import inputs, insights, reports
+from tillhouse.plans import elt_star, elt_wide, exports
+from tillhouse.queries import analyst_reports, cleaning, inputs, insights, reports
 
 
 @pytest.fixture
@@ -31,10 +34,36 @@ def test_a_report_reads_only_its_columns_and_labels_each_distinct_text_once(spar
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_the_wide_fact_shuffles_only_the_signal(spark, small_data, plan_of):
+def test_the_rows_of_the_wide_fact_need_no_shuffle(spark, small_data, plan_of):
     plan = plan_of(inputs.wide_rows(spark, small_data))
     assert "BroadcastHashJoin" in plan and plan.count("biscotti") == 1
-    assert re.findall(r"(\w+partitioning)\((\w+)", plan) == [("hashpartitioning", "trend_date")]
+    assert "partitioning(" not in plan
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_dimensions_that_are_too_large_are_not_broadcast(spark, readings, plan_of):
+    star = elt_star.model_star(sales_frame(spark, [{}]), readings)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(star.fact))) == 2
+
+
+def test_only_the_sales_of_wanted_ids_are_labelled(spark, small_data, plan_of, monkeypatch):
+    monkeypatch.setattr(screening, "lookup", lambda rows, table, on, **_: rows.join(table, on, "left"))
+    plan = plan_of(cleaning.label_corrections(spark, small_data))
+    assert plan.index("Join type: Inner") < plan.index("biscotti")
+
+
+def test_a_month_has_one_file_whatever_the_input_order_and_sql_reads_only_that(spark, lake, readings):
+    sales = sales_frame(spark, [{"transaction_date": f"{1 + n % 6}/5/2024"} for n in range(600)]).repartition(16)
+    files = elt_wide.build_fact(lake, sales, readings).inputFiles()
+    assert len(files) == 6
+    for file in [*files, *elt_star.build_star(lake, sales, readings).inputFiles()]:
+        if "month_key=202406" not in file:
+            Path.from_uri(file).write_text("spoilt on purpose, so that reading it fails")
+    statements = {
+        "wide": "SELECT sum(gross_revenue) AS revenue FROM elt_fact_sales WHERE year = 2024 AND month = 6",
+        "star": analyst_reports.LATEST_MONTH,
+    }
+    assert [report.first()["revenue"] for report in exports.sql_reports(lake, statements).values()] == [300, 300]
 
 
 def test_deduplication_thins_out_a_hot_key_before_the_shuffle(spark, small_data, plan_of):

@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, contents, frame, log_records, sale_records, sales_frame, tuples
-from tillhouse import ELT, ConstraintError, InputError, LabelRule, Lake, cli
+from tillhouse import ELT, ETL, ConstraintError, InputError, LabelRule, Lake, cli
 from tillhouse.analytics.run_history import rule_history
+from tillhouse.config import FOREIGN_DATE_FORMATS
 from tillhouse.operators.facts import wide_sales
 from tillhouse.operators.signals import daily_signal
 from tillhouse.plans import elt_star, elt_wide, etl_star, etl_transform, extract, flows, ingest, tables, validation
+from tillhouse.plans.csv_folders import transform_csv_folders
+from tillhouse.plans.franchise import load_franchise_sales
 from tillhouse.queries import inputs
 from tillhouse.sources.csv_files import scan_lines
 
@@ -73,6 +77,20 @@ def test_ingest_quarantines_every_line_that_it_does_not_load(spark, lake, tmp_pa
     assert (log_records(lake)[0]["rows"], log_records(lake)[0]["quarantined_lines"]) == (1, 7)
 
 
+def test_ingest_reads_each_line_once(spark, lake):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(line):
+        n_read.add(1)
+        return line
+
+    logged = [(1, "a", '{"stage":"load"}'), (2, "a", "{")]
+    lines = frame(spark, logged, row_seq="bigint", site="string", line_text="string")
+    assert ingest.ingest_run_log(lake, lines.withColumn("line_text", counted("line_text"))).count() == 1
+    assert n_read.value == 2
+
+
 def test_every_log_line_is_a_record_or_quarantined(spark, lake, hostile_data):
     lines = inputs.table(spark, hostile_data, "run_log_lines")
     records, set_aside = ingest.ingest_run_log(lake, lines), lake.curated.read("quarantine_run_audit")
@@ -134,6 +152,69 @@ def test_a_thin_export_is_keyed_by_content_billed_by_total_and_labelled_other(sp
     assert tuples(lake.warehouse.read("dim_product_category")) == [(1, "other")]
 
 
+def test_any_category_text_makes_a_flag_and_the_array_form_is_a_choice(spark, lake, readings):
+    sales = sales_frame(spark, [{}, {"product_category": "Promo ${x}"}])
+    etl_transform.transform(lake, sales, readings)
+    assert sorted(row["product_category_Promo ${x}"] for row in lake.curated.read("enriched_sales").collect()) == [0, 1]
+    etl_transform.transform(lake, sales, readings, flags_as="array")
+    assert sorted(tuples(lake.curated.read("enriched_sales").select("flags"))) == [("[false,true]",), ("[true,false]",)]
+
+
+def test_folders_of_differing_files_fall_back_file_by_file(spark, lake, tmp_path):
+    # Drifting and damaged exports, made up for the test.
+    files = {
+        "sales/a.csv": "transaction_id,transaction_date,unit_price,transaction_qty,product_type,total_bill\n"
+        "1,2024/01/05,2,1,Latte,900\n1,1/5/2024,9,1,Latte,900\n2,25/1/2024,,1,Scone,900\n3,1/5/2024,2,1,Tea, hot,9\n",
+        "sales/b.csv": "Transaction Date,Total-Bill\n05.01.2024,6\n05.01.2024,7\n06.01.2024,NA\n",
+        "sales/c.csv": "day\n1\n",
+        "signal/s.csv": "Day,coffee,bakery,tea,chocolate\n2024-01-05,80,40,<1,60\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    conventions = replace(ETL, date_formats=FOREIGN_DATE_FORMATS)
+    enriched = transform_csv_folders(str(tmp_path / "sales"), str(tmp_path / "signal"), lake, conventions)
+    shown = ["file_name", "line_no", "sent_id", "date_key", "product_category_mapped", "unit_price", "gross_revenue"]
+    assert sorted(tuples(enriched.select(*shown, "trend_for_product"))) == [
+        ("a.csv", 2, 1, 20240105, "coffee", 2, 2, 80),
+        ("a.csv", 4, 2, 20240125, "bakery", 2, 2, 0),
+        ("b.csv", 2, None, 20240105, "other", None, 6, 60),
+        ("b.csv", 4, None, 20240106, "other", None, 6, 0),
+    ]
+    reasons = lake.curated.read("quarantine_ingested_sales").groupBy("reason").count()
+    assert dict(tuples(reasons)) == {"wrong_field_count": 1, "missing_columns": 2}
+    record = log_records(lake)[-1]
+    assert (record["pk_used"], record["dup_removed"]) == ({"transaction_id": 3, "content key": 3}, 2)
+    assert (len(csv_rows(record["output_file"])), len(record["dq_rules"]), len(record["inputs"])) == (4, 12, 2)
+
+
+def test_franchise_deliveries_load_whatever_keys_and_columns_they_have(spark, lake):
+    sold = datetime(2024, 1, 5)
+    dated = {"row_seq": "bigint", "transaction_date": "timestamp_ntz", "date_key": "string"}
+    deliveries = [
+        frame(spark, [(1, sold, "20240105", 7, 2024)], **dated, transaction_id="int", year="int"),
+        frame(spark, [(2, sold, "20240230", "s", "Tea")], **dated, transaction_sk="string", product_category="string"),
+        frame(spark, [(3, sold, "junk", 4.0), (4, sold, "junk", 4.0)], **dated, gross_revenue="double"),
+    ]
+    shown = ["row_seq", "key_source", "date_key", "sale_date", "year", "product_category_id", "gross_revenue"]
+    assert sorted(tuples(load_franchise_sales(lake, deliveries).select(shown))) == [
+        (1, "transaction_id", 20240105, sold.date(), 2024, 2, 0),
+        (2, "transaction_sk", 20240230, None, 0, 1, 0),
+        (3, "content", 0, None, 0, 2, 4),
+    ]
+    with pytest.raises(InputError, match="lacks required columns: date_key"):
+        load_franchise_sales(lake, [deliveries[0].drop("date_key")])
+    validated, loaded, refused = log_records(lake)
+    assert (len(validated["dq_rules"]), refused["status"]) == (12, "failed")
+    assert loaded["tables_loaded"] == {"dim_date": 3, "dim_product_category": 2, "dim_trend": 1, "fact_sales": 3}
+
+
+def test_the_star_loads_enriched_sales_that_have_only_an_id(spark, lake, readings):
+    enriched = etl_transform.enrich_sales(sales_frame(spark, [{}]), readings).rows
+    fact = etl_star.load_star(lake, enriched.withColumnRenamed("transaction_key", "transaction_id"))
+    assert tuples(fact.select("transaction_key")) == [("1",)]
+
+
 def test_the_two_conventions_treat_a_refund_without_a_reading_differently(spark, readings):
     refund = sales_frame(spark, [{"transaction_qty": -2.0, "product_type": "Green tea"}])
     shown = ["gross_revenue", "rev_per_unit", "trend_avg", "trend_for_product", "day_of_week"]
@@ -223,15 +304,20 @@ def test_the_mart_is_exported_as_csv_in_order(spark, lake, readings):
 def test_the_command_line_runs_from_csv_files_to_reports(spark, lake, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", Mock(return_value=spark))
     resent = [{"transaction_id": "TX-7", "unit_price": price} for price in (2.0, 50.0)]
-    sales = sale_records([*resent, {"product_type": "Scone"}])
+    sales = sale_records([*resent, {"product_type": "Scone", "transaction_date": "05.01.2024"}])
     with (tmp_path / "sales.csv").open("w", newline="") as file:
         writer = csv.DictWriter(file, list(sales[0])[1:], extrasaction="ignore")
         writer.writeheader()
         writer.writerows(sales)
+        file.write("a record,that is,cut off\r\n")
     (tmp_path / "signal.csv").write_text(",coffee,bakery,tea,chocolate,isPartial\n2024-01-05,80,40,<1,60,False\n")
     location = ["--lake", str(tmp_path / "lake")]
 
-    cli.main(["elt-star", "--sales", str(tmp_path / "sales.csv"), "--signal", str(tmp_path / "signal.csv"), *location])
+    run = ["elt-star", "--sales", str(tmp_path / "sales.csv"), "--signal", str(tmp_path / "signal.csv"), *location]
+    with pytest.raises(SystemExit, match="the first is record 4"):
+        cli.main(run)
+    cli.main([*run, "--skip-damaged", "--date-format", "dd.MM.yyyy"])
+    assert tuples(lake.raw.read("quarantine_raw_sales").select("record_no")) == [(4,)]
     (folder,) = lake.exports.current().paths("category_signal_vs_revenue")
     assert folder in capsys.readouterr().out
     assert [list(row.values()) for row in csv_rows(folder)] == [["coffee", "80.0", "2.0"], ["bakery", "40.0", "3.0"]]
@@ -244,9 +330,13 @@ def test_the_command_line_runs_from_csv_files_to_reports(spark, lake, tmp_path,
         ]
     )
     cli.main(["ingest", "signal", str(tmp_path / "signal.csv"), *location])
+    (tmp_path / "days.sql").write_text("SELECT date_key FROM dim_date")
+    cli.main(["report", str(tmp_path / "days.sql"), *location])
+    assert tuples(lake.exports.read("days")) == [(20240105,)]
+    cli.main(["compact", *location])
     cli.main(["history", *location])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("total=5.0", "ingested_signal", "extract_load_raw"))
 
     with pytest.raises(SystemExit, match="series lacks required columns: coffee"):
-        cli.main(["etl", "--sales", str(tmp_path / "sales.csv"), "--signal", str(tmp_path / "sales.csv"), *location])
+        cli.main(["etl", *run[1:], "--skip-damaged", "--signal", str(tmp_path / "sales.csv")])

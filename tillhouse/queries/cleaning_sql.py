@@ -56,8 +56,9 @@ WINDOW same_id AS (PARTITION BY transaction_id)
 QUALIFY row_seq = min(row_seq) OVER same_id"""
 
 _ENCODED_CONTENT = " || ".join(f"coalesce(strlen({name}::VARCHAR) || ':' || {name}, '-')" for name in _CONTENT)
+CONTENT_KEY = f"sha256({_ENCODED_CONTENT})"
 FIRST_ROWS_BY_CONTENT = f"""
-SELECT min(row_seq) AS row_seq, sha256({_ENCODED_CONTENT}) AS transaction_sk, count(*) - 1 AS n_removed
+SELECT min(row_seq) AS row_seq, {CONTENT_KEY} AS transaction_sk, count(*) - 1 AS n_removed
 FROM raw_sales
 GROUP BY {", ".join(_CONTENT)}"""
 

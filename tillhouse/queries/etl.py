@@ -1,5 +1,7 @@
 """The ETL flow, stage by stage and as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.reconcile import reconcile
@@ -10,6 +12,7 @@ from tillhouse.operators.profiling import null_rates
 from tillhouse.operators.reports import as_measure_rows
 from tillhouse.operators.signals import daily_signal, join_by_day
 from tillhouse.plans import etl_star, etl_transform, exports, flows, tables
+from tillhouse.queries import analyst_reports
 from tillhouse.queries.inputs import readings, sales, sources
 from tillhouse.sources.lake import Lake
 
@@ -57,6 +60,14 @@ def etl_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_measure_rows(exports.export_reports(lake, exports.etl_star_reports))
 
 
+def named_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, export an analyst's three SQL reports on it, and return every exported figure."""
+    lake = Lake.temporary(spark)
+    etl_star.load_star(lake, _enriched(spark, data_dir))
+    exported = exports.export_reports(lake, partial(exports.sql_reports, statements=analyst_reports.STATEMENTS))
+    return as_measure_rows(exported, analyst_reports.KEYS)
+
+
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, transform, load and export, and return the warehouse's manifest."""
     return flows.run_etl(sources(data_dir), Lake.temporary(spark)).drop("column_names")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import demand, forecast, labels, outliers, sections, segments, signal_pulls, stores
+from tillhouse.analytics import baskets, demand, forecast, labels, outliers, sections, segments, signal_pulls, stores
 from tillhouse.queries.inputs import readings, sales, table
 from tillhouse.sources.lake import Lake
 
@@ -80,3 +80,8 @@ def signal_pull_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitch_signal_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One comparable series per region and keyword from all downloads."""
     return signal_pulls.stitch_pulls(table(spark, data_dir, "trend_pulls"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that sell in the same visit, and how much more often than by chance."""
+    return baskets.product_affinities(sales(spark, data_dir))

@@ -86,3 +86,15 @@ SELECT geo, keyword, trend_date, count(*) AS n_pulls, min(reading) AS min_value,
 FROM ({PULL_READINGS})
 GROUP BY ALL
 HAVING count(DISTINCT pull_id) > 1"""
+
+PRODUCT_AFFINITIES = f"""
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n_own, count(DISTINCT visit) OVER () AS n_all
+    FROM (
+        SELECT DISTINCT (store_id, sale_date, transaction_time::TIME) AS visit, product_id
+        FROM ({STORE_SALES}) WHERE product_id IS NOT NULL AND qty > 0 AND sale_hour IS NOT NULL))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_visits, a.n_own AS n_visits_a,
+    b.n_own AS n_visits_b, count(*) / a.n_all AS support, count(*) / a.n_own AS confidence_a_to_b,
+    count(*) / b.n_own AS confidence_b_to_a, count(*) * a.n_all / (a.n_own * b.n_own) AS lift
+FROM items a JOIN items b ON a.visit = b.visit AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.n_own, b.n_own, a.n_all"""

@@ -80,3 +80,23 @@ ELT_STAR_EXPORTS = _exported(
 WIDE_EXPORTS = _exported(
     elt_sql.WIDE_FACT, {**_COMMON, "daily_category_report": ("sale_date, product_category", DAILY_CATEGORY_REPORT)}
 )
+
+ANALYST_EXPORTS = f"""
+WITH fact AS ({etl_sql.ENRICHED_SALES}),
+shares AS (
+    SELECT concat_ws('|', year, month, {_LABEL}) AS row_key, sum(gross_revenue) AS revenue,
+        revenue / nullif(sum(revenue) OVER (PARTITION BY year, month), 0) AS share
+    FROM fact GROUP BY year, month, {_LABEL}),
+weekdays AS (
+    SELECT concat_ws('|', day_of_week, {_LABEL}) AS row_key, count(*)::DOUBLE AS n_transactions,
+        sum(gross_revenue) AS revenue, avg(trend_avg) AS avg_trend
+    FROM fact GROUP BY ALL),
+latest AS (
+    SELECT sale_date::VARCHAR AS row_key, count(*)::DOUBLE AS n_transactions, sum(gross_revenue) AS revenue
+    FROM fact WHERE sale_date >= (SELECT date_trunc('month', max(sale_date)) FROM fact) GROUP BY ALL)
+SELECT 'category_share' AS report, * FROM shares UNPIVOT INCLUDE NULLS (value FOR measure IN (revenue, share))
+UNION ALL
+SELECT 'weekday_demand', *
+FROM weekdays UNPIVOT INCLUDE NULLS (value FOR measure IN (n_transactions, revenue, avg_trend))
+UNION ALL
+SELECT 'latest_month', * FROM latest UNPIVOT INCLUDE NULLS (value FOR measure IN (n_transactions, revenue))"""
