@@ -6,7 +6,7 @@ import zlib
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -38,6 +38,7 @@ def made_up_tokens():
 
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=60).map("".join))
+@example("token=token: abcdefghij")
 def test_keyword_search_equals_the_plain_patterns(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     expected = [

@@ -27,22 +27,25 @@ class SecretRule(NamedTuple):
         keywords: in lower case; every match starts with one of them, in any case.
         pattern: tried only where a keyword starts. Its group `secret`, if any, is the confidential part.
         checksum: tells a real token from a lookalike.
+        min_length: the fewest characters of the confidential part.
     """
 
     kind: str
     keywords: tuple[str, ...]
     pattern: str
     checksum: Callable[[str], bool] | None = None
+    min_length: int = 1
 
 
 BASE_RULES = (
     SecretRule(
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]{8,})""",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
     ),
-    SecretRule("access", ("akia",), r"AKIA[A-Z0-9]{12,}"),
-    SecretRule("hex", (HEX_RUN,), r"[0-9a-f]{32,}"),
+    SecretRule("access", ("akia",), r"AKIA[A-Z0-9]+", min_length=16),
+    SecretRule("hex", (HEX_RUN,), r"[0-9a-f]+", min_length=len(HEX_RUN)),
 )
 
 # The published token formats of common services and tools.
@@ -65,7 +68,10 @@ RULES = (
 
 
 def find_secrets(texts: pa.Array, rules: Sequence[SecretRule]) -> pa.Array:
-    """The spans of each text, by start and then in the order of the rules. Those of one rule never overlap."""
+    """The spans of each text, by start and then in the order of the rules.
+
+    A rule's search goes on after its last match, also if that was too short or failed its checksum.
+    """
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     rules_of = defaultdict(list)
     for number, rule in enumerate(rules):
@@ -80,12 +86,11 @@ def find_secrets(texts: pa.Array, rules: Sequence[SecretRule]) -> pa.Array:
         hits = {(start, number) for start, keyword in _keyword_hits(text, automaton) for number in rules_of[keyword]}
         free_from = [0] * len(rules)
         for start, number in sorted(hits):
-            rule = rules[number]
-            match = start >= free_from[number] and patterns[number].match(text, start)
-            if match and (rule.checksum is None or rule.checksum(match[0])):
-                free_from[number] = match.end()
+            if start >= free_from[number] and (match := patterns[number].match(text, start)):
+                rule, free_from[number] = rules[number], match.end()
                 secret_start = match.start(match.re.groupindex.get("secret", 0))
-                yield rule.kind, start, match.end(), secret_start, rule.checksum is not None
+                if match.end() - secret_start >= rule.min_length and (not rule.checksum or rule.checksum(match[0])):
+                    yield rule.kind, start, match.end(), secret_start, rule.checksum is not None
 
     return pa.array([list(scan(text)) for text in texts.to_pylist()], pa.list_(SPAN_TYPE))
 
