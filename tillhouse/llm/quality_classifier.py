@@ -25,7 +25,9 @@ _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-3
 _MIN_SPREAD = 0.05
 _SCORE_BINS = 2000
-_PRIOR_CONFIDENCE = 0.9
+
+# The best bin is chosen by an upper bound that fails this rarely, so that a narrow bin cannot win by luck.
+_PRIOR_RISK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def _estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
     reached = np.array(histogram, float)[:, 1:].cumsum(axis=0)
     reached = reached[reached[:, 1] > 0]
     of_corpus, of_trusted = (reached / reached[-1]).T
-    sampling_error = np.sqrt(math.log(4 / (1 - _PRIOR_CONFIDENCE)) / (2 * reached[-1])).sum()
+    sampling_error = np.sqrt(math.log(4 / _PRIOR_RISK) / (2 * reached[-1])).sum()
     best = np.argmin((of_corpus + sampling_error) / of_trusted)
     return float(min(of_corpus[best] / of_trusted[best], 1))
 

@@ -64,7 +64,7 @@ RULES = (
     Rule("symbols_per_word", good=(0, 0.03), tolerable=(0, 0.1)),
     Rule("letter_share", good=(0.88, 1), tolerable=(0.72, 1)),
     Rule("capital_share", good=(0, 0.15), tolerable=(0, 0.5)),
-    Rule("lettered_word_share", good=(0.9, 1), tolerable=(0.7, 1)),
+    Rule("lettered_word_share", good=(0.9, 1), tolerable=(0.7, 1), min_words=20),
     Rule("stop_word_share", good=(0.12, 0.7), tolerable=(0.04, 0.9), min_words=20),
     Rule("top_word_share", good=(0, 0.15), tolerable=(0, 0.3), min_words=20),
     Rule("doubled_word_share", good=(0, 0.05), tolerable=(0, 0.25)),
