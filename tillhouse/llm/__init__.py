@@ -3,7 +3,7 @@
 Operators take a DataFrame of documents with a whole-number `doc_id` and a `text`. Unless their own
 docstring says more, they treat odd input alike:
 
-- A null text counts as empty. Texts of any length are processed whole.
+- A null text counts as empty, and broken UTF-8 as U+FFFD. Texts of any length are processed whole.
 - An id may be null or repeated. Rows that agree in id and text are one document that is listed
   several times, and all get its result.
 - Other columns are never read. Where they are passed on, a result column replaces one of its name.

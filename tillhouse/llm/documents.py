@@ -17,8 +17,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
-    """The `text` column, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The `text` column, with null as empty and the replacement character for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def document_key() -> list[Column]:
@@ -58,12 +58,13 @@ def store(rows: DataFrame, purpose: str, **totals: Column) -> Measured:
     Later steps, and their retries after a lost executor, start from the stored rows.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return measured(rows, purpose, **totals)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return measured(rows, purpose, **totals)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def discard(*steps: Measured) -> None:

@@ -120,7 +120,8 @@ def _link_sets(sets: DataFrame, docs: DataFrame, settings: NearCopies) -> Forest
     buckets = find_buckets(sets.select("node", "n_copies", F.explode("buckets").alias("bucket")))
     wanted = store(sets.select("node", *DOCUMENT_KEY).join(buckets.nodes(), "node"), "candidates")
     candidates, found = attach(docs.select("doc_id", "text"), wanted.join_side, "inner")
-    texts = store(candidates.select(found["node"].alias("node"), "text").dropDuplicates(["node"]), "candidate-texts")
+    by_node = candidates.select(found["node"].alias("node"), whole_text().alias("text"))
+    texts = store(by_node.dropDuplicates(["node"]), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def may_be_linked(left: pa.Array, right: pa.Array) -> pa.Array:
