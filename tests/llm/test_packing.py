@@ -21,7 +21,7 @@ from tillhouse.llm.kernels.best_fit import OpenBins
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-PIECES = ["a", "The", "'s", "'", "12", "é", "🥐", "!", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　"]
+PIECES = ["a", "The", "'s", "'", "12", "é", "🥐", "!", ".", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　"]
 
 
 @cache

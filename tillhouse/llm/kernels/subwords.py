@@ -1,7 +1,9 @@
 """Turning texts into subword ids with a ready-made tokenizer, encoding each distinct word only once."""
 
 import base64
+import string
 from collections.abc import Callable
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
@@ -14,11 +16,17 @@ import tokenizers
 
 from tillhouse.llm.kernels.texts import offsets_of, ranges, utf8_bytes
 
-# How byte-level BPE splits a text before it merges. No piece reaches across the space before a word.
+# How byte-level BPE splits a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# First bytes that rule out white space; the four exceptions can begin a Unicode space.
-_STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# The pairs of bytes that this pattern always splits between, whatever surrounds them: a letter and a
+# mark, or anything and the last white space before a word. Four first bytes can begin a Unicode space.
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_BLANK = np.isin(_BYTES, list(b" \n"))
+_STARTS_WORD = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_FIRST_NON_MARK = ord("0")
+
 _MAX_CACHED_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 
@@ -60,7 +68,7 @@ class SubwordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of non-null texts, each followed by `end_id`, and their offsets."""
         if self.vocabulary.splits_at_spaces:
-            words, first_words = _spaced_words(texts)
+            words, first_words = _independent_words(texts)
             distinct = words.dictionary_encode()
             slots = self._slots(distinct.dictionary).take(distinct.indices.to_numpy())
             sizes = np.diff(self._offsets).take(slots)
@@ -102,12 +110,13 @@ def unpacked_ids(packed: pa.Array, n_ids: int) -> Encoded:
     return data.view(narrow), offsets // narrow.itemsize
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that a word follows, and the number of each text's first cut."""
+def _independent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into parts that are tokenised independently, and the number of each text's first part."""
     data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces] = _STARTS_WORD.take(data.take(spaces + 1))
+    marks = np.flatnonzero(data[:-1] < _FIRST_NON_MARK)
+    before, mark, after = (data.take(marks + step) for step in (-1, 0, 1))
+    is_cut[marks] = _IS_LETTER.take(before) | (_IS_BLANK.take(mark) & _STARTS_WORD.take(after))
     is_cut[offsets[offsets > 0] - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
@@ -122,16 +131,16 @@ def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
         and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        and all(token.content.isascii() for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() and ord(min(token.content)) >= _FIRST_NON_MARK for token in added)
     )
 
 
 def _one_by_one(encode_one: Callable[[str], list[int]]) -> Callable[[list[str]], Encoded]:
     def encode(strings: list[str]) -> Encoded:
         ids, offsets = [], [0]
-        for string in strings:
-            ids += encode_one(string)
+        for text in strings:
+            ids += encode_one(text)
             offsets.append(len(ids))
         return np.array(ids, np.int32), np.array(offsets)
 
@@ -145,9 +154,9 @@ def _many_at_once(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], Enco
     token_bytes[list(ids_by_token.values())] = list(map(len, ids_by_token))
 
     def encode(words: list[str]) -> Encoded:
-        groups = batched(words, _WORDS_PER_CALL)
-        encodings = (tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False) for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        groups = ([group] for group in batched(words, _WORDS_PER_CALL))
+        encodings = map(partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False), groups)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
         word_starts = utf8_bytes(pa.array(words, pa.string()))[1]
         return ids, np.searchsorted(offsets_of(token_bytes[ids]), word_starts)
 
