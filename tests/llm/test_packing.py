@@ -56,6 +56,10 @@ def test_special_tokens_and_a_full_cache_change_nothing(monkeypatch):
         assert cached_ids([text], BYTE_LEVEL) == [plain_ids(text)]
 
 
+def test_a_huge_run_of_blanks_is_encoded_whole():
+    assert cached_ids([" " * 1_200_000], "byte_bpe_50k.tiktoken") == [plain_ids(" ")[:1] * 1_200_000 + [2]]
+
+
 @pytest.mark.parametrize("max_open", [1, 3, 50])
 def test_the_bitset_places_items_as_a_search_of_all_open_bins_does(max_open):
     bins, gaps, filled = OpenBins(100, max_open), [], defaultdict(int)

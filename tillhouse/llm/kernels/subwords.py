@@ -29,6 +29,7 @@ _FIRST_NON_MARK = ord("0")
 
 _MAX_CACHED_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
+_MAX_RANKED_WORD = 100_000
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -47,7 +48,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return Vocabulary(encoding.n_vocab, _one_by_one(encoding.encode_ordinary), True)
+        return Vocabulary(encoding.n_vocab, _one_by_one(partial(_by_ranks, encoding)), True)
 
     tokenizer = tokenizers.Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -136,6 +137,13 @@ def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
     )
 
 
+def _by_ranks(encoding: tiktoken.Encoding, word: str) -> list[int]:
+    """tiktoken's pattern matcher overflows on a run of a million blanks, so a huge word is encoded in halves."""
+    if len(word) <= _MAX_RANKED_WORD:
+        return encoding.encode_ordinary(word)
+    return _by_ranks(encoding, word[: len(word) // 2]) + _by_ranks(encoding, word[len(word) // 2 :])
+
+
 def _one_by_one(encode_one: Callable[[str], list[int]]) -> Callable[[list[str]], Encoded]:
     def encode(strings: list[str]) -> Encoded:
         ids, offsets = [], [0]

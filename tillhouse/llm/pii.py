@@ -31,7 +31,8 @@ def find_pii(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) ->
 
     A span has its calibrated `probability`, and is `certain` if its form alone decided. Of two equally
     scored overlapping candidates, the greater by kind and position wins. Each row is scanned whole and
-    on its own, whatever its id. A null or empty text has no spans.
+    on its own, whatever its id, so repeated rows get equal spans. A null or empty text has none, and an
+    empty table stays empty.
     """
     return docs.withColumn("pii", _pii_spans(model, min_probability))
 

@@ -23,7 +23,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     A span covers a whole match, of which the part from `secret_start` is confidential; `verified`
     says that a checksum confirmed it. Spans are ordered by start, and ties by rule. Each row is
-    scanned whole and on its own, whatever its id. A null or empty text has no spans.
+    scanned whole and on its own, whatever its id, so repeated rows get equal spans. A null or empty
+    text has none, and an empty table stays empty.
     """
     return docs.withColumn("secrets", _secret_spans(rules))
 
