@@ -1,5 +1,6 @@
 """The properties of plans and tasks that the operators' scaling rests on."""
 
+import itertools
 import re
 import subprocess
 import sys
@@ -7,6 +8,8 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -74,6 +77,16 @@ def test_chunks_cover_all_texts_and_exceed_their_size_by_one_text_at_most(monkey
     assert all(part[:-1].sum() < 100 for part in parts)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(["abcdefgh", *"aA\x00Éé \r"])).map("".join), min_size=1))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(strings):
+    words = [text.encode().lower().split() for text in strings]
+    hashes, offsets = texts.word_hashes(pa.array(["skipped", *strings])[1:])
+    assert np.diff(offsets).tolist() == list(map(len, words))
+    found = set(zip(itertools.chain(*words), hashes.tolist(), strict=True))
+    assert len(found) == len(dict(found)) == len(set(hashes.tolist()))
+
+
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps([best_fit.pack_partition, minhash.sign, pii_detector.detect])
     load = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"

@@ -54,6 +54,17 @@ def test_scores_equal_a_token_by_token_softmax_over_the_vocabulary(network):
         assert score == pytest.approx(expected)
 
 
+def test_in_single_precision_the_next_token_probabilities_still_sum_to_one(network):
+    fast = Network(network.shape, network.lexicon, network.weights.astype(np.float32))
+
+    def of_start(model, *tokens):
+        return model.log_probabilities(np.array([*tokens, END]), offsets_of(np.array([len(tokens), 1])))[0]
+
+    continued = [of_start(fast, 1, 2, token) for token in range(END + 1)]
+    assert np.exp(continued - of_start(fast, 1, 2)).sum() == pytest.approx(1, abs=1e-5)
+    assert continued == pytest.approx([of_start(network, 1, 2, token) for token in range(END + 1)], rel=0.05)
+
+
 def test_gradients_equal_finite_differences(network):
     batch = context_windows(*flat([[1, 2, 3, 4, 5, 6, 7, 0, 1], [2]]), window=5, overlap=2)
 

@@ -4,7 +4,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from tillhouse.llm.kernels.texts import (
@@ -14,9 +13,9 @@ from tillhouse.llm.kernels.texts import (
     mixed,
     offsets_of,
     runs,
-    split_words,
     utf8_bytes,
     window_hashes,
+    word_hashes,
 )
 
 # A sketch keeps one byte of each minimum, so different minima agree by chance this often.
@@ -95,8 +94,7 @@ def are_similar(left: pa.Array, right: pa.Array, width: int, threshold: Fraction
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    hashes, offsets = window_hashes(words.vocabulary_hashes().take(words.codes), words.offsets, width)
+    hashes, offsets = window_hashes(*word_hashes(texts), width)
     for of_text in np.split(hashes, offsets[1:-1]):
         of_text.sort()
     is_new = np.ones(len(hashes) + 1, bool)

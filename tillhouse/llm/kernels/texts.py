@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Kernels need some tens of bytes for each byte of text, so this bounds the memory of a worker.
 CHUNK_BYTES = 3 << 20
@@ -89,11 +88,6 @@ class Pieces(NamedTuple):
         """For each text, the sum over its pieces of a value that is given per vocabulary entry."""
         return part_sums(np.asarray(per_entry).take(self.codes), self.offsets)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each vocabulary entry, the same in every task."""
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
-
 
 def split_words(texts: pa.Array) -> Pieces:
     """The runs of characters between ASCII white space."""
@@ -107,6 +101,26 @@ def split_lines(texts: pa.Array) -> Pieces:
     return _pieces(lists, pc.binary_length(pc.ascii_ltrim_whitespace(lists.flatten())).to_numpy() > 0)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, with A-Z lower-cased, and their offsets. Words are read eight bytes at a time."""
+    data, offsets = utf8_bytes(pc.ascii_lower(texts))
+    spaced = np.concatenate([np.insert(data, offsets[1:], ord(" ")), np.full(8, ord(" "), np.uint8)])
+    is_space = (spaced == ord(" ")) | (spaced - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    blocks = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
+
+    def block_hashes(word: np.ndarray | slice, place: np.ndarray | int) -> np.ndarray:
+        n_left = (sizes[word] - place).view(np.uint64)
+        return mixed((blocks[starts[word] + place] << 64 - 8 * np.minimum(n_left, 8)) + n_left * GOLDEN_GAMMA)
+
+    hashes, long_words = block_hashes(slice(None), 0), np.flatnonzero(sizes > 8)
+    n_further = (sizes[long_words] - 1) // 8
+    further = np.repeat(long_words, n_further)
+    np.add.at(hashes, further, block_hashes(further, 8 * ranges(np.ones_like(n_further), n_further)))
+    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+
+
 def window_hashes(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every `width` consecutive values of each part, and the offsets of those hashes.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import DOCUMENT_KEY, discard, document_key, map_chunks, store, whole_text
-from tillhouse.llm.kernels.texts import as_lists, as_struct, chunks, offsets_of, split_words
+from tillhouse.llm.kernels.texts import as_lists, as_struct, chunks, offsets_of, part_sums, word_hashes
 from tillhouse.operators.joins import Measured
 
 SMOOTHING = 0.5
@@ -35,19 +35,20 @@ def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_wor
     texts = docs.select(*document_key(), is_held_out, whole_text().alias("text"))
     counts = _count_words(texts)
     is_common = F.col("n_all") > (counts.totals["n_all"] or 0) / max_broadcast_words
-    common = docs.sparkSession.sparkContext.broadcast(counts.rows.where(is_common).select("word", "n_train").toArrow())
+    word_gain = F.log10(1 + F.col("n_train") / SMOOTHING)
+    common_words = counts.rows.where(is_common).select("word", word_gain.alias("gain")).toArrow()
+    common = docs.sparkSession.sparkContext.broadcast(common_words.combine_chunks())
 
     def score_common_words(chunk: pa.Array) -> pa.Array:
-        words = split_words(pc.ascii_lower(chunk))
-        hashes = words.vocabulary_hashes().view(np.int64)
-        n_train = common.value["n_train"].take(pc.index_in(hashes, common.value["word"])).fill_null(-1).to_numpy()
-        is_rare = (n_train < 0).take(words.codes)
+        hashes, offsets = word_hashes(chunk)
+        words = hashes.view(np.int64)
+        gains = common.value["gain"].take(pc.index_in(words, common.value["word"])).fill_null(-1.0).to_numpy()
         return as_struct(
             {
-                "n_words": np.diff(words.offsets),
-                "n_known": words.total(n_train > 0),
-                "gain": words.total(np.log10(1 + n_train.clip(0) / SMOOTHING)),
-                "rare_words": as_lists(hashes.take(words.codes[is_rare]), offsets_of(is_rare)[words.offsets]),
+                "n_words": np.diff(offsets),
+                "n_known": part_sums(gains > 0, offsets),
+                "gain": part_sums(gains.clip(0), offsets),
+                "rare_words": as_lists(words[gains < 0], offsets_of(part_sums(gains < 0, offsets))),
             }
         )
 
@@ -61,7 +62,7 @@ def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_wor
         partial.rows.select("row", F.explode("rare_words").alias("word"))
         .join(rare_counts.hint("merge"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("n_train") / SMOOTHING)).alias("rare_gain"))
+        .agg(F.count("*").alias("n_rare"), F.sum(word_gain).alias("rare_gain"))
     )
 
     n_ends = partial.totals["n_ends"]
@@ -83,16 +84,15 @@ def score_by_word_frequency(docs: DataFrame, held_out: Column, max_broadcast_wor
 
 
 def _count_words(texts: DataFrame) -> Measured:
-    """How often each `word` occurs in all texts and in the training texts. Each chunk is counted before it moves."""
+    """How often each `word` occurs in all texts and in the training texts. Each batch is counted before it moves."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in chunks(batch["text"]):
-                words = split_words(pc.ascii_lower(batch["text"][run]))
-                trains = np.repeat(~np.asarray(batch["held_out"][run]), np.diff(words.offsets))
-                hashes = words.vocabulary_hashes().view(np.int64)
-                n_train = np.bincount(words.codes[trains], minlength=len(hashes))
-                yield pa.record_batch({"word": hashes, "n_all": np.bincount(words.codes), "n_train": n_train})
+            for trains in (True, False):
+                part = batch["text"].filter(pc.not_equal(batch["held_out"], trains))
+                hashes = np.concatenate([word_hashes(part[run])[0] for run in chunks(part)])
+                words, n_found = np.unique(hashes.view(np.int64), return_counts=True)
+                yield pa.record_batch({"word": words, "n_all": n_found, "n_train": n_found * trains})
 
     sums = {name: F.sum(name) for name in ("n_all", "n_train")}
     partial = texts.select("held_out", "text").mapInArrow(count, "word bigint, n_all bigint, n_train bigint")
