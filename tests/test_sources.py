@@ -150,6 +150,14 @@ def test_merges_and_deletions_hold_through_folding_and_compaction(spark, lake, m
     assert_same_rows(tuples(spark.read.parquet(*lake.warehouse.current().paths(spec.name))), expected.items())
 
 
+def test_a_deletion_from_an_empty_table_leaves_no_row(spark, lake):
+    spec = TableSpec("values", {"id": "int", "value": "int"}, merge_rule=MergeRule(["id"], deleted_if="value < 0"))
+    with lake.warehouse.release() as release:
+        release.create(spec)
+        release.append(spec.name, frame(spark, [(1, -1), (2, None)], **spec.columns))
+    assert tuples(lake.warehouse.read(spec.name)) == [(2, None)]
+
+
 def test_the_latest_release_is_found_without_listing_them(lake, monkeypatch):
     monkeypatch.delattr(type(lake.checkpoints), "names")
     for number in range(20):

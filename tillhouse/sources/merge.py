@@ -37,4 +37,9 @@ def overlaid(base: DataFrame, changes: DataFrame, rule: MergeRule, key_bytes: in
         rows = join_null_safe(base, keys, rule.keys, "left_anti").unionByName(combined(changes, rule))
     else:
         rows = combined(base.unionByName(changes), rule)
-    return rows.where(f"NOT ({rule.deleted_if})") if rule.deleted_if else rows
+    return without_deletions(rows, rule)
+
+
+def without_deletions(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows that do not stand for the removal of their key."""
+    return rows.where(f"({rule.deleted_if}) IS NOT TRUE") if rule.deleted_if else rows

@@ -25,7 +25,7 @@ from tillhouse.operators.columns import conform, default_columns, summary_frame,
 from tillhouse.operators.joins import row_bytes
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import WRITE_OPTIONS, read_options
-from tillhouse.sources.merge import WRITE_NO, combined, overlaid
+from tillhouse.sources.merge import WRITE_NO, combined, overlaid, without_deletions
 from tillhouse.specs import FileFormat, MergeRule, PartitionColumn, TableSpec, schema
 
 # Once a table ends in this many writes of comparable size, they are rewritten as one. A table thus has
@@ -167,10 +167,12 @@ class Release:
 
         If the table has a `MergeRule`, there must be one row per key, and it is merged by that rule.
         """
-        columns = self._table(name).columns
-        if unknown := [column for column in rows.columns if column not in columns]:
+        table = self._table(name)
+        if unknown := [column for column in rows.columns if column not in table.columns]:
             raise InputError(f"table {name} has no column named {', '.join(unknown)}")
-        return self._add(name, default_columns(rows, dict.fromkeys(columns)))
+        rows = default_columns(rows, dict.fromkeys(table.columns))
+        is_empty = not any(write.n_rows for write in table.writes)
+        return self._add(name, without_deletions(rows, table.merge_rule) if table.merge_rule and is_empty else rows)
 
     def append_all(self, additions: Mapping[str, DataFrame]) -> None:
         """Append to several tables side by side."""
