@@ -72,6 +72,14 @@ def test_empty_tables_give_empty_results(spark, small_data, tmp_path):
         assert not any(results)
 
 
+def test_tables_of_nothing_but_nulls_give_a_row_per_document(spark, small_data, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        schema = pq.read_schema(table_path(small_data, name))
+        pq.write_table(pa.Table.from_pylist([{}, {}], schema), table_path(tmp_path, name))
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda query: len(query(spark, str(tmp_path)).collect()), REPORTS)) == [2] * len(REPORTS)
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_case_and_nothing_else(spark, tmp_path):
     words, question, footer = prose(50, 120).split(), prose(51, 25), prose(52, 15)
     rewrapped = "\n".join(" ".join(line) for line in itertools.batched(words, 30))
