@@ -1,10 +1,11 @@
 """What all corpus operators share: reading texts, telling documents apart, and storing steps."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kernels.texts import chunks
@@ -16,14 +17,19 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def stored_text() -> Column:
+    """The `text` column, with null as empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def whole_text() -> Column:
-    """The `text` column, with null as empty and the replacement character for bytes that are no UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    """The `stored_text`, with the replacement character for bytes that are no UTF-8 and would stop a kernel."""
+    return F.make_valid_utf8(stored_text())
 
 
 def document_key() -> list[Column]:
     """The columns of `DOCUMENT_KEY`, computed from a document."""
-    return [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+    return [F.col("doc_id"), F.xxhash64(stored_text()).alias("text_hash")]
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
@@ -57,14 +63,20 @@ def store(rows: DataFrame, purpose: str, **totals: Column) -> Measured:
 
     Later steps, and their retries after a lost executor, start from the stored rows.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return measured(rows, purpose, **totals)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that no result depends on for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        return measured(rows, purpose, **totals)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def discard(*steps: Measured) -> None:

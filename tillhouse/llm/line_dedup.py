@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.candidates import Buckets, exact_share, find_buckets, link_buckets, reaches, with_both_sides
-from tillhouse.llm.documents import DOCUMENT_KEY, attach, discard, document_key, evaluated_once, store, whole_text
+from tillhouse.llm.documents import (
+    DOCUMENT_KEY,
+    attach,
+    discard,
+    document_key,
+    evaluated_once,
+    session_setting,
+    store,
+    stored_text,
+)
 from tillhouse.llm.union_find import Forest
 from tillhouse.operators.columns import with_costly_columns
 from tillhouse.operators.joins import Measured
@@ -25,13 +34,17 @@ _CHARACTER_BYTES = 4
 # With this many expected draws, a signature bin stays empty in 3% of cases, and its band uses the others.
 _DRAWS_PER_BIN = 3.5
 
+# A task aggregates several bands for each of its lines, far more than Spark's fast hash map holds by default.
+_FAST_MAP_BITS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are near copies, and how hard they are looked for.
 
     With the defaults, about 99% of the pairs right on the threshold share a band, and all but one in
-    ten thousand at a similarity of 0.9. A line shorter than a shingle matches only its exact copies.
+    ten thousand at a similarity of 0.9. A line shorter than a shingle matches only its exact copies. A
+    long line that repeats a few shingles over and over has a sparse signature, and is missed more often.
     """
 
     threshold: float = 0.8
@@ -68,12 +81,13 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILAR
     empty texts give nothing, as does an empty table. Other columns are ignored.
     """
     lines = (
-        docs.select(*document_key(), F.split(whole_text(), "\n").alias("lines"))
-        .select(*DOCUMENT_KEY, F.posexplode("lines").alias("line_no", "line"))
+        docs.select(*document_key(), stored_text().alias("text"))
+        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_word(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
-    memberships = store(band_memberships(lines, similarity), "line-bands")
+    with session_setting(docs.sparkSession, *_FAST_MAP_BITS):
+        memberships = store(band_memberships(lines, similarity), "line-bands")
     buckets = find_buckets(memberships.rows)
     wanted = store(buckets.nodes().withColumn("is_candidate", F.lit(True)), "candidate-lines")
     marked = wanted.lookup(lines, ["node"], "left").withColumn("line", F.when(F.col("is_candidate"), F.col("line")))
