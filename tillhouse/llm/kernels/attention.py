@@ -62,6 +62,27 @@ class Windows(NamedTuple):
             yield Windows(*(column.take(order[first : first + size], axis=0) for column in self))
 
 
+class Attended(NamedTuple):
+    """The activations of the attention layer, from each input's row of the embeddings to the `state` after it."""
+
+    rows: np.ndarray
+    x: np.ndarray
+    query: np.ndarray
+    value: np.ndarray
+    attention: np.ndarray
+    state: np.ndarray
+
+
+class Predicted(NamedTuple):
+    """Per token, the log of the factor that its context puts on its frequency; then the output's activations."""
+
+    gains: np.ndarray
+    odds: np.ndarray
+    total: np.ndarray
+    classes: np.ndarray
+    target_cells: np.ndarray
+
+
 def context_windows(ids: np.ndarray, offsets: np.ndarray, window: int, overlap: int) -> Windows:
     """Cut texts that each end with the end id into windows, so that every token is scored in exactly one.
 
@@ -92,11 +113,16 @@ class Network:
         self.weights = self._initial_weights() if weights is None else weights.copy()
         self.layers = self._split(self.weights)
         self._mask = np.tri(shape.window, dtype=self.weights.dtype)
+        self._embedding_cells = np.arange(shape.n_embeddings * shape.width).reshape(-1, shape.width)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows = context_windows(ids, offsets, self.shape.window, self.shape.overlap)
-        gains = [self._forward(batch)[0] for batch in windows.batches(np.arange(len(windows.scored)))]
+        tables, gains = self._tables(), []
+        for batch in windows.batches(np.arange(len(windows.scored))):
+            scored = np.flatnonzero(batch.scored)
+            state = self._attend(batch.inputs, tables).state.take(scored, axis=0)
+            gains.append(self._predict(state, batch.targets.take(scored)).gains)
         return part_sums(np.concatenate(gains) + self.lexicon.log_frequency.take(ids), offsets)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Adam, rate: float) -> None:
@@ -107,45 +133,55 @@ class Network:
 
     def loss_and_gradient(self, batch: Windows) -> tuple[float, np.ndarray]:
         """The mean cross-entropy of the scored tokens, less that of their plain frequencies, and its gradient."""
-        layers, gradient = self.layers, np.empty_like(self.weights)
+        layers, gradient, width = self.layers, np.zeros_like(self.weights), self.shape.width
         slopes, frequency = self._split(gradient), self.lexicon.class_frequency
-        gains, (rows, x, query, value, attention, scored, state, odds, total, classes) = self._forward(batch)
+        rows, x, query, value, attention, state = self._attend(batch.inputs, self._tables())
+        gains, odds, total, classes, target_cells = self._predict(state, batch.targets.ravel())
+        token_weight = batch.scored.ravel() / x.dtype.type(np.count_nonzero(batch.scored))
 
         # The slope of the logits is `share * odds * frequency`. The two factors go to the smaller matrices.
-        odds[np.arange(len(odds)), classes] -= total / frequency.take(classes)
-        share = 1 / (total[:, None] * len(scored))
-        slopes["output"][:] = (odds.T @ (state * share)).T * frequency
-        d_x = np.zeros((len(rows), self.shape.width), x.dtype)
-        d_x[scored] = odds @ (layers["output"] * frequency).T * share
+        np.subtract.at(odds.ravel(), target_cells, total / frequency.take(classes))
+        share = (token_weight / total).repeat(width).reshape(state.shape)
+        slopes["output"][:] = (state * share).T @ odds * frequency
+        d_x = odds @ (layers["output"] * frequency).T
+        d_x *= share
 
         d_state = d_x.reshape(x.shape)
-        d_scores = d_state @ value.mT * attention
-        d_scores -= attention * self._row_sums(d_scores)
+        d_scores = d_state @ value.mT
+        d_scores -= self._row_sums(d_scores * attention)
+        d_scores *= attention
         slopes["position"][:] = d_scores.sum(axis=0)
-        for name, slope in {"query": d_scores @ x, "value": attention.mT @ d_state}.items():
-            slopes[name][:] = x.reshape(d_x.shape).T @ slope.reshape(d_x.shape)
-            d_x += slope.reshape(d_x.shape) @ layers[name].T
-        d_x += (d_scores.mT @ query).reshape(d_x.shape)
-        slopes["embedding"].T[:] = [np.bincount(rows, column, self.shape.n_embeddings) for column in d_x.T]
-        return -float(gains.mean()), gradient
-
-    def _forward(self, batch: Windows) -> tuple[np.ndarray, tuple]:
-        """For each scored token, the log of the factor that its context puts on its frequency; and the activations."""
-        layers, scored = self.layers, np.flatnonzero(batch.scored)
-        rows = self.lexicon.embedding_of.take(batch.inputs.ravel())
-        flat = layers["embedding"].take(rows, axis=0)
-        projections = (flat, flat @ layers["query"], flat @ layers["value"])
-        x, query, value = (projection.reshape(*batch.inputs.shape, -1) for projection in projections)
-        attention = query @ x.mT
-        attention += layers["position"]
-        attention = _exponentials(attention)
-        attention *= self._mask
+
+        # Side by side, the slopes of queries and values go back through both projections in one product.
+        d_projected = np.empty((len(state), 2 * width), x.dtype)
+        np.matmul(d_scores, x, out=d_projected[:, :width].reshape(x.shape))
+        np.matmul(attention.mT, d_state, out=d_projected[:, width:].reshape(x.shape))
+        slopes["query"][:], slopes["value"][:] = np.hsplit(x.reshape(state.shape).T @ d_projected, 2)
+        d_x += d_projected @ np.hstack([layers["query"], layers["value"]]).T
+        d_x += (d_scores.mT @ query).reshape(state.shape)
+        np.add.at(slopes["embedding"].ravel(), self._embedding_cells.take(rows, axis=0).ravel(), d_x.ravel())
+        return -float(gains @ token_weight), gradient
+
+    def _tables(self) -> list[np.ndarray]:
+        """The embeddings, and the query and value of each. There are fewer of these than tokens in a batch."""
+        embedding = self.layers["embedding"]
+        return [embedding, embedding @ self.layers["query"], embedding @ self.layers["value"]]
+
+    def _attend(self, inputs: np.ndarray, tables: list[np.ndarray]) -> Attended:
+        rows = self.lexicon.embedding_of.take(inputs)
+        x, query, value = (table.take(rows, axis=0) for table in tables)
+        attention = _exponentials(query, x.mT)
+        attention *= np.exp(self.layers["position"]) * self._mask
         attention /= self._row_sums(attention)
-        state = (attention @ value + x).reshape(flat.shape).take(scored, axis=0)
-        odds = _exponentials(state @ layers["output"])
-        total, classes = odds @ self.lexicon.class_frequency, self.lexicon.class_of.take(batch.targets.take(scored))
-        gains = np.log(odds[np.arange(len(odds)), classes] / total)
-        return gains, (rows, x, query, value, attention, scored, state, odds, total, classes)
+        state = attention @ value
+        state += x
+        return Attended(rows, x, query, value, attention, state.reshape(-1, self.shape.width))
+
+    def _predict(self, state: np.ndarray, targets: np.ndarray) -> Predicted:
+        odds, classes = _exponentials(state, self.layers["output"]), self.lexicon.class_of.take(targets)
+        total = odds @ self.lexicon.class_frequency
+        target_cells = np.arange(0, odds.size, self.shape.n_classes) + classes
+        return Predicted(np.log(odds.take(target_cells) / total), odds, total, classes, target_cells)
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
         """The sums along the last axis. A product with ones is much faster than `sum` over short rows."""
@@ -165,16 +201,17 @@ class Network:
         return weights
 
 
-def _exponentials(exponents: np.ndarray) -> np.ndarray:
-    """`exp` up to a common factor, which a softmax cancels. The exponents are overwritten.
+def _exponentials(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`exp(left @ right)` up to a common factor, which a softmax cancels.
 
     In single precision the result is written straight into the bits of a float (Schraudolph, 1999). That
     is several times faster and within 3%, and a softmax of such values still sums to exactly 1.
     """
-    exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
-    if exponents.dtype != np.float32:
-        return np.exp(exponents, out=exponents)
-    exponents *= _BITS_PER_UNIT
-    bits = exponents.astype(np.int32)
+    if left.dtype != np.float32:
+        return np.exp((left @ right).clip(-_MAX_EXPONENT, _MAX_EXPONENT))
+    result, limit = left @ (right * _BITS_PER_UNIT), _MAX_EXPONENT * _BITS_PER_UNIT
+    scaled = result.ravel()
+    bits = scaled.view(np.int32)
+    bits[:] = scaled.clip(-limit, limit, out=scaled)
     bits += _BITS_OF_ONE
-    return bits.view(np.float32)
+    return scaled.reshape(result.shape)

@@ -27,6 +27,9 @@ _IS_BLANK = np.isin(_BYTES, list(b" \n"))
 _STARTS_WORD = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _FIRST_NON_MARK = ord("0")
 
+# Special tokens that no independent word can hold, because a text is always cut between a letter and a mark.
+_WORD_END, _PIECE_END = "Q\x00W", "Q\x00P"
+
 _MAX_CACHED_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 _MAX_RANKED_WORD = 100_000
@@ -35,7 +38,10 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class Vocabulary(NamedTuple):
-    """A loaded tokenizer. `encode` gives the ids of some strings, end to end, and their offsets."""
+    """A loaded tokenizer. `encode` gives the ids of some strings, end to end, and their offsets.
+
+    The strings are independent words if the tokenizer `splits_at_spaces`, and otherwise whole texts.
+    """
 
     n_ids: int
     encode: Callable[[list[str]], Encoded]
@@ -47,8 +53,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     if path.endswith(".tiktoken"):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return Vocabulary(encoding.n_vocab, _one_by_one(partial(_by_ranks, encoding)), True)
+        n_ids = max(ranks.values()) + 1
+        specials = {_WORD_END: n_ids, _PIECE_END: n_ids + 1}
+        encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+        return Vocabulary(n_ids, partial(_by_ranks, encoding), True)
 
     tokenizer = tokenizers.Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -137,11 +145,20 @@ def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
     )
 
 
-def _by_ranks(encoding: tiktoken.Encoding, word: str) -> list[int]:
-    """tiktoken's pattern matcher overflows on a run of a million blanks, so a huge word is encoded in halves."""
-    if len(word) <= _MAX_RANKED_WORD:
-        return encoding.encode_ordinary(word)
-    return _by_ranks(encoding, word[: len(word) // 2]) + _by_ranks(encoding, word[len(word) // 2 :])
+def _by_ranks(encoding: tiktoken.Encoding, words: list[str]) -> Encoded:
+    """Encode independent words in one call, with a special token after each.
+
+    tiktoken's pattern matcher overflows on a run of a million blanks, so a huge word is encoded in pieces.
+    """
+
+    def in_pieces(word: str) -> str:
+        return _PIECE_END.join(map("".join, batched(word, _MAX_RANKED_WORD)))
+
+    text = _WORD_END.join([word if len(word) <= _MAX_RANKED_WORD else in_pieces(word) for word in words] + [""])
+    ids = np.array(encoding.encode(text, allowed_special="all"), np.int32)
+    word_end = encoding.encode_single_token(_WORD_END)
+    is_ordinary = ids < word_end
+    return ids[is_ordinary], np.append(0, is_ordinary.cumsum()[ids == word_end])
 
 
 def _one_by_one(encode_one: Callable[[str], list[int]]) -> Callable[[list[str]], Encoded]:
