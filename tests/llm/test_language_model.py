@@ -75,6 +75,16 @@ def test_gradients_equal_finite_differences(network):
     assert network.loss_and_gradient(batch)[1] == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize(("width", "overlap"), [(3, 0), (4, 1), (3, 4)])
+def test_scoring_and_training_agree_on_the_loss(network, width, overlap):
+    shape, lexicon = network.shape._replace(width=width, overlap=overlap), network.lexicon
+    model = Network(shape, lexicon, network.weights[: len(Network(shape, lexicon).weights)])
+    ids, offsets = flat([[], [1, 2, 3, 4, 5, 6, 7, 0, 1, 1, 2], [2]])
+    gain = model.log_probabilities(ids, offsets).sum() - lexicon.log_frequency[ids].sum()
+    loss = model.loss_and_gradient(context_windows(ids, offsets, shape.window, overlap))[0]
+    assert loss == pytest.approx(-gain / len(ids))
+
+
 def test_held_out_sentences_score_above_their_shuffled_words(spark):
     draw = random.Random(0)
     slots = [slot.split("/") for slot in "the/a old/red/shy cat/dog/owl sees/likes some/no fish/rain".split()]

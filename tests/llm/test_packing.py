@@ -56,6 +56,12 @@ def test_special_tokens_and_a_full_cache_change_nothing(monkeypatch):
         assert cached_ids([text], BYTE_LEVEL) == [plain_ids(text)]
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(["Q\x00W", "Q\x00P", *"QW \x00"])).map("".join), min_size=1))
+def test_texts_that_hold_the_word_separators_are_encoded_like_any_other(texts):
+    assert cached_ids(texts, "byte_bpe_50k.tiktoken") == list(map(plain_ids, texts))
+
+
 def test_a_huge_run_of_blanks_is_encoded_whole():
     assert cached_ids([" " * 1_200_000], "byte_bpe_50k.tiktoken") == [plain_ids(" ")[:1] * 1_200_000 + [2]]
 

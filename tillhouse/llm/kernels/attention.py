@@ -7,6 +7,7 @@ projection folds into that of the queries, so the embeddings serve as keys.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,11 +56,12 @@ class Windows(NamedTuple):
     targets: np.ndarray
     scored: np.ndarray
 
-    def batches(self, order: np.ndarray) -> Iterator["Windows"]:
-        """The rows in some order, few enough at a time to stay in the processor's cache."""
+    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, "Windows"]]:
+        """Some row numbers and their rows, few enough at a time to stay in the processor's cache."""
         size = max(_TOKENS_PER_BATCH // self.inputs.shape[1], 1)
         for first in range(0, len(order), size):
-            yield Windows(*(column.take(order[first : first + size], axis=0) for column in self))
+            numbers = order[first : first + size]
+            yield numbers, Windows(*(column.take(numbers, axis=0) for column in self))
 
 
 class Attended(NamedTuple):
@@ -113,30 +115,30 @@ class Network:
         self.weights = self._initial_weights() if weights is None else weights.copy()
         self.layers = self._split(self.weights)
         self._mask = np.tri(shape.window, dtype=self.weights.dtype)
-        self._embedding_cells = np.arange(shape.n_embeddings * shape.width).reshape(-1, shape.width)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows = context_windows(ids, offsets, self.shape.window, self.shape.overlap)
-        tables, gains = self._tables(), []
-        for batch in windows.batches(np.arange(len(windows.scored))):
-            scored = np.flatnonzero(batch.scored)
-            state = self._attend(batch.inputs, tables).state.take(scored, axis=0)
-            gains.append(self._predict(state, batch.targets.take(scored)).gains)
-        return part_sums(np.concatenate(gains) + self.lexicon.log_frequency.take(ids), offsets)
+        tables, gains = self._tables(), np.zeros(windows.scored.shape, self.weights.dtype)
+        # Only a text's first window scores the places of the overlap, so the others need no queries there.
+        for places in (slice(0, self.shape.overlap), slice(self.shape.overlap, self.shape.window)):
+            for numbers, batch in windows.batches(np.flatnonzero(windows.scored[:, places][:, :1])):
+                predicted = self._predict(self._attend(batch.inputs, tables, places).state, batch.targets[:, places])
+                gains[numbers, places] = predicted.gains.reshape(len(numbers), -1)
+        return part_sums(gains[windows.scored] + self.lexicon.log_frequency.take(ids), offsets)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Adam, rate: float) -> None:
         """Take gradient steps over every token of some texts once, in shuffled windows."""
         windows = context_windows(ids, offsets, self.shape.window, 0)
-        for batch in windows.batches(np.random.default_rng(optimiser.n_steps).permutation(len(windows.scored))):
+        for _, batch in windows.batches(np.random.default_rng(optimiser.n_steps).permutation(len(windows.scored))):
             optimiser.step(self.loss_and_gradient(batch)[1], rate * min((optimiser.n_steps + 1) / _WARM_UP_STEPS, 1))
 
     def loss_and_gradient(self, batch: Windows) -> tuple[float, np.ndarray]:
         """The mean cross-entropy of the scored tokens, less that of their plain frequencies, and its gradient."""
         layers, gradient, width = self.layers, np.zeros_like(self.weights), self.shape.width
         slopes, frequency = self._split(gradient), self.lexicon.class_frequency
-        rows, x, query, value, attention, state = self._attend(batch.inputs, self._tables())
-        gains, odds, total, classes, target_cells = self._predict(state, batch.targets.ravel())
+        rows, x, query, value, attention, state = self._attend(batch.inputs, self._tables(), slice(None))
+        gains, odds, total, classes, target_cells = self._predict(state, batch.targets)
         token_weight = batch.scored.ravel() / x.dtype.type(np.count_nonzero(batch.scored))
 
         # The slope of the logits is `share * odds * frequency`. The two factors go to the smaller matrices.
@@ -159,7 +161,7 @@ class Network:
         slopes["query"][:], slopes["value"][:] = np.hsplit(x.reshape(state.shape).T @ d_projected, 2)
         d_x += d_projected @ np.hstack([layers["query"], layers["value"]]).T
         d_x += (d_scores.mT @ query).reshape(state.shape)
-        np.add.at(slopes["embedding"].ravel(), self._embedding_cells.take(rows, axis=0).ravel(), d_x.ravel())
+        _add_rows(slopes["embedding"], rows, d_x)
         return -float(gains @ token_weight), gradient
 
     def _tables(self) -> list[np.ndarray]:
@@ -167,28 +169,32 @@ class Network:
         embedding = self.layers["embedding"]
         return [embedding, embedding @ self.layers["query"], embedding @ self.layers["value"]]
 
-    def _attend(self, inputs: np.ndarray, tables: list[np.ndarray]) -> Attended:
-        rows = self.lexicon.embedding_of.take(inputs)
-        x, query, value = (table.take(rows, axis=0) for table in tables)
+    def _attend(self, inputs: np.ndarray, tables: list[np.ndarray], places: slice) -> Attended:
+        """Let the tokens at some places of each window attend to themselves and all before them."""
+        (embeddings, queries, values), seen = tables, slice(places.stop)
+        rows = self.lexicon.embedding_of.take(inputs[:, seen])
+        x, query, value = embeddings.take(rows, 0), queries.take(rows[:, places], 0), values.take(rows, 0)
         attention = _exponentials(query, x.mT)
-        attention *= np.exp(self.layers["position"]) * self._mask
-        attention /= self._row_sums(attention)
+        attention *= (np.exp(self.layers["position"]) * self._mask)[places, seen]
+        attention *= 1 / self._row_sums(attention)
         state = attention @ value
-        state += x
+        state += x[:, places]
         return Attended(rows, x, query, value, attention, state.reshape(-1, self.shape.width))
 
     def _predict(self, state: np.ndarray, targets: np.ndarray) -> Predicted:
-        odds, classes = _exponentials(state, self.layers["output"]), self.lexicon.class_of.take(targets)
+        odds, classes = _exponentials(state, self.layers["output"]), self.lexicon.class_of.take(targets).ravel()
         total = odds @ self.lexicon.class_frequency
         target_cells = np.arange(0, odds.size, self.shape.n_classes) + classes
         return Predicted(np.log(odds.take(target_cells) / total), odds, total, classes, target_cells)
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
         """The sums along the last axis. A product with ones is much faster than `sum` over short rows."""
-        return (scores.reshape(-1, self.shape.window) @ self._mask[-1]).reshape(len(scores), -1, 1)
+        n_seen = scores.shape[-1]
+        return (scores.reshape(-1, n_seen) @ self._mask[-1, :n_seen]).reshape(len(scores), -1, 1)
 
     def _split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        parts = np.split(vector, np.cumsum([rows * columns for rows, columns in self._layout.values()])[:-1])
+        bounds = accumulate((rows * columns for rows, columns in self._layout.values()), initial=0)
+        parts = (vector[first:last] for first, last in pairwise(bounds))
         return {name: part.reshape(size) for (name, size), part in zip(self._layout.items(), parts, strict=True)}
 
     def _initial_weights(self) -> np.ndarray:
@@ -201,6 +207,13 @@ class Network:
         return weights
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at(table, rows, values)`, made fast: on flat arrays, and two cells at a time as one complex number."""
+    if table.shape[1] % 2 == 0:
+        table, values = (matrix.view(np.result_type(matrix, 1j)) for matrix in (table, values))
+    np.add.at(table.ravel(), np.arange(table.size).reshape(table.shape).take(rows, axis=0).ravel(), values.ravel())
+
+
 def _exponentials(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """`exp(left @ right)` up to a common factor, which a softmax cancels.
 

@@ -155,7 +155,7 @@ def _by_ranks(encoding: tiktoken.Encoding, words: list[str]) -> Encoded:
         return _PIECE_END.join(map("".join, batched(word, _MAX_RANKED_WORD)))
 
     text = _WORD_END.join([word if len(word) <= _MAX_RANKED_WORD else in_pieces(word) for word in words] + [""])
-    ids = np.array(encoding.encode(text, allowed_special="all"), np.int32)
+    ids = encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
     word_end = encoding.encode_single_token(_WORD_END)
     is_ordinary = ids < word_end
     return ids[is_ordinary], np.append(0, is_ordinary.cumsum()[ids == word_end])
