@@ -56,3 +56,27 @@ def test_bands_find_nearly_all_pairs_on_the_threshold_and_no_unrelated_ones(spar
         members[bucket].append(node % len(lines))
     assert all(len(set(nodes)) == 1 for nodes in members.values())
     assert len({nodes[0] for nodes in members.values() if len(nodes) == 2}) >= 0.985 * len(lines)
+
+
+def test_a_signature_depends_on_the_shingles_and_not_on_how_often_they_repeat(spark):
+    phrases, repeats = [prose(seed, 1 + seed) + " " for seed in range(30)], (3, 10, 400)
+    lines = [phrase * n_times for phrase in phrases for n_times in repeats]
+    rows = frame(spark, enumerate(lines), node="bigint", line="string")
+    buckets = defaultdict(set)
+    for node, bucket in tuples(band_memberships(rows, DEFAULT_SIMILARITY).select("node", "bucket")):
+        buckets[node].add(bucket)
+    for node in range(len(lines)):
+        assert len(buckets[node]) == DEFAULT_SIMILARITY.bands
+        assert buckets[node] == buckets[node - node % len(repeats)]
+
+
+def test_repetitive_lines_of_very_unequal_length_go_as_by_brute_force(spark):
+    lines = ["=" * 7, "=" * 20_000, "ab" * 9000, "ba" * 5]
+    for seed in range(12):
+        phrase = prose(seed, 14 + seed) + " "
+        lines += [phrase * 300, phrase * 301, phrase * 2, phrase * 40 + "end"]
+    first = components(dict(enumerate(map(shingles, lines))), Fraction(4, 5))
+    expected = [(number, line, 0) if first[number] == number else (number, "", 1) for number, line in enumerate(lines)]
+    result = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert_same_rows(tuples(result.select("doc_id", "text", "n_lines_removed")), expected)
+    assert len(set(first.values())) == 14

@@ -43,8 +43,8 @@ class LineSimilarity:
     """When two lines are near copies, and how hard they are looked for.
 
     With the defaults, about 99% of the pairs right on the threshold share a band, and all but one in
-    ten thousand at a similarity of 0.9. A line shorter than a shingle matches only its exact copies. A
-    long line that repeats a few shingles over and over has a sparse signature, and is missed more often.
+    ten thousand at a similarity of 0.9. A line shorter than a shingle matches only its exact copies.
+    Lines with the same shingles share every band, however often each repeats them.
     """
 
     threshold: float = 0.8
@@ -109,18 +109,17 @@ def band_memberships(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """From `node` and `line`: a row of `node`, `n_copies` and `bucket` for each band of each distinct line.
 
     The signature is a fast similarity sketch (Dahlgaard, Knudsen and Thorup, 2017). One hash throws a
-    shingle into one bin with a random value, and a bin keeps its smallest. Short lines throw again,
-    with ever larger values, to fill their bins. Values too large to be likely winners are not aggregated.
+    shingle into one bin with a random value, and a bin keeps its smallest. Lines with few shingles throw
+    again, with ever larger values, to fill their bins. Values too large to be likely winners are not
+    aggregated. A repeated shingle only repeats its throw, so both go by the number of distinct shingles.
     """
     n_draws = _DRAWS_PER_BIN * similarity.bands * similarity.rows_per_band
     distinct = lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("n_copies"))
-    n_shingles = F.greatest(F.length("line") - (similarity.shingle_chars - 1), F.lit(1))
-    prepared = distinct.select(
-        "node", "n_copies", _fixed_width(F.col("line")).alias("wide"), F.ceil(n_draws * 2**32 / n_shingles).alias("cut")
-    )
+    sets = with_costly_columns(distinct, {"shingles": _shingle_set(F.col("line"), similarity)})
+    prepared = sets.select("node", "n_copies", "shingles", F.ceil(n_draws * 2**32 / F.size("shingles")).alias("cut"))
     rounds = prepared.select("*", F.explode(F.sequence(F.lit(0), F.shiftright("cut", 32))).alias("round"))
-    throws = rounds.select("*", F.explode(_shingle_starts(F.col("wide"), similarity)).alias("start"))
-    hashed = throws.withColumn("hash", F.xxhash64("round", _shingle(F.col("wide"), F.col("start"), similarity)))
+    throws = rounds.select("*", F.explode("shingles").alias("shingle"))
+    hashed = throws.withColumn("hash", F.xxhash64("round", "shingle"))
 
     def choice(shift: int, n_choices: int) -> Column:
         return F.shiftright(F.shiftright("hash", shift).bitwiseAND(0xFFFF) * n_choices, 16)
@@ -159,8 +158,7 @@ def _link_lines(buckets: Buckets, candidates: DataFrame, similarity: LineSimilar
         )
 
     def shingle_sets(nodes: Measured) -> DataFrame:
-        shingles = F.array_distinct(_shingle_hashes(F.col("line"), similarity))
-        return texts.rows.join(nodes.join_side, "node").withColumn("shingles", shingles)
+        return texts.rows.join(nodes.join_side, "node").withColumn("shingles", _shingle_set(F.col("line"), similarity))
 
     forest = link_buckets(buckets, threshold, verified, shingle_sets)
     discard(texts)
@@ -206,3 +204,7 @@ def _shingle_hashes(line: Column, similarity: LineSimilarity) -> Column:
         return F.transform(starts, lambda start: F.xxhash64(_shingle(wide, start, similarity)))
 
     return evaluated_once(_fixed_width(line), hashes)
+
+
+def _shingle_set(line: Column, similarity: LineSimilarity) -> Column:
+    return F.array_distinct(_shingle_hashes(line, similarity))
