@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.support import assert_same_rows, tuples
 from tillhouse.llm.documents import tokenizer_file
 from tillhouse.llm.kernels.attention import Architecture, Lexicon, Network, context_windows
 from tillhouse.llm.kernels.texts import offsets_of
-from tillhouse.llm.language_model import Training, score_documents
+from tillhouse.llm.language_model import Training, _context_classes, score_documents, train_language_model
 from tillhouse.llm.unigram import score_by_word_frequency
 
 END = 8
@@ -100,6 +101,22 @@ def test_held_out_sentences_score_above_their_shuffled_words(spark):
     assert per_token[9001] == pytest.approx(per_token[9002], rel=1e-5)
 
 
+@pytest.mark.parametrize(("start_tokens", "n_tasks"), [(1, 1), (40, 3)])
+def test_classes_come_from_the_bigrams_of_all_texts_whatever_the_sample(spark, start_tokens, n_tasks):
+    draw, shape, end = random.Random(0), Architecture(n_embeddings=32, n_classes=6), 40
+    texts = [[*draw.choices(range(end), k=draw.randrange(12)), end] for _ in range(300)]
+    rows = [(number, 0, bytes(text)) for number, text in enumerate(texts)]
+    tokens = spark.createDataFrame(rows, "doc_id bigint, text_hash bigint, ids binary").repartition(n_tasks)
+    lexicon = train_language_model(tokens, end + 1, Training(shape, n_rounds=1, start_tokens=start_tokens)).lexicon
+
+    follows = np.zeros((shape.n_embeddings, shape.n_embeddings))
+    for text in texts:
+        for before, token in pairwise([end, *text]):
+            follows[lexicon.embedding_of[token], lexicon.embedding_of[before]] += 1
+    assert len(set(lexicon.class_of)) == shape.n_classes
+    assert lexicon.class_of.tolist() == _context_classes(follows, shape)[lexicon.embedding_of].tolist()
+
+
 @pytest.mark.parametrize(("max_broadcast_words", "held_out_every"), [(40, 3), (1 << 21, 1)])
 def test_the_baseline_equals_counting_by_hand(spark, max_broadcast_words, held_out_every):
     rows = [*((number, prose(number % 25, 30).title()) for number in range(40)), *ODD_ROWS]

@@ -1,9 +1,9 @@
 """Scoring documents with a causal self-attention model that is trained on the corpus itself.
 
-Texts are tokenised once. Subword frequencies are counted over all training documents. The network
-starts from a short fit to a bounded sample, and then makes one pass over all training documents in a
-few rounds: each task descends on its own share, and their weights are averaged (McDonald, Hall and
-Mann, 2010). Only counts and weights are shuffled.
+Texts are tokenised once. Subword frequencies, and the bigrams that decide the subwords' classes, are
+counted over all training documents. The network starts from a short fit to a bounded sample, and then
+makes one pass over all training documents in a few rounds: each task descends on its own share, and
+their weights are averaged (McDonald, Hall and Mann, 2010). Only counts and weights are shuffled.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,7 @@ class Training:
 
     Attributes:
         n_rounds: how often the tasks' weights are averaged during the pass over the corpus.
-        start_tokens: the most tokens that the subword classes and the common starting weights are fitted to.
+        start_tokens: the most tokens that the common starting weights are fitted to.
     """
 
     architecture: Architecture = Architecture()
@@ -106,7 +106,7 @@ def train_language_model(tokens: DataFrame, n_ids: int, training: Training = DEF
     counts = _count_subwords(tokens, n_ids)
     draw = F.xxhash64(*DOCUMENT_KEY) / 2.0**64 + 0.5
     sample = _starting_sample(tokens.withColumn("draw", draw), n_ids, training.start_tokens, counts.sum())
-    network = Network(training.architecture, _lexicon(counts, sample[0], training.architecture))
+    network = Network(training.architecture, _lexicon(tokens, counts, training.architecture))
     optimiser = Adam(network.weights)
     for _ in range(training.start_epochs if len(sample[0]) else 0):
         network.learn(*sample, optimiser, 3 * training.learning_rate)
@@ -133,6 +133,23 @@ def _count_subwords(tokens: DataFrame, n_ids: int) -> np.ndarray:
     return _summed(tokens.select("ids").mapInArrow(count, "place bigint, value double"), n_ids)
 
 
+def _count_bigrams(tokens: DataFrame, embedding_of: np.ndarray, n_embeddings: int) -> np.ndarray:
+    """How often each embedding, by row, follows each, by column. A text's first token follows the end id."""
+    n_cells = n_embeddings**2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_cells, np.int64)
+        for batch in batches:
+            for run in chunks(batch["ids"]):
+                rows = embedding_of.take(unpacked_ids(batch["ids"][run], len(embedding_of))[0])
+                # Every text ends with the end id, so it does not matter which text comes before another.
+                np.add.at(counts, rows * n_embeddings + np.roll(rows, 1), 1)
+        yield pa.record_batch({"place": np.flatnonzero(counts), "value": counts[counts > 0].astype(float)})
+
+    totals = _summed(tokens.select("ids").mapInArrow(count, "place bigint, value double"), n_cells)
+    return totals.reshape(n_embeddings, n_embeddings)
+
+
 def _after_round(model: LanguageModel, tokens: DataFrame, rate: float) -> LanguageModel:
     """The mean of the weights that each task reaches from the model's, weighed by the tasks' tokens."""
     architecture, lexicon, weights = model.architecture, model.lexicon, model.weights
@@ -169,21 +186,19 @@ def _starting_sample(tokens: DataFrame, n_ids: int, max_tokens: int, n_tokens: f
     return unpacked_ids(texts.sort_by("draw")["ids"].combine_chunks(), n_ids)
 
 
-def _lexicon(counts: np.ndarray, sample: np.ndarray, shape: Architecture) -> Lexicon:
+def _lexicon(tokens: DataFrame, counts: np.ndarray, shape: Architecture) -> Lexicon:
     rank = np.argsort(np.argsort(-counts, kind="stable"))
     n_shared = shape.n_embeddings // 8
     n_own = shape.n_embeddings - n_shared
     embedding_of = np.where(rank < n_own, rank, n_own + rank % n_shared)
-    class_of = _context_classes(embedding_of[sample], shape)[embedding_of]
+    class_of = _context_classes(_count_bigrams(tokens, embedding_of, shape.n_embeddings), shape)[embedding_of]
     frequency = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum()
     class_frequency = np.bincount(class_of, frequency, shape.n_classes).astype(np.float32)
     return Lexicon(embedding_of, class_of, np.log(frequency), class_frequency)
 
 
-def _context_classes(sample: np.ndarray, shape: Architecture) -> np.ndarray:
+def _context_classes(follows: np.ndarray, shape: Architecture) -> np.ndarray:
     """A class for each embedding, by k-means on the tokens that it follows. The commonest ones seed the classes."""
-    follows = np.zeros((shape.n_embeddings, shape.n_embeddings), np.float32)
-    np.add.at(follows, (sample[1:], sample[:-1]), 1)
     members = np.eye(shape.n_classes, shape.n_embeddings, dtype=np.float32)
     for _ in range(_CLUSTERING_PASSES):
         contexts = members @ follows + _SMOOTHING
