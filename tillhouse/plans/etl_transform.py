@@ -57,12 +57,14 @@ class Enrichment:
         cleaned: the sales after cleaning, before unlabelled and undated ones are dropped.
         quality: the two passes of the quality rules.
         removed: how many raw sales each step removed.
+        n_rows: how many sales remain.
     """
 
     rows: DataFrame
     cleaned: DataFrame
     quality: Checked
     removed: dict[str, int]
+    n_rows: int
 
 
 def clean_sales(sales: DataFrame, conventions: Conventions = ETL) -> DataFrame:
@@ -77,9 +79,11 @@ def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichme
     unique, removed = materialize_with_totals(
         read,
         "unique-sales",
+        kept=F.count_if(step.isNull()),
         duplicate=F.coalesce(F.sum("n_resends"), F.lit(0)),
         **{name: F.count_if(step == number) for number, name in enumerate(_FILTER_STEPS)},
     )
+    n_rows = removed.pop("kept")
     cleaned = _clean(unique.drop("n_resends"), conventions)
 
     revenue = _revenue(cleaned)
@@ -93,7 +97,8 @@ def validate_sales(sales: DataFrame, conventions: Conventions = ETL) -> Enrichme
         }
     )
     quality = check_and_repair(featured, SALES_RULES, passes=2, expect_unique=True)
-    return Enrichment(quality.rows.where(F.isnotnull("sale_date")).drop("transaction_date"), cleaned, quality, removed)
+    dated = quality.rows.where(F.isnotnull("sale_date")).drop("transaction_date")
+    return Enrichment(dated, cleaned, quality, removed, n_rows)
 
 
 def enrich_sales(sales: DataFrame, readings: DataFrame, conventions: Conventions = ETL) -> Enrichment:
@@ -130,7 +135,8 @@ def transform(
         if encoded := first_present(sales, ONE_HOT_COLUMNS):
             encode = one_hot_columns if flags_as == "columns" else _one_hot_json
             output = encode(output, encoded, enrichment.cleaned)
-        write = partial(release.replace, TableSpec.like(ENRICHED_SALES, output, file_format="csv"), output)
+        spec = TableSpec.like(ENRICHED_SALES, output, file_format="csv", expected_rows=enrichment.n_rows)
+        write = partial(release.replace, spec, output)
         written, rule_results = concurrently(lake.spark, [write, enrichment.quality.report])
         record.update(
             _cleaning_record(sales, enrichment.removed) | log_fields,

@@ -50,7 +50,7 @@ def land_signal_for_sales(
 
 def _land(lake: Lake, name: str, rows: DataFrame, record: dict[str, Any]) -> DataFrame:
     with lake.raw.release() as release:
-        written = release.replace(TableSpec.like(name, rows, file_format="csv"), rows)
+        written = release.replace(TableSpec.like(name, rows, file_format="csv", expected_rows=rows.count()), rows)
     record.update(
         output_file=written.folder.path,
         rows=written.n_rows,
