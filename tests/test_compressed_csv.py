@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import log_records, sales_frame, tuples
-from tillhouse.plans import extract
+from tillhouse.plans import etl_transform, extract
 from tillhouse.sources import csv_files
 
 
@@ -26,3 +26,11 @@ def test_a_long_source_lands_as_gzip_and_reads_back_unchanged(spark, lake):
     extract.land(lake, extract.RAW_SALES, sales, "tills")
     assert sorted(row["row_seq"] for row in unzipped_output(lake)) == ["1", "2", "3"]
     assert sorted(tuples(lake.raw.read(extract.RAW_SALES))) == tuples(sales)
+
+
+def test_many_enriched_sales_are_written_as_gzip_with_every_flag(spark, lake, readings):
+    etl_transform.transform(lake, sales_frame(spark, [{}, {}, {"product_category": "Pots"}]), readings)
+    columns = ("transaction_key", "product_category_Hot Cups", "product_category_Pots")
+    written = sorted(tuple(row[name] for name in columns) for row in unzipped_output(lake))
+    assert written == [("1", "true", "false"), ("2", "true", "false"), ("3", "false", "true")]
+    assert lake.curated.read(etl_transform.ENRICHED_SALES).count() == 3
