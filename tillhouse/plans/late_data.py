@@ -4,7 +4,7 @@ Each job writes about as many rows as its delivery has, and publishes in one ste
 leaves its tables whole. Each table remembers the names of its deliveries, so repeating a job changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import ELT, Conventions
@@ -12,6 +12,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.dimensions import date_dimension
 from tillhouse.operators.facts import wide_sales
+from tillhouse.operators.grouping import reduce_by_key
 from tillhouse.operators.marts import daily_mart, elt_category_mart
 from tillhouse.plans import tables
 from tillhouse.plans.extract import RAW_SALES
@@ -42,8 +43,7 @@ _CURRENT_READING = MergeRule(["geo", "trend_date"], precedence="struct(ispartial
 
 def newest_versions(delivery: DataFrame) -> DataFrame:
     """Per id, the row that was delivered last, and then the one later in its file. Rows without an id are left out."""
-    identified = delivery.where(F.isnotnull("transaction_id"))
-    return first_per_key(identified, ["transaction_id"], [F.desc("delivered_at"), F.desc(ROW_ORDER)])
+    return _first_per_id(delivery, F.desc("delivered_at"), F.desc(ROW_ORDER))
 
 
 def append_delivery(lake: Lake, delivery: DataFrame, delivery_name: str, table: str = RAW_SALES) -> DataFrame:
@@ -57,7 +57,7 @@ def append_delivery(lake: Lake, delivery: DataFrame, delivery_name: str, table:
 def start_keyed_sales(lake: Lake, sales: DataFrame) -> None:
     """Publish the first row of each id as the table that corrections are merged into."""
     undelivered = sales.withColumns({"delivered_at": F.lit(None), "original": F.lit(None)})
-    first = first_per_key(undelivered.where(F.isnotnull("transaction_id")), ["transaction_id"])
+    first = _first_per_id(undelivered, ROW_ORDER)
     with lake.loading("load") as release:
         release.replace_all([(_KEYED_SALES, first), (SALES_WITHOUT_ID, undelivered.where(F.isnull("transaction_id")))])
 
@@ -119,6 +119,11 @@ def refresh_wide_warehouse(
     return release.read(tables.WIDE_CATEGORY_MART.name).withColumn("refreshed", date_key(F.col("sale_date")).isin(days))
 
 
+def _first_per_id(sales: DataFrame, *order: str | Column) -> DataFrame:
+    identified, keys = sales.where(F.isnotnull("transaction_id")), ["transaction_id"]
+    return reduce_by_key(identified, keys, lambda part: first_per_key(part, keys, order))
+
+
 def _refresh_days(release: Release, days: list[int], conventions: Conventions) -> None:
     fact = release.read(tables.WIDE_FACT_NAME, {day // 100 for day in days}).where(F.col("date_key").isin(days))
     additions = {tables.WIDE_DAILY_MART.name: daily_mart(fact), tables.WIDE_CATEGORY_MART.name: elt_category_mart(fact)}
