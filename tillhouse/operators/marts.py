@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.numbers import rounded
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.grouping import reduce_by_key
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.reports import row_count
 from tillhouse.schemas import CALENDAR, KEY, LABEL
+from tillhouse.scratch import materialize
 
 
 def daily_mart(fact: DataFrame) -> DataFrame:
@@ -19,14 +23,22 @@ def daily_mart(fact: DataFrame) -> DataFrame:
 
 
 def elt_category_mart(fact: DataFrame) -> DataFrame:
-    """Figures per day and label of the wide fact. It holds resends, so transactions are distinct keys."""
-    return _category_mart(
+    """Figures per day and label of the wide fact. It holds resends, so transactions are distinct keys.
+
+    Those are counted on their own. Beside `count_distinct`, Spark would keep every sum once per key.
+    """
+    mart = _category_mart(
         fact,
-        n_transactions=F.count_distinct(KEY),
+        n_transactions=F.count(KEY),
         total_qty=rounded(F.sum("transaction_qty")),
         peak_interest=F.avg("trend_max"),
         halves_to_even=False,
     )
+    group = ["sale_date", "product_category"]
+    keys = materialize(fact.select(KEY, "sale_date", F.col(LABEL).alias("product_category")), "mart-keys")
+    distinct = reduce_by_key(keys, keys.columns, lambda part: first_per_key(part, keys.columns, [KEY]))
+    counted = join_null_safe(mart, distinct.groupBy(*group).agg(F.count(KEY).alias("_n_keys")), group)
+    return counted.withColumn("n_transactions", F.col("_n_keys")).drop("_n_keys")
 
 
 def etl_category_mart(enriched: DataFrame, *also: Column) -> DataFrame:
