@@ -27,3 +27,8 @@ def test_the_report_counts_each_key_once_a_day_and_keeps_no_sums_per_key(mart, c
     report.explain("formatted")
     assert not re.search(r"Keys \[\d+\]: .*transaction_key", capsys.readouterr().out)
     assert tuples(report.select("n_transactions", "daily_revenue")) == [(60, 300), (1, 3), (0, 3)]
+
+
+def test_the_keys_of_a_large_mart_are_dealt_out_by_their_number(mart, capsys):
+    mart.explain("formatted")
+    assert re.search(r"hashpartitioning\(transaction_key.*REPARTITION_BY_NUM", capsys.readouterr().out)
