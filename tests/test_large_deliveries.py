@@ -1,9 +1,13 @@
 """Deliveries with too many keys to broadcast still leave most of the stored table where it lies."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, sales_frame, tuples
 from tillhouse.operators import joins
+from tillhouse.plans import elt_star, star_corrections
 from tillhouse.sources import merge
 from tillhouse.specs import MergeRule
 
@@ -24,3 +28,19 @@ def test_a_merge_combines_only_rows_that_pass_the_key_filter(spark, monkeypatch,
     expected = dict.fromkeys(stored, 0) | dict.fromkeys(changed, 1)
     assert sorted(merged, key=repr) == sorted(expected.items(), key=repr)
     assert sum(sizes) <= most_combined
+
+
+def test_the_rules_of_a_corrected_star_share_one_copy_of_the_corrected_rows(spark, lake, readings, monkeypatch):
+    checked, enforce = [], star_corrections.enforce_constraints
+
+    def watched(specs, read):
+        checked.append((read("fact_sales").count(), any("/fact_sales/" in f for f in read("fact_sales").inputFiles())))
+        enforce(specs, read)
+
+    monkeypatch.setattr(star_corrections, "enforce_constraints", watched)
+    elt_star.build_star(lake, sales_frame(spark, [{}] * 3), readings)
+    late = sales_frame(spark, [{"unit_price": 4.0}, {"transaction_date": None}, {"transaction_id": 9}])
+    star_corrections.apply_corrections(lake, late.withColumn("delivered_at", F.lit(datetime(2024, 2, 1))), "monday")
+    kinds = tuples(star_corrections.corrected_fact(lake, "monday").select("transaction_key", "change_kind"))
+    assert sorted(kinds) == [("1", "updated"), ("3", "unchanged"), ("9", "inserted")]
+    assert checked == [(2, False)]

@@ -1,7 +1,7 @@
 """Carrying missed and corrected sales into a stored ELT star, without rebuilding it.
 
-Only the fact rows that change are written. The stored fact is scanned for their keys, and is not
-shuffled unless the delivery is too large to broadcast.
+Only the fact rows that change are written. The stored fact is scanned for their keys. If those are
+too many to broadcast, only the rows that pass a filter of them are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from tillhouse.config import ELT, Conventions
 from tillhouse.operators import dimensions
 from tillhouse.operators.constraints import enforce_constraints
 from tillhouse.operators.facts import with_fact_columns
-from tillhouse.operators.joins import Measured, lookup, measured
+from tillhouse.operators.joins import Measured, lookup, measured, split_by_keys
 from tillhouse.operators.screening import screened_sales
 from tillhouse.operators.signals import with_signal
 from tillhouse.plans import tables
@@ -44,21 +44,21 @@ def apply_corrections(lake: Lake, delivery: DataFrame, delivery_name: str, conve
         priced = with_fact_columns(screened_sales(newest_versions(delivery), conventions), conventions)
         winners = write_copy(with_signal(priced, release.read(signals.name), conventions), "corrections")
         keys = measured(winners.rows.select(KEY), "corrected-keys")
-
-        def concerned(name: str) -> DataFrame:
-            rows = release.read(name)
-            return rows.join(keys.join_side, KEY, "left_semi") if name == ELT_FACT.name else rows
-
         accepted = winners.rows.where(F.isnull("reason"))
         _extend_dimensions(release, accepted, conventions)
         categories = measured(release.read(DIM_CATEGORY.name), "dimension")
-        changes = _changes(concerned(ELT_FACT.name), dimensions.with_category_id(accepted, categories))
+        changes = _changes(_fact_rows(release, keys), dimensions.with_category_id(accepted, categories))
         release.create_if_absent(FACT_CHANGES)
         listed = changes.rows.select(F.lit(delivery_name).alias("delivery"), KEY, "change_kind")
         release.append_all({FACT_CHANGES.name: listed, ELT_FACT.name: changes.rows.drop("change_kind")})
-        enforce_constraints([ELT_FACT, DIM_DATE, DIM_CATEGORY, signals], concerned)
+        # Each rule would otherwise combine the stored fact with its changes anew.
+        written = write_copy(_fact_rows(release, keys), "corrected-rows")
+        enforce_constraints(
+            [ELT_FACT, DIM_DATE, DIM_CATEGORY, signals],
+            lambda name: written.rows if name == ELT_FACT.name else release.read(name),
+        )
         record.update({f"rows_{kind}": changes.totals[kind] for kind in _KINDS}, rows=changes.n_rows)
-        for step in (winners, keys, categories, changes):
+        for step in (winners, keys, categories, changes, written):
             step.discard()
 
 
@@ -66,7 +66,12 @@ def corrected_fact(lake: Lake, delivery_name: str) -> DataFrame:
     """The fact with each row's day and label, and as `change_kind`, what a delivery did to it."""
     release = lake.warehouse.current()
     changes = release.read(FACT_CHANGES.name).where(F.col("delivery") == delivery_name).drop("delivery")
-    rows = release.read(ELT_FACT.name).join(measured(changes, "changes").join_side, KEY, "left")
+    fact, kinds = release.read(ELT_FACT.name), measured(changes, "changes")
+    if kinds.is_small:
+        rows = fact.join(kinds.join_side, KEY, "left")
+    else:
+        concerned, untouched = split_by_keys(fact, kinds.rows.select(KEY))
+        rows = concerned.join(kinds.join_side, KEY, "left").unionByName(untouched, allowMissingColumns=True)
     rows = lookup(rows, release.read(DIM_DATE.name), ["date_key"])
     rows = lookup(rows, release.read(DIM_CATEGORY.name), ["product_category_id"])
     named = [KEY, "date_key", "sale_date", *DIM_CATEGORY.columns]
@@ -74,6 +79,14 @@ def corrected_fact(lake: Lake, delivery_name: str) -> DataFrame:
     return rows.select(*named, *others, F.coalesce("change_kind", F.lit("unchanged")).alias("change_kind"))
 
 
+def _fact_rows(release: Release, keys: Measured) -> DataFrame:
+    """The rows that the fact now has under some keys."""
+    rows = release.read(ELT_FACT.name)
+    if not keys.is_small:
+        rows, _ = split_by_keys(rows, keys.rows)
+    return rows.join(keys.join_side, KEY, "left_semi")
+
+
 def _extend_dimensions(release: Release, accepted: DataFrame, conventions: Conventions) -> None:
     days = dimensions.date_dimension(accepted, conventions.week_start)
     new_days = days.join(release.read(DIM_DATE.name), "date_key", "left_anti")
