@@ -1,10 +1,13 @@
 """Reducing by key keeps tasks small, and changes no result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tillhouse.operators import grouping
+from tillhouse.operators.dedup import first_per_key_with_totals
 
 
 @pytest.fixture(autouse=True)
@@ -12,6 +15,15 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
 
 
+def test_many_keys_are_dealt_out_to_small_tasks_before_anything_is_sorted(spark, capsys):
+    rows = spark.range(6000, numPartitions=1).selectExpr("id AS row_seq", "id % 5000 AS key", "string(id) AS note")
+    first = first_per_key_with_totals(rows, ["key"], n_rows=F.count("*"))
+    first.explain()
+    assert re.findall("Sort|Exchange", capsys.readouterr().out)[-2:] == ["Sort", "Exchange"]
+    assert max(n_rows for _, n_rows in tuples(first.groupBy(F.spark_partition_id()).sum("n_rows"))) < 300
+    assert sorted(tuples(first)) == [(n, n, str(n), 1 + (n < 1000)) for n in range(5000)]
+
+
 def test_hot_keys_are_reduced_where_they_lie_and_no_row_is_lost(spark):
     rows = spark.range(3000, numPartitions=10).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
     placed = grouping.reduce_by_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))

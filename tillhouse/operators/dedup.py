@@ -1,6 +1,6 @@
 """Keys, and choosing one row among those that share a key.
 
-Every operator here reduces a key within each task before the shuffle, so a sale that was sent a
+Every operator here reduces a hot key within each task before the shuffle, so a sale that was sent a
 billion times moves as one row per task.
 """
 
@@ -13,6 +13,7 @@ from tillhouse.config import CONTENT_COLUMNS, KEY_COLUMNS
 from tillhouse.functions.numbers import finite
 from tillhouse.functions.text import content_key
 from tillhouse.operators.columns import first_present
+from tillhouse.operators.grouping import reduce_by_key
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import KEY, ROW_ORDER
 
@@ -66,9 +67,8 @@ def first_per_key_with_totals(
     columns = [name for name in rows.columns if name not in totals]
     carried = [name for name in columns if name not in keys and name != order]
     first = [F.min_by(F.struct(*carried), order).alias("_first")] if carried else []
-    grouped = rows.groupBy(*keys).agg(
-        F.min(order).alias(order), *first, *(total.alias(name) for name, total in totals.items())
-    )
+    aggregates = [F.min(order).alias(order), *first, *(total.alias(name) for name, total in totals.items())]
+    grouped = reduce_by_key(rows, keys, lambda part: part.groupBy(*keys).agg(*aggregates))
     return grouped.select(*(f"_first.{name}" if name in carried else name for name in columns), *totals)
 
 
