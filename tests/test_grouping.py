@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import sales_frame, tuples
 from tillhouse.operators import grouping
 from tillhouse.operators.dedup import first_per_key_with_totals
+from tillhouse.plans.etl_transform import clean_sales
 
 
 @pytest.fixture(autouse=True)
@@ -29,3 +30,9 @@ def test_hot_keys_are_reduced_where_they_lie_and_no_row_is_lost(spark):
     placed = grouping.reduce_by_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
     found = tuples(placed.groupBy("key").agg(F.count("*"), F.count_distinct("task")))
     assert set(found) == {(None, 1000, 10), (-1, 1000, 10), *((key, 1, 1) for key in range(0, 3000, 3))}
+
+
+def test_cleaning_deduplicates_in_small_tasks(spark):
+    cleaned = clean_sales(sales_frame(spark, [{"transaction_id": n % 900} for n in range(1000)]).coalesce(1))
+    assert len(cleaned.inputFiles()) >= 5
+    assert sorted(tuples(cleaned.select("row_seq", "transaction_key"))) == [(n + 1, str(n)) for n in range(900)]
