@@ -1,5 +1,6 @@
 """One line of each group of similar lines stays, as comparing all pairs would have it."""
 
+import hashlib
 import math
 from collections import defaultdict
 from fractions import Fraction
@@ -58,6 +59,17 @@ def test_bands_find_nearly_all_pairs_on_the_threshold_and_no_unrelated_ones(spar
     assert len({nodes[0] for nodes in members.values() if len(nodes) == 2}) >= 0.985 * len(lines)
 
 
+def test_bands_find_nearly_all_short_pairs_on_the_threshold_although_most_bins_are_empty(spark):
+    lines = [hashlib.sha256(str(seed).encode()).hexdigest()[: 6 + 5 * (1 + seed % 8)] for seed in range(2000)]
+    shortened = [line[: 6 + (len(line) - 6) * 4 // 5] for line in lines]
+    rows = frame(spark, enumerate([*lines, *shortened]), node="bigint", line="string")
+    buckets = defaultdict(set)
+    for node, bucket in tuples(band_memberships(rows, DEFAULT_SIMILARITY).select("node", "bucket")):
+        buckets[node].add(bucket)
+    assert all(len(buckets[node]) == DEFAULT_SIMILARITY.bands for node in range(2 * len(lines)))
+    assert sum(bool(buckets[node] & buckets[node + len(lines)]) for node in range(len(lines))) >= 0.985 * len(lines)
+
+
 def test_a_signature_depends_on_the_shingles_and_not_on_how_often_they_repeat(spark):
     phrases, repeats = [prose(seed, 1 + seed) + " " for seed in range(30)], (3, 10, 400)
     lines = [phrase * n_times for phrase in phrases for n_times in repeats]
