@@ -50,9 +50,10 @@ def test_lines_are_reduced_before_their_one_shuffle_and_signed_without_python(sp
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_lines_are_signed_without_gathering_their_shingles_in_arrays(spark, plan_of):
+def test_lines_are_signed_without_gathering_their_shingles_in_arrays(spark, capsys):
     lines = spark.range(9).selectExpr("id AS node", "string(id) AS line")
-    assert not re.search(r"array_distinct|transform\(", plan_of(band_memberships(lines, DEFAULT_SIMILARITY)))
+    band_memberships(lines, DEFAULT_SIMILARITY).explain("formatted")
+    assert not re.search(r"array_distinct|transform\(", capsys.readouterr().out)
 
 
 def test_a_retried_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
