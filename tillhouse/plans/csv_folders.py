@@ -1,5 +1,7 @@
 """The ETL transform straight from folders of CSV files whose columns drift and whose lines may be damaged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillhouse.operators.columns import has_column, presence_flag
 from tillhouse.operators.dedup import sale_content_key
 from tillhouse.plans.etl_transform import transform
 from tillhouse.plans.ingest import ingest_sales_with_layouts, ingest_signal
+from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import scan_folder_lines
 from tillhouse.sources.lake import Lake
 
@@ -22,8 +25,10 @@ def transform_csv_folders(
     revenue is its `total_bill`, and a column that the file lacks stays null and enters no statistic.
     The result keeps each record's `file_name`, `line_no` and, as `sent_id`, the id that it came with.
     """
-    records = ingest_sales_with_layouts(lake, scan_folder_lines(lake.spark, sales_folder))
-    readings = ingest_signal(lake, scan_folder_lines(lake.spark, signal_folder), conventions.keywords)
+    scans = [partial(scan_folder_lines, lake.spark, folder) for folder in (sales_folder, signal_folder)]
+    sales_lines, signal_lines = concurrently(lake.spark, scans)
+    records = ingest_sales_with_layouts(lake, sales_lines)
+    readings = ingest_signal(lake, signal_lines, conventions.keywords)
     has_id = has_column(records, "transaction_id")
     key = F.when(has_id, F.col("transaction_id").cast("string")).otherwise(sale_content_key(records))
     itemised = has_column(records, "unit_price") & has_column(records, "transaction_qty")
